@@ -14,7 +14,16 @@ RETENTION = "Standard Retention Push"
 OUTREACH = "Executive Outreach"
 SUPPRESS = "Suppress / Low-Cost Ads"
 
-CAMPAIGNS = (VIP, CROSS_SELL, ONBOARDING, WIN_BACK, RETENTION, OUTREACH, SUPPRESS)
+# Every campaign, with advice for the sales desk in case marketing supplies no wording of its own.
+CAMPAIGNS = {
+    VIP: "Preview new ranges; keep full prices.",
+    CROSS_SELL: "Offer bundles that match earlier orders.",
+    ONBOARDING: "Take a tenth off a second order placed in the next 30 days.",
+    WIN_BACK: "Get in touch personally, with a short-lived code for a fifth off.",
+    RETENTION: "Send the automatic reminder emails.",
+    OUTREACH: "Ask what went wrong and make a tailored offer.",
+    SUPPRESS: "Spend no advertising money.",
+}
 
 # The usual campaign of each persona that is worth paid marketing.
 CAMPAIGN_BY_PERSONA = {

@@ -8,13 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_sql(day: date | None) -> str:
+    """``day`` as a SQL literal, typed even when it is missing."""
+    return f"DATE '{day.isoformat()}'" if day else "date(NULL)"
+
+
 def date_literal(day: date | None) -> Column:
-    return F.lit(day and day.isoformat()).cast("date")
+    return F.expr(date_sql(day))
 
 
 def midnight(day: date | None) -> Column:
     """00:00 on ``day``. Null without a day, so that no row compares as before or after it."""
-    return date_literal(day).cast("timestamp_ntz")
+    return F.expr(f"CAST({date_sql(day)} AS timestamp_ntz)")
 
 
 def month_start(moment: Column | str) -> Column:

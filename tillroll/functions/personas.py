@@ -1,5 +1,7 @@
 """The nine customer personas, as a grid of recency score by frequency score."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ PERSONA_GRID = (
 
 def persona() -> Column:
     """The persona for the row's ``r_score`` and ``f_score``."""
-    grid = F.lit([list(row) for row in PERSONA_GRID])
+    grid = F.from_json(F.lit(json.dumps(PERSONA_GRID)), "array<array<string>>")
     return F.element_at(F.element_at(grid, F.col("r_score")), F.col("f_score"))
 
 

@@ -19,19 +19,18 @@ TOP_FEATURES = 10
 
 
 def training_set(labelled: DataFrame) -> TrainingSet:
-    """Training input from labelled customers, who must include churned and active ones."""
-    train = TrainingSet.of(labelled, F.col("is_churned"))
-    _require_both_classes(train.rows, "label", "training")
-    return train
+    """Training input with class weights, from stored customers who must include churned and active ones."""
+    _require_both_classes(labelled, "training")
+    return TrainingSet.of(class_weights(labelled), F.col("is_churned"), "weight")
 
 
 def fit_logistic(train: TrainingSet, penalty: float = 1.0, max_iterations: int = 1000) -> PipelineModel:
     """Minimise the class-weighted sum of log losses plus ``penalty / 2`` times the squared coefficients."""
     # MLlib averages the loss over the weights, which sum to the row count, so the penalty is scaled alike.
     estimator = LogisticRegression(
-        weightCol="weight", regParam=penalty / train.size, standardization=False, maxIter=max_iterations, tol=1e-12
+        weightCol="weight", regParam=penalty / train.size, standardization=False, maxIter=max_iterations, tol=1e-10
     )
-    return train.fit(estimator, class_weights(train.rows, "label"))
+    return train.fit(estimator)
 
 
 def fit_forest(train: TrainingSet, trees: int = 200, depth: int = 8) -> PipelineModel:
@@ -39,7 +38,7 @@ def fit_forest(train: TrainingSet, trees: int = 200, depth: int = 8) -> Pipeline
     estimator = RandomForestClassifier(
         weightCol="weight", numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", maxBins=TREE_BINS, seed=SEED
     )
-    return train.fit(estimator, class_weights(train.rows, "label"))
+    return train.fit(estimator)
 
 
 def fit_boosting(train: TrainingSet, trees: int = 150, depth: int = 5, rate: float = 0.05) -> PipelineModel:
@@ -67,7 +66,7 @@ def score(model: PipelineModel, customers: DataFrame) -> DataFrame:
 def compare(split: DataFrame, candidates: Mapping[str, Fit] = CANDIDATES) -> Contest:
     """Train the candidates on the train side of labelled customers and rank them by exact test AUC."""
     train = training_set(split.where(F.col("split") == TRAIN))
-    _require_both_classes(split.where(F.col("split") == TEST), "is_churned", "test")
+    _require_both_classes(split.where(F.col("split") == TEST), "test")
     return hold_contest(
         train,
         candidates,
@@ -87,6 +86,6 @@ def feature_importance(spark: SparkSession, forest: PipelineModel, top: int = TO
     return spark.createDataFrame(pa.table({"position": positions, "feature": leading, "importance": importances}))
 
 
-def _require_both_classes(customers: DataFrame, label: str, side: str) -> None:
-    if not customers.agg(F.min(label) < F.max(label)).first()[0]:
+def _require_both_classes(customers: DataFrame, side: str) -> None:
+    if not customers.selectExpr("min(is_churned) < max(is_churned)").first()[0]:
         raise TrainingDataError(f"The {side} customers must include both churned and active ones")

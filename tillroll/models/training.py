@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.models.preparation import FEATURES, FeaturePreparation, model_features
-from tillroll.operators.ordering import exact_quantiles
+from tillroll.operators.quantiles import OrderStatistics
 from tillroll.operators.rfm import MEASURES
 from tillroll.operators.sampling import TEST
 from tillroll.session import concurrently, materialize
@@ -25,6 +25,7 @@ from tillroll.sources.tables import SUCCESS_MARKER, IncompleteTableError, is_com
 # Trees choose their splits among this many levels of each measure.
 TREE_BINS = 64
 MAX_ROWS_PER_TASK = 1_000_000
+CONDENSED_ROWS_PER_TASK = 16_384
 
 
 class TrainingDataError(ValueError):
@@ -33,24 +34,26 @@ class TrainingDataError(ValueError):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored training customers with a ``label``, and the preparation learned from them."""
+    """Stored training customers with ``label`` and ``features``, and the preparation learned from them."""
 
     rows: DataFrame
     size: int
     preparation: FeaturePreparation
 
     @classmethod
-    def of(cls, customers: DataFrame, label: Column | str) -> TrainingSet:
-        examples = model_features(customers.withColumn("label", label), "label")
-        rows, size = _laid_out(examples, ["customer_id"])
+    def of(cls, customers: DataFrame, label: Column, *further_columns: str) -> TrainingSet:
+        examples = model_features(customers, label.alias("label"), *further_columns)
+        size = examples.count()
         if size == 0:
             raise TrainingDataError("There are no customers to train on")
-        return cls(rows, size, FeaturePreparation.learn(rows))
+        preparation = FeaturePreparation.learn(examples)
+        # A pass pays per task as well as per row. The square root balances the two until tasks are full.
+        tasks = max(math.sqrt(size / 1000), size / MAX_ROWS_PER_TASK)
+        return cls(_prepared(examples, preparation, ["customer_id"], tasks), size, preparation)
 
     def fit(self, estimator: Estimator, rows: DataFrame | None = None) -> PipelineModel:
-        """Fit ``estimator`` on the prepared customers, or on weighted ``rows`` that stand for them."""
-        prepared = self.preparation.transform(self.rows if rows is None else rows)
-        return PipelineModel([self.preparation, estimator.fit(prepared)])
+        """Fit ``estimator`` on the customers, or on weighted ``rows`` that stand for them."""
+        return PipelineModel([self.preparation, estimator.fit(self.rows if rows is None else rows)])
 
     def condensed(self, keep_labels_apart: bool) -> DataFrame:
         """One weighted row for all customers that no tree could tell apart, with their mean label.
@@ -61,14 +64,15 @@ class TrainingSet:
         customers. Losses other than squared error need ``keep_labels_apart``.
         """
         fractions = [Fraction(2 * step + 1, 2 * TREE_BINS) for step in range(TREE_BINS)]
+        levels = OrderStatistics(self.rows, MEASURES).quantiles(fractions)
         nearest = {
-            measure: _nearest_level(measure, sorted({quantile.value for quantile in quantiles}))
-            for (measure,), quantiles in exact_quantiles(self.rows, MEASURES, fractions).items()
+            measure: _nearest_level(measure, sorted({cut.value for cut in cuts}))
+            for measure, cuts in zip(MEASURES, levels, strict=True)
         }
-        label_class = F.col("label") if keep_labels_apart else F.lit(0)
-        alike = self.rows.withColumns({**nearest, "label_class": label_class}).groupBy(*FEATURES, "label_class")
-        merged = alike.agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-        return _laid_out(merged, [*FEATURES, "label_class"])[0]
+        key = [*FEATURES, "label_class"]
+        alike = self.rows.withColumns({**nearest, "label_class": F.col("label") if keep_labels_apart else F.lit(0)})
+        merged = alike.groupBy(*key).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+        return _prepared(merged, self.preparation, key, min(self.size, TREE_BINS**3) / CONDENSED_ROWS_PER_TASK)
 
 
 Fit = Callable[[TrainingSet], PipelineModel]
@@ -135,15 +139,9 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def _laid_out(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
-    """Store ``rows`` in an order that depends on their content alone, so that seeded fits repeat.
-
-    Every pass of a fit pays for each task as well as for each row. The square root balances the two until
-    tasks reach their size limit.
-    """
-    size = rows.count()
-    tasks = math.ceil(max(math.sqrt(size / 1000), size / MAX_ROWS_PER_TASK, 1))
-    return materialize(rows.repartition(tasks, *key).sortWithinPartitions(*key)), size
+def _prepared(rows: DataFrame, preparation: FeaturePreparation, key: Sequence[str], tasks: float) -> DataFrame:
+    """Store ``rows`` with their vectors, laid out by their content alone so that seeded fits repeat."""
+    return materialize(preparation.transform(rows.repartition(math.ceil(tasks), *key).sortWithinPartitions(*key)))
 
 
 def _nearest_level(measure: str, levels: Sequence[float]) -> Column:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import exact_quantiles
+from tillroll.operators.quantiles import OrderStatistics
 from tillroll.operators.rfm import MEASURES
 from tillroll.session import materialize
 
@@ -36,17 +36,9 @@ def histogram(customers: DataFrame, measures: Sequence[str] = MEASURES) -> DataF
     """Customers per equal-width bin of each measure, empty bins included.
 
     A bin holds its lower edge; the last also holds the maximum. A constant measure gets one bin of width 1.
+    ``customers`` is read several times and should be stored.
     """
-    customers = materialize(customers.select("customer_id", *measures))
-    sizes = customers.agg(*[F.count(measure).alias(measure) for measure in measures]).first()
-    fractions = [Fraction(quarters, 4) for quarters in (0, 1, 3, 4)]
-    layouts = []
-    for (measure,), quantiles in exact_quantiles(customers, measures, fractions).items():
-        low, lower_quartile, upper_quartile, high = (quantile.interpolated for quantile in quantiles)
-        bins = automatic_bin_count(sizes[measure], high - low, upper_quartile - lower_quartile)
-        start, span = (low, high - low) if high > low else (low - 0.5, 1.0)
-        layouts.append({"feature": measure, "low": start, "span": span, "bins": bins})
-    layout = customers.sparkSession.createDataFrame(pa.Table.from_pylist(layouts, _LAYOUT))
+    layout = _bin_layout(customers, measures)
 
     def edge(number: str) -> str:
         return f"(low + ({number}) * span / bins)"
@@ -107,6 +99,20 @@ def density(customers: DataFrame, measures: Sequence[str] = MEASURES, points: in
     )
 
 
+def _bin_layout(customers: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """One row per measure that has values: where its bins start, how far they reach and how many there are."""
+    statistics = OrderStatistics(customers, measures)
+    quartiles = statistics.interpolated_quantiles([Fraction(quarters, 4) for quarters in (0, 1, 3, 4)])
+    layouts = []
+    for measure, size, points in zip(measures, statistics.sizes, quartiles, strict=True):
+        if size:
+            low, lower_quartile, upper_quartile, high = points
+            bins = automatic_bin_count(size, high - low, upper_quartile - lower_quartile)
+            start, span = (low, high - low) if high > low else (low - 0.5, 1.0)
+            layouts.append({"feature": measure, "low": start, "span": span, "bins": bins})
+    return customers.sparkSession.createDataFrame(pa.Table.from_pylist(layouts, _LAYOUT))
+
+
 def _long_form(customers: DataFrame, measures: Sequence[str]) -> DataFrame:
     doubles = customers.select(*[F.col(measure).cast("double") for measure in measures])
     return doubles.unpivot([], list(measures), "feature", "value").where("value IS NOT NULL")

@@ -52,7 +52,7 @@ def segment_and_label(sales: DataFrame, cutoff: date | None) -> DataFrame:
 def labelled_personas(sales: DataFrame, cutoffs: Sequence[date | None], holdout_days: int | None = None) -> DataFrame:
     """Just the persona and ``is_churned`` per fold of :func:`customer_history`, each fold scored on its own."""
     history = materialize(customer_history(sales, cutoffs, holdout_days).drop("monetary", "holdout_monetary"))
-    return _with_label(with_persona(history, groups=["fold"]))
+    return _with_label(with_persona(history, folds=len(cutoffs)))
 
 
 def outcomes(sales: DataFrame, cutoff: date | None) -> DataFrame:
@@ -88,7 +88,7 @@ def churn_backtest(
 ) -> DataFrame:
     """Churn per persona at ``cutoff`` and at earlier ones, each segmented on its own history.
 
-    All folds share one scan of the sales and one sort.
+    All folds share one scan of the sales.
     """
     cutoffs = [days_before(cutoff, fold * holdout_days) for fold in range(folds)]
     return _churn_per(labelled_personas(sales, cutoffs, holdout_days), "fold", "persona", "cutoff_date")

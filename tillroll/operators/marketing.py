@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.campaigns import CAMPAIGN_THRESHOLD, CAMPAIGNS, LIST_THRESHOLD, campaign, on_winback_list
@@ -13,10 +14,16 @@ from tillroll.operators.value import rank_by_value
 MASTER_COLUMNS = (*LABELLED_COLUMNS, "prob_active", "predicted_clv", "campaign", "campaign_note")
 
 
+def default_notes(spark: SparkSession) -> DataFrame:
+    """The built-in note on each campaign."""
+    return spark.createDataFrame(pa.table({"campaign": list(CAMPAIGNS), "note": list(CAMPAIGNS.values())}))
+
+
 def marketing_master(predictions: DataFrame, notes: DataFrame, threshold: float = CAMPAIGN_THRESHOLD) -> DataFrame:
     """Give every customer a campaign and the marketing team's note on it, null if there is none."""
     # At most one note for each of the seven campaigns is broadcast, whatever the notes table holds.
-    wording = notes.where(F.col("campaign").isin(*CAMPAIGNS)).groupBy("campaign").agg(F.max("note").alias("campaign_note"))
+    known = notes.where(F.col("campaign").isin(*CAMPAIGNS))
+    wording = known.groupBy("campaign").agg(F.max("note").alias("campaign_note"))
     assigned = predictions.withColumn("campaign", campaign(threshold))
     return assigned.join(F.broadcast(wording), "campaign", "left").select(*MASTER_COLUMNS)
 

@@ -1,15 +1,14 @@
-"""Ranks, exact quantiles and running totals over a whole table, without an unpartitioned window.
+"""Ranks and running totals over a whole table, without an unpartitioned window.
 
 A range sort cuts the table into ordered slices of similar size. Each slice is numbered or summed on
 its own, and then shifted by the totals of the slices before it. The sort picks its cuts by sampling,
-so the slices are checkpointed: every later step, and every retry, sees the same ones.
+so the slices are stored: every later step, and every retry, sees the same ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,81 +18,27 @@ from tillroll.session import materialize
 _SLICE, _SERIAL = "_slice", "_serial"
 
 
-@dataclass(frozen=True)
-class Ranking:
-    """Rows numbered 1 to n, and the run of numbers that each group holds."""
+class Ranking(NamedTuple):
+    """Rows numbered from 1 to ``size``."""
 
     rows: DataFrame
-    spans: dict[tuple, range]
+    size: int
 
-    @property
-    def size(self) -> int:
-        return sum(len(span) for span in self.spans.values())
 
-
-def rank_rows(frame: DataFrame, order: Sequence[Column | str], name: str, groups: Sequence[str] = ()) -> Ranking:
-    """Number the rows, sorted by ``groups`` and then ``order``, in a new column ``name``.
+def rank_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> Ranking:
+    """Number the rows by ``order`` in a new column ``name``. Only one count per slice is collected.
 
     ``order`` should end in a unique column, which also lets the sort split heavy ties between tasks.
-    One count per slice and group is collected, so ``groups`` is for columns with a few fixed values.
     """
     numbered = {_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}
-    sliced = materialize(frame.orderBy(*groups, *order).withColumns(numbered))
-    runs = sliced.groupBy(_SLICE, *groups).agg(F.min(_SERIAL).alias(_SERIAL), F.count("*").alias("_rows")).collect()
-
-    shifts, spans, next_rank = {}, {}, 1
-    for slice_number, *group, first_serial, rows in sorted(runs, key=lambda run: run[_SERIAL]):
-        shifts[slice_number] = next_rank - first_serial
-        start = spans[tuple(group)].start if tuple(group) in spans else next_rank
-        next_rank += rows
-        spans[tuple(group)] = range(start, next_rank)
-
+    sliced = materialize(frame.orderBy(*order).withColumns(numbered))
+    shifts, size = {}, 0
+    for number, first_serial, rows in sorted(sliced.groupBy(_SLICE).agg(F.min(_SERIAL), F.count("*")).collect()):
+        shifts[number] = size + 1 - first_serial
+        size += rows
     shift_list = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
     rank = F.expr(f"{_SERIAL} + array({shift_list})[{_SLICE}]")
-    return Ranking(sliced.withColumn(name, rank).drop(_SLICE, _SERIAL), spans)
-
-
-@dataclass(frozen=True)
-class Quantile:
-    """Where a fraction of the sorted customers ends.
-
-    ``value`` and ``customer_id`` belong to the last customer at or below the point, and
-    ``interpolated`` is the usual linear quantile between that customer and the next.
-    """
-
-    value: float
-    customer_id: int
-    interpolated: float
-
-
-def exact_quantiles(
-    customers: DataFrame, measures: Sequence[str], fractions: Sequence[Fraction], groups: Sequence[str] = ()
-) -> dict[tuple, list[Quantile]]:
-    """Exact quantiles of several columns from one sort, keyed by ``(*group values, measure)``.
-
-    Nulls are left out, and a measure without values has no entry. Only the two rows around each
-    point are collected; Spark's own exact ``percentile`` would hold every distinct value in one task.
-    """
-    values = (
-        customers.select(*groups, "customer_id", *[F.col(measure).cast("double") for measure in measures])
-        .unpivot([*groups, "customer_id"], list(measures), "measure", "value")
-        .where("value IS NOT NULL")
-    )
-    ranking = rank_rows(values, ["value", "customer_id"], "rank", [*groups, "measure"])
-    points = {
-        key: [span.start + fraction * (len(span) - 1) for fraction in fractions] for key, span in ranking.spans.items()
-    }
-    wanted = {int(point) + step for group_points in points.values() for point in group_points for step in (0, 1)}
-    if not wanted:
-        return {}
-    found = {row.rank: row for row in ranking.rows.where(f"rank IN ({', '.join(map(str, wanted))})").collect()}
-
-    def quantile(point: Fraction) -> Quantile:
-        rank, weight = divmod(point, 1)
-        below, above = found[rank], found[rank + 1 if weight else rank]
-        return Quantile(below.value, below.customer_id, below.value + weight * (above.value - below.value))
-
-    return {key: [quantile(point) for point in group_points] for key, group_points in points.items()}
+    return Ranking(sliced.withColumn(name, rank).drop(_SLICE, _SERIAL), size)
 
 
 def running_totals(frame: DataFrame, group: str, order: Column, amounts: Mapping[str, Column]) -> DataFrame:
@@ -114,6 +59,5 @@ def running_totals(frame: DataFrame, group: str, order: Column, amounts: Mapping
     )
 
     in_slice = Window.partitionBy(group, _SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(carried, [group, _SLICE]).withColumns(
-        {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(amount).over(in_slice) for name, amount in amounts.items()}
-    )
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(amount).over(in_slice) for name, amount in amounts.items()}
+    return sliced.join(carried, [group, _SLICE]).withColumns(so_far).drop(_SLICE)

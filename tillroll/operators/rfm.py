@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import date_literal, midnight, whole_days_between
+from tillroll.functions.dates import date_sql, midnight, whole_days_between
 from tillroll.functions.numbers import sum_or_zero, to_cents
 from tillroll.operators.periods import observation_window
 
@@ -58,15 +58,16 @@ def customer_history(sales: DataFrame, cutoffs: Sequence[date | None], holdout_d
 
 def _invoice_at_cutoff(fold: int, cutoff: date | None, holdout_days: int | None) -> Column:
     """Aggregates of one invoice's lines on either side of one cutoff."""
-    moment, amount = F.col("invoice_ts"), F.col("total_price")
-    observed = moment < midnight(cutoff)
-    held_out = ~observed
+    start = f"CAST({date_sql(cutoff)} AS timestamp_ntz)"
+    held_out = f"invoice_ts >= {start}"
     if holdout_days is not None:
-        held_out &= F.to_date(moment) <= F.date_add(date_literal(cutoff), holdout_days)
-    return F.struct(
-        F.lit(fold).alias("fold"),
-        date_literal(cutoff).alias("cutoff_date"),
-        F.max(F.when(observed, moment)).alias("last_sale_ts"),
-        F.sum(F.when(observed, amount)).alias("spend"),
-        F.sum(F.when(held_out, amount)).alias("holdout_spend"),
+        held_out += f" AND invoice_ts < {start} + INTERVAL {holdout_days + 1} DAYS"
+    return F.expr(
+        f"""struct(
+            {fold} AS fold,
+            {date_sql(cutoff)} AS cutoff_date,
+            max(invoice_ts) FILTER (WHERE invoice_ts < {start}) AS last_sale_ts,
+            sum(total_price) FILTER (WHERE invoice_ts < {start}) AS spend,
+            sum(total_price) FILTER (WHERE {held_out}) AS holdout_spend
+        )"""
     )

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import rank_rows
+from tillroll.operators.quantiles import OrderStatistics
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = Fraction(1, 5)
@@ -22,8 +22,7 @@ SEED = 42
 
 def allocate_places(sizes: Sequence[int], share: Fraction) -> list[int]:
     """Divide ``share`` of all rows, rounded up, between classes by largest remainder; earlier classes win ties."""
-    total = sum(sizes)
-    places = math.ceil(total * share)
+    places, total = math.ceil(sum(sizes) * share), sum(sizes) or 1
     quotas = [size * places // total for size in sizes]
     by_remainder = sorted(range(len(sizes)), key=lambda index: -(sizes[index] * places % total))
     for index in by_remainder[: places - sum(quotas)]:
@@ -31,23 +30,14 @@ def allocate_places(sizes: Sequence[int], share: Fraction) -> list[int]:
     return quotas
 
 
-def random_split(
-    customers: DataFrame, strata: Sequence[str] = (), test_share: Fraction | float = TEST_SHARE, seed: int = SEED
-) -> DataFrame:
-    """Add ``split``, with exactly ``test_share`` of the rows, rounded up, on the test side."""
-    draw = F.xxhash64(F.lit(seed), "customer_id")
-    ranking = rank_rows(customers, [draw, "customer_id"], "_draw", strata)
-    spans = list(ranking.spans.values())
-    quotas = allocate_places([len(span) for span in spans], Fraction(str(test_share)))
-    is_drawn = F.lit(False)
-    for span, quota in zip(spans, quotas, strict=True):
-        is_drawn |= F.col("_draw").between(span.start, span.start + quota - 1)
-    return ranking.rows.withColumn("split", F.when(is_drawn, TEST).otherwise(TRAIN)).drop("_draw")
+def random_split(customers: DataFrame, test_share: Fraction | float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``split``, with exactly ``test_share`` of the stored ``customers``, rounded up, on the test side."""
+    return _split(customers, ["true"], test_share, seed)
 
 
 def stratified_split(labelled: DataFrame, test_share: Fraction | float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """A :func:`random_split` that keeps the churn rate on both sides."""
-    return random_split(labelled, ["is_churned"], test_share, seed)
+    return _split(labelled, ["is_churned = 0", "is_churned = 1"], test_share, seed)
 
 
 def split_summary(split: DataFrame) -> DataFrame:
@@ -61,3 +51,17 @@ def class_weights(train: DataFrame, label: str = "is_churned") -> DataFrame:
     total = sum(sizes.values())
     weights = [F.when(F.col(label) == value, total / (len(sizes) * size)) for value, size in sizes.items()]
     return train.withColumn("weight", F.coalesce(*weights, F.lit(None).cast("double")))
+
+
+def _split(customers: DataFrame, strata: Sequence[str], test_share: Fraction | float, seed: int) -> DataFrame:
+    """Find the last draw of each stratum that still gets a test place. The rows themselves never move."""
+    draw = f"double(xxhash64({seed}, customer_id))"
+    draws = OrderStatistics(customers, [f"if({stratum}, {draw}, NULL)" for stratum in strata])
+    quotas = allocate_places(draws.sizes, Fraction(str(test_share)))
+    last_drawn = draws.at([[quota - 1] if quota else [] for quota in quotas], split_ties=range(len(strata)))
+    drawn = [
+        f"{stratum} AND NOT {cut.passed_by(draw)}"
+        for stratum, cuts in zip(strata, last_drawn, strict=True)
+        for cut in cuts
+    ]
+    return customers.withColumn("split", F.when(F.expr(" OR ".join(drawn) or "false"), TEST).otherwise(TRAIN))

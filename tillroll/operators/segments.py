@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.personas import persona
-from tillroll.operators.ordering import Quantile, exact_quantiles
 from tillroll.operators.periods import day_after_data
+from tillroll.operators.quantiles import Cut, OrderStatistics
 from tillroll.operators.rfm import MEASURES, customer_history, rfm_features
 from tillroll.operators.star_schema import valid_sales
 from tillroll.session import materialize
@@ -28,31 +28,33 @@ SEGMENT_COLUMNS = ("customer_id", *MEASURES, *SCORE_COLUMNS.values(), "rfm_segme
 NOT_YET_ACQUIRED = "Not Yet Acquired"
 
 
-def quintile_scores(rfm: DataFrame, measures: Sequence[str] = MEASURES, groups: Sequence[str] = ()) -> DataFrame:
-    """Add an exact score from 1 (worst) to 5 (best) for each measure, within each of a few ``groups``.
+def quintile_scores(rfm: DataFrame, measures: Sequence[str] = MEASURES, folds: int | None = None) -> DataFrame:
+    """Add an exact score from 1 (worst) to 5 (best) for each measure. ``rfm`` should be stored.
 
-    Equal recencies and equal spends share a score. Order counts are too heavily tied for that, so
-    their ties are split by ``customer_id``. ``rfm`` is read several times and should be stored.
+    Equal recencies and equal spends share a score. Order counts are too heavily tied for that, so their
+    ties are split by ``customer_id``. With ``folds``, each value of the ``fold`` column is scored on its own.
     """
-    choices = {measure: [] for measure in measures}
-    for (*values, measure), quantiles in exact_quantiles(rfm, measures, BOUNDARIES, groups).items():
-        score = _score(measure, [_is_above(measure, quantile) for quantile in quantiles])
-        for group, value in zip(groups, values, strict=True):
-            score = F.when(F.col(group).eqNullSafe(value), score)
-        choices[measure].append(score)
-    unscored = F.lit(None).cast("int")
-    return rfm.withColumns({SCORE_COLUMNS[measure]: F.coalesce(*choices[measure], unscored) for measure in measures})
+    populations = ["true"] if folds is None else [f"fold = {fold}" for fold in range(folds)]
+    names = [measure for measure in measures for _ in populations]
+    series = [f"if({population}, {measure}, NULL)" for measure in measures for population in populations]
+    by_rank = [number for number, measure in enumerate(names) if measure == "frequency"]
+    boundaries = OrderStatistics(rfm, series).quantiles(BOUNDARIES, split_ties=by_rank)
+
+    scores = {measure: [] for measure in measures}
+    for measure, value, cuts in zip(names, series, boundaries, strict=True):
+        scores[measure].append(_score(measure, value, cuts))
+    return rfm.withColumns({SCORE_COLUMNS[measure]: F.coalesce(*scores[measure]) for measure in measures})
 
 
 def approximate_scores(rfm: DataFrame, rank_error: float = 0.0002) -> DataFrame:
-    """Recency and spend scores from sketched boundaries: one scan and no sort.
+    """Recency and spend scores from sketched boundaries, which take a single pass.
 
     Each boundary is within ``rank_error`` times the number of customers of its exact rank.
     """
     measures = ["recency", "monetary"]
     boundaries = rfm.approxQuantile(measures, [float(fraction) for fraction in BOUNDARIES], rank_error)
     scores = [
-        _score(measure, [f"{measure} > {value!r}D" for value in values]).alias(SCORE_COLUMNS[measure])
+        _score(measure, measure, [Cut(value, None) for value in values]).alias(SCORE_COLUMNS[measure])
         for measure, values in zip(measures, boundaries, strict=True)
     ]
     return rfm.select("customer_id", *measures, *scores)
@@ -67,9 +69,9 @@ def with_composite(scored: DataFrame) -> DataFrame:
     )
 
 
-def segment(rfm: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def segment(rfm: DataFrame) -> DataFrame:
     """Add scores, their composites and the persona to a stored RFM table."""
-    return with_composite(quintile_scores(rfm, groups=groups)).withColumn("persona", persona())
+    return with_composite(quintile_scores(rfm)).withColumn("persona", persona())
 
 
 def current_segments(facts: DataFrame) -> DataFrame:
@@ -77,9 +79,9 @@ def current_segments(facts: DataFrame) -> DataFrame:
     return segment(materialize(rfm_features(valid_sales(facts), day_after_data(facts))))
 
 
-def with_persona(rfm: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Add only the persona and the two scores it depends on, which saves ranking the spend."""
-    return quintile_scores(rfm, ("recency", "frequency"), groups).withColumn("persona", persona())
+def with_persona(rfm: DataFrame, folds: int | None = None) -> DataFrame:
+    """Add only the persona and the two scores it depends on, for which no spend is needed."""
+    return quintile_scores(rfm, ("recency", "frequency"), folds).withColumn("persona", persona())
 
 
 def persona_distribution(segmented: DataFrame) -> DataFrame:
@@ -93,10 +95,10 @@ def persona_distribution(segmented: DataFrame) -> DataFrame:
 def persona_migration(sales: DataFrame, earlier: date | None, later: date | None) -> DataFrame:
     """How customers moved between personas from one cutoff to a later one, and each move's share of its origin.
 
-    Each side is scored within its own customers, but both come from one scan and one sort.
+    Each side is scored within its own customers, but both come from one scan of the sales.
     """
     history = customer_history(sales, [earlier, later]).select("fold", "customer_id", "recency", "frequency")
-    both = with_persona(materialize(history), groups=["fold"])
+    both = with_persona(materialize(history), folds=2)
     origins = both.where("fold = 0").selectExpr("customer_id", "persona AS from_persona")
     moves = (
         both.where("fold = 1")
@@ -109,14 +111,7 @@ def persona_migration(sales: DataFrame, earlier: date | None, later: date | None
     return moves.withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy("from_persona")))
 
 
-def _is_above(measure: str, quantile: Quantile) -> str:
-    """No customer lies between two neighbours, so the lower one stands in for the interpolated boundary."""
-    boundary = f"{quantile.value!r}D"
-    if measure == "frequency":
-        return f"frequency > {boundary} OR (frequency = {boundary} AND customer_id > {quantile.customer_id}L)"
-    return f"{measure} > {boundary}"
-
-
-def _score(measure: str, above_boundaries: Sequence[str]) -> Column:
-    passed = " + ".join(["0", *[f"int({condition})" for condition in above_boundaries]])
+def _score(measure: str, series: str, cuts: Sequence[Cut]) -> Column:
+    """No customer lies between two neighbours, so the lower one stands in for an interpolated boundary."""
+    passed = " + ".join(f"int({cut.passed_by(series)})" for cut in cuts) or "int(NULL)"
     return F.expr(f"{LEVELS} - ({passed})" if measure == "recency" else f"1 + {passed}")

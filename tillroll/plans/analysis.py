@@ -35,9 +35,9 @@ def report_cohort_matrices(warehouse: Warehouse) -> DataFrame:
 
 def build_rfm(warehouse: Warehouse, holdout_days: int = periods.HOLDOUT_DAYS) -> DataFrame:
     """Store and export the RFM features. Their cutoff is stored too, for the labels to use."""
-    facts = warehouse.read_facts()
-    cutoff = warehouse.write(CUTOFF, periods.cutoff_table(facts, holdout_days)).first().cutoff_date
-    rfm = warehouse.write(RFM, rfm_features(valid_sales(facts), cutoff))
+    latest_facts = warehouse.read_facts(months_from=warehouse.latest_fact_month())
+    cutoff = warehouse.write(CUTOFF, periods.cutoff_table(latest_facts, holdout_days)).first().cutoff_date
+    rfm = warehouse.write(RFM, rfm_features(valid_sales(warehouse.read_facts()), cutoff))
     warehouse.export("rfm_features", rfm)
     return rfm
 

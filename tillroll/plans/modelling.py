@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillroll.models import churn, spend
 from tillroll.models.lifetime_value import predict_value
 from tillroll.models.training import Contest, Fit
-from tillroll.operators import metrics, sampling
+from tillroll.operators import metrics, sampling, value
 from tillroll.operators.labels import spenders
 from tillroll.operators.segments import current_segments
 from tillroll.plans.warehouse import CHURN_MODEL, FORWARD_PREDICTIONS, LABELS, PREDICTIONS, SPEND_MODEL, Warehouse
@@ -55,13 +55,24 @@ def train_models(
     )
 
 
+def build_lifetime_value(warehouse: Warehouse, candidates: Mapping[str, Fit] = spend.CANDIDATES) -> DataFrame:
+    """Train the spend model, then predict with it and the churn model that :func:`train_churn` saved."""
+    train_spend(warehouse, candidates)
+    return build_predictions(warehouse)
+
+
 def build_predictions(warehouse: Warehouse) -> DataFrame:
     """Store and export the value of every labelled customer under the two saved models.
 
     Training rows are scored too, so this describes the holdout that has already happened.
     """
     predictions = warehouse.write(PREDICTIONS, _with_saved_models(warehouse, warehouse.read(LABELS)))
-    warehouse.export("customer_predictions", predictions)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.export("customer_predictions", predictions),
+        lambda: warehouse.report("clv_by_persona", value.clv_by_persona(predictions)),
+        lambda: warehouse.report("at_risk_customers", value.at_risk_customers(predictions)),
+    )
     return predictions
 
 

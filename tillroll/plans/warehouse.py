@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import date_literal, month_start
 from tillroll.models.training import load_model, save_model
 from tillroll.operators.star_schema import FACT_SCHEMA
+from tillroll.sources import files
 from tillroll.sources.csv_exports import export_csv
 from tillroll.sources.tables import is_complete, read_table, write_table
 
@@ -76,6 +77,11 @@ class Warehouse:
             facts = facts.where(F.col("invoice_month") >= month_start(date_literal(months_from)))
         return facts.drop("invoice_month")
 
+    def latest_fact_month(self) -> date | None:
+        """The last month with a stored fact, from the folder names alone."""
+        folders = files.find(self.spark, self.path(FACTS), "invoice_month=[0-9]*")
+        return max((date.fromisoformat(name.removeprefix("invoice_month=")) for (name,) in folders), default=None)
+
     def export(self, name: str, rows: DataFrame, order_by: Sequence[Column | str] = ()) -> None:
         export_csv(rows, self.path(f"exports/{name}"), order_by)
 

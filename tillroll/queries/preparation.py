@@ -30,7 +30,7 @@ MODEL_FEATURES_SQL = f"{WITH_CUSTOMERS} SELECT customer_id, {', '.join(FEATURES)
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact, repeatable 80/20 split of the labelled customers that keeps the churn rate."""
-    return sampling.stratified_split(Inputs(spark, data_dir).outcomes.select("customer_id", "is_churned"))
+    return sampling.stratified_split(_churn_labels(spark, data_dir))
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ SELECT customer_id, {", ".join(FEATURES)}, ln(1 + holdout_monetary) AS log_spend
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact, repeatable 80/20 split of the holdout spenders."""
-    return sampling.random_split(spenders(Inputs(spark, data_dir).outcomes).select("customer_id", "holdout_monetary"))
+    return sampling.random_split(materialize(spenders(Inputs(spark, data_dir).outcomes).drop("is_churned")))
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,10 +97,14 @@ FROM {_WITH_CATEGORIES}"""
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights under which churned and active customers count equally."""
-    return sampling.class_weights(materialize(Inputs(spark, data_dir).outcomes.select("customer_id", "is_churned")))
+    return sampling.class_weights(_churn_labels(spark, data_dir))
 
 
 CLASS_WEIGHTS_SQL = f"""{WITH_CUSTOMERS}
 SELECT customer_id, is_churned,
        count(*) OVER () / (count(DISTINCT is_churned) OVER () * count(*) OVER (PARTITION BY is_churned)) AS weight
 FROM labelled"""
+
+
+def _churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(Inputs(spark, data_dir).outcomes.select("customer_id", "is_churned"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import distributions, periods
 from tillroll.plans import analysis
 from tillroll.queries.shared import WITH_CUSTOMERS, Inputs, scratch_warehouse
+from tillroll.session import materialize
 
 _WITH_MEASURES = f"""{WITH_CUSTOMERS},
 measures AS (
@@ -52,7 +53,7 @@ RFM_FEATURES_JOB_SQL = RFM_FEATURES_SQL
 
 def rfm_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per automatically sized bin of recency, frequency and spend."""
-    return distributions.histogram(Inputs(spark, data_dir).rfm)
+    return distributions.histogram(materialize(Inputs(spark, data_dir).rfm))
 
 
 RFM_HISTOGRAM_SQL = f"""{_WITH_MEASURES},

@@ -101,7 +101,7 @@ SELECT *, customers / sum(customers) OVER (PARTITION BY from_persona) AS share F
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recency and spend scores from sketched quintile boundaries, which need no sort."""
+    """Recency and spend scores from sketched quintile boundaries, which take a single pass."""
     return segments.approximate_scores(materialize(Inputs(spark, data_dir).rfm.drop("frequency")))
 
 

@@ -22,6 +22,7 @@ def build_session(app_name: str = "tillroll") -> SparkSession:
     """Session for the command line. Master, memory and scratch folder come from spark-submit."""
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

@@ -68,10 +68,12 @@ def decode_workbooks(
         xlsx.extract_cells, sheets=tuple(sheets), headers=tuple(HEADERS.values()), schema=to_arrow_schema(schema)
     )
     shares = F.least(F.floor(F.length("content") / bytes_per_share) + 1, F.lit(MAX_SHARES))
+    # Decoding costs far more per byte than a shuffle, so even a small input is spread over all cores.
+    tasks = max(workbooks.rdd.getNumPartitions(), workbooks.sparkSession.sparkContext.defaultParallelism)
     extracted = (
         workbooks.select("workbook_id", "file_name", "content", shares.alias("shares"))
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition("workbook_id", "share")
+        .repartition(tasks, "workbook_id", "share")
         .mapInArrow(extract, schema)
     )
     return _typed(extracted)

@@ -21,18 +21,13 @@ BATCH_ROWS = 8192
 Cell = tuple[str, str | None]
 
 
-def _local_name(name: str) -> str:
-    return name.rpartition("}")[2]
-
-
 def _joined_text(item: ElementTree.Element) -> str:
     """Plain text or formatted runs of a string item, without its phonetic hints."""
     pieces = []
     for child in item:
-        name = _local_name(child.tag)
-        if name == "t":
+        if child.tag.endswith("}t"):
             pieces.append(child.text or "")
-        elif name == "r":
+        elif child.tag.endswith("}r"):
             pieces.append(_joined_text(child))
     return "".join(pieces)
 
@@ -55,7 +50,7 @@ class Workbook:
         parts = {link_id: part for link_id, _, part in links}
         self.sheets = {}
         for sheet in root.iterfind("{*}sheets/{*}sheet"):
-            details = {_local_name(name): value for name, value in sheet.items()}
+            details = {name.rpartition("}")[2]: value for name, value in sheet.items()}
             if details["name"] in wanted_sheets:
                 self.sheets[details["name"]] = parts[details["id"]]
         for part in self.sheets.values():
@@ -63,12 +58,13 @@ class Workbook:
         self.dates_from_1904 = any(
             settings.get("date1904") in ("1", "true") for settings in root.iterfind("{*}workbookPr")
         )
-        self._strings = [
-            _joined_text(item)
-            for _, kind, part in links
-            if kind == "sharedStrings"
-            for item in ElementTree.parse(self._archive.open(part)).iterfind("{*}si")
-        ]
+        self._strings = [text for _, kind, part in links if kind == "sharedStrings" for text in self._texts(part)]
+
+    def _texts(self, part: str) -> Iterator[str]:
+        for _, item in ElementTree.iterparse(self._archive.open(part)):
+            if item.tag.endswith("}si"):
+                yield _joined_text(item)
+                item.clear()
 
     def _links(self, part: str) -> list[tuple[str, str, str]]:
         """Id, kind and archive path of everything that ``part`` refers to."""
@@ -95,7 +91,7 @@ class Workbook:
                 continue
             parser.feed(block)
             for _, row in parser.read_events():
-                if _local_name(row.tag) != "row":
+                if not row.tag.endswith("}row"):
                     continue
                 cells = dict(self._cells(row))
                 is_header = columns is None and row.get("r", "1") == "1"
@@ -125,10 +121,9 @@ class Workbook:
             address, kind, text = cell.get("r"), cell.get("t", NUMBER), None
             column = _column_number(address) if address else column + 1
             for child in cell:
-                name = _local_name(child.tag)
-                if name == "v":
+                if child.tag.endswith("}v"):
                     text = child.text
-                elif name == "is":
+                elif child.tag.endswith("}is"):
                     kind, text = "inlineStr", _joined_text(child)
             if kind == "s" and text:
                 known = text.strip().isdecimal() and len(text) < 20 and int(text) < len(self._strings)

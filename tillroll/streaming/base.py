@@ -49,7 +49,9 @@ class StreamJob(ABC):
         """Start from the checkpoint. Runs a batch ``every`` so often, or by default until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _unless_set(self.spark, STATE_SETTINGS):
+        # Adaptive execution cannot resize state, so without a choice there is one state partition per core.
+        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        with _unless_set(self.spark, STATE_SETTINGS | partitions):
             return writer.start()
 
 
