@@ -1,12 +1,14 @@
-"""Compare Spark results with DuckDB's."""
+"""Independent ways to arrive at a result, and to compare it with Spark's."""
 
 from __future__ import annotations
 
+import csv
 import math
 import sys
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -41,6 +43,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(left, right), f"{left} != {right}"
 
 
+def pairwise_auc(is_churned, scores) -> float:
+    """The area under the ROC curve, by looking at every pair of a churned and an active customer."""
+    is_churned, scores = np.asarray(is_churned), np.asarray(scores)
+    return (np.sign(scores[is_churned == 1, None] - scores[is_churned == 0]).mean() + 1) / 2
+
+
+def csv_records(folder: str | Path) -> list[dict]:
+    """All records of an export in file order, as a standard CSV reader sees them."""
+    records = []
+    for path in sorted(Path(folder).glob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as handle:
+            records.extend(csv.DictReader(handle))
+    return records
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type))

@@ -5,8 +5,15 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
+from tillroll.models import churn, spend
 from tillroll.plans.warehouse import Warehouse
 
+# These keep Spark from broadcasting small tables or folding them into one partition.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -58,6 +65,13 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Grow small ensembles where a test is about the job around them. The models' own tests use the full size."""
+    for fit in (churn.fit_forest, churn.fit_boosting, spend.fit_forest, spend.fit_boosting):
+        monkeypatch.setitem(fit.__kwdefaults__, "trees", 10)
+
+
 @contextmanager
 def settings(spark, changes):
     before = {name: spark.conf.get(name) for name in changes}
@@ -72,7 +86,5 @@ def settings(spark, changes):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Keep Spark from broadcasting small tables or folding them into one partition."""
-    changes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, changes):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield

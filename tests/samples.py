@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.schemas import INPUT_TABLES
 from tillroll.sources.workbooks import HEADERS, YEARLY_SHEETS
 
 _LINE = {
@@ -76,7 +77,7 @@ def score(score_id, customer_id, churn_score, spend_score=100.0, model="live", w
 
 
 def frame(spark: SparkSession, rows: list[dict], table: str = "raw_transactions") -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]), INPUT_TABLES[table])
 
 
 def columns(spark: SparkSession, **values) -> DataFrame:

@@ -1,22 +1,38 @@
 """Every query that has a SQL statement must return the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import QUERIES, STATEMENTS, assert_same_rows, run_sql
+from tests.conftest import AS_ON_A_CLUSTER
 
+# The fixture that holds each set of inputs, and the settings that its queries run under.
+INPUTS = {"small_dir": {}, "awkward_dir": AS_ON_A_CLUSTER, "empty_dir": {}}
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir), run_sql(STATEMENTS[name], small_dir))
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Start the selected queries side by side; on inputs this small, one alone leaves most cores idle."""
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_in_many_partitions(spark, awkward_dir, as_on_a_cluster, name):
-    expected = run_sql(STATEMENTS[name], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        return QUERIES[name](session, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, inputs): pool.submit(run, name, request.getfixturevalue(inputs), INPUTS[inputs])
+        for name, inputs in ((case["name"], case["inputs"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("inputs", INPUTS)
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(STATEMENTS[name], empty_dir))
+def test_query_equals_its_sql(request, results, name, inputs):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(inputs))
+    assert expected.num_rows > 0 or inputs == "empty_dir"
+    assert_same_rows(results[name, inputs].result(), expected)

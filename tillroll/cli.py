@@ -20,7 +20,6 @@ from tillroll.plans import analysis, campaigns, ingestion, modelling, runs
 from tillroll.plans.warehouse import SEGMENTS, Warehouse
 from tillroll.queries import catalog
 from tillroll.session import build_session
-from tillroll.sources.tables import write_table
 from tillroll.sources.workbooks import YEARLY_SHEETS, read_workbook_folder
 from tillroll.streaming import jobs
 from tillroll.streaming.base import watch_folder
@@ -52,7 +51,7 @@ OPTIONS = {
     "--source": {"required": True, "help": "folder in which Parquet files arrive"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--data": {"required": True, "help": "folder of the input tables"},
-    "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
+    "--output": {"help": "new folder for the result as Parquet; without it, the first rows are shown"},
     "table": {"choices": MERGED_TABLES},
     "job": {"choices": STREAMS},
     "name": {"choices": catalog(), "metavar": "name", "help": "one of: %(choices)s"},
@@ -144,7 +143,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = catalog()[options.name](spark, options.data)
     if options.output:
-        write_table(result, options.output)
+        result.write.parquet(options.output)
     else:
         result.show(truncate=40)
 

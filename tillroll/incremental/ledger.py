@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.commits import AppendTable
+from tillroll.sources.commits import AppendTable, KeyedTable
+from tillroll.sources.tables import IncompleteTableError
 
 INITIAL_LOAD = 0
 
@@ -31,6 +32,12 @@ class LineLedger(AppendTable):
         self.append(new_lines, max(merged, default=INITIAL_LOAD) + 1)
 
 
+def require_initial_load(table: AppendTable | KeyedTable) -> None:
+    """Refuse to merge into a table that lacks its history, which would give plausible but wrong rows."""
+    if INITIAL_LOAD not in table.commits():
+        raise IncompleteTableError(f"The table at {table.path} needs its initial load before any merge")
+
+
 def deliveries(feed: DataFrame) -> list[DataFrame]:
     """The feed cut into its weekly batches, oldest first."""
     numbers = sorted(number for (number,) in feed.select("batch_no").distinct().collect())

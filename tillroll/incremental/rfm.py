@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import is_fact, is_sale, line_total
-from tillroll.incremental.ledger import INITIAL_LOAD, LineLedger
+from tillroll.incremental.ledger import INITIAL_LOAD, LineLedger, require_initial_load
 from tillroll.operators.periods import HOLDOUT_DAYS, find_cutoff
 from tillroll.operators.rfm import RFM_SCHEMA, rfm_features
 from tillroll.schemas import AMOUNT
@@ -41,6 +41,7 @@ class RfmTable:
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in the delivery's new lines, derive the cutoff anew and upsert the customers who changed."""
+        require_initial_load(self._features)
         self._activity.merge(_activity(delivery))
         has_new_sales = F.expr("incoming.frequency != stored.frequency OR incoming.monetary != stored.monetary")
         changed = (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.incremental.ledger import INITIAL_LOAD, LineLedger
+from tillroll.incremental.ledger import INITIAL_LOAD, LineLedger, require_initial_load
 from tillroll.operators import star_schema
 from tillroll.schemas import AMOUNT, PRICE
 from tillroll.sources.commits import KeyedTable
@@ -25,6 +25,7 @@ class FactTable:
         self._facts.load(star_schema.fact_orders(lines))
 
     def merge(self, delivery: DataFrame) -> None:
+        require_initial_load(self._facts)
         self._facts.merge(star_schema.fact_orders(delivery, keep=["line_id"]))
 
     def read(self) -> DataFrame:
@@ -43,6 +44,7 @@ class CustomerDimension:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new pairs and backdate known ones. A minimum ignores repeats, so no line ids are kept."""
+        require_initial_load(self._customers)
         changed = self._customers.compare(star_schema.dim_customer(delivery)).where(
             "stored IS NULL OR stored.first_acquisition_ts IS DISTINCT FROM "
             "least(stored.first_acquisition_ts, incoming.first_acquisition_ts)"
@@ -71,6 +73,7 @@ class ProductDimension:
         Both tables number their commits alike, so a crash between the two writes is made good by the
         next merge and nothing is added twice.
         """
+        require_initial_load(self._totals)
         self._lines.merge(delivery)
         for commit in sorted(set(self._lines.commits()) - set(self._totals.commits())):
             added = star_schema.product_totals(self._lines.read([commit]))

@@ -24,7 +24,7 @@ def training_set(labelled: DataFrame) -> TrainingSet:
     return TrainingSet.of(class_weights(labelled), F.col("is_churned"), "weight")
 
 
-def fit_logistic(train: TrainingSet, penalty: float = 1.0, max_iterations: int = 1000) -> PipelineModel:
+def fit_logistic(train: TrainingSet, *, penalty: float = 1.0, max_iterations: int = 1000) -> PipelineModel:
     """Minimise the class-weighted sum of log losses plus ``penalty / 2`` times the squared coefficients."""
     # MLlib averages the loss over the weights, which sum to the row count, so the penalty is scaled alike.
     estimator = LogisticRegression(
@@ -33,7 +33,7 @@ def fit_logistic(train: TrainingSet, penalty: float = 1.0, max_iterations: int =
     return train.fit(estimator)
 
 
-def fit_forest(train: TrainingSet, trees: int = 200, depth: int = 8) -> PipelineModel:
+def fit_forest(train: TrainingSet, *, trees: int = 200, depth: int = 8) -> PipelineModel:
     """A class-weighted random forest whose nodes each choose among the square root of the features."""
     estimator = RandomForestClassifier(
         weightCol="weight", numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", maxBins=TREE_BINS, seed=SEED
@@ -41,7 +41,7 @@ def fit_forest(train: TrainingSet, trees: int = 200, depth: int = 8) -> Pipeline
     return train.fit(estimator)
 
 
-def fit_boosting(train: TrainingSet, trees: int = 150, depth: int = 5, rate: float = 0.05) -> PipelineModel:
+def fit_boosting(train: TrainingSet, *, trees: int = 150, depth: int = 5, rate: float = 0.05) -> PipelineModel:
     """Gradient-boosted trees for log loss. Every customer counts once: there are no class weights."""
     estimator = GBTClassifier(
         weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=SEED

@@ -30,7 +30,7 @@ def training_set(spenders: DataFrame) -> TrainingSet:
     return TrainingSet.of(spenders, log_spend())
 
 
-def fit_ridge(train: TrainingSet, penalty: float = 1.0) -> PipelineModel:
+def fit_ridge(train: TrainingSet, *, penalty: float = 1.0) -> PipelineModel:
     """Minimise the sum of squared errors plus ``penalty`` times the squared coefficients, in one pass."""
     # MLlib averages the errors and divides its penalty by the label's deviation; both are undone here.
     deviation = train.rows.agg(F.stddev_pop("label")).first()[0]
@@ -40,7 +40,7 @@ def fit_ridge(train: TrainingSet, penalty: float = 1.0) -> PipelineModel:
     return train.fit(estimator)
 
 
-def fit_forest(train: TrainingSet, trees: int = 150, depth: int = 6) -> PipelineModel:
+def fit_forest(train: TrainingSet, *, trees: int = 150, depth: int = 6) -> PipelineModel:
     """A random forest whose nodes choose among all features."""
     estimator = RandomForestRegressor(
         numTrees=trees,
@@ -53,7 +53,7 @@ def fit_forest(train: TrainingSet, trees: int = 150, depth: int = 6) -> Pipeline
     return train.fit(estimator)
 
 
-def fit_boosting(train: TrainingSet, trees: int = 100, depth: int = 4, rate: float = 0.05) -> PipelineModel:
+def fit_boosting(train: TrainingSet, *, trees: int = 100, depth: int = 4, rate: float = 0.05) -> PipelineModel:
     """Gradient-boosted trees for squared error."""
     estimator = GBTRegressor(
         weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=SEED

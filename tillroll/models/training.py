@@ -113,10 +113,13 @@ def hold_contest(
     model. Missing and non-finite values rank last, the first candidate wins ties, and nothing is refitted.
     """
     spark = train.rows.sparkSession
-    fitted = concurrently(spark, *[partial(fit, train) for fit in candidates.values()])
-    models = dict(zip(candidates, fitted, strict=True))
-    predictions = [predict(model).select(F.lit(name).alias("model"), "*") for name, model in models.items()]
-    scored = materialize(reduce(DataFrame.unionByName, predictions))
+
+    def compete(name: str) -> tuple[PipelineModel, DataFrame]:
+        model = candidates[name](train)
+        return model, materialize(predict(model).select(F.lit(name).alias("model"), "*"))
+
+    fitted, predictions = zip(*concurrently(spark, *[partial(compete, name) for name in candidates]), strict=True)
+    models, scored = dict(zip(candidates, fitted, strict=True)), reduce(DataFrame.unionByName, predictions)
 
     standings = evaluate(scored.where(F.col("split") == TEST)).toArrow()
     merits = {row["model"]: row[criterion] for row in standings.to_pylist()}

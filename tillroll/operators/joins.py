@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -14,6 +13,8 @@ MAX_KEY_SHARE = 1 / 2000
 # A key with fewer rows than this is not worth splitting, however small the table.
 MIN_ROWS_PER_SALT = 2000
 
+_SAMPLE_FRACTION = 0.01
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``key`` like ``USING``, except that null matches null."""
@@ -28,14 +29,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 def heavy_customers(lines: DataFrame) -> dict[int, int]:
     """Customers with too many lines for one task, and how many tasks each should be spread over.
 
-    One pass fills a frequent-items sketch; nothing is shuffled by customer. At most
+    The sizes are estimated from a sample, as a range sort estimates its cuts. Fewer than
     ``1 / MAX_KEY_SHARE`` customers can qualify, whatever the size of the table.
     """
-    limit = round(1 / MAX_KEY_SHARE)
-    sketch = F.expr(f"approx_top_k(customer_id, {limit}, {10 * limit})")
-    total, frequent = lines.where("customer_id IS NOT NULL").agg(F.count("*"), sketch).first()
-    fair_share = max(total * MAX_KEY_SHARE, MIN_ROWS_PER_SALT)
-    return {customer: math.ceil(count / fair_share) for customer, count in frequent if count > fair_share}
+    sample = lines.select("customer_id").dropna().sample(_SAMPLE_FRACTION, seed=0)
+    sizes = sample.groupBy("customer_id").agg((F.count("*") / _SAMPLE_FRACTION).alias("lines"))
+    fair_share = sizes.agg(F.greatest(F.sum("lines") * MAX_KEY_SHARE, F.lit(MIN_ROWS_PER_SALT))).scalar()
+    salts = sizes.select("customer_id", F.ceil(F.col("lines") / fair_share).alias("salts"))
+    return dict(salts.where("salts > 1").collect())
 
 
 def attach_customers(rows: DataFrame, customers: DataFrame, heavy: Mapping[int, int]) -> DataFrame:

@@ -22,6 +22,7 @@ TOPICS = (
     "rfm",
     "segments",
     "labels",
+    "diagnostics",
     "preparation",
     "models",
     "evaluation",

@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import distributions, periods
 from tillroll.plans import analysis
-from tillroll.queries.shared import WITH_CUSTOMERS, Inputs, scratch_warehouse
+from tillroll.queries.shared import WITH_CUSTOMERS, Inputs, measures_sql, scratch_warehouse
 from tillroll.session import materialize
 
-_WITH_MEASURES = f"""{WITH_CUSTOMERS},
-measures AS (
-    SELECT unnest(['recency', 'frequency', 'monetary']) AS feature,
-           unnest(CAST([recency, frequency, monetary] AS DOUBLE[])) AS value
-    FROM rfm
-)"""
+_WITH_MEASURES = f"{WITH_CUSTOMERS}, measures AS ({measures_sql('rfm')})"
 
 
 def cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import periods, segments
+from tillroll.operators import segments
 from tillroll.operators.ordering import rank_rows
 from tillroll.plans import analysis
 from tillroll.plans.warehouse import RFM
-from tillroll.queries.shared import WITH_CUSTOMERS, Inputs, rfm_sql, scratch_warehouse, segments_sql
+from tillroll.queries.shared import WITH_CUSTOMERS, WITH_TODAY, Inputs, scratch_warehouse
 from tillroll.session import materialize
 
-_WITH_TODAY = f"""{WITH_CUSTOMERS},
-rfm_today AS ({rfm_sql("cutoff_date + 91")}),
-segmented_today AS ({segments_sql("rfm_today")})"""
-
 
 def ordinal_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unique rank for every customer by order count, ties by id."""
@@ -81,17 +77,16 @@ def current_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.current_segments(Inputs(spark, data_dir).facts)
 
 
-CURRENT_SEGMENTS_SQL = f"{_WITH_TODAY} SELECT * FROM segmented_today"
+CURRENT_SEGMENTS_SQL = f"{WITH_TODAY} SELECT * FROM segmented_today"
 
 
 def persona_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers moved between personas from the cutoff to the end of the data."""
     inputs = Inputs(spark, data_dir)
-    today = periods.day_after_data(inputs.facts)
-    return segments.persona_migration(inputs.sales, periods.days_before(today, periods.HOLDOUT_DAYS + 1), today)
+    return segments.persona_migration(inputs.sales, inputs.cutoff, inputs.today)
 
 
-PERSONA_MIGRATION_SQL = f"""{_WITH_TODAY},
+PERSONA_MIGRATION_SQL = f"""{WITH_TODAY},
 moves AS (
     SELECT coalesce(earlier.persona, 'Not Yet Acquired') AS from_persona, later.persona AS to_persona,
            count(*) AS customers

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,11 @@ class Inputs:
     def cutoff(self) -> date | None:
         return periods.find_cutoff(self.facts)
 
+    @property
+    def today(self) -> date | None:
+        """The day after the data ends."""
+        return self.cutoff and self.cutoff + timedelta(periods.HOLDOUT_DAYS + 1)
+
     @cached_property
     def rfm(self) -> DataFrame:
         return rfm_features(self.sales, self.cutoff)
@@ -111,6 +116,14 @@ def rfm_sql(cutoff: str) -> str:
     FROM dated_sales WHERE invoice_ts < {cutoff} GROUP BY customer_id"""
 
 
+def measures_sql(rfm: str) -> str:
+    """A relation of RFM features in long form, as ``feature`` and ``value``."""
+    return f"""
+    SELECT unnest(['recency', 'frequency', 'monetary']) AS feature,
+           unnest(CAST([recency, frequency, monetary] AS DOUBLE[])) AS value
+    FROM {rfm}"""
+
+
 def segments_sql(rfm: str) -> str:
     """Scores and personas for a relation of RFM features."""
 
@@ -138,6 +151,10 @@ def segments_sql(rfm: str) -> str:
 
 WITH_CUSTOMERS = f"WITH {customer_steps_sql('raw_transactions')}"
 
+WITH_TODAY = f"""{WITH_CUSTOMERS},
+rfm_today AS ({rfm_sql("cutoff_date + 91")}),
+segmented_today AS ({segments_sql("rfm_today")})"""
+
 WITH_SCORES = f"""{WITH_CUSTOMERS},
 latest_scores AS (
     SELECT model, customer_id, score_id,

@@ -63,7 +63,7 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], snapshot_every: int = 20):
-        self.key, self.snapshot_every = list(key), snapshot_every
+        self.path, self.key, self.snapshot_every = path, list(key), snapshot_every
         self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, {DELETED} boolean, {_COMMIT} bigint")
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         self.columns = self._snapshots.columns

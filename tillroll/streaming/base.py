@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,12 +14,13 @@ from pyspark.sql.types import StructType
 from tillroll.sources.commits import KeyedTable
 
 # Lines may be repeated or backdated by years, so no watermark could expire state without losing some.
-# State therefore lives on disk, and a checkpoint uploads only what changed.
+# State therefore lives on disk, a checkpoint uploads only what changed, and writes skip the row count.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 MAX_BYTES_PER_BATCH = 128 << 30
@@ -31,6 +33,20 @@ def watch_folder(
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(folder)
 
 
+def first_sightings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each ``key`` that the stream has ever seen. Rows with the same key must be copies.
+
+    On a stream, ``dropDuplicates`` shuffles every row to its key's task. Dropping the copies within each
+    Arrow batch first spares most state lookups and keeps a much repeated row from swamping one task.
+    """
+
+    def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates(list(key))
+
+
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint under one folder."""
 

@@ -17,7 +17,7 @@ from tillroll.operators.star_schema import FACT_SCHEMA, audit_checks, fact_order
 from tillroll.schemas import INVOICE_LINE
 from tillroll.sources import workbooks
 from tillroll.sources.commits import AppendTable
-from tillroll.streaming.base import StreamJob, UpsertJob
+from tillroll.streaming.base import StreamJob, UpsertJob, first_sightings
 
 
 class WorkbookStream(StreamJob):
@@ -51,7 +51,7 @@ class FactStream(StreamJob):
     """Clean the at-least-once line feed into a fact table that holds each ``line_id`` once."""
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        facts = fact_orders(source, keep=["line_id"]).dropDuplicates(["line_id"])
+        facts = first_sightings(fact_orders(source, keep=["line_id"]), ["line_id"])
         return facts.writeStream.format("parquet").option("path", f"{self.folder}/table")
 
     def read(self) -> DataFrame:
@@ -71,7 +71,7 @@ class QualityAuditStream(UpsertJob):
         checks = audit_checks()
         flagged = source.withColumns({"sent_date": F.to_date("sent_ts"), **checks})
         delivered = flagged.select("sent_date", F.lit(True).alias("delivered_rows"))
-        first_seen = flagged.select("line_id", "sent_date", *checks).dropDuplicates(["line_id"])
+        first_seen = first_sightings(flagged.select("line_id", "sent_date", *checks), ["line_id"])
         counts = [F.count_if(name).alias(name) for name in ("delivered_rows", *checks)]
         return union_batches(delivered, first_seen).groupBy("sent_date").agg(*counts)
 
@@ -92,9 +92,9 @@ class CustomerTotalsStream(UpsertJob):
     def updates(self, source: DataFrame) -> DataFrame:
         sales = source.where(is_sale() & F.col("invoice_ts").isNotNull())
         amounts = sales.select("customer_id", "invoice_ts", line_total().alias("total_price"))
-        new_orders = sales.select("customer_id", "invoice").dropna().dropDuplicates()
+        orders = sales.select("customer_id", "invoice").dropna()
         return (
-            union_batches(amounts, new_orders)
+            union_batches(amounts, first_sightings(orders, orders.columns))
             .groupBy("customer_id")
             .agg(
                 F.min("invoice_ts").alias("first_purchase_ts"),
