@@ -77,4 +77,5 @@ def _close(left, right) -> bool:
         return True
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(map(_close, left, right))
-    return isinstance(left, float) and isinstance(right, float) and math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-13)
+    are_doubles = isinstance(left, float) and isinstance(right, float)
+    return are_doubles and math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-13)

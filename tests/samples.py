@@ -28,9 +28,10 @@ _LINE = {
     "customer_id": pa.int64(),
     "country": pa.string(),
 }
+_DELIVERY = {"line_id": pa.int64(), "batch_no": pa.int32(), "sent_ts": pa.timestamp("us")}
 SCHEMAS = {
     "raw_transactions": pa.schema(_LINE),
-    "transaction_feed": pa.schema({"line_id": pa.int64(), "batch_no": pa.int32(), "sent_ts": pa.timestamp("us")} | _LINE),
+    "transaction_feed": pa.schema(_DELIVERY | _LINE),
     "workbooks": pa.schema({"workbook_id": pa.int64(), "file_name": pa.string(), "content": pa.binary()}),
     "model_scores": pa.schema(
         {
@@ -194,9 +195,9 @@ AWKWARD_TEXTS = [
     "bare\rreturn",
     "\ttab",
     "#1",
-    "café",
-    "café",
-    "Ａ wide",
+    "caf\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "cafe\N{COMBINING ACUTE ACCENT}",
+    "\uff21 wide",
     "\U0001f381 gift",
     "long " * 5000,
 ]
@@ -224,7 +225,7 @@ def awkward_tables(seed: int = 7, lines: int = 3000) -> dict[str, list[dict]]:
             price=or_null(pick.choice(["1.005", "2.5", "0.0001", "0.004", "19.99", "450", "0", "-1.005"])),
             stock_code=or_null(pick.choice(["a", "A", "A ", "007", "7", "", *map(str, range(20, 40))])),
             description=or_null(pick.choice(AWKWARD_TEXTS)),
-            country=or_null(pick.choice(["Home", "Home", "Home", "home", "", "Ａ", "\U0001f381"])),
+            country=or_null(pick.choice(["Home", "Home", "Home", "home", "", "\uff21", "\U0001f381"])),
         )
 
     def days_back() -> int:

@@ -23,6 +23,7 @@ def hard_series(size):
         "tied": [pick.choice([1.0, 1.0, 1.0, 2.0, 900.0]) for _ in range(size)],
         "constant": [7.0] * size,
         "long_tail": [round(pick.paretovariate(0.3), 2) for _ in range(size)],
+        "negative": [-pick.uniform(3e6, 9e7) for _ in range(size)],
         "bunched": [1e6 + pick.randrange(50) * 2**-32 for _ in range(size)],
         "around_zero": [pick.choice([-1, 1]) * pick.choice([0.0, 10.0 ** -pick.randrange(12)]) for _ in range(size)],
         "sparse": [pick.random() if pick.random() < 0.01 else None for _ in range(size)],

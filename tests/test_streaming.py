@@ -60,11 +60,15 @@ def test_the_audit_counts_every_delivery_but_each_line_once(spark, tmp_path, del
     assert tuples(job.read()) == [(date(2012, 1, 2), 5, 3, 1, 1, 2)]
 
 
-def test_cohort_counts_survive_a_crash_between_their_two_writes(spark, tmp_path, deliver):
+def test_a_customer_moves_to_an_earlier_cohort_once_despite_a_crash(spark, tmp_path, deliver):
     job = jobs.CohortStream(spark, str(tmp_path / "job"))
     deliver(job, "raw_transactions", [line(1, "2011-03-01"), line(1, "2010-01-01", "C1")])
     deliver(job, "raw_transactions", [line(1, "2011-01-31")], crash=True)
     assert tuples(job.read()) == [(date(2011, 1, 1), 0, 1), (date(2011, 1, 1), 2, 1)]
+    deliver(job, "raw_transactions", [line(1, "2011-01-02")])
+    deliver(job, "raw_transactions", [line(1, "2010-12-31"), line(2, "2011-01-02")])
+    december = date(2010, 12, 1)
+    assert tuples(job.read()) == [(december, 0, 1), (december, 1, 1), (december, 3, 1), (date(2011, 1, 1), 0, 1)]
 
 
 def test_an_older_score_never_replaces_a_newer_one(spark, tmp_path, deliver):

@@ -9,14 +9,15 @@ from tillroll.functions.dates import months_since
 from tillroll.operators.cohorts import CELL, active_months
 from tillroll.sources.commits import DELETED, AppendTable, KeyedTable
 
+COUNTS_SCHEMA = "cohort_month date, cohort_index int, active_customers bigint"
+
 
 class CohortCounts:
     """Distinct buyers per cohort cell, backed by the set of months in which each customer bought."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._months = AppendTable(spark, f"{path}/active_months", "customer_id bigint, month date")
-        schema = "cohort_month date, cohort_index int, active_customers bigint"
-        self._counts = KeyedTable(spark, f"{path}/counts", schema, key=CELL)
+        self._counts = KeyedTable(spark, f"{path}/counts", COUNTS_SCHEMA, key=CELL)
 
     def merge(self, sales: DataFrame) -> None:
         """Insert, update and remove cells for ``sales``. Sales that were seen before change nothing.
@@ -26,36 +27,40 @@ class CohortCounts:
         """
         self._months.append(active_months(sales).join(self._months.read(), ["customer_id", "month"], "left_anti"))
         for commit in sorted(set(self._months.commits()) - set(self._counts.commits())):
-            gains = _cell_gains(self._months.read(range(commit)), self._months.read([commit]))
-            restated = self._counts.compare(gains).selectExpr(
-                *CELL, "coalesce(stored.active_customers, 0) + incoming.gain AS active_customers"
-            )
-            self._counts.upsert(restated.withColumn(DELETED, F.expr("active_customers = 0")), commit)
+            added = self._months.read([commit])
+            known = self._months.read(range(commit)).join(added, "customer_id", "left_semi")
+            months = known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+            self._counts.upsert(restated_cells(self._counts, months), commit)
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
 
-def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two versions of the counts side by side. A cell that one of them lacks counts as 0 there."""
-    published = before.withColumnRenamed("active_customers", "customers_before")
-    restated = after.withColumnRenamed("active_customers", "customers_after")
-    cells = published.join(restated, list(CELL), "full").fillna(0, ["customers_before", "customers_after"])
-    return cells.withColumn("difference", F.expr("customers_after - customers_before"))
+def restated_cells(counts: KeyedTable, months: DataFrame) -> DataFrame:
+    """The changes to ``counts`` when customers leave their old cells and enter their new ones.
 
-
-def _cell_gains(known: DataFrame, added: DataFrame) -> DataFrame:
-    """Net change per cell: customers with added months leave their old cells and enter their new ones."""
-    affected = known.join(added, "customer_id", "left_semi")
-    months = affected.withColumn("is_known", F.lit(True)).unionByName(added.withColumn("is_known", F.lit(False)))
-    customer = Window.partitionBy("customer_id")
-    old_cohort = F.min(F.when(F.col("is_known"), F.col("month"))).over(customer)
+    ``months`` holds every active month of the affected customers; ``is_new`` marks those not yet counted.
+    """
+    customer, was_counted = Window.partitionBy("customer_id"), ~F.col("is_new")
+    old_cohort = F.min(F.when(was_counted, F.col("month"))).over(customer)
+    leaving = F.when(was_counted, F.struct(old_cohort.alias("cohort_month"), F.lit(-1).alias("gain")))
     entering = F.struct(F.min("month").over(customer).alias("cohort_month"), F.lit(1).alias("gain"))
-    leaving = F.when(F.col("is_known"), F.struct(old_cohort.alias("cohort_month"), F.lit(-1).alias("gain")))
-    return (
-        months.withColumn("moves", F.array_compact(F.array(entering, leaving)))
+    gains = (
+        months.withColumn("moves", F.array_compact(F.array(leaving, entering)))
         .select("month", F.inline("moves"))
         .groupBy("cohort_month", months_since("cohort_month", "month").alias("cohort_index"))
         .agg(F.sum("gain").alias("gain"))
         .where("gain != 0")
     )
+    restated = counts.compare(gains).selectExpr(
+        *CELL, "coalesce(stored.active_customers, 0) + incoming.gain AS active_customers"
+    )
+    return restated.withColumn(DELETED, F.expr("active_customers = 0"))
+
+
+def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two versions of the counts side by side. A cell that one of them lacks counts as 0 there."""
+    published = before.withColumnRenamed("active_customers", "customers_before")
+    restated = after.withColumnRenamed("active_customers", "customers_after")
+    cells = published.join(restated, list(CELL), "full").fillna(0, ["customers_before", "customers_after"])
+    return cells.withColumn("difference", F.expr("customers_after - customers_before"))

@@ -59,5 +59,7 @@ def running_totals(frame: DataFrame, group: str, order: Column, amounts: Mapping
     )
 
     in_slice = Window.partitionBy(group, _SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(amount).over(in_slice) for name, amount in amounts.items()}
+    so_far = {
+        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(amount).over(in_slice) for name, amount in amounts.items()
+    }
     return sliced.join(carried, [group, _SLICE]).withColumns(so_far).drop(_SLICE)

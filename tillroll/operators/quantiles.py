@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The first pass knows nothing about the values, so its buckets grow geometrically, by about 1% each.
-_COARSE_BUCKET = "floor(asinh(value) * 100)"
+_COARSE_BUCKET = "floor(signum(value) * log1p(abs(value)) * 100)"
 SUBDIVISIONS = 1024
 
 

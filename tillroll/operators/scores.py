@@ -31,9 +31,8 @@ def scored_outcomes(log: DataFrame, outcomes: DataFrame, score: str) -> DataFram
 def logged_values(log: DataFrame, model: str = LIVE_MODEL) -> DataFrame:
     """Expected value of every customer that ``model`` has scored, from its latest entry."""
     latest = latest_scores(log.where(F.col("model") == model))
-    return with_expected_clv(
-        latest.selectExpr("customer_id", "score_id", "1 - churn_score AS prob_active", "spend_score AS conditional_spend")
-    )
+    factors = ("1 - churn_score AS prob_active", "spend_score AS conditional_spend")
+    return with_expected_clv(latest.selectExpr("customer_id", "score_id", *factors))
 
 
 def with_logged_values(customers: DataFrame, log: DataFrame, model: str = LIVE_MODEL) -> DataFrame:

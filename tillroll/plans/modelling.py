@@ -29,8 +29,8 @@ def train_churn(warehouse: Warehouse, candidates: Mapping[str, Fit] = churn.CAND
         lambda: warehouse.report("churn_classification", metrics.classification_report(tested, "prob_churn")),
         lambda: warehouse.report("churn_roc_curve", metrics.roc_curve(tested, "prob_churn")),
     )
-    if "forest" in contest.models:
-        warehouse.report("churn_feature_importance", churn.feature_importance(warehouse.spark, contest.models["forest"]))
+    if forest := contest.models.get("forest"):
+        warehouse.report("churn_feature_importance", churn.feature_importance(warehouse.spark, forest))
     return contest
 
 

@@ -47,7 +47,8 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXECUTIVE_SUMMARY_SQL = f"""{WITH_SCORES}
 SELECT persona, count(*) AS customers, avg(recency) AS avg_recency, coalesce(sum(predicted_clv), 0) AS total_clv,
-       avg(predicted_clv) AS avg_clv, 100 * total_clv / (SELECT nullif(sum(predicted_clv), 0) FROM valued) AS clv_share_pct
+       avg(predicted_clv) AS avg_clv,
+       100 * total_clv / (SELECT nullif(sum(predicted_clv), 0) FROM valued) AS clv_share_pct
 FROM valued GROUP BY persona"""
 
 
@@ -76,7 +77,8 @@ def campaign_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.build_campaigns(warehouse, inputs.table("campaign_notes"))
 
 
-CAMPAIGN_EXPORT_JOB_SQL = f"{WITH_SCORES} SELECT {_MASTER_COLUMNS} FROM assigned LEFT JOIN campaign_notes USING (campaign)"
+CAMPAIGN_EXPORT_JOB_SQL = f"""{WITH_SCORES}
+SELECT {_MASTER_COLUMNS} FROM assigned LEFT JOIN campaign_notes USING (campaign)"""
 
 
 def winback_list(spark: SparkSession, data_dir: str) -> DataFrame:

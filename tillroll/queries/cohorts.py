@@ -13,7 +13,8 @@ def first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.first_purchase(Inputs(spark, data_dir).sales)
 
 
-FIRST_PURCHASE_SQL = f"{WITH_CUSTOMERS} SELECT customer_id, min(invoice_ts) AS first_purchase_ts FROM sales GROUP BY ALL"
+FIRST_PURCHASE_SQL = f"""{WITH_CUSTOMERS}
+SELECT customer_id, min(invoice_ts) AS first_purchase_ts FROM sales GROUP BY ALL"""
 
 
 def cohort_index(spark: SparkSession, data_dir: str) -> DataFrame:

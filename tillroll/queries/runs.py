@@ -27,7 +27,7 @@ def resume_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a run during the segment write, resume it, and show which attempt wrote each table."""
     lines, warehouse = Inputs(spark, data_dir).lines, scratch_warehouse(spark)
     stages = runs.table_stages(lambda _: lines)
-    drill = [replace(stage, job=_stop_while_writing_segments) if SEGMENTS in stage.outputs else stage for stage in stages]
+    drill = [replace(stage, job=_stop_half_way) if SEGMENTS in stage.outputs else stage for stage in stages]
     with suppress(_RunStopped):
         runs.run_stages(warehouse, drill)
 
@@ -49,9 +49,10 @@ class _RunStopped(Exception):
     """The drill has ended the first attempt."""
 
 
-def _stop_while_writing_segments(warehouse: Warehouse) -> None:
-    """Leave what a run leaves when it is killed during a commit: data files in place, but no success marker."""
-    segment(warehouse.read(RFM)).write.option(MARK_SUCCESS, "false").parquet(warehouse.path(SEGMENTS))
+def _stop_half_way(warehouse: Warehouse) -> None:
+    """Leave what a run leaves when it is killed during a commit: some of the rows, and no success marker."""
+    written_so_far = segment(warehouse.read(RFM)).where("r_score <= 2")
+    written_so_far.write.option(MARK_SUCCESS, "false").parquet(warehouse.path(SEGMENTS))
     raise _RunStopped
 
 

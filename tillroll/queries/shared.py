@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.personas import PERSONA_GRID
 from tillroll.operators import labels, periods, segments, star_schema
 from tillroll.operators.rfm import rfm_features
 from tillroll.plans.warehouse import Warehouse
@@ -100,7 +101,8 @@ holdout AS (
     FROM dated_sales WHERE invoice_ts >= cutoff_date GROUP BY ALL
 ),
 labelled AS (
-    SELECT segmented.*, coalesce(holdout_orders, 0) AS holdout_orders, coalesce(holdout_monetary, 0) AS holdout_monetary,
+    SELECT segmented.*, coalesce(holdout_orders, 0) AS holdout_orders,
+           coalesce(holdout_monetary, 0) AS holdout_monetary,
            CASE WHEN holdout.holdout_orders > 0 THEN 0 ELSE 1 END AS is_churned
     FROM segmented LEFT JOIN holdout USING (customer_id)
 )"""
@@ -131,17 +133,10 @@ def segments_sql(rfm: str) -> str:
         position = f"5 * (rank() OVER (ORDER BY {order}) - 1) / greatest(count(*) OVER () - 1, 1)"
         return f"CAST(greatest(1, ceil({position})) AS INTEGER)"
 
+    grid = ", ".join("[" + ", ".join(f"$${persona}$$" for persona in row) + "]" for row in PERSONA_GRID)
     return f"""
     SELECT *, concat(r_score, f_score, m_score) AS rfm_segment, r_score + f_score + m_score AS rfm_score_sum,
-           CASE
-               WHEN r_score = 1 AND f_score <= 2 THEN 'Hibernating / Lost'
-               WHEN r_score = 1 AND f_score >= 4 THEN 'Can''t Lose Them'
-               WHEN r_score = 2 THEN if(f_score <= 2, 'About to Sleep', 'At Risk')
-               WHEN r_score + f_score = 4 THEN 'Others / Need Attention'
-               WHEN f_score = 1 THEN 'New Customers'
-               WHEN f_score = 2 THEN 'Promising / Potential'
-               ELSE if(least(r_score, f_score) >= 4, 'Champions', 'Loyal Customers')
-           END AS persona
+           [{grid}][r_score][f_score] AS persona
     FROM (
         SELECT *, 6 - {quintile("recency")} AS r_score, {quintile("frequency, customer_id")} AS f_score,
                {quintile("monetary")} AS m_score

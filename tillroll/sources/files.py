@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Fails if it is already there."""
     system, location = _locate(spark, path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.sources import files
 from tillroll.sources.commits import KeyedTable
 
 # Lines may be repeated or backdated by years, so no watermark could expire state without losing some.
@@ -23,6 +24,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, Spark's default way of renaming checkpoint files starts several processes per file
+# unless Hadoop's native library is installed, and Hadoop already keeps a checksum of every file there.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 MAX_BYTES_PER_BATCH = 128 << 30
 
 
@@ -65,11 +75,14 @@ class StreamJob(ABC):
         """Start from the checkpoint. Runs a batch ``every`` so often, or by default until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        # Adaptive execution cannot resize state, so without a choice there is one state partition per core.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _unless_set(self.spark, STATE_SETTINGS | partitions):
+        with _unless_set(self.spark, self._default_settings()):
             return writer.start()
 
+    def _default_settings(self) -> dict[str, str]:
+        # Adaptive execution cannot resize state, so without a choice there is one state partition per core.
+        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        return settings | LOCAL_DISK_SETTINGS if files.is_local(self.spark, self.folder) else settings
+
 
 class UpsertJob(StreamJob):
     """A streaming aggregate whose changed rows are upserted into a keyed table."""
@@ -79,22 +92,26 @@ class UpsertJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
 
     @abstractmethod
     def updates(self, source: DataFrame) -> DataFrame:
-        """The aggregate, with one row per key."""
+        """The streaming aggregate."""
+
+    def rows_to_upsert(self, updates: DataFrame) -> DataFrame:
+        """What one batch of the aggregate changes in the table, with one row per key. By default, itself."""
+        return updates
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         return self.updates(source).writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        if not self._table.upsert(changed, commit=batch_id):
+    def _upsert(self, updates: DataFrame, batch_id: int) -> None:
+        if not self.table.upsert(self.rows_to_upsert(updates), commit=batch_id):
             # The batch was stored before a crash. It must still run, or Spark would not save its state.
-            changed.write.format("noop").mode("append").save()
+            updates.write.format("noop").mode("append").save()
 
 
 @contextmanager

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.campaigns import CAMPAIGN_THRESHOLD, LIST_THRESHOLD, campaign, on_winback_list
+from tillroll.functions.dates import month_start
 from tillroll.functions.lines import is_sale, line_total
 from tillroll.functions.numbers import to_cents
-from tillroll.incremental.cohorts import CohortCounts
+from tillroll.incremental.cohorts import COUNTS_SCHEMA, restated_cells
+from tillroll.operators.cohorts import CELL
 from tillroll.operators.scores import LIVE_MODEL, logged_values
 from tillroll.operators.star_schema import FACT_SCHEMA, audit_checks, fact_orders, union_batches
 from tillroll.schemas import INVOICE_LINE
@@ -90,7 +92,7 @@ class CustomerTotalsStream(UpsertJob):
     key = ("customer_id",)
 
     def updates(self, source: DataFrame) -> DataFrame:
-        sales = source.where(is_sale() & F.col("invoice_ts").isNotNull())
+        sales = _dated_sales(source)
         amounts = sales.select("customer_id", "invoice_ts", line_total().alias("total_price"))
         orders = sales.select("customer_id", "invoice").dropna()
         return (
@@ -105,19 +107,26 @@ class CustomerTotalsStream(UpsertJob):
         )
 
 
-class CohortStream(StreamJob):
-    """Keep cohort counts over streaming lines, moving a customer when an earlier purchase turns up."""
+class CohortStream(UpsertJob):
+    """Keep cohort counts over streaming lines, moving a customer when an earlier purchase turns up.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._counts = CohortCounts(spark, f"{folder}/table")
+    A customer's state lists their active months with the batch that brought each. That is enough to take
+    them out of their old cells and into the new ones, so a batch never reads the history of anyone else.
+    """
 
-    def writer(self, source: DataFrame) -> DataStreamWriter:
-        sales = source.where(is_sale()).select("customer_id", "invoice_ts")
-        return sales.writeStream.foreachBatch(lambda batch, _: self._counts.merge(batch))
+    schema = COUNTS_SCHEMA
+    key = CELL
 
-    def read(self) -> DataFrame:
-        return self._counts.read()
+    def updates(self, source: DataFrame) -> DataFrame:
+        # On a stream this is the time of the batch, which a retry of the batch keeps.
+        this_batch = F.current_timestamp()
+        months = _dated_sales(source).select("customer_id", month_start("invoice_ts").alias("month"))
+        new_months = first_sightings(months, months.columns).withColumn("batch", this_batch)
+        customers = new_months.groupBy("customer_id").agg(F.collect_list(F.struct("month", "batch")).alias("months"))
+        return customers.select("customer_id", F.inline("months")).withColumn("is_new", F.col("batch") == this_batch)
+
+    def rows_to_upsert(self, updates: DataFrame) -> DataFrame:
+        return restated_cells(self.table, updates)
 
 
 class CampaignStream(UpsertJob):
@@ -144,3 +153,7 @@ class CampaignStream(UpsertJob):
 
     def updates(self, source: DataFrame) -> DataFrame:
         return logged_values(source, self._model).join(self._personas, "customer_id").withColumns(self._decisions)
+
+
+def _dated_sales(lines: DataFrame) -> DataFrame:
+    return lines.where(is_sale() & F.col("invoice_ts").isNotNull())
