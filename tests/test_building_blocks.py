@@ -30,15 +30,16 @@ def hard_series(size):
     }
 
 
-def test_order_statistics_equal_a_sort(spark):
+@pytest.mark.parametrize("max_rows_to_sort", [1, 40, 10_000])
+def test_order_statistics_equal_a_sort(spark, max_rows_to_sort):
     ids = [-(2**63), 2**63 - 1, *range(2**60, 2**60 + 1500), *range(-750, 748)]
     series = hard_series(len(ids))
     ordered = [sorted(row for row in zip(values, ids, strict=True) if row[0] is not None) for values in series.values()]
     positions = [[0, len(rows) // 5, len(rows) // 2, len(rows) - 2, len(rows) - 1] for rows in ordered]
 
-    statistics = OrderStatistics(columns(spark, customer_id=ids, **series), list(series))
+    statistics = OrderStatistics(columns(spark, customer_id=ids, **series), list(series), max_rows_to_sort)
     assert statistics.sizes == [len(rows) for rows in ordered]
-    assert statistics.at(positions, split_ties=range(len(series))) == [
+    assert statistics.at(positions) == [
         [rows[position] for position in wanted] for rows, wanted in zip(ordered, positions, strict=True)
     ]
 

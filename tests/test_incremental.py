@@ -62,6 +62,19 @@ def test_prices_recorded_before_a_crash_are_added_exactly_once(spark, tmp_path,
     assert tuples(table.read()) == [("A", "MUG", 3.0, 3)]
 
 
+def test_a_refresh_that_crashed_is_finished_by_a_delivery_without_news(spark, tmp_path, monkeypatch):
+    table = RfmTable(spark, str(tmp_path), holdout_days=10)
+    table.load(frame(spark, [line(1, "2011-01-01", "1"), line(1, "2011-01-21", "2")]))
+    cancellation = frame(spark, [feed_line(1, when="2011-02-10", invoice="C2")], "transaction_feed")
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(KeyedTable, "upsert", crash)
+        table.merge(cancellation)
+    assert tuples(table.read()) == [(1, 10, 1, 1.0, "unchanged")]
+
+    table.merge(cancellation)
+    assert tuples(table.read()) == [(1, 10, 2, 2.0, "updated")]
+
+
 def test_an_earlier_sale_moves_the_customer_and_empties_the_old_cohort(spark, tmp_path, monkeypatch):
     counts = CohortCounts(spark, str(tmp_path))
     counts.merge(frame(spark, [line(1, "2011-03-05"), line(1, "2011-04-05"), line(2, "2011-01-05")]))

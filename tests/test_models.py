@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import QUERIES, STATEMENTS, pairwise_auc, run_sql
 from tests.samples import columns, tuples
-from tillroll.models import churn, spend
+from tillroll.models import churn, spend, training
 from tillroll.models.preparation import NUMERIC_FEATURES, FeaturePreparation
 from tillroll.models.training import TREE_BINS, TrainingDataError, hold_contest, load_model, save_model
 from tillroll.operators import sampling
@@ -142,16 +142,32 @@ def test_a_forest_does_not_depend_on_how_its_input_was_partitioned(planted):
 
 def test_a_tree_on_condensed_rows_predicts_the_means_of_the_real_customers(planted):
     train = spend.training_set(planted.withColumns({"recency": F.col("r_score"), "frequency": F.col("f_score")}))
-    condensed = train.condensed(keep_labels_apart=False)
+    condensed = train.condensed()
     assert condensed.count() < 0.6 * train.size
-    assert condensed.agg(F.sum("weight")).first()[0] == train.size
+    assert condensed.agg(F.sum("customers")).first()[0] == train.size
 
-    tree = train.fit(DecisionTreeRegressor(weightCol="weight", maxBins=TREE_BINS), condensed)
+    tree = train.fit(DecisionTreeRegressor(weightCol="customers", maxBins=TREE_BINS), condensed)
     leaves = spend.score(tree, train.rows.drop("features")).groupBy("predicted_log_spend").avg("label")
     predicted, actual = zip(*tuples(leaves), strict=True)
     assert len(predicted) > 10 and predicted == pytest.approx(actual, abs=2e-3)
 
 
+def test_a_forest_on_groups_agrees_with_one_on_single_customers_even_if_most_are_alike(planted, monkeypatch):
+    alike = planted.withColumns({"recency": F.col("r_score"), "frequency": F.lit(1), "monetary": F.lit(1.0)})
+    train = churn.training_set(alike)
+
+    def chances():
+        scored = churn.score(churn.fit_forest(train, trees=60, depth=4), alike)
+        return np.array(tuples(scored, "customer_id", "prob_churn"))[:, 1]
+
+    on_customers = chances()
+    monkeypatch.setattr(training, "RESAMPLED_UNITS", 500)
+    units = train.resampling_units().drop("features").toPandas()
+    assert 500 <= len(units) < 700 and units.customers.max() <= 5
+    assert list(units.groupby("label").weight.sum()) == pytest.approx([train.size / 2] * 2)
+    assert np.abs(chances() - on_customers).mean() < 0.03
+
+
 @pytest.mark.parametrize(
     ("merits", "winner"),
     [([0.2, 0.7, 0.7], "b"), ([float("nan"), float("inf"), -5.0], "c"), ([None, float("-inf"), float("nan")], "a")],

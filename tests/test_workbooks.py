@@ -23,8 +23,8 @@ ROW = [1001, "85A", "MUG", 2, 40544.5, 2.55, 17, "Home"]
 LINE = ("1001", "85A", "MUG", 2, datetime(2011, 1, 1, 12), Decimal("2.55"), 17, "Home")
 
 
-def decode(spark, *contents, **options):
-    return workbooks.decode_workbooks(samples.frame(spark, samples.uploads(*contents), "workbooks"), **options)
+def decode(spark, *contents):
+    return workbooks.decode_workbooks(samples.frame(spark, samples.uploads(*contents), "workbooks"))
 
 
 def edited(parts, name, old, new):
@@ -138,7 +138,7 @@ def test_a_large_file_is_shared_between_tasks(spark):
     parts = workbook_parts(yearly_sheets(rows[:5000], rows[5000:]))
     decoy = "<!-- " + "</row>" * 60_000 + ' --><row r="2500">'
     files = [zipped(parts), edited(parts, "xl/worksheets/s0.xml", '<row r="2500">', decoy)]
-    lines = decode(spark, *files, bytes_per_share=30_000).selectExpr("workbook_id", "invoice", "spark_partition_id()")
+    lines = decode(spark, *files).selectExpr("workbook_id", "invoice", "spark_partition_id()")
     found = lines.collect()
     for upload in (1, 2):
         invoices = Counter(invoice for workbook_id, invoice, _ in found if workbook_id == upload)

@@ -40,16 +40,20 @@ class RfmTable:
         self._features.upsert(self._derive().withColumn("change", F.lit("unchanged")), INITIAL_LOAD)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Take in the delivery's new lines, derive the cutoff anew and upsert the customers who changed."""
+        """Take in the delivery and, if any line is new, derive the cutoff anew and upsert who has changed."""
         require_initial_load(self._features)
         self._activity.merge(_activity(delivery))
+        last_refresh = self._features.commits()[-1]
+        pending = [commit for commit in self._activity.commits() if commit > last_refresh]
+        if self._activity.read(pending).isEmpty():
+            return
         has_new_sales = F.expr("incoming.frequency != stored.frequency OR incoming.monetary != stored.monetary")
         changed = (
             self._features.compare(self._derive())
             .withColumn("has_new_sales", has_new_sales)
             .where("stored IS NULL OR has_new_sales OR incoming.recency != stored.recency")
         )
-        self._features.upsert(changed.selectExpr("customer_id", "incoming.*", _CHANGE))
+        self._features.upsert(changed.selectExpr("customer_id", "incoming.*", _CHANGE), pending[-1])
 
     def read(self) -> DataFrame:
         return self._features.read()

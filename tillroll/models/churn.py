@@ -21,7 +21,7 @@ TOP_FEATURES = 10
 def training_set(labelled: DataFrame) -> TrainingSet:
     """Training input with class weights, from stored customers who must include churned and active ones."""
     _require_both_classes(labelled, "training")
-    return TrainingSet.of(class_weights(labelled), F.col("is_churned"), "weight")
+    return TrainingSet.of(class_weights(labelled), F.col("is_churned"), F.col("weight"), has_classes=True)
 
 
 def fit_logistic(train: TrainingSet, *, penalty: float = 1.0, max_iterations: int = 1000) -> PipelineModel:
@@ -38,15 +38,15 @@ def fit_forest(train: TrainingSet, *, trees: int = 200, depth: int = 8) -> Pipel
     estimator = RandomForestClassifier(
         weightCol="weight", numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", maxBins=TREE_BINS, seed=SEED
     )
-    return train.fit(estimator)
+    return train.fit(estimator, train.resampling_units())
 
 
 def fit_boosting(train: TrainingSet, *, trees: int = 150, depth: int = 5, rate: float = 0.05) -> PipelineModel:
     """Gradient-boosted trees for log loss. Every customer counts once: there are no class weights."""
     estimator = GBTClassifier(
-        weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=SEED
+        weightCol="customers", maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=SEED
     )
-    return train.fit(estimator, train.condensed(keep_labels_apart=True))
+    return train.fit(estimator, train.condensed())
 
 
 CANDIDATES: Mapping[str, Fit] = {"logistic": fit_logistic, "forest": fit_forest, "boosting": fit_boosting}

@@ -27,7 +27,7 @@ def log_spend() -> Column:
 
 def training_set(spenders: DataFrame) -> TrainingSet:
     """Training input from customers who spent in the holdout."""
-    return TrainingSet.of(spenders, log_spend())
+    return TrainingSet.of(spenders, log_spend(), F.lit(1.0), has_classes=False)
 
 
 def fit_ridge(train: TrainingSet, *, penalty: float = 1.0) -> PipelineModel:
@@ -43,6 +43,7 @@ def fit_ridge(train: TrainingSet, *, penalty: float = 1.0) -> PipelineModel:
 def fit_forest(train: TrainingSet, *, trees: int = 150, depth: int = 6) -> PipelineModel:
     """A random forest whose nodes choose among all features."""
     estimator = RandomForestRegressor(
+        weightCol="weight",
         numTrees=trees,
         maxDepth=depth,
         featureSubsetStrategy="all",
@@ -50,15 +51,15 @@ def fit_forest(train: TrainingSet, *, trees: int = 150, depth: int = 6) -> Pipel
         maxBins=TREE_BINS,
         seed=SEED,
     )
-    return train.fit(estimator)
+    return train.fit(estimator, train.resampling_units())
 
 
 def fit_boosting(train: TrainingSet, *, trees: int = 100, depth: int = 4, rate: float = 0.05) -> PipelineModel:
     """Gradient-boosted trees for squared error."""
     estimator = GBTRegressor(
-        weightCol="weight", maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=SEED
+        weightCol="customers", maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=SEED
     )
-    return train.fit(estimator, train.condensed(keep_labels_apart=False))
+    return train.fit(estimator, train.condensed())
 
 
 CANDIDATES: Mapping[str, Fit] = {"ridge": fit_ridge, "forest": fit_forest, "boosting": fit_boosting}

@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 from tillroll.models.preparation import FEATURES, FeaturePreparation, model_features
 from tillroll.operators.quantiles import OrderStatistics
 from tillroll.operators.rfm import MEASURES
-from tillroll.operators.sampling import TEST
+from tillroll.operators.sampling import TEST, TRAIN
 from tillroll.session import concurrently, materialize
 from tillroll.sources import files
 from tillroll.sources.tables import SUCCESS_MARKER, IncompleteTableError, is_complete
 
 # Trees choose their splits among this many levels of each measure.
 TREE_BINS = 64
+# Forests resample at least this many units, or single customers where there are no more than that.
+RESAMPLED_UNITS = 50_000
+
 MAX_ROWS_PER_TASK = 1_000_000
-CONDENSED_ROWS_PER_TASK = 16_384
+CONDENSED_ROWS_PER_TASK = 8192
+MAX_CONDENSED_TASKS = 16
 
 
 class TrainingDataError(ValueError):
@@ -34,34 +38,35 @@ class TrainingDataError(ValueError):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored training customers with ``label`` and ``features``, and the preparation learned from them."""
+    """Stored training customers with ``label``, ``weight`` and ``features``, and what was learned from them."""
 
     rows: DataFrame
     size: int
     preparation: FeaturePreparation
+    has_classes: bool
 
     @classmethod
-    def of(cls, customers: DataFrame, label: Column, *further_columns: str) -> TrainingSet:
-        examples = model_features(customers, label.alias("label"), *further_columns)
+    def of(cls, customers: DataFrame, label: Column, weight: Column, has_classes: bool) -> TrainingSet:
+        examples = model_features(customers, label.alias("label"), weight.alias("weight"))
         size = examples.count()
         if size == 0:
             raise TrainingDataError("There are no customers to train on")
         preparation = FeaturePreparation.learn(examples)
         # A pass pays per task as well as per row. The square root balances the two until tasks are full.
         tasks = max(math.sqrt(size / 1000), size / MAX_ROWS_PER_TASK)
-        return cls(_prepared(examples, preparation, ["customer_id"], tasks), size, preparation)
+        return cls(_prepared(examples, preparation, ["customer_id"], tasks), size, preparation, has_classes)
 
     def fit(self, estimator: Estimator, rows: DataFrame | None = None) -> PipelineModel:
         """Fit ``estimator`` on the customers, or on weighted ``rows`` that stand for them."""
         return PipelineModel([self.preparation, estimator.fit(self.rows if rows is None else rows)])
 
-    def condensed(self, keep_labels_apart: bool) -> DataFrame:
-        """One weighted row for all customers that no tree could tell apart, with their mean label.
+    def condensed(self, max_group_size: int | None = None) -> DataFrame:
+        """One row per group that no tree could tell apart: its ``customers``, total weight and mean label.
 
-        Boosting reads its input once per level of every tree, several hundred times in all. Moving each
-        measure to the nearest of ``TREE_BINS`` quantiles leaves it on the same side of every split between
-        them, so the sums that the trees use are unchanged while the row count stops growing with the
-        customers. Losses other than squared error need ``keep_labels_apart``.
+        Ensembles visit each row once per level of every tree, up to 1,600 times. Moving each measure to the
+        nearest of ``TREE_BINS`` quantiles leaves it on the same side of every split between them, so the sums
+        that trees use are unchanged, while the rows stop growing with the customers. Classes are kept apart,
+        and a group above ``max_group_size`` is divided into equal parts.
         """
         fractions = [Fraction(2 * step + 1, 2 * TREE_BINS) for step in range(TREE_BINS)]
         levels = OrderStatistics(self.rows, MEASURES).quantiles(fractions)
@@ -70,12 +75,24 @@ class TrainingSet:
             for measure, cuts in zip(MEASURES, levels, strict=True)
         }
         key = [*FEATURES, "label_class"]
-        alike = self.rows.withColumns({**nearest, "label_class": F.col("label") if keep_labels_apart else F.lit(0)})
-        merged = alike.groupBy(*key).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-        return _prepared(merged, self.preparation, key, min(self.size, TREE_BINS**3) / CONDENSED_ROWS_PER_TASK)
+        groups = (
+            self.rows.withColumns({**nearest, "label_class": F.col("label") if self.has_classes else F.lit(0)})
+            .groupBy(*key)
+            .agg(F.avg("label").alias("label"), F.count("*").alias("customers"), F.sum("weight").alias("weight"))
+            .withColumn("parts", F.ceil(F.col("customers") / (max_group_size or self.size)))
+        )
+        shares = ("explode(sequence(1, parts)) AS part", "customers / parts AS customers", "weight / parts AS weight")
+        tasks = min(self.size / CONDENSED_ROWS_PER_TASK, MAX_CONDENSED_TASKS)
+        return _prepared(groups.selectExpr(*key, "label", *shares), self.preparation, [*key, "part"], tasks)
+
+    def resampling_units(self) -> DataFrame:
+        """What a forest draws its bootstrap samples from: the customers, or small groups once there are many."""
+        group_size = self.size // RESAMPLED_UNITS
+        return self.condensed(group_size) if group_size > 1 else self.rows
 
 
 Fit = Callable[[TrainingSet], PipelineModel]
+Predict = Callable[[PipelineModel], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -83,7 +100,8 @@ class Contest:
     """Candidates that were trained and tested on the same split."""
 
     models: dict[str, PipelineModel]
-    scored: DataFrame
+    predict: Predict
+    test_rows: DataFrame
     leaderboard: DataFrame
     winner: str
 
@@ -91,19 +109,17 @@ class Contest:
     def best_model(self) -> PipelineModel:
         return self.models[self.winner]
 
-    @property
-    def test_rows(self) -> DataFrame:
-        return self.scored.where(F.col("split") == TEST)
-
     def results(self, *measures: str) -> DataFrame:
         """Every model's prediction for every customer, next to the model's ``measures`` and ``is_best``."""
-        return self.scored.join(F.broadcast(self.leaderboard.select("model", *measures, "is_best")), "model")
+        train_rows = [_side(self.predict(model), name, TRAIN) for name, model in self.models.items()]
+        scored = reduce(DataFrame.unionByName, train_rows, self.test_rows)
+        return scored.join(F.broadcast(self.leaderboard.select("model", *measures, "is_best")), "model")
 
 
 def hold_contest(
     train: TrainingSet,
     candidates: Mapping[str, Fit],
-    predict: Callable[[PipelineModel], DataFrame],
+    predict: Predict,
     evaluate: Callable[[DataFrame], DataFrame],
     criterion: str,
 ) -> Contest:
@@ -116,17 +132,18 @@ def hold_contest(
 
     def compete(name: str) -> tuple[PipelineModel, DataFrame]:
         model = candidates[name](train)
-        return model, materialize(predict(model).select(F.lit(name).alias("model"), "*"))
+        return model, materialize(_side(predict(model), name, TEST))
 
     fitted, predictions = zip(*concurrently(spark, *[partial(compete, name) for name in candidates]), strict=True)
-    models, scored = dict(zip(candidates, fitted, strict=True)), reduce(DataFrame.unionByName, predictions)
+    models, test_rows = dict(zip(candidates, fitted, strict=True)), reduce(DataFrame.unionByName, predictions)
 
-    standings = evaluate(scored.where(F.col("split") == TEST)).toArrow()
+    standings = evaluate(test_rows).toArrow()
     merits = {row["model"]: row[criterion] for row in standings.to_pylist()}
     usable = {name: merit for name, merit in merits.items() if merit is not None and math.isfinite(merit)}
     winner = max(models, key=lambda name: usable.get(name, -math.inf))
     is_best = pa.array([name == winner for name in merits], pa.bool_())
-    return Contest(models, scored, spark.createDataFrame(standings.append_column("is_best", is_best)), winner)
+    leaderboard = spark.createDataFrame(standings.append_column("is_best", is_best))
+    return Contest(models, predict, test_rows, leaderboard, winner)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
@@ -142,6 +159,10 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _side(predictions: DataFrame, model: str, side: str) -> DataFrame:
+    return predictions.where(F.col("split") == side).select(F.lit(model).alias("model"), "*")
+
+
 def _prepared(rows: DataFrame, preparation: FeaturePreparation, key: Sequence[str], tasks: float) -> DataFrame:
     """Store ``rows`` with their vectors, laid out by their content alone so that seeded fits repeat."""
     return materialize(preparation.transform(rows.repartition(math.ceil(tasks), *key).sortWithinPartitions(*key)))

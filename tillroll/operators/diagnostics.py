@@ -30,7 +30,7 @@ def feature_drift(sales: DataFrame, training_cutoff: date | None, scoring_cutoff
 
     binned = []
     for measure, cuts in zip(MEASURES, deciles, strict=True):
-        decile = " + ".join(f"int({cut.passed_by(measure)})" for cut in cuts) or "0"
+        decile = " + ".join(f"int({cut.exceeded_by(measure)})" for cut in cuts) or "0"
         binned.append(F.expr(f"struct('{measure}' AS feature, double({measure}) AS value, {decile} AS bin)"))
     bins = (
         customers.select("fold", F.inline(F.array(*binned)))

@@ -1,9 +1,9 @@
-"""Exact quantiles of customer measures, without sorting the customers.
+"""Exact quantiles of customer measures, without sorting the table.
 
 Spark's exact ``percentile`` gathers every distinct value in one task, and a global sort shuffles every
-row. Here a histogram pass finds the bucket that holds each wanted position, and further passes divide only
-those buckets until one value is left. Heavy ties are divided by ``customer_id`` in the same way. A pass
-shuffles and collects nothing but bucket counts, and about five passes are enough for a trillion rows.
+row. Here a histogram finds the bucket that holds each wanted position. Buckets that are too large are divided
+again, by ``customer_id`` if all their values are tied, and only the few small ones that remain are sorted.
+That takes two passes for thousands of customers and about five for a trillion.
 """
 
 from __future__ import annotations
@@ -18,14 +18,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_ROWS_TO_SORT = 10_000
+SUBDIVISIONS = 1024
+
 # The first pass knows nothing about the values, so its buckets grow geometrically, by about 1% each.
 _COARSE_BUCKET = "floor(signum(value) * log1p(abs(value)) * 100)"
-SUBDIVISIONS = 1024
 
 
-class Bucket(NamedTuple):
-    """Rows that are adjacent in ``(value, customer_id)`` order, from position ``start`` on."""
+class Cut(NamedTuple):
+    """The customer at some position of a series, in the order of value and then id."""
+
+    value: float
+    customer_id: int | None = None
+
+    def exceeded_by(self, series: str) -> str:
+        """SQL for whether a row of ``series`` has a greater value."""
+        return f"({series} > {self.value!r}D)"
+
+    def followed_by(self, series: str) -> str:
+        """SQL for whether a row of ``series`` has a later position, which splits ties."""
+        return f"({self.exceeded_by(series)} OR {series} = {self.value!r}D AND customer_id > {self.customer_id}L)"
+
 
+class _Bucket(NamedTuple):
+    """The rows of a series at the positions from ``start`` on, and the bounds that pick them out."""
+
+    series: int
     start: int
     rows: int
     coarse: int
@@ -35,64 +53,43 @@ class Bucket(NamedTuple):
     high_id: int
 
 
-class Cut(NamedTuple):
-    """The value at a position, and who holds it if ties were split."""
-
-    value: float
-    customer_id: int | None
-
-    def passed_by(self, series: str) -> str:
-        """SQL for whether a row of ``series`` sorts after the cut."""
-        value = f"{self.value!r}D"
-        if self.customer_id is None:
-            return f"({series} > {value})"
-        return f"({series} > {value} OR {series} = {value} AND customer_id > {self.customer_id}L)"
-
-
 class OrderStatistics:
-    """Finds the values at given positions of several series at once.
+    """Finds the customers at given positions of several series at once.
 
     A series is a SQL expression with a finite number for each of its customers, and null on other rows.
     ``customers`` is read once per pass and should be stored.
     """
 
-    def __init__(self, customers: DataFrame, series: Sequence[str]):
+    def __init__(self, customers: DataFrame, series: Sequence[str], max_rows_to_sort: int = MAX_ROWS_TO_SORT):
         values = f"posexplode(CAST(array({', '.join(series)}) AS array<double>)) AS (series, value)"
         long_form = customers.selectExpr("customer_id", values).where("value IS NOT NULL")
         self._values = long_form.selectExpr("*", f"{_COARSE_BUCKET} AS coarse")
+        self._max_rows_to_sort = max_rows_to_sort
         histograms = _histograms(self._values.selectExpr("*", "0L AS start", "coarse AS part"))
         self._histograms = [histograms[number, 0] for number in range(len(series))]
         self.sizes = [sum(bucket.rows for bucket in histogram) for histogram in self._histograms]
 
-    def at(self, positions: Sequence[Sequence[int]], split_ties: Collection[int] = ()) -> list[list[Cut]]:
-        """The cuts at each series' ``positions``, counted from 0. ``split_ties`` lists series by number."""
-        found = {
+    def at(self, positions: Sequence[Sequence[int]]) -> list[list[Cut]]:
+        """The cuts at each series' ``positions``, counted from 0."""
+        buckets = {
             (series, position): _holding(self._histograms[series], position)
             for series, wanted in enumerate(positions)
             for position in wanted
         }
-        while unsettled := {
-            target: bucket
-            for target, bucket in found.items()
-            if bucket.low < bucket.high or (target[0] in split_ties and bucket.low_id < bucket.high_id)
-        }:
-            parts = self._divide({(series, bucket) for (series, _), bucket in unsettled.items()})
-            for (series, position), bucket in unsettled.items():
-                found[series, position] = _holding(parts[series, bucket.start], position)
-
-        def cut(series: int, position: int) -> Cut:
-            bucket = found[series, position]
-            return Cut(bucket.low, bucket.low_id if series in split_ties else None)
-
-        return [[cut(series, position) for position in wanted] for series, wanted in enumerate(positions)]
-
-    def quantiles(self, fractions: Sequence[Fraction], split_ties: Collection[int] = ()) -> list[list[Cut]]:
-        """Per series, the last row at or below each linearly interpolated quantile; nothing if it is empty."""
-        positions = [[int(fraction * (size - 1)) for fraction in fractions if size] for size in self.sizes]
-        return self.at(positions, split_ties)
+        while too_large := {bucket for bucket in buckets.values() if self._needs_dividing(bucket)}:
+            parts = self._divide(too_large)
+            for (series, position), bucket in buckets.items():
+                if bucket in too_large:
+                    buckets[series, position] = _holding(parts[series, bucket.start], position)
+        cuts = self._sort_out(buckets) if buckets else {}
+        return [[cuts[series, position] for position in wanted] for series, wanted in enumerate(positions)]
+
+    def quantiles(self, fractions: Sequence[Fraction]) -> list[list[Cut]]:
+        """Per series, the last position at or below each linearly interpolated quantile; none if it is empty."""
+        return self.at([[int(fraction * (size - 1)) for fraction in fractions if size] for size in self.sizes])
 
     def interpolated_quantiles(self, fractions: Sequence[Fraction]) -> list[list[float]]:
-        """Per series, the linearly interpolated quantiles; nothing if it is empty."""
+        """Per series, the linearly interpolated quantiles; none if it is empty."""
         points = [[divmod(fraction * (size - 1), 1) for fraction in fractions if size] for size in self.sizes]
         neighbours = self.at([[whole + step for whole, rest in each for step in (0, rest > 0)] for each in points])
         return [
@@ -103,29 +100,40 @@ class OrderStatistics:
             for each, cuts in zip(points, neighbours, strict=True)
         ]
 
-    def _divide(self, buckets: Collection[tuple[int, Bucket]]) -> Mapping[tuple[int, int], list[Bucket]]:
+    def _needs_dividing(self, bucket: _Bucket) -> bool:
+        return bucket.rows > self._max_rows_to_sort and (bucket.low, bucket.low_id) != (bucket.high, bucket.high_id)
+
+    def _divide(self, buckets: Collection[_Bucket]) -> Mapping[tuple[int, int], list[_Bucket]]:
         """Cut each bucket into equal ranges of its values, or of its ids if all its values are equal."""
-        bounds = [
-            {"series": series, **bucket._asdict(), "id_step": (bucket.high_id - bucket.low_id) // SUBDIVISIONS + 1}
-            for series, bucket in buckets
-        ]
-        one_row_per_position = F.broadcast(self._values.sparkSession.createDataFrame(pa.Table.from_pylist(bounds)))
-        inside = self._values.join(one_row_per_position, ["series", "coarse"]).where(
+        by_value = f"floor((value - low) / (high - low) * {SUBDIVISIONS})"
+        by_id = f"customer_id div greatest(high_id div {SUBDIVISIONS} - low_id div {SUBDIVISIONS}, 1)"
+        return _histograms(self._rows_of(buckets).selectExpr("*", f"if(low < high, {by_value}, {by_id}) AS part"))
+
+    def _sort_out(self, buckets: Mapping[tuple[int, int], _Bucket]) -> dict[tuple[int, int], Cut]:
+        """Sort each small bucket on its own and fetch the wanted pairs of series and position."""
+        position = "start + row_number() OVER (PARTITION BY series, start ORDER BY value, customer_id) - 1 AS position"
+        numbered = self._rows_of(set(buckets.values())).selectExpr("series", position, "value", "customer_id")
+        wanted = ", ".join(f"({series}, {position}L)" for series, position in buckets)
+        found = numbered.where(f"(series, position) IN ({wanted})").collect()
+        return {(row.series, row.position): Cut(row.value, row.customer_id) for row in found}
+
+    def _rows_of(self, buckets: Collection[_Bucket]) -> DataFrame:
+        """The rows inside ``buckets``. There is at most one bucket to broadcast per wanted position."""
+        bounds = self._values.sparkSession.createDataFrame(pa.Table.from_pylist([each._asdict() for each in buckets]))
+        return self._values.join(F.broadcast(bounds), ["series", "coarse"]).where(
             "value BETWEEN low AND high AND customer_id BETWEEN low_id AND high_id"
         )
-        part = f"if(low < high, floor((value - low) / (high - low) * {SUBDIVISIONS}), customer_id div id_step)"
-        return _histograms(inside.withColumn("part", F.expr(part)))
 
 
-def _histograms(values: DataFrame) -> Mapping[tuple[int, int], list[Bucket]]:
+def _histograms(values: DataFrame) -> Mapping[tuple[int, int], list[_Bucket]]:
     """The ordered buckets, one per ``part``, of each series and ``start`` position."""
     extent = F.expr("struct(count(*), min(coarse), min(value), max(value), min(customer_id), max(customer_id))")
     histograms = defaultdict(list)
     for series, start, _, summary in sorted(values.groupBy("series", "start", "part").agg(extent).collect()):
         buckets = histograms[series, start]
-        buckets.append(Bucket(buckets[-1].start + buckets[-1].rows if buckets else start, *summary))
+        buckets.append(_Bucket(series, buckets[-1].start + buckets[-1].rows if buckets else start, *summary))
     return histograms
 
 
-def _holding(buckets: Sequence[Bucket], position: int) -> Bucket:
+def _holding(buckets: Sequence[_Bucket], position: int) -> _Bucket:
     return buckets[bisect_right(buckets, position, key=lambda bucket: bucket.start) - 1]

@@ -58,9 +58,9 @@ def _split(customers: DataFrame, strata: Sequence[str], test_share: Fraction | f
     draw = f"double(xxhash64({seed}, customer_id))"
     draws = OrderStatistics(customers, [f"if({stratum}, {draw}, NULL)" for stratum in strata])
     quotas = allocate_places(draws.sizes, Fraction(str(test_share)))
-    last_drawn = draws.at([[quota - 1] if quota else [] for quota in quotas], split_ties=range(len(strata)))
+    last_drawn = draws.at([[quota - 1] if quota else [] for quota in quotas])
     drawn = [
-        f"{stratum} AND NOT {cut.passed_by(draw)}"
+        f"{stratum} AND NOT {cut.followed_by(draw)}"
         for stratum, cuts in zip(strata, last_drawn, strict=True)
         for cut in cuts
     ]

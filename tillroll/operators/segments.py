@@ -37,8 +37,7 @@ def quintile_scores(rfm: DataFrame, measures: Sequence[str] = MEASURES, folds: i
     populations = ["true"] if folds is None else [f"fold = {fold}" for fold in range(folds)]
     names = [measure for measure in measures for _ in populations]
     series = [f"if({population}, {measure}, NULL)" for measure in measures for population in populations]
-    by_rank = [number for number, measure in enumerate(names) if measure == "frequency"]
-    boundaries = OrderStatistics(rfm, series).quantiles(BOUNDARIES, split_ties=by_rank)
+    boundaries = OrderStatistics(rfm, series).quantiles(BOUNDARIES)
 
     scores = {measure: [] for measure in measures}
     for measure, value, cuts in zip(names, series, boundaries, strict=True):
@@ -54,7 +53,7 @@ def approximate_scores(rfm: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     measures = ["recency", "monetary"]
     boundaries = rfm.approxQuantile(measures, [float(fraction) for fraction in BOUNDARIES], rank_error)
     scores = [
-        _score(measure, measure, [Cut(value, None) for value in values]).alias(SCORE_COLUMNS[measure])
+        _score(measure, measure, [Cut(value) for value in values]).alias(SCORE_COLUMNS[measure])
         for measure, values in zip(measures, boundaries, strict=True)
     ]
     return rfm.select("customer_id", *measures, *scores)
@@ -113,5 +112,6 @@ def persona_migration(sales: DataFrame, earlier: date | None, later: date | None
 
 def _score(measure: str, series: str, cuts: Sequence[Cut]) -> Column:
     """No customer lies between two neighbours, so the lower one stands in for an interpolated boundary."""
-    passed = " + ".join(f"int({cut.passed_by(series)})" for cut in cuts) or "int(NULL)"
+    is_beyond = Cut.followed_by if measure == "frequency" else Cut.exceeded_by
+    passed = " + ".join(f"int({is_beyond(cut, series)})" for cut in cuts) or "int(NULL)"
     return F.expr(f"{LEVELS} - ({passed})" if measure == "recency" else f"1 + {passed}")

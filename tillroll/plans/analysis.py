@@ -47,8 +47,8 @@ def report_distributions(warehouse: Warehouse) -> None:
     rfm = warehouse.read(RFM)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.report("rfm_histogram", distributions.histogram(rfm)),
-        lambda: warehouse.report("rfm_density", distributions.density(rfm)),
+        lambda: warehouse.report("rfm_histogram", distributions.histogram(rfm).orderBy("feature", "bin")),
+        lambda: warehouse.report("rfm_density", distributions.density(rfm).orderBy("feature", "point")),
     )
 
 

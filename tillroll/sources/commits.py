@@ -80,7 +80,7 @@ class KeyedTable:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         stamped = rows.withColumns({DELETED: deleted, _COMMIT: F.lit(commit).cast("bigint")})
         written = self._changes.append(stamped, commit)
-        if written and commit > 0 and commit % self.snapshot_every == 0:
+        if written and commit >= max(self._snapshots.commits(), default=0) + self.snapshot_every:
             self._snapshots.append(self.read(), commit)
         return written
 

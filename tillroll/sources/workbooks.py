@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.functions.lines import is_sale
+from tillroll.functions.numbers import sum_or_zero
 from tillroll.schemas import PRICE
 from tillroll.sources import xlsx
 
@@ -36,8 +37,8 @@ HEADERS = {
     "country": "Country",
 }
 
-# A large file is shared out between tasks. Each must still inflate all of it, which limits the gain.
-BYTES_PER_SHARE = 1 << 20
+# A file can be shared out between tasks, but each must still inflate all of it, which limits the gain.
+MIN_BYTES_PER_SHARE = 1 << 16
 MAX_SHARES = 16
 
 VERDICT_SCHEMA = "workbook_id bigint, file_name string, status string, reason string, content binary"
@@ -55,9 +56,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.xxhash64("path").alias("workbook_id"), F.col("path").alias("file_name"), "content")
 
 
-def decode_workbooks(
-    workbooks: DataFrame, sheets: Sequence[str] = YEARLY_SHEETS, bytes_per_share: int = BYTES_PER_SHARE
-) -> DataFrame:
+def decode_workbooks(workbooks: DataFrame, sheets: Sequence[str] = YEARLY_SHEETS) -> DataFrame:
     """Decode files into one verdict row each (``status`` set) and their typed lines (``sheet`` set).
 
     :func:`invoice_lines`, :func:`rejected_workbooks` and :func:`load_report` take the result apart,
@@ -67,16 +66,7 @@ def decode_workbooks(
     extract = partial(
         xlsx.extract_cells, sheets=tuple(sheets), headers=tuple(HEADERS.values()), schema=to_arrow_schema(schema)
     )
-    shares = F.least(F.floor(F.length("content") / bytes_per_share) + 1, F.lit(MAX_SHARES))
-    # Decoding costs far more per byte than a shuffle, so even a small input is spread over all cores.
-    tasks = max(workbooks.rdd.getNumPartitions(), workbooks.sparkSession.sparkContext.defaultParallelism)
-    extracted = (
-        workbooks.select("workbook_id", "file_name", "content", shares.alias("shares"))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartition(tasks, "workbook_id", "share")
-        .mapInArrow(extract, schema)
-    )
-    return _typed(extracted)
+    return _typed(_spread(workbooks).mapInArrow(extract, schema))
 
 
 def invoice_lines(decoded: DataFrame) -> DataFrame:
@@ -108,6 +98,22 @@ def sheet_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def _spread(workbooks: DataFrame) -> DataFrame:
+    """Deal the files out to all cores, since decoding costs far more than a shuffle.
+
+    Only a file that is more than one task's fair load is cut into shares, which go to different tasks.
+    """
+    tasks = max(workbooks.rdd.getNumPartitions(), workbooks.sparkSession.sparkContext.defaultParallelism)
+    total_bytes = workbooks.agg(sum_or_zero(F.length("content"))).first()[0]
+    fair_load = max(total_bytes / tasks, MIN_BYTES_PER_SHARE)
+    shares = f"least(greatest(ceil(length(content) / {fair_load!r}D), 1), {MAX_SHARES}) AS shares"
+    return (
+        workbooks.selectExpr("workbook_id", "file_name", "content", shares)
+        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(workbook_id) + share, {tasks}))"))
+    )
+
+
 def _typed(extracted: DataFrame) -> DataFrame:
     converters = {"quantity": _whole_number, "invoice_ts": _timestamp, "price": _price, "customer_id": _whole_number}
     cells = {name: F.col("cells")[position] for position, name in enumerate(HEADERS)}
