@@ -97,6 +97,11 @@ def test_a_lone_customer_with_only_unnumbered_lines_has_churned_despite_spending
     assert tuples(labelled) == [(5, 9, 0, 1.0, 5, 1, 1, "511", 7, "New Customers", 0, 8.0, 1)]
 
 
+def test_a_placeholder_date_at_the_end_of_the_calendar_does_not_stop_the_job(spark):
+    facts = star_schema.fact_orders(frame(spark, [line(1, "9999-12-31 10:00"), line(2, "9999-12-01")]))
+    assert tuples(segments.current_segments(facts), "customer_id", "recency") == [(1, 0), (2, 31)]
+
+
 @pytest.mark.parametrize("size", [2, 7, 503])
 def test_scores_equal_pandas_quantile_bins(spark, size):
     draw = np.random.default_rng(size)

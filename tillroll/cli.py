@@ -54,7 +54,7 @@ OPTIONS = {
     "--output": {"help": "new folder for the result as Parquet; without it, the first rows are shown"},
     "table": {"choices": MERGED_TABLES},
     "job": {"choices": STREAMS},
-    "name": {"choices": catalog(), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": catalog(), "metavar": "name", "help": "one of the queries below"},
 }
 
 
@@ -175,6 +175,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command_parser.set_defaults(command=command)
         for name in option_names:
             command_parser.add_argument(name, **OPTIONS[name])
+        if command is query:
+            command_parser.formatter_class = argparse.RawDescriptionHelpFormatter
+            command_parser.epilog = "\n".join(f"{name}\n    {each.__doc__}" for name, each in catalog().items())
     options = parser.parse_args(arguments)
 
     logging.basicConfig(format="%(asctime)s %(message)s")

@@ -4,20 +4,28 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Day = date | np.datetime64 | None
 
-def date_sql(day: date | None) -> str:
+
+def add_days(day: Day, days: int) -> Day:
+    """A NumPy date, which unlike Python's has a day after the common placeholder 9999-12-31."""
+    return None if day is None else np.datetime64(day, "D") + days
+
+
+def date_sql(day: Day) -> str:
     """``day`` as a SQL literal, typed even when it is missing."""
-    return f"DATE '{day.isoformat()}'" if day else "date(NULL)"
+    return "date(NULL)" if day is None else f"DATE '{day}'"
 
 
-def date_literal(day: date | None) -> Column:
+def date_literal(day: Day) -> Column:
     return F.expr(date_sql(day))
 
 
-def midnight(day: date | None) -> Column:
+def midnight(day: Day) -> Column:
     """00:00 on ``day``. Null without a day, so that no row compares as before or after it."""
     return F.expr(f"CAST({date_sql(day)} AS timestamp_ntz)")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -11,11 +12,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models.training import TREE_BINS, Contest, Fit, TrainingDataError, TrainingSet, hold_contest
+from tillroll.models.training import TREE_BINS, Contest, Fit, TrainingDataError, TrainingSet, apply_model, hold_contest
 from tillroll.operators.metrics import DECISION_THRESHOLD, roc_auc
 from tillroll.operators.sampling import SEED, TEST, TRAIN, class_weights
 
 TOP_FEATURES = 10
+# A linear model does so little per row that smaller tasks would be all overhead.
+MIN_ROWS_PER_LINEAR_TASK = 10_000
 
 
 def training_set(labelled: DataFrame) -> TrainingSet:
@@ -30,7 +33,7 @@ def fit_logistic(train: TrainingSet, *, penalty: float = 1.0, max_iterations: in
     estimator = LogisticRegression(
         weightCol="weight", regParam=penalty / train.size, standardization=False, maxIter=max_iterations, tol=1e-10
     )
-    return train.fit(estimator)
+    return train.fit(estimator, train.rows.coalesce(math.ceil(train.size / MIN_ROWS_PER_LINEAR_TASK)))
 
 
 def fit_forest(train: TrainingSet, *, trees: int = 200, depth: int = 8) -> PipelineModel:
@@ -56,7 +59,7 @@ def score(model: PipelineModel, customers: DataFrame) -> DataFrame:
     """Add ``prob_active``, ``prob_churn`` and the 0 or 1 ``prediction`` to segmented customers."""
     prob_active = vector_to_array("probability")[0]
     return (
-        model.transform(customers)
+        apply_model(model, customers)
         .select(*customers.columns, prob_active.alias("prob_active"))
         .withColumn("prob_churn", 1 - F.col("prob_active"))
         .withColumn("prediction", (F.col("prob_churn") > DECISION_THRESHOLD).cast("int"))

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.models.training import TREE_BINS, Contest, Fit, TrainingSet, hold_contest
+from tillroll.models.training import TREE_BINS, Contest, Fit, TrainingSet, apply_model, hold_contest
 from tillroll.operators.metrics import regression_metrics
 from tillroll.operators.sampling import SEED, TRAIN
 
@@ -67,8 +67,8 @@ CANDIDATES: Mapping[str, Fit] = {"ridge": fit_ridge, "forest": fit_forest, "boos
 
 def score(model: PipelineModel, customers: DataFrame) -> DataFrame:
     """Add ``predicted_log_spend`` and ``predicted_spend``, with no floor and no bias correction."""
-    predicted = model.transform(customers).select(*customers.columns, F.col("prediction").alias("predicted_log_spend"))
-    return predicted.withColumn("predicted_spend", F.expm1("predicted_log_spend"))
+    predictions = [F.col("prediction").alias("predicted_log_spend"), F.expm1("prediction").alias("predicted_spend")]
+    return apply_model(model, customers).select(*customers.columns, *predictions)
 
 
 def compare(split: DataFrame, candidates: Mapping[str, Fit] = CANDIDATES) -> Contest:

@@ -53,7 +53,7 @@ class TrainingSet:
             raise TrainingDataError("There are no customers to train on")
         preparation = FeaturePreparation.learn(examples)
         # A pass pays per task as well as per row. The square root balances the two until tasks are full.
-        tasks = max(math.sqrt(size / 1000), size / MAX_ROWS_PER_TASK)
+        tasks = max(math.sqrt(size / 400), size / MAX_ROWS_PER_TASK)
         return cls(_prepared(examples, preparation, ["customer_id"], tasks), size, preparation, has_classes)
 
     def fit(self, estimator: Estimator, rows: DataFrame | None = None) -> PipelineModel:
@@ -146,6 +146,14 @@ def hold_contest(
     return Contest(models, predict, test_rows, leaderboard, winner)
 
 
+def apply_model(model: PipelineModel, customers: DataFrame) -> DataFrame:
+    """Run ``model`` on stored customers, on all cores: an ensemble costs far more per row than sizes suggest."""
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    if customers.rdd.getNumPartitions() < cores:
+        customers = customers.repartition(cores, "customer_id")
+    return model.transform(customers)
+
+
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Store a model together with its preparation, replacing an earlier one."""
     model.write().overwrite().save(path)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import midnight
+from tillroll.functions.dates import Day, midnight
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.quantiles import OrderStatistics
 from tillroll.operators.rfm import MEASURES, customer_history
@@ -17,7 +16,7 @@ from tillroll.session import materialize
 DRIFT_BINS = 10
 
 
-def feature_drift(sales: DataFrame, training_cutoff: date | None, scoring_cutoff: date | None) -> DataFrame:
+def feature_drift(sales: DataFrame, training_cutoff: Day, scoring_cutoff: Day) -> DataFrame:
     """Mean and population stability index (``psi``) of each RFM measure between training and scoring.
 
     Both populations are counted in the training customers' deciles, and an empty bin counts as half a
@@ -57,7 +56,7 @@ def feature_drift(sales: DataFrame, training_cutoff: date | None, scoring_cutoff
     )
 
 
-def cancellation_exposure(facts: DataFrame, segmented: DataFrame, cutoff: date | None) -> DataFrame:
+def cancellation_exposure(facts: DataFrame, segmented: DataFrame, cutoff: Day) -> DataFrame:
     """Per persona, the spend before the cutoff and how much of it was cancelled, which the features ignore."""
     amounts = (
         facts.where(F.col("invoice_ts") < midnight(cutoff))

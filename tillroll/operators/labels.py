@@ -7,14 +7,13 @@ numbered order afterwards; spend on unnumbered lines does not keep them active.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import date_literal, midnight
+from tillroll.functions.dates import Day, add_days, date_literal, midnight
 from tillroll.functions.numbers import sum_or_zero, to_cents
-from tillroll.operators.periods import HOLDOUT_DAYS, days_before, holdout_window
+from tillroll.operators.periods import HOLDOUT_DAYS, holdout_window
 from tillroll.operators.rfm import customer_history
 from tillroll.operators.segments import SEGMENT_COLUMNS, segment, with_persona
 from tillroll.session import materialize
@@ -25,7 +24,7 @@ HORIZONS = (30, 60, 90, 180)
 BACKTEST_FOLDS = 4
 
 
-def holdout_activity(sales: DataFrame, cutoff: date | None) -> DataFrame:
+def holdout_activity(sales: DataFrame, cutoff: Day) -> DataFrame:
     """Distinct invoices and spend from the cutoff on, for everyone who bought then."""
     return (
         holdout_window(sales, cutoff)
@@ -43,19 +42,19 @@ def labelled_dataset(segmented: DataFrame, holdout: DataFrame) -> DataFrame:
     return _with_label(joined).select(*LABELLED_COLUMNS)
 
 
-def segment_and_label(sales: DataFrame, cutoff: date | None) -> DataFrame:
+def segment_and_label(sales: DataFrame, cutoff: Day) -> DataFrame:
     """The rows of :func:`labelled_dataset` straight from the sales, with one scan and no join."""
     history = materialize(customer_history(sales, [cutoff]).drop("fold", "cutoff_date"))
     return _with_label(segment(history)).select(*LABELLED_COLUMNS)
 
 
-def labelled_personas(sales: DataFrame, cutoffs: Sequence[date | None], holdout_days: int | None = None) -> DataFrame:
+def labelled_personas(sales: DataFrame, cutoffs: Sequence[Day], holdout_days: int | None = None) -> DataFrame:
     """Just the persona and ``is_churned`` per fold of :func:`customer_history`, each fold scored on its own."""
     history = materialize(customer_history(sales, cutoffs, holdout_days).drop("monetary", "holdout_monetary"))
     return _with_label(with_persona(history, folds=len(cutoffs)))
 
 
-def outcomes(sales: DataFrame, cutoff: date | None) -> DataFrame:
+def outcomes(sales: DataFrame, cutoff: Day) -> DataFrame:
     """Just ``is_churned`` and ``holdout_monetary`` per customer, which needs no distinct count or ranking."""
     held_out = F.col("invoice_ts") >= midnight(cutoff)
     customers = sales.groupBy("customer_id").agg(
@@ -84,19 +83,19 @@ def churn_by_persona(labelled: DataFrame) -> DataFrame:
 
 
 def churn_backtest(
-    sales: DataFrame, cutoff: date | None, folds: int = BACKTEST_FOLDS, holdout_days: int = HOLDOUT_DAYS
+    sales: DataFrame, cutoff: Day, folds: int = BACKTEST_FOLDS, holdout_days: int = HOLDOUT_DAYS
 ) -> DataFrame:
     """Churn per persona at ``cutoff`` and at earlier ones, each segmented on its own history.
 
     All folds share one scan of the sales.
     """
-    cutoffs = [days_before(cutoff, fold * holdout_days) for fold in range(folds)]
+    cutoffs = [add_days(cutoff, -fold * holdout_days) for fold in range(folds)]
     return _churn_per(labelled_personas(sales, cutoffs, holdout_days), "fold", "persona", "cutoff_date")
 
 
-def horizon_comparison(sales: DataFrame, last_day: date | None, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+def horizon_comparison(sales: DataFrame, last_day: Day, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Customers, churn and holdout revenue if the holdout began each of ``horizons`` days before ``last_day``."""
-    cutoffs = {days: days_before(last_day, days) for days in horizons}
+    cutoffs = {days: add_days(last_day, -days) for days in horizons}
     moment = F.col("invoice_ts")
     customers = sales.groupBy("customer_id").agg(
         F.min(moment).alias("first_sale_ts"),
@@ -107,7 +106,7 @@ def horizon_comparison(sales: DataFrame, last_day: date | None, horizons: Sequen
         ],
     )
 
-    def summary(days: int, cutoff: date | None) -> Column:
+    def summary(days: int, cutoff: Day) -> Column:
         observed = F.col("first_sale_ts") < midnight(cutoff)
         inactive = F.col("last_order_ts").isNull() | (F.col("last_order_ts") < midnight(cutoff))
         return F.struct(

@@ -6,12 +6,10 @@ features and labels on the same boundary. ``None`` stands for a table without da
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import midnight
+from tillroll.functions.dates import Day, add_days, midnight
 
 HOLDOUT_DAYS = 90
 
@@ -22,27 +20,28 @@ def cutoff_table(facts: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFram
     return latest.withColumn("cutoff_date", F.date_sub(F.to_date("max_ts"), holdout_days))
 
 
-def find_cutoff(facts: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> date | None:
-    """The first day of the holdout."""
-    return cutoff_table(facts, holdout_days).first().cutoff_date
+def last_day(facts: DataFrame) -> Day:
+    """The date of the latest fact."""
+    return facts.agg(F.to_date(F.max("invoice_ts"))).first()[0]
 
 
-def day_after_data(facts: DataFrame) -> date | None:
-    """The cutoff that leaves no holdout, for looking at customers as they are today."""
-    return find_cutoff(facts, holdout_days=-1)
+def find_cutoff(facts: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Day:
+    """The first day of the holdout."""
+    return add_days(last_day(facts), -holdout_days)
 
 
-def days_before(day: date | None, days: int) -> date | None:
-    return day and day - timedelta(days)
+def day_after_data(facts: DataFrame) -> Day:
+    """The cutoff that leaves no holdout, for looking at customers as they are today."""
+    return add_days(last_day(facts), 1)
 
 
-def observation_window(sales: DataFrame, cutoff: date | None) -> DataFrame:
+def observation_window(sales: DataFrame, cutoff: Day) -> DataFrame:
     """The sales strictly before the cutoff. Each line is judged by its own time."""
     earlier = sales.where(F.col("invoice_ts") < midnight(cutoff))
     return earlier.select("customer_id", "invoice", "invoice_ts", "total_price")
 
 
-def holdout_window(sales: DataFrame, cutoff: date | None) -> DataFrame:
+def holdout_window(sales: DataFrame, cutoff: Day) -> DataFrame:
     """The sales from the cutoff on."""
     later = sales.where(F.col("invoice_ts") >= midnight(cutoff))
     return later.select("customer_id", "invoice", "invoice_ts", "total_price")

@@ -7,12 +7,11 @@ dominant account over all tasks, and no task ever holds a customer's set of invo
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import date_sql, midnight, whole_days_between
+from tillroll.functions.dates import Day, date_sql, midnight, whole_days_between
 from tillroll.functions.numbers import sum_or_zero, to_cents
 from tillroll.operators.periods import observation_window
 
@@ -20,7 +19,7 @@ MEASURES = ("recency", "frequency", "monetary")
 RFM_SCHEMA = "customer_id bigint, recency bigint, frequency bigint, monetary double"
 
 
-def rfm_features(sales: DataFrame, cutoff: date | None) -> DataFrame:
+def rfm_features(sales: DataFrame, cutoff: Day) -> DataFrame:
     """Whole days since the last sale, distinct invoices and spend, all from before the cutoff."""
     return (
         observation_window(sales, cutoff)
@@ -33,7 +32,7 @@ def rfm_features(sales: DataFrame, cutoff: date | None) -> DataFrame:
     )
 
 
-def customer_history(sales: DataFrame, cutoffs: Sequence[date | None], holdout_days: int | None = None) -> DataFrame:
+def customer_history(sales: DataFrame, cutoffs: Sequence[Day], holdout_days: int | None = None) -> DataFrame:
     """RFM and holdout activity at several cutoffs, from one pass over the sales.
 
     There is one row per ``fold``, the position of a cutoff in the list, and customer with a sale before
@@ -56,7 +55,7 @@ def customer_history(sales: DataFrame, cutoffs: Sequence[date | None], holdout_d
     return customers.where("recency IS NOT NULL")
 
 
-def _invoice_at_cutoff(fold: int, cutoff: date | None, holdout_days: int | None) -> Column:
+def _invoice_at_cutoff(fold: int, cutoff: Day, holdout_days: int | None) -> Column:
     """Aggregates of one invoice's lines on either side of one cutoff."""
     start = f"CAST({date_sql(cutoff)} AS timestamp_ntz)"
     held_out = f"invoice_ts >= {start}"

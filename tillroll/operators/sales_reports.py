@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import midnight, month_start
+from tillroll.functions.dates import Day, midnight, month_start
 from tillroll.operators.joins import attach_customers, heavy_customers
 from tillroll.operators.star_schema import dim_product
 from tillroll.session import materialize
@@ -37,7 +35,7 @@ def revenue_by_acquisition_country(sales: DataFrame, customer_dimension: DataFra
 
 
 def persona_top_products(
-    sales: DataFrame, segmented: DataFrame, cutoff: date | None, top: int = TOP_PRODUCTS
+    sales: DataFrame, segmented: DataFrame, cutoff: Day, top: int = TOP_PRODUCTS
 ) -> DataFrame:
     """Each persona's ``top`` products before the cutoff, by buyers, then revenue, then stock code."""
     purchases = (

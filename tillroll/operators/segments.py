@@ -7,12 +7,12 @@ projection with literals: no join, no window and no further shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import Day
 from tillroll.functions.personas import persona
 from tillroll.operators.periods import day_after_data
 from tillroll.operators.quantiles import Cut, OrderStatistics
@@ -91,7 +91,7 @@ def persona_distribution(segmented: DataFrame) -> DataFrame:
     )
 
 
-def persona_migration(sales: DataFrame, earlier: date | None, later: date | None) -> DataFrame:
+def persona_migration(sales: DataFrame, earlier: Day, later: Day) -> DataFrame:
     """How customers moved between personas from one cutoff to a later one, and each move's share of its origin.
 
     Each side is scored within its own customers, but both come from one scan of the sales.

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_start
 from tillroll.operators import star_schema
 from tillroll.plans.warehouse import CUSTOMERS, PRODUCTS, QUARANTINE, RAW_LINES, Warehouse
 from tillroll.session import concurrently, materialize
@@ -39,7 +40,9 @@ def load_lines(
     """Store the workbooks' lines, after any ``loaded_lines``, and quarantine the rejected files."""
     decoded = materialize(spreadsheets.decode_workbooks(workbooks, sheets))
     warehouse.write(QUARANTINE, spreadsheets.rejected_workbooks(decoded))
-    lines = star_schema.union_batches(*loaded_lines, spreadsheets.invoice_lines(decoded))
+    # Every workbook spans all months. Ungrouped, each task would later write a small fact file for each month.
+    by_month = spreadsheets.invoice_lines(decoded).withColumn("month", month_start("invoice_ts"))
+    lines = star_schema.union_batches(*loaded_lines, by_month.hint("rebalance", "month"))
     return warehouse.write(RAW_LINES, lines.select(*spreadsheets.HEADERS))
 
 

@@ -77,7 +77,7 @@ FROM ({" UNION ALL ".join(_BACKTEST_FOLD.format(fold=fold) for fold in range(4))
 def horizon_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn and holdout revenue under holdouts of 30, 60, 90 and 180 days."""
     inputs = Inputs(spark, data_dir)
-    return labels.horizon_comparison(inputs.sales, periods.find_cutoff(inputs.facts, holdout_days=0))
+    return labels.horizon_comparison(inputs.sales, periods.last_day(inputs.facts))
 
 
 HORIZON_COMPARISON_SQL = f"""{WITH_CUSTOMERS},

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.dates import Day, add_days
 from tillroll.functions.personas import PERSONA_GRID
 from tillroll.operators import labels, periods, segments, star_schema
 from tillroll.operators.rfm import rfm_features
@@ -39,13 +39,13 @@ class Inputs:
         return star_schema.valid_sales(self.facts)
 
     @cached_property
-    def cutoff(self) -> date | None:
+    def cutoff(self) -> Day:
         return periods.find_cutoff(self.facts)
 
     @property
-    def today(self) -> date | None:
+    def today(self) -> Day:
         """The day after the data ends."""
-        return self.cutoff and self.cutoff + timedelta(periods.HOLDOUT_DAYS + 1)
+        return add_days(self.cutoff, periods.HOLDOUT_DAYS + 1)
 
     @cached_property
     def rfm(self) -> DataFrame:

@@ -20,7 +20,7 @@ _DIALECT = {
 }
 
 # A file with quoted line breaks cannot be split by its reader, so no file may grow large.
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 def export_csv(frame: DataFrame, path: str, order_by: Sequence[Column | str] = ()) -> None:
