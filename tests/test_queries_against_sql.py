@@ -10,6 +10,14 @@ from tests.conftest import AS_ON_A_CLUSTER
 # The fixture that holds each set of inputs, and the settings that its queries run under.
 INPUTS = {"small_dir": {}, "awkward_dir": AS_ON_A_CLUSTER, "empty_dir": {}}
 
+# Reports that promise to put the highest value of a column first.
+RANKED_BY = {
+    "persona_distribution": "customers",
+    "churn_by_persona": "churn_rate",
+    "clv_by_persona": "avg_clv",
+    "executive_summary": "total_clv",
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
@@ -35,4 +43,7 @@ def results(request, spark):
 def test_query_equals_its_sql(request, results, name, inputs):
     expected = run_sql(STATEMENTS[name], request.getfixturevalue(inputs))
     assert expected.num_rows > 0 or inputs == "empty_dir"
-    assert_same_rows(results[name, inputs].result(), expected)
+    actual = results[name, inputs].result()
+    assert_same_rows(actual, expected)
+    if name in RANKED_BY:
+        assert actual.equals(actual.sort_by([(RANKED_BY[name], "descending")]))

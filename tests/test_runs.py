@@ -9,11 +9,13 @@ from tests import samples
 from tests.comparing import QUERIES, STATEMENTS, assert_same_rows, csv_records, run_sql
 from tillroll import cli
 from tillroll.functions.campaigns import campaign
-from tillroll.operators.labels import LABELLED_COLUMNS
+from tillroll.operators.labels import LABELLED_COLUMNS, segment_and_label
 from tillroll.operators.marketing import MASTER_COLUMNS
+from tillroll.operators.periods import find_cutoff
+from tillroll.operators.star_schema import valid_sales
 from tillroll.plans.runs import Stage, run_stages
-from tillroll.plans.warehouse import FORWARD_PREDICTIONS, MARKETING_MASTER
-from tillroll.sources.tables import MARK_SUCCESS, read_input
+from tillroll.plans.warehouse import FORWARD_PREDICTIONS, MARKETING_MASTER, PREDICTIONS
+from tillroll.sources.tables import MARK_SUCCESS, IncompleteTableError, read_input
 from tillroll.streaming.jobs import FactStream
 
 
@@ -92,6 +94,18 @@ def test_from_a_folder_of_workbooks_to_the_winback_list_and_a_forecast(spark, ti
     assert warehouse.read(FORWARD_PREDICTIONS).count() > len(master)
 
 
+def test_jobs_run_one_at_a_time_share_the_holdout_and_insist_on_their_inputs(spark, tiny_dir, warehouse, few_trees):
+    facts = QUERIES["fact_orders"](spark, tiny_dir)
+    warehouse.write_facts(facts)
+    with pytest.raises(IncompleteTableError):
+        cli.main(["segment", "--warehouse", warehouse.root])
+
+    for command in (["cohorts"], ["rfm", "--holdout-days", "180"], ["segment"], ["label"], ["churn"], ["value"]):
+        cli.main([*command, "--warehouse", warehouse.root])
+    expected = segment_and_label(valid_sales(facts), find_cutoff(facts, holdout_days=180))
+    assert_same_rows(warehouse.read(PREDICTIONS).select(*LABELLED_COLUMNS), expected)
+
+
 def test_merge_stream_and_query_commands(spark, tiny_dir, tmp_path, warehouse):
     history, feed = f"{tiny_dir}/raw_transactions.parquet", f"{tiny_dir}/transaction_feed.parquet"
     cli.main(["merge", "customers", "--warehouse", warehouse.root, "--history", history, "--feed", feed])

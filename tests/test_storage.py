@@ -17,7 +17,7 @@ from tillroll.sources.tables import MARK_SUCCESS, IncompleteTableError, read_tab
 
 
 def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path):
-    special = "\",\n\r\\ \t#'a\N{LINE SEPARATOR}\N{BYTE ORDER MARK}"
+    special = "\",\n\r\\ \t#'a\0\N{LINE SEPARATOR}\N{BYTE ORDER MARK}"
     mixes = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(special, repeat=size)]
     texts, moment = [*AWKWARD_TEXTS, None, *mixes], datetime(2011, 10, 16, 0, 30, 1, 123456)
     rows = columns(spark, first=texts, number=range(len(texts)), last=texts).selectExpr(

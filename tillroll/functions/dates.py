@@ -12,7 +12,7 @@ Day = date | np.datetime64 | None
 
 
 def add_days(day: Day, days: int) -> Day:
-    """A NumPy date, which unlike Python's has a day after the common placeholder 9999-12-31."""
+    """Shift ``day`` in NumPy's calendar, which unlike Python's goes on after the common placeholder 9999-12-31."""
     return None if day is None else np.datetime64(day, "D") + days
 
 

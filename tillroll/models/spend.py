@@ -1,6 +1,6 @@
 """Regressors for what a customer spends in the holdout, given that they buy at all.
 
-Spend is heavily skewed, so the models learn ``log(1 + spend)``. They are judged in money.
+Spend is heavily skewed, so the models learn ``log(1 + spend)``. Their errors are measured in money.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ def day_after_data(facts: DataFrame) -> Day:
 
 
 def observation_window(sales: DataFrame, cutoff: Day) -> DataFrame:
-    """The sales strictly before the cutoff. Each line is judged by its own time."""
+    """The sales strictly before the cutoff. Each line goes by its own time, not its invoice's."""
     earlier = sales.where(F.col("invoice_ts") < midnight(cutoff))
     return earlier.select("customer_id", "invoice", "invoice_ts", "total_price")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_start
 from tillroll.operators import star_schema
 from tillroll.plans.warehouse import CUSTOMERS, PRODUCTS, QUARANTINE, RAW_LINES, Warehouse
-from tillroll.session import concurrently, materialize
+from tillroll.session import concurrently, scratch_table
 from tillroll.sources import workbooks as spreadsheets
 from tillroll.sources.workbooks import YEARLY_SHEETS
 
@@ -37,20 +37,23 @@ def load_lines(
     loaded_lines: Sequence[DataFrame] = (),
     sheets: Sequence[str] = YEARLY_SHEETS,
 ) -> DataFrame:
-    """Store the workbooks' lines, after any ``loaded_lines``, and quarantine the rejected files."""
-    decoded = materialize(spreadsheets.decode_workbooks(workbooks, sheets))
-    warehouse.write(QUARANTINE, spreadsheets.rejected_workbooks(decoded))
+    """Store the workbooks' lines with any ``loaded_lines``, report on every file and quarantine rejected ones."""
+    decoded = scratch_table(spreadsheets.decode_workbooks(workbooks, sheets))
     # Every workbook spans all months. Ungrouped, each task would later write a small fact file for each month.
     by_month = spreadsheets.invoice_lines(decoded).withColumn("month", month_start("invoice_ts"))
     lines = star_schema.union_batches(*loaded_lines, by_month.hint("rebalance", "month"))
-    return warehouse.write(RAW_LINES, lines.select(*spreadsheets.HEADERS))
+    stored, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(RAW_LINES, lines.select(*spreadsheets.HEADERS)),
+        lambda: _record_verdicts(warehouse, decoded),
+    )
+    return stored
 
 
 def validate_workbooks(warehouse: Warehouse, workbooks: DataFrame, sheets: Sequence[str] = YEARLY_SHEETS) -> DataFrame:
     """Report on every file and quarantine the rejected ones, without loading any lines."""
-    verdicts = materialize(spreadsheets.decode_workbooks(workbooks, sheets).drop(*spreadsheets.HEADERS))
-    warehouse.write(QUARANTINE, spreadsheets.rejected_workbooks(verdicts))
-    return warehouse.report("workbook_load", spreadsheets.load_report(verdicts))
+    decoded = spreadsheets.decode_workbooks(workbooks, sheets)
+    return _record_verdicts(warehouse, scratch_table(decoded.drop(*spreadsheets.HEADERS)))
 
 
 def build_facts(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -75,3 +78,8 @@ def audit(warehouse: Warehouse) -> DataFrame:
     }
     sizes = [table.agg(F.count("*")).scalar().alias(name) for name, table in tables.items()]
     return warehouse.report("quality_audit", star_schema.quality_audit(warehouse.read(RAW_LINES)).select("*", *sizes))
+
+
+def _record_verdicts(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
+    warehouse.write(QUARANTINE, spreadsheets.rejected_workbooks(decoded))
+    return warehouse.report("workbook_load", spreadsheets.load_report(decoded))

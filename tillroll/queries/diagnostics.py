@@ -52,7 +52,7 @@ WHERE invoice_ts < (SELECT cutoff_date FROM bounds) GROUP BY persona"""
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days between a customer's purchases, to judge whether 90 silent days really mean churn."""
+    """The days between a customer's purchases, to see whether 90 silent days really mean churn."""
     return diagnostics.repurchase_intervals(Inputs(spark, data_dir).sales)
 
 

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Spark's defaults trim text, escape with backslashes and drop microseconds.
+# Spark's defaults trim text, escape with backslashes, swallow quoted NUL characters and drop microseconds.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "lineSep": "\n",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

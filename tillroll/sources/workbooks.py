@@ -51,7 +51,7 @@ _TIMESTAMP_RANGE = (-693_593 * _SECONDS_PER_DAY, 2_958_466 * _SECONDS_PER_DAY -
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``.xlsx`` file below ``folder``, as workbook_id, file_name and content."""
+    """Every ``.xlsx`` file below ``folder``, as workbook_id, file_name and content. Spark skips empty files."""
     found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
     return found.select(F.xxhash64("path").alias("workbook_id"), F.col("path").alias("file_name"), "content")
 
