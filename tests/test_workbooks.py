@@ -47,6 +47,7 @@ def test_cells_are_typed_or_counted_as_lost(spark):
         ("description", RawCell("s", "<v>99999</v>"), None),
         ("description", "a < b & \U0001f381\n", "a < b & \U0001f381\n"),
         ("description", "", None),
+        ("description", RawCell("inlineStr", f"<is><t>deep</t>{'<r>' * 3000}{'</r>' * 3000}</is>"), "deep"),
         ("quantity", number("1.2E1"), 12),
         ("quantity", number("9223372036854775807"), 2**63 - 1),
         ("quantity", number("9223372036854775808"), None),
@@ -63,7 +64,9 @@ def test_cells_are_typed_or_counted_as_lost(spark):
         ("price", number("1.00005"), Decimal("1.0001")),
         ("price", number("-1.00005"), Decimal("-1.0001")),
         ("price", number("1E-300"), Decimal(0)),
+        ("price", number("1E-999999999"), Decimal(0)),
         ("price", number("1E14"), None),
+        ("price", number("1E2147483647"), None),
         ("price", number("INF"), None),
         ("invoice_ts", number("40544.999999"), datetime(2011, 1, 2)),
         ("invoice_ts", number("40832.020833333336"), datetime(2011, 10, 16, 0, 30)),
@@ -121,13 +124,14 @@ def test_a_bad_file_gives_a_verdict_and_no_lines(spark):
         zipped(good)[:-40],
         zipped({"letter.txt": "Dear all"}),
         edited(good, "xl/worksheets/s1.xml", "</sheetData></worksheet>", ""),
+        edited(good, "xl/worksheets/s1.xml", "<worksheet", '<!DOCTYPE a SYSTEM "a"><worksheet'),
         zipped({name: xml for name, xml in good.items() if name != "xl/strings.xml"}),
         zipped(workbook_parts({FIRST: [HEADER_ROW, ROW], SECOND.lower(): [HEADER_ROW, ROW]})),
         workbook([]),
     ]
     decoded = decode(spark, *files)
     report = [row[2:] for row in tuples(workbooks.load_report(decoded))]
-    assert report == [("loaded", 3, 1), *[("unreadable", 0, 0)] * 5, ("missing_sheet", 0, 0), ("loaded", 0, 0)]
+    assert report == [("loaded", 3, 1), *[("unreadable", 0, 0)] * 6, ("missing_sheet", 0, 0), ("loaded", 0, 0)]
     rejected = tuples(workbooks.rejected_workbooks(decoded), "workbook_id", "content", "reason")
     assert [content for _, content, _ in rejected] == files[1:-1]
     assert all(reason for _, _, reason in rejected) and SECOND in rejected[-1][2]

@@ -122,12 +122,18 @@ def _typed(extracted: DataFrame) -> DataFrame:
     return typed.withColumn("bad_cells", sum(lost)).drop("cells", "dates_from_1904")
 
 
-def _number(cell: Column, data_type: str) -> Column:
-    return F.when(cell.kind == xlsx.NUMBER, cell.text).try_cast(data_type)
+def _double(cell: Column) -> Column:
+    return F.when(cell.kind == xlsx.NUMBER, cell.text).try_cast("double")
+
+
+def _decimal(cell: Column, data_type: str) -> Column:
+    """The number exactly as written. Absurd exponents are screened out first, as even ``try_cast`` fails on them."""
+    size = F.abs(_double(cell))
+    return F.when(size == 0, "0").when(size < 1e38, cell.text).try_cast(data_type)
 
 
 def _whole_number(cell: Column, data_type: str = "bigint") -> Column:
-    return F.when(_number(cell, "double") % 1 == 0, _number(cell, "decimal(38,0)").try_cast(data_type))
+    return F.when(_double(cell) % 1 == 0, _decimal(cell, "decimal(38,0)").try_cast(data_type))
 
 
 def _text(cell: Column) -> Column:
@@ -135,12 +141,12 @@ def _text(cell: Column) -> Column:
 
 
 def _price(cell: Column) -> Column:
-    return _number(cell, PRICE)
+    return _decimal(cell, PRICE)
 
 
 def _timestamp(cell: Column) -> Column:
     shift = F.when(F.col("dates_from_1904"), _DAYS_FROM_1899_TO_1904 * _SECONDS_PER_DAY).otherwise(0)
-    seconds = F.round(_number(cell, "decimal(30,22)") * _SECONDS_PER_DAY).cast("bigint") + shift
+    seconds = F.round(_decimal(cell, "decimal(30,22)") * _SECONDS_PER_DAY).cast("bigint") + shift
     elapsed = F.when(seconds.between(*_TIMESTAMP_RANGE), seconds).cast("interval second")
     spelled_out = F.when(cell.kind == xlsx.ISO_DATE, cell.text).try_cast("timestamp_ntz")
     return F.coalesce(F.expr("TIMESTAMP_NTZ '1899-12-30 00:00:00'") + elapsed, spelled_out)

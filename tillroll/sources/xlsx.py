@@ -7,6 +7,7 @@ import posixpath
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -28,7 +29,7 @@ def _joined_text(item: ElementTree.Element) -> str:
         if child.tag.endswith("}t"):
             pieces.append(child.text or "")
         elif child.tag.endswith("}r"):
-            pieces.append(_joined_text(child))
+            pieces.extend(text.text or "" for text in child if text.tag.endswith("}t"))
     return "".join(pieces)
 
 
@@ -39,6 +40,17 @@ def _column_number(address: str) -> int:
     return number
 
 
+def _check_xml(stream: IO[bytes]) -> None:
+    """Raise unless the XML is well formed and declares no entities of its own. Builds no tree, so it is fast."""
+
+    def refuse(*_):
+        raise ValueError("a sheet may not have a document type")
+
+    checker = expat.ParserCreate(namespace_separator="}")
+    checker.StartDoctypeDeclHandler = refuse
+    checker.ParseFile(stream)
+
+
 class Workbook:
     """An opened file. Opening checks every wanted sheet, so damage shows before any row is used."""
 
@@ -54,7 +66,7 @@ class Workbook:
             if details["name"] in wanted_sheets:
                 self.sheets[details["name"]] = parts[details["id"]]
         for part in self.sheets.values():
-            expat.ParserCreate(namespace_separator="}").ParseFile(self._archive.open(part))
+            _check_xml(self._archive.open(part))
         self.dates_from_1904 = any(
             settings.get("date1904") in ("1", "true") for settings in root.iterfind("{*}workbookPr")
         )
@@ -83,24 +95,25 @@ class Workbook:
 
     def rows(self, sheet: str, headers: Sequence[str], share: int, shares: int) -> Iterator[list[Cell | None]]:
         """Cells under ``headers`` for the non-empty rows in every ``shares``-th block of a sheet."""
-        parser = ElementTree.XMLPullParser()
+        # The sheet grows under an element of our own, where its rows can be taken as each block is parsed.
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         columns = None
         for number, block in enumerate(self._blocks(self.sheets[sheet])):
             is_own = number % shares == share
             if not is_own and columns is not None:
                 continue
             parser.feed(block)
-            for _, row in parser.read_events():
-                if not row.tag.endswith("}row"):
-                    continue
-                cells = dict(self._cells(row))
-                is_header = columns is None and row.get("r", "1") == "1"
-                row.clear()
-                if columns is None:
-                    titles = {text: column for column, (_, text) in reversed(cells.items()) if is_header}
-                    columns = [titles.get(header) for header in headers]
-                if cells and is_own and not is_header:
-                    yield [cells.get(column) for column in columns]
+            for parsed_rows in document.findall("*/{*}sheetData"):
+                for row in parsed_rows:
+                    cells = dict(self._cells(row))
+                    is_header = columns is None and row.get("r", "1") == "1"
+                    if columns is None:
+                        titles = {text: column for column, (_, text) in reversed(cells.items()) if is_header}
+                        columns = [titles.get(header) for header in headers]
+                    if cells and is_own and not is_header:
+                        yield [cells.get(column) for column in columns]
+                parsed_rows.clear()
 
     def _blocks(self, part: str) -> Iterator[bytes]:
         """Sheet XML cut at row ends. No cut follows a comment or CDATA, which could imitate one."""
