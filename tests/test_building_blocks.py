@@ -66,8 +66,9 @@ def test_ranks_are_global_and_a_heavy_tie_is_split_between_tasks(spark):
 
 def test_running_totals_restart_in_each_group(spark):
     rows = spark.range(2000).selectExpr("if(id % 2 = 0, 'big', string(id % 37)) AS name", "id", "id % 5 AS amount")
-    totals = running_totals(rows, "name", F.desc("id"), {"amount": F.col("amount")}).collect()
-    assert len(totals) == 2000
+    summed = running_totals(rows, "name", F.desc("id"), {"amount": F.col("amount")})
+    totals = summed.withColumn("task", F.spark_partition_id()).collect()
+    assert len(totals) == 2000 and max(Counter(row.task for row in totals).values()) < 400
     for name in {row.name for row in totals}:
         group = sorted((row for row in totals if row.name == name), key=lambda row: -row.id)
         expected = list(accumulate(row.amount for row in group))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.session import materialize
 
-_SLICE, _SERIAL = "_slice", "_serial"
+_SLICE, _SERIAL, _OPENING = "_slice", "_serial", "_opening"
 
 
 class Ranking(NamedTuple):
@@ -46,20 +46,27 @@ def running_totals(frame: DataFrame, group: str, order: Column, amounts: Mapping
 
     Groups may be of any number and size, but not null; ``order`` must be unique within a group.
     """
+    so_far, in_all = [f"{name}_so_far" for name in amounts], [f"{name}_in_all" for name in amounts]
     sliced = materialize(frame.repartitionByRange(F.col(group), order).withColumn(_SLICE, F.spark_partition_id()))
-    slice_totals = sliced.groupBy(group, _SLICE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+    rows = sliced.withColumns(dict(zip(so_far, amounts.values(), strict=True)))
 
+    # Each slice opens with an extra row that brings forward the sums of the slices before it.
+    slice_totals = sliced.groupBy(group, _SLICE).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     whole_group = Window.partitionBy(group)
-    up_to_slice = whole_group.orderBy(_SLICE)
-    carried = slice_totals.select(
+    openings = slice_totals.select(
         group,
         _SLICE,
-        *[(F.sum(name).over(up_to_slice) - F.col(name)).alias(f"{name}_so_far") for name in amounts],
+        F.lit(True).alias(_OPENING),
+        *[(F.sum(name).over(whole_group.orderBy(_SLICE)) - F.col(name)).alias(f"{name}_so_far") for name in amounts],
         *[F.sum(name).over(whole_group).alias(f"{name}_in_all") for name in amounts],
     )
 
-    in_slice = Window.partitionBy(group, _SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {
-        f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(amount).over(in_slice) for name, amount in amounts.items()
-    }
-    return sliced.join(carried, [group, _SLICE]).withColumns(so_far).drop(_SLICE)
+    in_slice = Window.partitionBy(group, _SLICE).orderBy(F.desc_nulls_last(_OPENING), order)
+    up_to_row = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+        .withColumns({name: F.sum(name).over(up_to_row) for name in (*so_far, *in_all)})
+        .where(F.col(_OPENING).isNull())
+        .drop(_SLICE, _OPENING)
+    )
