@@ -24,6 +24,8 @@ MAX_EXAMPLES = 10_000
 
 _STYLE_FEATURES, _WORD_FEATURES = 15, 64
 _FEATURES = _STYLE_FEATURES + _WORD_FEATURES
+# All weights share one penalty, so a feature's scale says how little evidence it needs to count.
+_SHARE_SCALE, _LENGTH_SCALE = 40.0, 0.5
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,8 @@ def fit(docs: DataFrame, trusted: DataFrame, *, max_examples: int = MAX_EXAMPLES
     def features(ids: DataFrame, sample_seed: int) -> np.ndarray:
         sample = sample_documents(docs, ids.select("doc_id").distinct(), max_examples, sample_seed)
         vectors = over_texts(lambda texts: from_matrix(text_features(texts)), "array<double>")
-        return to_matrix(sample.select("doc_id", vectors.alias("features")).toArrow().sort_by("doc_id")["features"], _FEATURES)
+        rows = sample.select("doc_id", vectors.alias("features")).toArrow().sort_by("doc_id")
+        return to_matrix(rows["features"], _FEATURES)
 
     present = docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "semi")
     return fit_features(features(present, seed), features(docs, seed + 1))
@@ -73,16 +76,16 @@ def text_features(texts: pa.Array) -> np.ndarray:
     flags += [words.lengths <= 3, words.lengths >= 20]
     shares = [run_sums(flag, words.text_bounds) / sizes for flag in flags]
     magnitudes = [sizes, run_sums(words.lengths, words.text_bounds) / sizes, sizes / np.diff(words.text_lines)]
-    return np.column_stack([*shares, *np.log1p(magnitudes), words.hashed_vectors(_WORD_FEATURES)])
+    style = [*(_SHARE_SCALE * np.sqrt(shares)), *(_LENGTH_SCALE * np.log1p(magnitudes))]
+    return np.column_stack([*style, words.hashed_vectors(_WORD_FEATURES)])
 
 
 def fit_features(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     """Estimate the class prior, and minimise the non-negative risk under it."""
     if min(len(positive), len(unlabelled)) < 2:
         return QualityModel(np.zeros(positive.shape[1]), 0.0, 0.5)
-    # The floor keeps features that hardly vary from being blown up into noise.
-    centre, scale = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), 0.25)
-    positive, unlabelled = (np.column_stack([(rows - centre) / scale, np.ones(len(rows))]) for rows in (positive, unlabelled))
+    centre = unlabelled.mean(axis=0)
+    positive, unlabelled = (np.column_stack([rows - centre, np.ones(len(rows))]) for rows in (positive, unlabelled))
     prior = estimate_prior(positive, unlabelled)
 
     def gradient(point: np.ndarray) -> np.ndarray:
@@ -94,8 +97,7 @@ def fit_features(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
         return positive_slope + np.sign(negative_risk) * negative_slope + _decay(point, len(unlabelled))
 
     point = minimise(gradient, np.zeros(positive.shape[1]), steps=400, rate=0.05)
-    weights = point[:-1] / scale
-    return QualityModel(weights, float(point[-1] - centre @ weights), prior)
+    return QualityModel(point[:-1], float(point[-1] - centre @ point[:-1]), prior)
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
