@@ -57,22 +57,28 @@ def test_a_crowd_larger_than_a_shard_keeps_all_its_links(spark):
     draw = np.random.default_rng(2)
     others = unit_rows(draw.normal(size=(500, 32)))
     crowd = turned(draw, np.tile(others[0], (400, 1)), np.full(400, 0.995))
-    chain = np.pad(np.column_stack([np.cos(0.3 * np.arange(9)), np.sin(0.3 * np.arange(9))]), [(0, 0), (0, 30)])
-    vectors = draw.permutation(np.vstack([others, crowd, chain, np.tile(crowd[0], (300, 1))]))
+    vectors = draw.permutation(np.vstack([others, crowd, np.tile(crowd[0], (300, 1))]))
     rows, n_links, roots = search_and_compare(spark, vectors, np.zeros(len(vectors), int), max_shard=150)
     assert [row.n_links for row in rows] == n_links.tolist()
     assert [(row.component_id, row.kept) for row in rows] == [(root, root == at) for at, root in enumerate(roots)]
 
 
+def test_a_chain_is_one_component_though_only_neighbours_link(spark):
+    angles = 0.3 * np.random.default_rng(4).permutation(12)
+    rows, n_links, _ = search_and_compare(spark, np.column_stack([np.cos(angles), np.sin(angles)]), np.zeros(12, int))
+    assert [row.n_links for row in rows] == n_links.tolist() and max(n_links) == 2
+    assert {row.component_id for row in rows} == {0}
+
+
 def test_a_failed_audit_widens_the_search_or_ends_in_an_error(spark, monkeypatch):
     draw = np.random.default_rng(3)
     originals = unit_rows(draw.normal(size=(400, 64)))
     vectors, labels = np.vstack([originals, turned(draw, originals, np.full(400, 0.935))]), np.zeros(800, int)
-    rows, _, _ = search_and_compare(spark, vectors, labels, max_shard=300, overlap=0.3)
+    rows, _, _ = search_and_compare(spark, vectors, labels, max_shard=300, overlap=0.15)
     assert np.mean([row.n_links for row in rows]) >= 0.95
     monkeypatch.setattr(embedding_dedup, "MAX_ATTEMPTS", 1)
     with pytest.raises(embedding_dedup.RecallError):
-        search_and_compare(spark, vectors, labels, max_shard=300, overlap=0.3)
+        search_and_compare(spark, vectors, labels, max_shard=300, overlap=0.15)
 
 
 def test_odd_rows_and_an_empty_table(spark, vacant_dir):
