@@ -5,17 +5,19 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from tests.comparing import QUERIES, STATEMENTS, pairwise_auc, run_sql
 from tests.samples import columns, tuples
-from tillroll.models import churn, spend, training
-from tillroll.models.preparation import NUMERIC_FEATURES, FeaturePreparation
-from tillroll.models.training import TREE_BINS, TrainingDataError, hold_contest, load_model, save_model
+from tillroll.models import churn, spend
+from tillroll.models.preparation import FEATURES, NUMERIC_FEATURES, FeaturePreparation
+from tillroll.models.training import Ensemble, TrainingDataError, TrainingSettings, hold_contest, load_model, save_model
 from tillroll.operators import sampling
 from tillroll.operators.segments import segment
-from tillroll.session import materialize
+from tillroll.plans import modelling
+from tillroll.plans.warehouse import LABELS
+from tillroll.session import concurrently, materialize
 from tillroll.sources.tables import IncompleteTableError
 
 
@@ -140,32 +142,58 @@ def test_a_forest_does_not_depend_on_how_its_input_was_partitioned(planted):
     np.testing.assert_allclose(first, second)
 
 
-def test_a_tree_on_condensed_rows_predicts_the_means_of_the_real_customers(planted):
-    train = spend.training_set(planted.withColumns({"recency": F.col("r_score"), "frequency": F.col("f_score")}))
-    condensed = train.condensed()
-    assert condensed.count() < 0.6 * train.size
-    assert condensed.agg(F.sum("customers")).first()[0] == train.size
-
-    tree = train.fit(DecisionTreeRegressor(weightCol="customers", maxBins=TREE_BINS), condensed)
-    leaves = spend.score(tree, train.rows.drop("features")).groupBy("predicted_log_spend").avg("label")
-    predicted, actual = zip(*tuples(leaves), strict=True)
-    assert len(predicted) > 10 and predicted == pytest.approx(actual, abs=2e-3)
-
-
-def test_a_forest_on_groups_agrees_with_one_on_single_customers_even_if_most_are_alike(planted, monkeypatch):
-    alike = planted.withColumns({"recency": F.col("r_score"), "frequency": F.lit(1), "monetary": F.lit(1.0)})
-    train = churn.training_set(alike)
-
-    def chances():
-        scored = churn.score(churn.fit_forest(train, trees=60, depth=4), alike)
-        return np.array(tuples(scored, "customer_id", "prob_churn"))[:, 1]
-
-    on_customers = chances()
-    monkeypatch.setattr(training, "RESAMPLED_UNITS", 500)
-    units = train.resampling_units().drop("features").toPandas()
-    assert 500 <= len(units) < 700 and units.customers.max() <= 5
-    assert list(units.groupby("label").weight.sum()) == pytest.approx([train.size / 2] * 2)
-    assert np.abs(chances() - on_customers).mean() < 0.03
+@pytest.mark.parametrize("copies", [1, 48])
+def test_each_ensemble_gets_every_customer_unchanged_and_its_full_size(spark, planted, monkeypatch, copies):
+    customers = planted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    customers = materialize(customers.withColumn("customer_id", F.expr("customer_id * 100 + copy")))
+    monkeypatch.setattr(Estimator, "fit", lambda estimator, rows: (estimator, rows))
+    for_churn, for_spend = churn.training_set(customers), spend.training_set(customers)
+    cases = [
+        (churn.fit_forest(for_churn), "double(is_churned)", {"numTrees": 200, "maxDepth": 8, "weightCol": "weight"}),
+        (churn.fit_boosting(for_churn), "double(is_churned)", {"maxIter": 150, "maxDepth": 5, "stepSize": 0.05}),
+        (spend.fit_forest(for_spend), "log1p(holdout_monetary)", {"numTrees": 150, "maxDepth": 6, "bootstrap": True}),
+        (spend.fit_boosting(for_spend), "log1p(holdout_monetary)", {"maxIter": 100, "maxDepth": 4, "stepSize": 0.05}),
+    ]
+
+    def digest(rows, label):
+        return rows.selectExpr("count(*)", f"bit_xor(xxhash64(customer_id, {', '.join(FEATURES)}, {label}))").first()
+
+    for model, label, expected in cases:
+        estimator, rows = model.stages[1]
+        chosen = {"weightCol": None} | {param.name: value for param, value in estimator.extractParamMap().items()}
+        assert chosen.items() >= ({"seed": 42, "weightCol": None} | expected).items()
+        assert digest(rows, "double(label)") == digest(customers, label)
+        assert rows.rdd.getNumPartitions() == {1: 3, 48: 18}[copies]
+
+
+def test_settings_reach_the_ensembles_and_the_split(planted, warehouse):
+    warehouse.write(LABELS, planted)
+    settings = TrainingSettings(0.3, 7, Ensemble("forest", 3, 2), Ensemble("boosting", 4, 1, rate=0.5))
+    for train in (modelling.train_churn, modelling.train_spend):
+        contest = train(warehouse, settings)
+        forest, boosting = (contest.models[kind].stages[1] for kind in ("forest", "boosting"))
+        assert (len(forest.trees), forest.getMaxDepth(), forest.getSeed()) == (3, 2, 7)
+        assert (len(boosting.trees), boosting.getMaxDepth(), boosting.getStepSize()) == (4, 1, 0.5)
+        assert contest.test_rows.count() == 3 * 750
+    drawn = sampling.random_split(planted, 0.3, seed=7).where("split = 'test'")
+    assert tuples(contest.test_rows.where("model = 'ridge'"), "customer_id") == tuples(drawn, "customer_id")
+
+
+def test_on_over_ten_thousand_customers_the_full_ensembles_keep_up_with_the_plain_rules(spark, data_root):
+    data_dir, names = f"{data_root}/sf0.1", ("churn_forest", "churn_boosting", "spend_forest", "spend_boosting")
+    labelled = exact("labelled_dataset", data_dir)
+    results = concurrently(spark, *[partial(result, name, spark, data_dir) for name in names])
+    assert len(labelled) > 10_000
+    for found in (each.merge(labelled, how="outer", validate="1:1") for each in results[:2]):
+        tested = found[found.split == "test"]
+        assert found.prob_churn.between(0, 1).all() and (found.prediction == (found.prob_churn > 0.5)).all()
+        assert pairwise_auc(
+            tested.is_churned, tested.prob_churn
+        ) > pairwise_auc(tested.is_churned, tested.recency) - 0.02
+    for found in results[2:]:
+        np.testing.assert_allclose(found.log_spend, exact("spend_training_set", data_dir).log_spend)
+        tested, mean = found[found.split == "test"], found[found.split == "train"].log_spend.mean()
+        assert ((tested.predicted_log_spend - tested.log_spend) ** 2).sum() < ((mean - tested.log_spend) ** 2).sum()
 
 
 @pytest.mark.parametrize(

@@ -24,7 +24,7 @@ MIN_ROWS_PER_LINEAR_TASK = 10_000
 def training_set(labelled: DataFrame) -> TrainingSet:
     """Training input with class weights, from stored customers who must include churned and active ones."""
     _require_both_classes(labelled, "training")
-    return TrainingSet.of(class_weights(labelled), F.col("is_churned"), F.col("weight"), has_classes=True)
+    return TrainingSet.of(class_weights(labelled), F.col("is_churned"), F.col("weight"))
 
 
 def fit_logistic(train: TrainingSet, *, penalty: float = 1.0, max_iterations: int = 1000) -> PipelineModel:
@@ -33,23 +33,22 @@ def fit_logistic(train: TrainingSet, *, penalty: float = 1.0, max_iterations: in
     estimator = LogisticRegression(
         weightCol="weight", regParam=penalty / train.size, standardization=False, maxIter=max_iterations, tol=1e-10
     )
-    return train.fit(estimator, train.rows.coalesce(math.ceil(train.size / MIN_ROWS_PER_LINEAR_TASK)))
+    return train.fit(estimator, max_tasks=math.ceil(train.size / MIN_ROWS_PER_LINEAR_TASK))
 
 
-def fit_forest(train: TrainingSet, *, trees: int = 200, depth: int = 8) -> PipelineModel:
+def fit_forest(train: TrainingSet, *, trees: int = 200, depth: int = 8, seed: int = SEED) -> PipelineModel:
     """A class-weighted random forest whose nodes each choose among the square root of the features."""
     estimator = RandomForestClassifier(
-        weightCol="weight", numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", maxBins=TREE_BINS, seed=SEED
+        weightCol="weight", numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", maxBins=TREE_BINS, seed=seed
     )
-    return train.fit(estimator, train.resampling_units())
+    return train.fit(estimator)
 
 
-def fit_boosting(train: TrainingSet, *, trees: int = 150, depth: int = 5, rate: float = 0.05) -> PipelineModel:
+def fit_boosting(
+    train: TrainingSet, *, trees: int = 150, depth: int = 5, rate: float = 0.05, seed: int = SEED
+) -> PipelineModel:
     """Gradient-boosted trees for log loss. Every customer counts once: there are no class weights."""
-    estimator = GBTClassifier(
-        weightCol="customers", maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=SEED
-    )
-    return train.fit(estimator, train.condensed())
+    return train.fit(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=seed))
 
 
 CANDIDATES: Mapping[str, Fit] = {"logistic": fit_logistic, "forest": fit_forest, "boosting": fit_boosting}

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,6 @@ from tillroll.models.training import TREE_BINS, Contest, Fit, TrainingSet, apply
 from tillroll.operators.metrics import regression_metrics
 from tillroll.operators.sampling import SEED, TRAIN
 
-# With fewer rows a bootstrap sample can come out empty, and its tree would predict no spend at all.
-MIN_ROWS_TO_BOOTSTRAP = 20
-
 
 def log_spend() -> Column:
     """The regression target."""
@@ -27,7 +25,7 @@ def log_spend() -> Column:
 
 def training_set(spenders: DataFrame) -> TrainingSet:
     """Training input from customers who spent in the holdout."""
-    return TrainingSet.of(spenders, log_spend(), F.lit(1.0), has_classes=False)
+    return TrainingSet.of(spenders, log_spend(), F.lit(1.0))
 
 
 def fit_ridge(train: TrainingSet, *, penalty: float = 1.0) -> PipelineModel:
@@ -40,26 +38,25 @@ def fit_ridge(train: TrainingSet, *, penalty: float = 1.0) -> PipelineModel:
     return train.fit(estimator)
 
 
-def fit_forest(train: TrainingSet, *, trees: int = 150, depth: int = 6) -> PipelineModel:
-    """A random forest whose nodes choose among all features."""
+def fit_forest(train: TrainingSet, *, trees: int = 150, depth: int = 6, seed: int = SEED) -> PipelineModel:
+    """A random forest whose nodes choose among all features, held to the range of the training targets.
+
+    MLlib's bootstrap can come out empty, and such a tree predicts 0. Nothing else could leave that range.
+    """
     estimator = RandomForestRegressor(
-        weightCol="weight",
-        numTrees=trees,
-        maxDepth=depth,
-        featureSubsetStrategy="all",
-        bootstrap=train.size >= MIN_ROWS_TO_BOOTSTRAP,
-        maxBins=TREE_BINS,
-        seed=SEED,
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", maxBins=TREE_BINS, seed=seed
     )
-    return train.fit(estimator, train.resampling_units())
+    lowest, highest = train.rows.agg(F.min("label"), F.max("label")).first()
+    bounded = f"least(greatest(prediction, {lowest!r}D), {highest!r}D) AS prediction"
+    bounds = SQLTransformer(statement=f"SELECT * EXCEPT (prediction), {bounded} FROM __THIS__")
+    return PipelineModel([*train.fit(estimator).stages, bounds])
 
 
-def fit_boosting(train: TrainingSet, *, trees: int = 100, depth: int = 4, rate: float = 0.05) -> PipelineModel:
+def fit_boosting(
+    train: TrainingSet, *, trees: int = 100, depth: int = 4, rate: float = 0.05, seed: int = SEED
+) -> PipelineModel:
     """Gradient-boosted trees for squared error."""
-    estimator = GBTRegressor(
-        weightCol="customers", maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=SEED
-    )
-    return train.fit(estimator, train.condensed())
+    return train.fit(GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=seed))
 
 
 CANDIDATES: Mapping[str, Fit] = {"ridge": fit_ridge, "forest": fit_forest, "boosting": fit_boosting}

@@ -3,33 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models.preparation import FEATURES, FeaturePreparation, model_features
-from tillroll.operators.quantiles import OrderStatistics
-from tillroll.operators.rfm import MEASURES
-from tillroll.operators.sampling import TEST, TRAIN
+from tillroll.models.preparation import FeaturePreparation, model_features
+from tillroll.operators.sampling import SEED, TEST, TEST_SHARE, TRAIN
 from tillroll.session import concurrently, materialize
 from tillroll.sources import files
 from tillroll.sources.tables import SUCCESS_MARKER, IncompleteTableError, is_complete
 
 # Trees choose their splits among this many levels of each measure.
 TREE_BINS = 64
-# Forests resample at least this many units, or single customers where there are no more than that.
-RESAMPLED_UNITS = 50_000
 
 MAX_ROWS_PER_TASK = 1_000_000
-CONDENSED_ROWS_PER_TASK = 8192
-MAX_CONDENSED_TASKS = 16
 
 
 class TrainingDataError(ValueError):
@@ -43,58 +36,63 @@ class TrainingSet:
     rows: DataFrame
     size: int
     preparation: FeaturePreparation
-    has_classes: bool
 
     @classmethod
-    def of(cls, customers: DataFrame, label: Column, weight: Column, has_classes: bool) -> TrainingSet:
+    def of(cls, customers: DataFrame, label: Column, weight: Column) -> TrainingSet:
         examples = model_features(customers, label.alias("label"), weight.alias("weight"))
         size = examples.count()
         if size == 0:
             raise TrainingDataError("There are no customers to train on")
         preparation = FeaturePreparation.learn(examples)
         # A pass pays per task as well as per row. The square root balances the two until tasks are full.
-        tasks = max(math.sqrt(size / 400), size / MAX_ROWS_PER_TASK)
-        return cls(_prepared(examples, preparation, ["customer_id"], tasks), size, preparation, has_classes)
-
-    def fit(self, estimator: Estimator, rows: DataFrame | None = None) -> PipelineModel:
-        """Fit ``estimator`` on the customers, or on weighted ``rows`` that stand for them."""
-        return PipelineModel([self.preparation, estimator.fit(self.rows if rows is None else rows)])
-
-    def condensed(self, max_group_size: int | None = None) -> DataFrame:
-        """One row per group that no tree could tell apart: its ``customers``, total weight and mean label.
-
-        Ensembles visit each row once per level of every tree, up to 1,600 times. Moving each measure to the
-        nearest of ``TREE_BINS`` quantiles leaves it on the same side of every split between them, so the sums
-        that trees use are unchanged, while the rows stop growing with the customers. Classes are kept apart,
-        and a group above ``max_group_size`` is divided into equal parts.
-        """
-        fractions = [Fraction(2 * step + 1, 2 * TREE_BINS) for step in range(TREE_BINS)]
-        levels = OrderStatistics(self.rows, MEASURES).quantiles(fractions)
-        nearest = {
-            measure: _nearest_level(measure, sorted({cut.value for cut in cuts}))
-            for measure, cuts in zip(MEASURES, levels, strict=True)
-        }
-        key = [*FEATURES, "label_class"]
-        groups = (
-            self.rows.withColumns({**nearest, "label_class": F.col("label") if self.has_classes else F.lit(0)})
-            .groupBy(*key)
-            .agg(F.avg("label").alias("label"), F.count("*").alias("customers"), F.sum("weight").alias("weight"))
-            .withColumn("parts", F.ceil(F.col("customers") / (max_group_size or self.size)))
-        )
-        shares = ("explode(sequence(1, parts)) AS part", "customers / parts AS customers", "weight / parts AS weight")
-        tasks = min(self.size / CONDENSED_ROWS_PER_TASK, MAX_CONDENSED_TASKS)
-        return _prepared(groups.selectExpr(*key, "label", *shares), self.preparation, [*key, "part"], tasks)
-
-    def resampling_units(self) -> DataFrame:
-        """What a forest draws its bootstrap samples from: the customers, or small groups once there are many."""
-        group_size = self.size // RESAMPLED_UNITS
-        return self.condensed(group_size) if group_size > 1 else self.rows
+        tasks = math.ceil(max(math.sqrt(size / 400), size / MAX_ROWS_PER_TASK))
+        # The layout follows from the ids alone, so that seeded fits repeat.
+        laid_out = examples.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+        return cls(materialize(preparation.transform(laid_out)), size, preparation)
+
+    def fit(self, estimator: Estimator, max_tasks: int | None = None) -> PipelineModel:
+        """Fit ``estimator`` on all the customers, one row each."""
+        rows = self.rows if max_tasks is None else self.rows.coalesce(max_tasks)
+        return PipelineModel([self.preparation, estimator.fit(rows)])
 
 
 Fit = Callable[[TrainingSet], PipelineModel]
 Predict = Callable[[PipelineModel], DataFrame]
 
 
+@dataclass(frozen=True)
+class Ensemble:
+    """A ``forest`` or ``boosting`` model. What is left out keeps that model's default; ``rate`` is for boosting."""
+
+    kind: str
+    trees: int | None = None
+    depth: int | None = None
+    rate: float | None = None
+
+    def __post_init__(self) -> None:
+        if self.kind not in ("forest", "boosting") or (self.kind == "forest" and self.rate is not None):
+            raise ValueError(f"{self} is neither a forest nor boosting")
+
+    def fitter(self, kinds: Mapping[str, Fit], seed: int) -> Fit:
+        """This ensemble's entry of ``kinds``, with its settings."""
+        chosen = {name: value for name, value in asdict(self).items() if value is not None}
+        return partial(kinds[chosen.pop("kind")], seed=seed, **chosen)
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How customers are split, and how large the ensembles grow. ``seed`` governs both."""
+
+    test_share: Fraction | float = TEST_SHARE
+    seed: int = SEED
+    forest: Ensemble = Ensemble("forest")
+    boosting: Ensemble = Ensemble("boosting")
+
+    def candidates(self, kinds: Mapping[str, Fit]) -> dict[str, Fit]:
+        """``kinds`` in their order, with these settings on the ensembles."""
+        return {**kinds, **{each.kind: each.fitter(kinds, self.seed) for each in (self.forest, self.boosting)}}
+
+
 @dataclass(frozen=True)
 class Contest:
     """Candidates that were trained and tested on the same split."""
@@ -169,13 +167,3 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 
 def _side(predictions: DataFrame, model: str, side: str) -> DataFrame:
     return predictions.where(F.col("split") == side).select(F.lit(model).alias("model"), "*")
-
-
-def _prepared(rows: DataFrame, preparation: FeaturePreparation, key: Sequence[str], tasks: float) -> DataFrame:
-    """Store ``rows`` with their vectors, laid out by their content alone so that seeded fits repeat."""
-    return materialize(preparation.transform(rows.repartition(math.ceil(tasks), *key).sortWithinPartitions(*key)))
-
-
-def _nearest_level(measure: str, levels: Sequence[float]) -> Column:
-    steps = [f"WHEN {measure} <= {(level + above) / 2!r}D THEN {level!r}D" for level, above in pairwise(levels)]
-    return F.expr(f"CASE {' '.join(steps)} ELSE {levels[-1]!r}D END") if steps else F.lit(levels[0])
