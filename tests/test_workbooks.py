@@ -1,6 +1,7 @@
 """Decoding spreadsheets. The damaged files here are made up and damaged on purpose."""
 
 import io
+import tracemalloc
 import zipfile
 from collections import Counter
 from datetime import datetime, timedelta
@@ -15,7 +16,7 @@ from tests.comparing import QUERIES
 from tests.samples import HEADER_ROW, RawCell, number, tuples, workbook, workbook_parts, yearly_sheets, zipped
 from tillroll.plans import ingestion
 from tillroll.plans.warehouse import QUARANTINE, RAW_LINES, Warehouse
-from tillroll.sources import workbooks
+from tillroll.sources import workbooks, xlsx
 from tillroll.sources.workbooks import HEADERS, YEARLY_SHEETS
 
 FIRST, SECOND = YEARLY_SHEETS
@@ -23,8 +24,8 @@ ROW = [1001, "85A", "MUG", 2, 40544.5, 2.55, 17, "Home"]
 LINE = ("1001", "85A", "MUG", 2, datetime(2011, 1, 1, 12), Decimal("2.55"), 17, "Home")
 
 
-def decode(spark, *contents):
-    return workbooks.decode_workbooks(samples.frame(spark, samples.uploads(*contents), "workbooks"))
+def decode(spark, *contents, **options):
+    return workbooks.decode_workbooks(samples.frame(spark, samples.uploads(*contents), "workbooks"), **options)
 
 
 def edited(parts, name, old, new):
@@ -38,6 +39,16 @@ def test_cells_are_typed_or_counted_as_lost(spark):
         ("invoice", number("489434.0"), "489434"),
         ("invoice", number("1E+21"), "1" + "0" * 21),
         ("invoice", number("-0"), "0"),
+        ("invoice", number("1E+40"), "1" + "0" * 40),
+        ("invoice", number("-0.0120E3"), "-12"),
+        ("invoice", number("4503599627370497.5"), "4503599627370497.5"),
+        ("description", "a_x000D_\nb _x005F_x000D_ _xD83C__xDF81_ _x12_", "a\r\nb _x000D_ \U0001f381 _x12_"),
+        ("description", RawCell("str", "<v>tab_x0009_</v>"), "tab\t"),
+        ("customer_id", number("4503599627370497.5"), None),
+        ("quantity", number(f"7.{'0' * 50}1"), None),
+        ("quantity", number("1200E-2"), 12),
+        ("invoice_ts", RawCell("d", "<v>2011-03-04T05:06:07.800</v>"), datetime(2011, 3, 4, 5, 6, 8)),
+        ("invoice_ts", RawCell("d", "<v>2011-10-16T00:30:00.499</v>"), datetime(2011, 10, 16, 0, 30)),
         ("stock_code", number("12.5"), "12.5"),
         ("stock_code", " 007 ", " 007 "),
         ("description", RawCell("inlineStr", runs), "BIG MUG"),
@@ -142,7 +153,7 @@ def test_a_large_file_is_shared_between_tasks(spark):
     parts = workbook_parts(yearly_sheets(rows[:5000], rows[5000:]))
     decoy = "<!-- " + "</row>" * 60_000 + ' --><row r="2500">'
     files = [zipped(parts), edited(parts, "xl/worksheets/s0.xml", '<row r="2500">', decoy)]
-    lines = decode(spark, *files).selectExpr("workbook_id", "invoice", "spark_partition_id()")
+    lines = decode(spark, *files, bytes_per_share=1 << 16).selectExpr("workbook_id", "invoice", "spark_partition_id()")
     found = lines.collect()
     for upload in (1, 2):
         invoices = Counter(invoice for workbook_id, invoice, _ in found if workbook_id == upload)
@@ -166,6 +177,41 @@ def test_ingesting_a_folder_again_replaces_the_tables(spark, tmp_path):
     assert Warehouse(spark, output).read(RAW_LINES).columns == list(HEADERS)
 
 
+def test_every_file_of_a_folder_gets_a_verdict(spark, tmp_path, warehouse):
+    uploads = {
+        "a b%.xlsx": workbook([ROW]),
+        "empty.xlsx": b"",
+        "_branch7.xlsx": workbook([ROW, ROW]),
+        "_old/.c d.xlsx": workbook([ROW] * 4),
+        ".empty.xlsx": b"",
+    }
+    (tmp_path / "uploads" / "_old").mkdir(parents=True)
+    for name, content in uploads.items():
+        (tmp_path / "uploads" / name).write_bytes(content)
+    audit = ingestion.ingest_folder(spark, str(tmp_path / "uploads"), warehouse.root).first()
+    assert (audit.total_raw_rows, audit.rejected_workbooks) == (7, 2)
+    report = tuples(warehouse.read("reports/workbook_load"), "status", "line_count")
+    assert report == [("loaded", 1), ("loaded", 2), ("loaded", 4), ("unreadable", 0), ("unreadable", 0)]
+    assert all(row.file_name.endswith("empty.xlsx") and row.reason for row in warehouse.read(QUARANTINE).collect())
+
+
+@pytest.mark.parametrize("form", ["plain", "prefixed", "utf-16", "commented"])
+def test_any_sheet_is_read_in_bounded_memory_and_each_row_by_one_share(monkeypatch, form):
+    monkeypatch.setattr(xlsx, "BLOCK_BYTES", 4099)
+    parts, sheet = workbook_parts(yearly_sheets([[row, *ROW[1:]] for row in range(3000)])), "xl/worksheets/s0.xml"
+    if form == "commented":
+        parts[sheet] = parts[sheet].replace("<sheetData>", "<!-- </row> --><sheetData>")
+    elif form != "plain":
+        parts[sheet] = ElementTree.tostring(ElementTree.fromstring(parts[sheet]), form.replace("prefixed", "utf-8"))
+    opened = xlsx.Workbook(zipped(parts), YEARLY_SHEETS)
+    tracemalloc.start()
+    shares = [[int(cells[0][1]) for cells in opened.rows(FIRST, HEADER_ROW, share, 3)] for share in range(3)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(sum(shares, [])) == list(range(3000)) and peak < 800_000
+    assert all(shares) == (form in ("plain", "prefixed"))
+
+
 def read_by_hand(content):
     """A file's status, lines and lost cells, from whole XML trees and Python decimals."""
     try:

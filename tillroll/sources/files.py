@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,26 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
     return [found.getPath().toString().split("/")[-depth:] for found in system.globStatus(location) or ()]
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The URI and size of every file below ``folder``, including those that Spark's readers take for hidden."""
+    system, location = _locate(spark, folder)
+    folders = [location]
+    while folders:
+        for entry in system.listStatus(folders.pop()):
+            if entry.isDirectory():
+                folders.append(entry.getPath())
+            else:
+                yield entry.getPath().toUri().toString(), entry.getLen()
+
+
+def copy(spark: SparkSession, uri: str, path: str) -> None:
+    """Stream the file at ``uri`` to the new file ``path``."""
+    settings, hadoop = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs
+    source = hadoop.Path(spark._jvm.java.net.URI(uri))
+    system, delete_source, overwrite = source.getFileSystem(settings), False, False
+    hadoop.FileUtil.copy(system, source, *_locate(spark, path), delete_source, overwrite, settings)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create the new folder ``parent/name`` and have it removed when the application ends."""
     path = f"{parent.rstrip('/')}/{name}"

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.functions.lines import is_sale
-from tillroll.functions.numbers import sum_or_zero
 from tillroll.schemas import PRICE
-from tillroll.sources import xlsx
+from tillroll.session import scratch_folder
+from tillroll.sources import files, xlsx
 
 # The cell reader travels with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -38,12 +40,15 @@ HEADERS = {
 }
 
 # A file can be shared out between tasks, but each must still inflate all of it, which limits the gain.
-MIN_BYTES_PER_SHARE = 1 << 16
+BYTES_PER_SHARE = 4 << 20
 MAX_SHARES = 16
 
 VERDICT_SCHEMA = "workbook_id bigint, file_name string, status string, reason string, content binary"
 _EXTRACTED = f"{VERDICT_SCHEMA}, sheet string, dates_from_1904 boolean, cells array<struct<kind: string, text: string>>"
 
+# A number's sign, its digits before and after the point, and its exponent.
+_NUMBER_PARTS = r"^\s*(?:(-)|\+)?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\s*$"
+
 _SECONDS_PER_DAY = 86_400
 _DAYS_FROM_1899_TO_1904 = 1462
 # Seconds from 1899-12-30 to the start of year 1 and to the end of year 9999.
@@ -51,12 +56,23 @@ _TIMESTAMP_RANGE = (-693_593 * _SECONDS_PER_DAY, 2_958_466 * _SECONDS_PER_DAY -
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``.xlsx`` file below ``folder``, as workbook_id, file_name and content. Spark skips empty files."""
+    """Every ``.xlsx`` file below ``folder``, as workbook_id, file_name and content.
+
+    Spark's file source passes over empty files and names that start with ``_`` or ``.``, so its list is checked
+    against the folder's. Empty files get empty content, and the others are read from a copy under a plain name.
+    """
     found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
-    return found.select(F.xxhash64("path").alias("workbook_id"), F.col("path").alias("file_name"), "content")
+    uploads = found.where("length > 0").selectExpr("path AS file_name", "content")
+    seen = {urlsplit(uri).path for uri in found.inputFiles()}
+    listed = ((uri, size) for uri, size in files.walk(spark, folder) if uri.lower().endswith(".xlsx"))
+    if passed_over := [uri for uri, size in listed if not size or urlsplit(uri).path not in seen]:
+        uploads = uploads.union(_read_copies(spark, passed_over))
+    return uploads.select(F.xxhash64("file_name").alias("workbook_id"), "*")
 
 
-def decode_workbooks(workbooks: DataFrame, sheets: Sequence[str] = YEARLY_SHEETS) -> DataFrame:
+def decode_workbooks(
+    workbooks: DataFrame, sheets: Sequence[str] = YEARLY_SHEETS, bytes_per_share: int = BYTES_PER_SHARE
+) -> DataFrame:
     """Decode files into one verdict row each (``status`` set) and their typed lines (``sheet`` set).
 
     :func:`invoice_lines`, :func:`rejected_workbooks` and :func:`load_report` take the result apart,
@@ -66,7 +82,7 @@ def decode_workbooks(workbooks: DataFrame, sheets: Sequence[str] = YEARLY_SHEETS
     extract = partial(
         xlsx.extract_cells, sheets=tuple(sheets), headers=tuple(HEADERS.values()), schema=to_arrow_schema(schema)
     )
-    return _typed(_spread(workbooks).mapInArrow(extract, schema))
+    return _typed(_spread(workbooks, bytes_per_share).mapInArrow(extract, schema))
 
 
 def invoice_lines(decoded: DataFrame) -> DataFrame:
@@ -98,15 +114,22 @@ def sheet_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def _spread(workbooks: DataFrame) -> DataFrame:
+def _read_copies(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    folder = scratch_folder(spark, "uploads")
+    for number, uri in enumerate(uris):
+        files.copy(spark, uri, f"{folder}/{number}")
+    names = spark.createDataFrame(pa.table({"number": range(len(uris)), "file_name": uris}))
+    copies = spark.read.load(folder, "binaryFile").selectExpr("bigint(_metadata.file_name) AS number", "content")
+    return names.join(copies, "number", "left").select("file_name", F.coalesce("content", F.lit(b"")))
+
+
+def _spread(workbooks: DataFrame, bytes_per_share: int) -> DataFrame:
     """Deal the files out to all cores, since decoding costs far more than a shuffle.
 
-    Only a file that is more than one task's fair load is cut into shares, which go to different tasks.
+    Only a file of more than ``bytes_per_share`` is cut into shares, which go to different tasks.
     """
     tasks = max(workbooks.rdd.getNumPartitions(), workbooks.sparkSession.sparkContext.defaultParallelism)
-    total_bytes = workbooks.agg(sum_or_zero(F.length("content"))).first()[0]
-    fair_load = max(total_bytes / tasks, MIN_BYTES_PER_SHARE)
-    shares = f"least(greatest(ceil(length(content) / {fair_load!r}D), 1), {MAX_SHARES}) AS shares"
+    shares = f"least(greatest(ceil(length(content) / {bytes_per_share}), 1), {MAX_SHARES}) AS shares"
     return (
         workbooks.selectExpr("workbook_id", "file_name", "content", shares)
         .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
@@ -132,12 +155,27 @@ def _decimal(cell: Column, data_type: str) -> Column:
     return F.when(size == 0, "0").when(size < 1e38, cell.text).try_cast(data_type)
 
 
-def _whole_number(cell: Column, data_type: str = "bigint") -> Column:
-    return F.when(_double(cell) % 1 == 0, _decimal(cell, "decimal(38,0)").try_cast(data_type))
+def _plain_digits(cell: Column) -> Column:
+    """A whole number written out, or null. It is judged by its digits, since a double would round a fraction away."""
+    sign, whole, fraction, exponent = (F.regexp_extract(cell.text, _NUMBER_PARTS, part) for part in (1, 2, 3, 4))
+    significant = F.regexp_replace(F.concat(whole, fraction), "(?<!0)0+$", "")
+    point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    padded = F.rpad(significant, point.cast("int"), "0")
+    return (
+        F.when(~F.coalesce(F.abs(_double(cell)) < float("inf"), F.lit(False)), None)
+        .when(cell.text.rlike(r"^-?[1-9][0-9]*\z"), cell.text)
+        .when(~cell.text.rlike(_NUMBER_PARTS), None)
+        .when(significant == "", "0")
+        .when(F.length(significant) <= point, F.concat(sign, F.regexp_replace(padded, "^0+", "")))
+    )
+
+
+def _whole_number(cell: Column) -> Column:
+    return _plain_digits(cell).try_cast("bigint")
 
 
 def _text(cell: Column) -> Column:
-    return F.coalesce(_whole_number(cell, "string"), cell.text)
+    return F.coalesce(_plain_digits(cell), cell.text)
 
 
 def _price(cell: Column) -> Column:
@@ -146,7 +184,10 @@ def _price(cell: Column) -> Column:
 
 def _timestamp(cell: Column) -> Column:
     shift = F.when(F.col("dates_from_1904"), _DAYS_FROM_1899_TO_1904 * _SECONDS_PER_DAY).otherwise(0)
-    seconds = F.round(_decimal(cell, "decimal(30,22)") * _SECONDS_PER_DAY).cast("bigint") + shift
-    elapsed = F.when(seconds.between(*_TIMESTAMP_RANGE), seconds).cast("interval second")
+    epoch = F.expr("TIMESTAMP_NTZ '1899-12-30 00:00:00'")
     spelled_out = F.when(cell.kind == xlsx.ISO_DATE, cell.text).try_cast("timestamp_ntz")
-    return F.coalesce(F.expr("TIMESTAMP_NTZ '1899-12-30 00:00:00'") + elapsed, spelled_out)
+    seconds = F.coalesce(
+        F.round(_decimal(cell, "decimal(30,22)") * _SECONDS_PER_DAY).cast("bigint") + shift,
+        F.round(F.when(F.year(spelled_out).between(1, 9999), spelled_out - epoch).cast("decimal(20,6)")).cast("bigint"),
+    )
+    return epoch + F.when(seconds.between(*_TIMESTAMP_RANGE), seconds).cast("interval second")

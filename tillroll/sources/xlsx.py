@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
@@ -21,16 +22,27 @@ BATCH_ROWS = 8192
 
 Cell = tuple[str, str | None]
 
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+_UP_TO_LAST_ROW_END = re.compile(rb".*</(?:[\w.-]+:)?row>", re.DOTALL)
+
+
+def _unescaped(text: str | None) -> str:
+    """Decode ``_xHHHH_``, in which the format spells the UTF-16 code units that XML cannot hold."""
+    if not text or "_x" not in text:
+        return text or ""
+    units = _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
 
 def _joined_text(item: ElementTree.Element) -> str:
     """Plain text or formatted runs of a string item, without its phonetic hints."""
     pieces = []
     for child in item:
         if child.tag.endswith("}t"):
-            pieces.append(child.text or "")
+            pieces.append(child.text)
         elif child.tag.endswith("}r"):
-            pieces.extend(text.text or "" for text in child if text.tag.endswith("}t"))
-    return "".join(pieces)
+            pieces.extend(text.text for text in child if text.tag.endswith("}t"))
+    return "".join(map(_unescaped, pieces))
 
 
 def _column_number(address: str) -> int:
@@ -98,14 +110,18 @@ class Workbook:
         # The sheet grows under an element of our own, where its rows can be taken as each block is parsed.
         builder = ElementTree.TreeBuilder()
         document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
-        columns = None
-        for number, block in enumerate(self._blocks(self.sheets[sheet])):
+        columns, is_between_rows = None, True
+        for number, piece, ends_block in self._blocks(self.sheets[sheet]):
             is_own = number % shares == share
-            if not is_own and columns is not None:
+            if not is_own and columns is not None and is_between_rows:
                 continue
-            parser.feed(block)
+            parser.feed(piece)
+            is_between_rows = ends_block
+            if ends_block and hasattr(parser, "flush"):
+                parser.flush()
+            finished = slice(None if ends_block else -1)
             for parsed_rows in document.findall("*/{*}sheetData"):
-                for row in parsed_rows:
+                for row in parsed_rows[finished]:
                     cells = dict(self._cells(row))
                     is_header = columns is None and row.get("r", "1") == "1"
                     if columns is None:
@@ -113,20 +129,22 @@ class Workbook:
                         columns = [titles.get(header) for header in headers]
                     if cells and is_own and not is_header:
                         yield [cells.get(column) for column in columns]
-                parsed_rows.clear()
+                del parsed_rows[finished]
+
+    def _blocks(self, part: str) -> Iterator[tuple[int, bytes, bool]]:
+        """Small pieces of sheet XML, each with the number of its block and whether it ends that block.
 
-    def _blocks(self, part: str) -> Iterator[bytes]:
-        """Sheet XML cut at row ends. No cut follows a comment or CDATA, which could imitate one."""
-        stream, pending, can_cut = self._archive.open(part), bytearray(), True
+        Blocks end with rows. None ends in UTF-16, or after a comment or the like, which could imitate a row's end.
+        """
+        stream, number, can_cut, carried = self._archive.open(part), 0, True, b""
         while chunk := stream.read(BLOCK_BYTES):
-            fresh = max(len(pending) - 1, 0)
-            pending += chunk
-            can_cut = can_cut and pending.find(b"<!", fresh) < 0
-            if can_cut and (last_row := pending.rfind(b"</row>", fresh)) >= 0:
-                end = last_row + len(b"</row>")
-                yield bytes(pending[:end])
-                del pending[:end]
-        yield bytes(pending)
+            markup = carried + chunk if carried else chunk.replace(b"<?xml ", b"", 1)
+            can_cut, carried = can_cut and not any(mark in markup for mark in (b"<!", b"<?", b"\0")), chunk[-1:]
+            if can_cut and (rows := _UP_TO_LAST_ROW_END.match(chunk)):
+                yield number, rows[0], True
+                number, chunk = number + 1, chunk[rows.end() :]
+            yield number, chunk, False
+        yield number, b"", True
 
     def _cells(self, row: ElementTree.Element) -> Iterator[tuple[int, Cell]]:
         column = 0
@@ -141,6 +159,8 @@ class Workbook:
             if kind == "s" and text:
                 known = text.strip().isdecimal() and len(text) < 20 and int(text) < len(self._strings)
                 kind, text = (TEXT, self._strings[int(text)]) if known else (ERROR, None)
+            elif kind == "str":
+                text = _unescaped(text)
             elif kind == "b" and text:
                 text = "TRUE" if text == "1" else "FALSE"
             if kind == ERROR:
