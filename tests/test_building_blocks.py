@@ -78,7 +78,7 @@ def test_running_totals_restart_in_each_group(spark):
 def test_identical_lines_of_a_dominant_customer_are_spread_over_the_join(spark):
     lines = spark.range(0, 90_000, numPartitions=40).selectExpr("if(id % 2 = 0, 0L, id % 3000) AS customer_id")
     customers = spark.range(2000).selectExpr("id AS customer_id", "id * 2 AS double_id")
-    heavy = heavy_customers(lines)
+    heavy = heavy_customers(lines.groupBy("customer_id").count())
     assert list(heavy) == [0]
 
     joined = attach_customers(lines, customers, heavy).withColumn("task", F.spark_partition_id()).toPandas()

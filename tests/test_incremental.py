@@ -75,6 +75,21 @@ def test_a_refresh_that_crashed_is_finished_by_a_delivery_without_news(spark, tm
     assert tuples(table.read()) == [(1, 10, 2, 2.0, "updated")]
 
 
+def test_a_refresh_writes_only_the_customers_whose_sales_enter(spark, tmp_path):
+    table = RfmTable(spark, str(tmp_path), holdout_days=10)
+    quiet = [line(customer, "2011-01-01") for customer in range(1, 5)]
+    table.load(frame(spark, [*quiet, line(2, "2011-01-15", "2", price="0.004"), line(4, "2011-01-21", "2")]))
+    late = [feed_line(1, when="2011-01-02", price="0.005"), feed_line(2, customer_id=5, when="2011-01-30")]
+    table.merge(frame(spark, late, "transaction_feed"))
+    assert tuples(table.read()) == [
+        (1, 18, 1, 1.01, "updated"),
+        (2, 5, 2, 1.0, "updated"),
+        (3, 19, 1, 1.0, "recency_only"),
+        (4, 19, 1, 1.0, "recency_only"),
+    ]
+    assert tuples(spark.read.parquet(str(max(tmp_path.glob("totals/changes/*")))), "customer_id") == [(1,), (2,)]
+
+
 def test_an_earlier_sale_moves_the_customer_and_empties_the_old_cohort(spark, tmp_path, monkeypatch):
     counts = CohortCounts(spark, str(tmp_path))
     counts.merge(frame(spark, [line(1, "2011-03-05"), line(1, "2011-04-05"), line(2, "2011-01-05")]))

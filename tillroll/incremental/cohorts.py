@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import months_since
 from tillroll.operators.cohorts import CELL, active_months
+from tillroll.operators.joins import key_filter
+from tillroll.session import materialize
 from tillroll.sources.commits import DELETED, AppendTable, KeyedTable
 
 COUNTS_SCHEMA = "cohort_month date, cohort_index int, active_customers bigint"
@@ -25,10 +27,13 @@ class CohortCounts:
         New months are recorded first and then applied under the same commit number, so a crash between
         the two writes is made good by the next merge.
         """
-        self._months.append(active_months(sales).join(self._months.read(), ["customer_id", "month"], "left_anti"))
+        delivered = materialize(active_months(sales))
+        seen = self._months.read().transform(key_filter(delivered, delivered.columns))
+        self._months.append(delivered.join(seen, delivered.columns, "left_anti"))
         for commit in sorted(set(self._months.commits()) - set(self._counts.commits())):
             added = self._months.read([commit])
-            known = self._months.read(range(commit)).join(added, "customer_id", "left_semi")
+            # A customer who passes the filter by chance leaves and enters the same cells.
+            known = self._months.read(range(commit)).transform(key_filter(added, ["customer_id"]))
             months = known.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
             self._counts.upsert(restated_cells(self._counts, months), commit)
 

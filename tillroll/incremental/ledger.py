@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import key_filter
 from tillroll.sources.commits import AppendTable, KeyedTable
 from tillroll.sources.tables import IncompleteTableError
 
 INITIAL_LOAD = 0
 
 
+class FedTable(Protocol):
+    """Anything that is filled once from history and then kept current from feed deliveries."""
+
+    def load(self, lines: DataFrame) -> None: ...
+
+    def merge(self, delivery: DataFrame) -> None: ...
+
+    def read(self) -> DataFrame: ...
+
+
 class LineLedger(AppendTable):
     """History without line ids in the first commit, then one row per ``line_id`` of the feed."""
 
@@ -22,14 +35,20 @@ class LineLedger(AppendTable):
         self.append(history.withColumn("line_id", F.lit(None).cast("bigint")), INITIAL_LOAD)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Append the lines whose id is new. Stored ids outside the delivery's range are not read."""
-        new_lines = delivery.select(*self.columns).dropDuplicates(["line_id"])
+        """Append the lines whose id is new."""
+        self.append(self.unseen(delivery).sortWithinPartitions("line_id"), max(self.next_commit(), INITIAL_LOAD + 1))
+
+    def unseen(self, delivery: DataFrame) -> DataFrame:
+        """One row per id of ``delivery`` that is not stored yet.
+
+        Stored ids far from the delivery's are skipped by the scan, and the rest are filtered before the join.
+        """
+        lines = delivery.select(*self.columns).dropDuplicates(["line_id"])
         merged = [commit for commit in self.commits() if commit != INITIAL_LOAD]
-        if merged:
-            lowest, highest = delivery.agg(F.min("line_id"), F.max("line_id")).first()
-            known = self.read(merged).where(F.col("line_id").between(lowest, highest))
-            new_lines = new_lines.join(known, "line_id", "left_anti")
-        self.append(new_lines, max(merged, default=INITIAL_LOAD) + 1)
+        if not merged:
+            return lines
+        known = self.read(merged).where(_id_ranges(delivery)).transform(key_filter(delivery, ["line_id"]))
+        return lines.join(known, "line_id", "left_anti")
 
 
 def require_initial_load(table: AppendTable | KeyedTable) -> None:
@@ -42,3 +61,11 @@ def deliveries(feed: DataFrame) -> list[DataFrame]:
     """The feed cut into its weekly batches, oldest first."""
     numbers = sorted(number for (number,) in feed.select("batch_no").distinct().collect())
     return [feed.where(F.col("batch_no") == number) for number in numbers]
+
+
+def _id_ranges(delivery: DataFrame) -> str:
+    """A condition that covers the delivery's ids with one range per doubling of their distance from the newest."""
+    age = delivery.agg(F.max("line_id").cast("double")).scalar() - F.col("line_id")
+    bands = delivery.select("line_id", F.floor(F.log2(age + 1)).alias("band")).groupBy("band")
+    ranges = bands.agg(F.min("line_id"), F.max("line_id")).collect()
+    return " OR ".join(f"line_id BETWEEN {low}L AND {high}L" for _, low, high in ranges) or "false"

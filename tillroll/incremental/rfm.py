@@ -2,65 +2,114 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import Day, add_days, date_literal, midnight, whole_days_between
 from tillroll.functions.lines import is_fact, is_sale, line_total
+from tillroll.functions.numbers import to_cents
 from tillroll.incremental.ledger import INITIAL_LOAD, LineLedger, require_initial_load
-from tillroll.operators.periods import HOLDOUT_DAYS, find_cutoff
-from tillroll.operators.rfm import RFM_SCHEMA, rfm_features
+from tillroll.operators.joins import key_filter
+from tillroll.operators.periods import HOLDOUT_DAYS, holdout_window, last_day, observation_window
+from tillroll.operators.rfm import RFM_SCHEMA
 from tillroll.schemas import AMOUNT
-from tillroll.sources.commits import KeyedTable
+from tillroll.session import materialize
+from tillroll.sources.commits import AppendTable, KeyedTable
+
+_TOTALS = f"customer_id bigint, last_sale_ts timestamp_ntz, frequency bigint, spend {AMOUNT}"
 
 _CHANGE = """
     CASE
-        WHEN stored IS NULL OR stored.change = 'inserted' THEN 'inserted'
-        WHEN stored.change = 'updated' OR has_new_sales THEN 'updated'
-        ELSE 'recency_only'
-    END AS change
+        WHEN initial IS NULL THEN 'inserted'
+        WHEN initial.frequency != frequency OR initial.monetary != monetary THEN 'updated'
+        WHEN initial.recency != recency THEN 'recency_only'
+        ELSE 'unchanged'
+    END
 """
 
 
 class RfmTable:
     """RFM features, with a ``change`` column that compares each row with the initial load.
 
-    When the cutoff moves, sales that were held out enter the features, so totals per customer are not
-    enough to go on. History is kept as one narrow row per invoice instead, and the raw lines are never reread.
+    Customers are stored with their last sale and their exact spend, so recency follows from the cutoff on reading.
+    A refresh touches only the customers with sales that enter the features: newly delivered ones, and those that
+    the cutoff has now passed. One narrow row per invoice is kept to find the latter and to recognise known invoices.
     """
 
     def __init__(self, spark: SparkSession, path: str, holdout_days: int = HOLDOUT_DAYS):
-        self._holdout_days = holdout_days
+        self._spark, self._holdout_days = spark, holdout_days
         schema = f"customer_id bigint, invoice string, invoice_ts timestamp_ntz, total_price {AMOUNT}"
         self._activity = LineLedger(spark, f"{path}/activity", schema)
-        self._features = KeyedTable(spark, f"{path}/features", f"{RFM_SCHEMA}, change string", key=["customer_id"])
+        self._last_days = AppendTable(spark, f"{path}/last_days", "last_day date")
+        self._totals = KeyedTable(spark, f"{path}/totals", f"{_TOTALS}, initial struct<{RFM_SCHEMA}>", ["customer_id"])
 
     def load(self, lines: DataFrame) -> None:
         invoices = _activity(lines).groupBy("customer_id", "invoice", "invoice_ts")
-        self._activity.load(invoices.agg(F.sum("total_price").alias("total_price")))
-        self._features.upsert(self._derive().withColumn("change", F.lit("unchanged")), INITIAL_LOAD)
+        self._activity.load(invoices.agg(F.sum("total_price").alias("total_price")).sortWithinPartitions("invoice_ts"))
+        history = self._activity.read([INITIAL_LOAD])
+        cutoff = self._advance(INITIAL_LOAD, last_day(history))
+        totals = _customer_totals(_sales_before(history, cutoff), F.count_distinct("invoice"))
+        self._totals.upsert(totals.withColumn("initial", F.struct(*_features(cutoff))), INITIAL_LOAD)
 
     def merge(self, delivery: DataFrame) -> None:
-        """Take in the delivery and, if any line is new, derive the cutoff anew and upsert who has changed."""
-        require_initial_load(self._features)
+        """Take in the delivery and, if any line is new, move the cutoff and add the sales that enter."""
+        require_initial_load(self._totals)
         self._activity.merge(_activity(delivery))
-        last_refresh = self._features.commits()[-1]
+        last_refresh = self._totals.commits()[-1]
         pending = [commit for commit in self._activity.commits() if commit > last_refresh]
-        if self._activity.read(pending).isEmpty():
+        earlier, delivered = self._activity.read(range(last_refresh + 1)), self._activity.read(pending)
+        old_day, delivered_day = self._last_day(last_refresh), last_day(delivered)
+        if delivered_day is None:
             return
-        has_new_sales = F.expr("incoming.frequency != stored.frequency OR incoming.monetary != stored.monetary")
-        changed = (
-            self._features.compare(self._derive())
-            .withColumn("has_new_sales", has_new_sales)
-            .where("stored IS NULL OR has_new_sales OR incoming.recency != stored.recency")
+        old_cutoff = add_days(old_day, -self._holdout_days)
+        cutoff = self._advance(pending[-1], max(delivered_day, old_day or delivered_day))
+
+        entering = holdout_window(_sales_before(earlier, cutoff), old_cutoff).union(_sales_before(delivered, cutoff))
+        updated = self._totals.compare(_additions(entering, _sales_before(earlier, old_cutoff))).selectExpr(
+            "customer_id",
+            "greatest(stored.last_sale_ts, incoming.last_sale_ts) AS last_sale_ts",
+            "coalesce(stored.frequency, 0) + incoming.frequency AS frequency",
+            "coalesce(stored.spend, 0) + incoming.spend AS spend",
+            "stored.initial",
         )
-        self._features.upsert(changed.selectExpr("customer_id", "incoming.*", _CHANGE), pending[-1])
+        self._totals.upsert(updated, pending[-1])
 
     def read(self) -> DataFrame:
-        return self._features.read()
+        require_initial_load(self._totals)
+        cutoff = add_days(self._last_day(self._totals.commits()[-1]), -self._holdout_days)
+        features = self._totals.read().select(*_features(cutoff), "initial")
+        return features.withColumn("change", F.expr(_CHANGE)).drop("initial")
+
+    def _last_day(self, commit: int) -> Day:
+        return self._last_days.read([commit]).first().last_day
+
+    def _advance(self, commit: int, day: Day) -> Day:
+        """Record the date of the latest fact for a commit that is about to be written, and return its cutoff."""
+        self._last_days.append(self._spark.range(0, 1, 1, 1).select(date_literal(day).alias("last_day")), commit)
+        return add_days(day, -self._holdout_days)
+
+
+def _additions(entering: DataFrame, counted: DataFrame) -> DataFrame:
+    """What the ``entering`` sales add per customer. An invoice among the ``counted`` sales is no new order."""
+    key, entering = ["customer_id", "invoice"], materialize(entering)
+    known = counted.select(*key).transform(key_filter(entering, key)).distinct().withColumn("is_known", F.lit(True))
+    new_orders = F.expr("count(DISTINCT if(is_known, NULL, invoice))")
+    return _customer_totals(entering.join(known, key, "left"), new_orders)
+
+
+def _customer_totals(sales: DataFrame, orders: Column) -> DataFrame:
+    return sales.groupBy("customer_id").agg(
+        F.max("invoice_ts").alias("last_sale_ts"), orders.alias("frequency"), F.sum("total_price").alias("spend")
+    )
+
+
+def _features(cutoff: Day) -> list[Column | str]:
+    recency = whole_days_between(F.col("last_sale_ts"), midnight(cutoff))
+    return ["customer_id", recency.alias("recency"), "frequency", to_cents("spend").alias("monetary")]
+
 
-    def _derive(self) -> DataFrame:
-        activity = self._activity.read()
-        return rfm_features(activity.where("total_price IS NOT NULL"), find_cutoff(activity, self._holdout_days))
+def _sales_before(activity: DataFrame, cutoff: Day) -> DataFrame:
+    return observation_window(activity.where("total_price IS NOT NULL"), cutoff)
 
 
 def _activity(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, months_since
 from tillroll.operators.joins import attach_customers, heavy_customers
+from tillroll.session import scratch_table
 
 CELL = ("cohort_month", "cohort_index")
 
@@ -28,8 +29,9 @@ def first_purchase(sales: DataFrame) -> DataFrame:
 def cohort_index(sales: DataFrame) -> DataFrame:
     """Every dated sale with its buyer's cohort and the calendar months since."""
     dated = _dated(sales).select("customer_id", "invoice", "invoice_ts")
-    cohorts = first_purchase(dated).select("customer_id", month_start("first_purchase_ts").alias("cohort_month"))
-    tagged = attach_customers(dated, cohorts, heavy_customers(dated))
+    first_month = month_start(F.min("invoice_ts")).alias("cohort_month")
+    cohorts = scratch_table(dated.groupBy("customer_id").agg(first_month, F.count("*").alias("count")))
+    tagged = attach_customers(dated, cohorts.drop("count"), heavy_customers(cohorts))
     return tagged.withColumn("cohort_index", months_since("cohort_month", "invoice_ts"))
 
 
@@ -58,7 +60,24 @@ def cohort_sketches(sales: DataFrame) -> DataFrame:
     """
     sketch = F.hll_sketch_agg("customer_id", SKETCH_PRECISION)
     cells = assign_cells(active_months(sales)).groupBy(*CELL).agg(sketch.alias("buyers"))
-    return cells.withColumn("active_customers", F.hll_sketch_estimate("buyers"))
+    return cells.withColumn("active_customers", _estimate(F.col("buyers")))
+
+
+def cohort_rollups(sketches: DataFrame) -> DataFrame:
+    """From :func:`cohort_sketches` alone: each cohort's distinct buyers in every span of its active months."""
+    cohort = Window.partitionBy("cohort_month").orderBy("cohort_index")
+    spans = sketches.withColumn("starts", F.collect_list("cohort_index").over(cohort)).selectExpr(
+        "cohort_month", "explode(starts) AS from_index", "cohort_index AS to_index", "buyers"
+    )
+    so_far = F.hll_union_agg("buyers").over(Window.partitionBy("cohort_month", "from_index").orderBy("to_index"))
+    size = F.first("active_customers").over(Window.partitionBy("cohort_month").orderBy("from_index", "to_index"))
+    return (
+        spans.withColumn("buyers", so_far)
+        .withColumn("active_customers", _estimate(F.col("buyers")))
+        .drop("buyers")
+        .withColumn("cohort_size", size)
+        .withColumn("retention", F.expr("least(active_customers / cohort_size, 1D)"))
+    )
 
 
 def cohort_retention(counts: DataFrame) -> DataFrame:
@@ -106,6 +125,11 @@ def cohort_series(retention: DataFrame, offsets: Sequence[int]) -> DataFrame:
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """Merging a sketch with itself makes it drop the running estimate that depends on the order of its input."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _dated(sales: DataFrame) -> DataFrame:
     return sales.where("invoice_ts IS NOT NULL")
 

@@ -1,8 +1,8 @@
-"""Joins that need more than ``DataFrame.join``: null keys that match, and keys too heavy for one task."""
+"""Joins that need more than ``DataFrame.join``: null keys, keys too heavy for one task, and lopsided sides."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 MAX_KEY_SHARE = 1 / 2000
 # A key with fewer rows than this is not worth splitting, however small the table.
 MIN_ROWS_PER_SALT = 2000
-
-_SAMPLE_FRACTION = 0.01
+# A key filter has at most this many 64-bit words. It lets 1% of other keys pass at 20 million keys, 10% at 50 million.
+FILTER_WORDS = 1 << 22
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,16 +26,27 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return joined.drop(*twins.values())
 
 
-def heavy_customers(lines: DataFrame) -> dict[int, int]:
-    """Customers with too many lines for one task, and how many tasks each should be spread over.
+def key_filter(wanted: DataFrame, key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops most rows whose ``key`` is not in ``wanted``, and no others, without shuffling them.
+
+    It is a blocked Bloom filter, broadcast as its non-zero words. Keys may be null, but their types must agree.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return lambda rows: rows.join(words, may_match, "left_semi")
+
+
+def heavy_customers(sizes: DataFrame) -> dict[int, int]:
+    """Customers with too many rows for one task, and how many tasks each should be spread over.
 
-    The sizes are estimated from a sample, as a range sort estimates its cuts. Fewer than
-    ``1 / MAX_KEY_SHARE`` customers can qualify, whatever the size of the table.
+    ``sizes`` has each customer's ``count`` of rows. Fewer than ``1 / MAX_KEY_SHARE`` customers can qualify,
+    whatever the size of the table.
     """
-    sample = lines.select("customer_id").dropna().sample(_SAMPLE_FRACTION, seed=0)
-    sizes = sample.groupBy("customer_id").agg((F.count("*") / _SAMPLE_FRACTION).alias("lines"))
-    fair_share = sizes.agg(F.greatest(F.sum("lines") * MAX_KEY_SHARE, F.lit(MIN_ROWS_PER_SALT))).scalar()
-    salts = sizes.select("customer_id", F.ceil(F.col("lines") / fair_share).alias("salts"))
+    fair_share = sizes.agg(F.greatest(F.sum("count") * MAX_KEY_SHARE, F.lit(MIN_ROWS_PER_SALT))).scalar()
+    salts = sizes.select("customer_id", F.ceil(F.col("count") / fair_share).alias("salts"))
     return dict(salts.where("salts > 1").collect())
 
 

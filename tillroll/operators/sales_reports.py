@@ -21,12 +21,12 @@ def acquisition_country(customer_dimension: DataFrame) -> DataFrame:
 
 def revenue_by_acquisition_country(sales: DataFrame, customer_dimension: DataFrame) -> DataFrame:
     """Buyers, orders and revenue per month and acquisition country. Customers who moved count once."""
-    orders = (
+    orders = materialize(
         sales.where("invoice_ts IS NOT NULL")
         .groupBy("customer_id", "invoice", month_start("invoice_ts").alias("invoice_month"))
         .agg(F.sum("total_price").alias("revenue"))
     )
-    located = attach_customers(orders, acquisition_country(customer_dimension), heavy_customers(sales))
+    located = _with_customers(orders, acquisition_country(customer_dimension))
     return located.groupBy("invoice_month", "country").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("invoice").alias("orders"),
@@ -38,13 +38,13 @@ def persona_top_products(
     sales: DataFrame, segmented: DataFrame, cutoff: Day, top: int = TOP_PRODUCTS
 ) -> DataFrame:
     """Each persona's ``top`` products before the cutoff, by buyers, then revenue, then stock code."""
-    purchases = (
+    purchases = materialize(
         sales.where(F.col("stock_code").isNotNull() & (F.col("invoice_ts") < midnight(cutoff)))
         .groupBy("customer_id", "stock_code")
         .agg(F.sum("total_price").alias("revenue"))
     )
     demand = (
-        attach_customers(purchases, segmented.select("customer_id", "persona"), heavy_customers(sales))
+        _with_customers(purchases, segmented.select("customer_id", "persona"))
         .groupBy("persona", "stock_code")
         .agg(F.count("*").alias("buyers"), F.sum("revenue").alias("revenue"))
     )
@@ -61,3 +61,7 @@ def with_descriptions(top_products: DataFrame, lines: DataFrame) -> DataFrame:
     return top_products.join(F.broadcast(names), "stock_code", "left").select(
         "persona", "position", "stock_code", "description", "buyers", "revenue"
     )
+
+
+def _with_customers(stored_rows: DataFrame, customers: DataFrame) -> DataFrame:
+    return attach_customers(stored_rows, customers, heavy_customers(stored_rows.groupBy("customer_id").count()))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.personas import is_lapsing
 from tillroll.incremental.cohorts import CohortCounts, restatement
-from tillroll.incremental.ledger import deliveries
+from tillroll.incremental.ledger import FedTable, deliveries
 from tillroll.incremental.rfm import RfmTable
 from tillroll.incremental.star_schema import CustomerDimension, FactTable, ProductDimension
 from tillroll.incremental.winback import WinbackList
@@ -122,7 +122,7 @@ FROM valued LEFT JOIN (SELECT * FROM latest_scores WHERE model = 'candidate') US
 WHERE is_lapsing AND (old_clv > 300 OR new_clv > 300)"""
 
 
-def _fed_by_delivery(table: FactTable | CustomerDimension | ProductDimension, inputs: Inputs) -> DataFrame:
+def _fed_by_delivery(table: FedTable, inputs: Inputs) -> DataFrame:
     table.load(inputs.lines)
     batches = deliveries(inputs.table("transaction_feed"))
     for delivery in [*batches, *batches[-1:]]:

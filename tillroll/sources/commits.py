@@ -1,19 +1,20 @@
 """Parquet tables that change by adding numbered commit folders.
 
 A commit counts once its success marker exists, and finished commits are never touched. Readers
-therefore never see half a change, a failed write is simply repeated, and a change costs its own
-size rather than the table's. Each table expects one writer at a time.
+therefore never see half a change, a failed write is simply repeated, and a change writes and shuffles
+only its own rows; the stored ones are scanned and filtered where they lie. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.joins import null_safe_join
+from tillroll.operators.joins import key_filter, null_safe_join
+from tillroll.session import materialize
 from tillroll.sources import files
 from tillroll.sources.tables import SUCCESS_MARKER, write_table
 
@@ -84,17 +85,21 @@ class KeyedTable:
             self._snapshots.append(self.read(), commit)
         return written
 
-    def read(self) -> DataFrame:
-        """The current rows. Later commits do not alter a frame that has been handed out."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. Later commits do not alter a frame that has been handed out.
+
+        ``narrow`` may filter the rows by key, which it then does right after each scan.
+        """
         commits, snapshots = self.commits(), self._snapshots.commits()
         if snapshots:
             base = self._snapshots.read(snapshots[-1:])
             later = [commit for commit in commits if commit > snapshots[-1]]
         else:
             base, later = self._alive(self._changes.read(commits[:1])), commits[1:]
+        base = narrow(base)
         if not later:
             return base
-        changes = self._changes.read(later)
+        changes = narrow(self._changes.read(later))
         untouched = null_safe_join(base, changes.select(*self.key), self.key, "left_anti")
         if len(later) > 1:
             newest = F.max_by(F.struct(*changes.columns), _COMMIT)
@@ -103,7 +108,12 @@ class KeyedTable:
 
     def compare(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Pair ``rows`` with the table: the key, plus structs ``incoming`` and ``stored``, null if absent."""
-        return null_safe_join(self._packed(rows, "incoming"), self._packed(self.read(), "stored"), self.key, how)
+        if how == "left":
+            rows = materialize(rows)
+            current = self.read(key_filter(rows, self.key))
+        else:
+            current = self.read()
+        return null_safe_join(self._packed(rows, "incoming"), self._packed(current, "stored"), self.key, how)
 
     def _packed(self, rows: DataFrame, name: str) -> DataFrame:
         values = [column for column in rows.columns if column not in self.key]
