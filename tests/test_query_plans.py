@@ -2,15 +2,19 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.comparing import QUERIES
-from tests.samples import frame, line
+from tests.conftest import settings
+from tests.samples import feed_line, frame, line, tuples
+from tillroll.incremental.ledger import LineLedger
 from tillroll.operators.rfm import customer_history
 from tillroll.operators.sales_reports import persona_top_products
 from tillroll.operators.star_schema import fact_orders
 from tillroll.queries.shared import Inputs
+from tillroll.sources.commits import KeyedTable
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -68,3 +72,39 @@ def test_recent_facts_are_read_without_the_older_months(spark, warehouse, plan_o
     warehouse.write_facts(fact_orders(frame(spark, [line()])))
     plan = plan_of(warehouse.read_facts(months_from=date(2011, 8, 29)))
     assert re.search(r"PartitionFilters: .*invoice_month#\d+ >= 2011-08-01", plan)
+
+
+def most_rows_shuffled(rows, plan_of):
+    rows.collect()
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*?rowCount=([\d.E+]+)", plan_of(rows))
+    return max(map(float, sizes))
+
+
+def test_a_merge_shuffles_only_the_stored_rows_of_its_own_keys(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, version int", key=["id"])
+    for version, step in enumerate((1, 2, 3)):
+        table.upsert(spark.range(0, 50_000, step).selectExpr("id", f"{version} AS version"))
+    compared = table.compare(spark.createDataFrame([(key, 9) for key in (1, 2, 6, None)], "id bigint, version int"))
+    assert most_rows_shuffled(compared, plan_of) <= 4
+    assert tuples(compared, "id", "stored.version") == [(None, None), (1, 0), (2, 1), (6, 2)]
+
+
+def test_one_very_old_line_does_not_drag_the_ledger_into_a_merge(spark, tmp_path, plan_of):
+    ledger = LineLedger(spark, str(tmp_path), "batch_no int")
+    ledger.merge(spark.range(50_000).selectExpr("id AS line_id", "1 AS batch_no"))
+    unseen = ledger.unseen(frame(spark, [feed_line(line_id) for line_id in (3, 49_999, 50_000)], "transaction_feed"))
+    assert most_rows_shuffled(unseen, plan_of) <= 3
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(line_id,3\)", plan_of(unseen))
+    assert tuples(unseen, "line_id") == [(50_000,)]
+
+
+def test_shuffled_facts_make_one_file_a_month_unless_the_month_is_large(spark, warehouse):
+    days = "timestamp_ntz '2011-01-01' + make_dt_interval(int(if(id % 20 = 0, id % 360, 5)))"
+    lines = frame(spark, [line()]).selectExpr("* EXCEPT (invoice_ts, quantity)", "explode(sequence(1L, 100000L)) AS id")
+    facts = fact_orders(lines.selectExpr("*", "id AS quantity", f"{days} AS invoice_ts"))
+    shuffled = warehouse.write("shuffled", facts.repartition(16))
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k", "spark.sql.shuffle.partitions": "64"}
+    with settings(spark, small_tasks):
+        warehouse.write_facts(shuffled)
+    files = [len(list(month.glob("part-*"))) for month in sorted(Path(warehouse.root).glob("tables/*/invoice_month=*"))]
+    assert files[0] > 1 and files[1:] == [1] * 11

@@ -34,9 +34,14 @@ LABELS = "tables/holdout_labels_job"
 PREDICTIONS = "tables/lifetime_value_job"
 FORWARD_PREDICTIONS = "tables/forward_clv_scoring"
 MARKETING_MASTER = "tables/campaign_export_job"
+COHORT_SKETCHES = "tables/cohort_sketches"
+PROPOSED_ASSIGNMENTS = "tables/rule_change_job"
+OFFERS = "tables/cross_sell_job"
+CORRECTED_VALUES = "tables/clv_correction_job"
 
 CHURN_MODEL = "models/churn"
 SPEND_MODEL = "models/spend"
+CORRECTION_MODEL = "models/correction"
 
 LOGGED_REPORT_ROWS = 15
 
@@ -67,8 +72,13 @@ class Warehouse:
         return read_table(self.spark, self.path(table), rows.schema)
 
     def write_facts(self, facts: DataFrame) -> None:
-        """Store the facts by invoice month, so that jobs on recent sales skip the rest of history."""
-        write_table(facts.withColumn("invoice_month", month_start("invoice_ts")), self.path(FACTS), ["invoice_month"])
+        """Store the facts by invoice month, so that jobs on recent sales skip the rest of history.
+
+        Unless they were grouped first, every task would write a small file for every month. Adaptive execution
+        still divides a large month between tasks.
+        """
+        by_month = facts.withColumn("invoice_month", month_start("invoice_ts")).hint("rebalance", "invoice_month")
+        write_table(by_month, self.path(FACTS), ["invoice_month"])
 
     def read_facts(self, months_from: date | None = None) -> DataFrame:
         """All stored facts, or only the months from that of ``months_from`` on."""
