@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,14 +35,15 @@ def build_session(app_name: str = "tillroll") -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, with checkpointing pointed at it.
 
-    It is named by ``spark.checkpoint.dir``. Only a local session may leave the setting out.
+    It is named by ``spark.checkpoint.dir``. Only a local session may leave the setting out, and then gets
+    a new temporary folder that is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillroll-")
+        folder = files.make_temporary_folder(spark, tempfile.gettempdir(), f"tillroll-{uuid.uuid4().hex}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -70,3 +72,16 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in pending]
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the enclosed work, those of the settings that the session leaves open."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)

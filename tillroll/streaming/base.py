@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.session import unless_set
 from tillroll.sources import files
 from tillroll.sources.commits import KeyedTable
 
@@ -35,6 +36,8 @@ LOCAL_DISK_SETTINGS = {
 
 MAX_BYTES_PER_BATCH = 128 << 30
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
@@ -71,17 +74,22 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start from the checkpoint. Runs a batch ``every`` so often, or by default until caught up."""
+    def start(self, source: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Start from the checkpoint. Runs a batch ``every`` so often, or by default until caught up.
+
+        ``state_partitions`` is fixed by the first start for the life of the checkpoint, so choose it for the size
+        that the state will reach. It defaults to the session's number of shuffle partitions.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _unless_set(self.spark, self._default_settings()):
+        with unless_set(self.spark, self._default_settings()), _state_partitions(self.spark, state_partitions):
             return writer.start()
 
     def _default_settings(self) -> dict[str, str]:
-        # Adaptive execution cannot resize state, so without a choice there is one state partition per core.
-        settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        return settings | LOCAL_DISK_SETTINGS if files.is_local(self.spark, self.folder) else settings
+        if not files.is_local(self.spark, self.folder):
+            return STATE_SETTINGS
+        # Only on a single machine is the number of cores final, and so a better default than Spark's.
+        return STATE_SETTINGS | LOCAL_DISK_SETTINGS | {_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
 
 
 class UpsertJob(StreamJob):
@@ -115,13 +123,11 @@ class UpsertJob(StreamJob):
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
+def _state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream takes the number of its state partitions from the session when it first starts."""
+    before = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, count or before)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        spark.conf.set(_PARTITIONS, before)
