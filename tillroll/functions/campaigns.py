@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.functions import personas
+from tillroll.functions.rules import Rules
 
 # Campaign names as they appear in every table and export.
 VIP = "VIP Loyalty Program"
@@ -40,11 +41,19 @@ CAMPAIGN_THRESHOLD = 500.0
 LIST_THRESHOLD = 300.0
 
 
-def campaign(threshold: float = CAMPAIGN_THRESHOLD) -> Column:
+def campaign_rules(threshold: float = CAMPAIGN_THRESHOLD) -> Rules:
     """The persona's usual campaign, upgraded for at-risk customers worth more than ``threshold``."""
-    lookup = F.map_from_arrays(F.lit(list(CAMPAIGN_BY_PERSONA)), F.lit(list(CAMPAIGN_BY_PERSONA.values())))
-    upgrade = F.when((F.col("persona") == personas.AT_RISK) & (F.col("predicted_clv") > threshold), WIN_BACK)
-    return F.coalesce(upgrade, F.try_element_at(lookup, F.col("persona")), F.lit(SUPPRESS))
+    is_persona = {name: "persona = '{}'".format(name.replace("'", r"\'")) for name in CAMPAIGN_BY_PERSONA}
+    upgrade = (f"{is_persona[personas.AT_RISK]} AND predicted_clv > double('{float(threshold)}')", WIN_BACK)
+    return Rules((upgrade, *((is_persona[name], usual) for name, usual in CAMPAIGN_BY_PERSONA.items())), SUPPRESS)
+
+
+CAMPAIGN_RULES = campaign_rules()
+
+
+def campaign(threshold: float = CAMPAIGN_THRESHOLD) -> Column:
+    """The row's campaign under :func:`campaign_rules`."""
+    return campaign_rules(threshold).column()
 
 
 def on_winback_list(threshold: float = LIST_THRESHOLD) -> Column:

@@ -1,10 +1,10 @@
 """The nine customer personas, as a grid of recency score by frequency score."""
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.rules import Rules
+
 # Persona names as they appear in every table and export.
 CHAMPIONS = "Champions"
 LOYAL = "Loyal Customers"
@@ -24,12 +24,19 @@ PERSONA_GRID = (
     (NEW, PROMISING, LOYAL, CHAMPIONS, CHAMPIONS),
     (NEW, PROMISING, LOYAL, CHAMPIONS, CHAMPIONS),
 )
+PERSONA_RULES = Rules(
+    tuple(
+        (f"r_score = {r_score} AND f_score = {f_score}", name)
+        for r_score, row in enumerate(PERSONA_GRID, 1)
+        for f_score, name in enumerate(row, 1)
+    ),
+    otherwise=NEED_ATTENTION,
+)
 
 
 def persona() -> Column:
-    """The persona for the row's ``r_score`` and ``f_score``."""
-    grid = F.from_json(F.lit(json.dumps(PERSONA_GRID)), "array<array<string>>")
-    return F.element_at(F.element_at(grid, F.col("r_score")), F.col("f_score"))
+    """The standard persona for the row's ``r_score`` and ``f_score``."""
+    return PERSONA_RULES.column()
 
 
 def is_lapsing() -> Column:

@@ -32,13 +32,15 @@ def automatic_bin_count(rows: int, span: float, quartile_gap: float) -> int:
     return math.ceil(max(fine, math.log2(rows) + 1))
 
 
-def histogram(customers: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Customers per equal-width bin of each measure, empty bins included.
+def histogram(customers: DataFrame, measures: Sequence[str] = MEASURES, bins: int | None = None) -> DataFrame:
+    """Customers per equal-width bin of each measure, empty bins included. By default the data decide on ``bins``.
 
-    A bin holds its lower edge; the last also holds the maximum. A constant measure gets one bin of width 1.
+    A bin holds its lower edge; the last also holds the maximum. A constant measure gets a range of width 1.
     ``customers`` is read several times and should be stored.
     """
-    layout = _bin_layout(customers, measures)
+    if bins is not None and bins < 1:
+        raise ValueError("A histogram needs at least one bin")
+    layout = _bin_layout(customers, measures, bins)
 
     def edge(number: str) -> str:
         return f"(low + ({number}) * span / bins)"
@@ -99,7 +101,7 @@ def density(customers: DataFrame, measures: Sequence[str] = MEASURES, points: in
     )
 
 
-def _bin_layout(customers: DataFrame, measures: Sequence[str]) -> DataFrame:
+def _bin_layout(customers: DataFrame, measures: Sequence[str], fixed_bins: int | None) -> DataFrame:
     """One row per measure that has values: where its bins start, how far they reach and how many there are."""
     statistics = OrderStatistics(customers, measures)
     quartiles = statistics.interpolated_quantiles([Fraction(quarters, 4) for quarters in (0, 1, 3, 4)])
@@ -107,7 +109,7 @@ def _bin_layout(customers: DataFrame, measures: Sequence[str]) -> DataFrame:
     for measure, size, points in zip(measures, statistics.sizes, quartiles, strict=True):
         if size:
             low, lower_quartile, upper_quartile, high = points
-            bins = automatic_bin_count(size, high - low, upper_quartile - lower_quartile)
+            bins = fixed_bins or automatic_bin_count(size, high - low, upper_quartile - lower_quartile)
             start, span = (low, high - low) if high > low else (low - 0.5, 1.0)
             layouts.append({"feature": measure, "low": start, "span": span, "bins": bins})
     return customers.sparkSession.createDataFrame(pa.Table.from_pylist(layouts, _LAYOUT))

@@ -2,29 +2,53 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass, replace
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.campaigns import CAMPAIGN_THRESHOLD, CAMPAIGNS, LIST_THRESHOLD, campaign, on_winback_list
+from tillroll.functions.campaigns import CAMPAIGN_RULES, CAMPAIGNS, LIST_THRESHOLD, on_winback_list
 from tillroll.functions.numbers import sum_or_zero
+from tillroll.functions.personas import PERSONA_RULES
+from tillroll.functions.rules import Rules
 from tillroll.operators.labels import LABELLED_COLUMNS
+from tillroll.operators.rfm import MEASURES
+from tillroll.operators.segments import LEVELS, SCORE_COLUMNS, segment
 from tillroll.operators.value import rank_by_value
 
 MASTER_COLUMNS = (*LABELLED_COLUMNS, "prob_active", "predicted_clv", "campaign", "campaign_note")
 
 
+@dataclass(frozen=True)
+class Playbook:
+    """How customers are scored, named and approached.
+
+    Persona rules may use the three measures and scores; campaign rules also ``persona`` and ``predicted_clv``.
+    """
+
+    levels: int = LEVELS
+    personas: Rules = PERSONA_RULES
+    campaigns: Rules = CAMPAIGN_RULES
+
+    def revised(self, changes: str) -> Playbook:
+        """A copy with the fields of a JSON object, where rules are ``{"cases": [[if, then]], "otherwise": name}``."""
+        fields = json.loads(changes)
+        return replace(self, **{name: value if name == "levels" else Rules(**value) for name, value in fields.items()})
+
+
 def default_notes(spark: SparkSession) -> DataFrame:
     """The built-in note on each campaign."""
     return spark.createDataFrame(pa.table({"campaign": list(CAMPAIGNS), "note": list(CAMPAIGNS.values())}))
 
 
-def marketing_master(predictions: DataFrame, notes: DataFrame, threshold: float = CAMPAIGN_THRESHOLD) -> DataFrame:
+def marketing_master(predictions: DataFrame, notes: DataFrame, rules: Rules = CAMPAIGN_RULES) -> DataFrame:
     """Give every customer a campaign and the marketing team's note on it, null if there is none."""
-    # At most one note for each of the seven campaigns is broadcast, whatever the notes table holds.
-    known = notes.where(F.col("campaign").isin(*CAMPAIGNS))
+    # At most one note for each campaign of the rules is broadcast, whatever the notes table holds.
+    known = notes.where(F.col("campaign").isin(rules.outcomes()))
     wording = known.groupBy("campaign").agg(F.max("note").alias("campaign_note"))
-    assigned = predictions.withColumn("campaign", campaign(threshold))
+    assigned = predictions.withColumn("campaign", rules.column())
     return assigned.join(F.broadcast(wording), "campaign", "left").select(*MASTER_COLUMNS)
 
 
@@ -33,13 +57,31 @@ def winback_list(master: DataFrame, threshold: float = LIST_THRESHOLD) -> DataFr
     return rank_by_value(master.where(on_winback_list(threshold))).rows
 
 
-def campaign_outcomes(predictions: DataFrame, threshold: float = CAMPAIGN_THRESHOLD) -> DataFrame:
+def campaign_outcomes(predictions: DataFrame, rules: Rules = CAMPAIGN_RULES) -> DataFrame:
     """Per campaign audience: its churn, and expected against real spend of those who have a prediction."""
     scored_spend = F.when(F.col("predicted_clv").isNotNull(), F.col("holdout_monetary"))
-    return predictions.groupBy(campaign(threshold).alias("campaign")).agg(
+    return predictions.groupBy(rules.column().alias("campaign")).agg(
         F.count("*").alias("customers"),
         F.avg("is_churned").alias("churn_rate"),
         F.count("predicted_clv").alias("scored_customers"),
         sum_or_zero("predicted_clv").alias("predicted_total"),
         sum_or_zero(scored_spend).alias("actual_total"),
     )
+
+
+def proposed_assignments(master: DataFrame, playbook: Playbook) -> DataFrame:
+    """Each customer of a stored marketing master under ``playbook``, next to their present persona and campaign."""
+    present = master.selectExpr(
+        "customer_id", *MEASURES, "predicted_clv", "persona AS old_persona", "campaign AS old_campaign"
+    )
+    proposed = segment(present, playbook.levels, playbook.personas).withColumn("campaign", playbook.campaigns.column())
+    comparison = ("old_persona", "persona", "old_campaign", "campaign", "campaign != old_campaign AS changed")
+    return proposed.selectExpr("customer_id", *SCORE_COLUMNS.values(), "predicted_clv", *comparison)
+
+
+def audience_changes(proposed: DataFrame) -> DataFrame:
+    """The size of each campaign's audience before and after :func:`proposed_assignments`."""
+    sides = proposed.selectExpr("stack(2, old_campaign, false, campaign, true) AS (campaign, is_after)")
+    return sides.groupBy("campaign").agg(
+        F.expr("count_if(NOT is_after) AS customers_before"), F.expr("count_if(is_after) AS customers_after")
+    )

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Day
-from tillroll.functions.personas import persona
+from tillroll.functions.personas import PERSONA_RULES, persona
+from tillroll.functions.rules import Rules
 from tillroll.operators.periods import day_after_data
 from tillroll.operators.quantiles import Cut, OrderStatistics
 from tillroll.operators.rfm import MEASURES, customer_history, rfm_features
@@ -21,15 +22,16 @@ from tillroll.operators.star_schema import valid_sales
 from tillroll.session import materialize
 
 LEVELS = 5
-BOUNDARIES = tuple(Fraction(step, LEVELS) for step in range(1, LEVELS))
 SCORE_COLUMNS = {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"}
 SEGMENT_COLUMNS = ("customer_id", *MEASURES, *SCORE_COLUMNS.values(), "rfm_segment", "rfm_score_sum", "persona")
 
 NOT_YET_ACQUIRED = "Not Yet Acquired"
 
 
-def quintile_scores(rfm: DataFrame, measures: Sequence[str] = MEASURES, folds: int | None = None) -> DataFrame:
-    """Add an exact score from 1 (worst) to 5 (best) for each measure. ``rfm`` should be stored.
+def quintile_scores(
+    rfm: DataFrame, measures: Sequence[str] = MEASURES, folds: int | None = None, levels: int = LEVELS
+) -> DataFrame:
+    """Add an exact score from 1 (worst) to ``levels`` (best) for each measure. ``rfm`` should be stored.
 
     Equal recencies and equal spends share a score. Order counts are too heavily tied for that, so their
     ties are split by ``customer_id``. With ``folds``, each value of the ``fold`` column is scored on its own.
@@ -37,11 +39,11 @@ def quintile_scores(rfm: DataFrame, measures: Sequence[str] = MEASURES, folds: i
     populations = ["true"] if folds is None else [f"fold = {fold}" for fold in range(folds)]
     names = [measure for measure in measures for _ in populations]
     series = [f"if({population}, {measure}, NULL)" for measure in measures for population in populations]
-    boundaries = OrderStatistics(rfm, series).quantiles(BOUNDARIES)
+    boundaries = OrderStatistics(rfm, series).quantiles(_boundaries(levels))
 
     scores = {measure: [] for measure in measures}
     for measure, value, cuts in zip(names, series, boundaries, strict=True):
-        scores[measure].append(_score(measure, value, cuts))
+        scores[measure].append(_score(measure, value, cuts, levels))
     return rfm.withColumns({SCORE_COLUMNS[measure]: F.coalesce(*scores[measure]) for measure in measures})
 
 
@@ -51,7 +53,7 @@ def approximate_scores(rfm: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     Each boundary is within ``rank_error`` times the number of customers of its exact rank.
     """
     measures = ["recency", "monetary"]
-    boundaries = rfm.approxQuantile(measures, [float(fraction) for fraction in BOUNDARIES], rank_error)
+    boundaries = rfm.approxQuantile(measures, [float(fraction) for fraction in _boundaries(LEVELS)], rank_error)
     scores = [
         _score(measure, measure, [Cut(value) for value in values]).alias(SCORE_COLUMNS[measure])
         for measure, values in zip(measures, boundaries, strict=True)
@@ -63,19 +65,21 @@ def with_composite(scored: DataFrame) -> DataFrame:
     """Add the three-digit code, in R, F, M order, and the sum of the scores."""
     return scored.selectExpr(
         "*",
-        "string(100 * r_score + 10 * f_score + m_score) AS rfm_segment",
+        "concat(string(r_score), string(f_score), string(m_score)) AS rfm_segment",
         "r_score + f_score + m_score AS rfm_score_sum",
     )
 
 
-def segment(rfm: DataFrame) -> DataFrame:
+def segment(rfm: DataFrame, levels: int = LEVELS, personas: Rules = PERSONA_RULES) -> DataFrame:
     """Add scores, their composites and the persona to a stored RFM table."""
-    return with_composite(quintile_scores(rfm)).withColumn("persona", persona())
+    if levels != LEVELS and personas == PERSONA_RULES:
+        raise ValueError(f"The standard personas need {LEVELS} score levels; supply rules for {levels}")
+    return with_composite(quintile_scores(rfm, levels=levels)).withColumn("persona", personas.column())
 
 
-def current_segments(facts: DataFrame) -> DataFrame:
+def current_segments(facts: DataFrame, levels: int = LEVELS, personas: Rules = PERSONA_RULES) -> DataFrame:
     """Segment every buyer as of the day after the data ends, with nothing held out."""
-    return segment(materialize(rfm_features(valid_sales(facts), day_after_data(facts))))
+    return segment(materialize(rfm_features(valid_sales(facts), day_after_data(facts))), levels, personas)
 
 
 def with_persona(rfm: DataFrame, folds: int | None = None) -> DataFrame:
@@ -110,8 +114,14 @@ def persona_migration(sales: DataFrame, earlier: Day, later: Day) -> DataFrame:
     return moves.withColumn("share", F.col("customers") / F.sum("customers").over(Window.partitionBy("from_persona")))
 
 
-def _score(measure: str, series: str, cuts: Sequence[Cut]) -> Column:
+def _boundaries(levels: int) -> list[Fraction]:
+    if levels < 2:
+        raise ValueError("Scores need at least two levels")
+    return [Fraction(step, levels) for step in range(1, levels)]
+
+
+def _score(measure: str, series: str, cuts: Sequence[Cut], levels: int = LEVELS) -> Column:
     """No customer lies between two neighbours, so the lower one stands in for an interpolated boundary."""
     is_beyond = Cut.followed_by if measure == "frequency" else Cut.exceeded_by
     passed = " + ".join(f"int({is_beyond(cut, series)})" for cut in cuts) or "int(NULL)"
-    return F.expr(f"{LEVELS} - ({passed})" if measure == "recency" else f"1 + {passed}")
+    return F.expr(f"{levels} - ({passed})" if measure == "recency" else f"1 + {passed}")
