@@ -233,6 +233,7 @@ def awkward_tables(seed: int = 7, lines: int = 3000) -> dict[str, list[dict]]:
 
     raw = [any_line(days_back()) for _ in range(lines)]
     raw += [*pick.sample(raw, lines // 20), line(77, last_day + timedelta(hours=12), "C1", quantity=-1)]
+    raw += [line(buyer, "2011-03-01", "set", stock_code=code) for buyer in range(100, 106) for code in ("A", "A ", "")]
 
     feed = [
         any_line(pick.choice([-pick.randrange(28), pick.randrange(800)]), newcomers=30)

@@ -1,6 +1,8 @@
 """Whole runs, resuming them, and the command line."""
 
+from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
 
 import pandas as pd
 import pytest
@@ -8,13 +10,13 @@ import pytest
 from tests import samples
 from tests.comparing import QUERIES, STATEMENTS, assert_same_rows, csv_records, run_sql
 from tillroll import cli
-from tillroll.functions.campaigns import campaign
+from tillroll.models.training import Ensemble, TrainingSettings
 from tillroll.operators.labels import LABELLED_COLUMNS, segment_and_label
 from tillroll.operators.marketing import MASTER_COLUMNS
 from tillroll.operators.periods import find_cutoff
 from tillroll.operators.star_schema import valid_sales
-from tillroll.plans.runs import Stage, run_stages
-from tillroll.plans.warehouse import FORWARD_PREDICTIONS, MARKETING_MASTER, PREDICTIONS
+from tillroll.plans.runs import Settings, Stage, full_run, run_stages
+from tillroll.plans.warehouse import FORWARD_PREDICTIONS, MARKETING_MASTER, PREDICTIONS, RETENTION
 from tillroll.sources.tables import MARK_SUCCESS, IncompleteTableError, read_input
 from tillroll.streaming.jobs import FactStream
 
@@ -62,7 +64,63 @@ def test_full_run_job_labels_workbook_and_loaded_lines_together(spark, awkward_d
     all_lines = read_input(spark, awkward_dir, "raw_transactions").unionByName(from_workbooks)
     all_lines.write.parquet(str(tmp_path / "raw_transactions.parquet"))
     assert_same_rows(master.select(*LABELLED_COLUMNS), run_sql(STATEMENTS["labelled_dataset"], str(tmp_path)))
-    assert master.where("predicted_clv IS NULL").isEmpty() and master.where(master.campaign != campaign()).isEmpty()
+    usual = {
+        "Champions": "VIP Loyalty Program",
+        "Loyal Customers": "Cross-Sell Drive",
+        "Promising / Potential": "Cross-Sell Drive",
+        "New Customers": "Onboarding Sequence",
+        "Can't Lose Them": "Executive Outreach",
+    }
+    for persona, value, campaign in samples.tuples(master, "persona", "predicted_clv", "campaign"):
+        at_risk = "High-Value Win-Back" if value > 500 else "Standard Retention Push"
+        assert campaign == (usual | {"At Risk": at_risk}).get(persona, "Suppress / Low-Cost Ads")
+
+
+def test_a_second_full_run_replaces_every_output_and_each_report_reads_back(spark, tiny_dir, awkward_dir, warehouse):
+    small = TrainingSettings(forest=Ensemble("forest", 5, 3), boosting=Ensemble("boosting", 3, 2))
+    written = []
+    for data_dir in (awkward_dir, tiny_dir):
+        uploads, notes, lines = (
+            read_input(spark, data_dir, name) for name in ("workbooks", "campaign_notes", "raw_transactions")
+        )
+        master = full_run(warehouse, uploads, notes, [lines], Settings(bins=7, training=small)).toPandas()
+        written.append(set(Path(warehouse.root).rglob("part-*")))
+    assert not written[0] & written[1]
+
+    def report(name):
+        return warehouse.read(f"reports/{name}").toPandas()
+
+    customers, churned, models = len(master), master.is_churned.sum(), {"logistic", "forest", "boosting"}
+    assert len(report("workbook_load")) == uploads.count()
+    assert report("quality_audit").total_raw_rows[0] == lines.count() + report("workbook_load").line_count.sum()
+    sizes = warehouse.read(RETENTION).where("cohort_index = 0").toPandas().cohort_size
+    assert sorted(report("cohort_count_matrix")["0"]) == sorted(sizes)
+    assert list(report("cohort_retention_matrix")["0"]) == [1.0] * len(sizes)
+    assert (len(report("rfm_histogram")), report("rfm_histogram").customers.sum()) == (21, 3 * customers)
+    assert len(report("rfm_density")) == 600
+    for name in ("persona_distribution", "churn_by_persona", "executive_summary"):
+        assert dict(report(name)[["persona", "customers"]].values) == dict(master.persona.value_counts())
+    assert report("churn_rate").churn_rate[0] == pytest.approx(churned / customers)
+    assert dict(report("churn_split")[["split", "n_rows"]].values)["test"] == -(-customers // 5)
+    assert set(report("churn_leaderboard").model) == models and report("churn_leaderboard").is_best.sum() == 1
+    assert dict(report("churn_classification").model.value_counts()) == dict.fromkeys(models, 5)
+    assert dict(report("churn_roc_curve").groupby("model").tpr.max()) == dict.fromkeys(models, 1.0)
+    assert sorted(report("churn_feature_importance").position) == list(range(1, 11))
+    assert set(report("spend_leaderboard").model) == {"ridge", "forest", "boosting"}
+    assert dict(report("clv_by_persona").values) == pytest.approx(dict(master.groupby("persona").predicted_clv.mean()))
+    assert len(report("at_risk_customers")) == master.persona.isin(["At Risk", "Can't Lose Them"]).sum()
+
+
+def test_stages_of_a_group_overlap_and_only_the_one_that_failed_is_repeated(warehouse):
+    both_started, ran = Barrier(2, timeout=30), []
+
+    def overlapping(job):
+        return lambda store: (both_started.wait(), job(store))
+
+    with pytest.raises(Crash):
+        run_stages(warehouse, [replace(each, job=overlapping(each.job), group="g") for each in stages([], "a")[:2]])
+    resumed = [replace(each, group="g") for each in stages(ran)[:2]] + stages(ran)[2:]
+    assert run_stages(warehouse, resumed, resume=True) == {"a": 2, "b": 1, "c": 2} and ran == ["a", "c"]
 
 
 def test_from_a_folder_of_workbooks_to_the_winback_list_and_a_forecast(spark, tiny_dir, tmp_path, warehouse, few_trees):
@@ -111,9 +169,15 @@ def test_merge_stream_and_query_commands(spark, tiny_dir, tmp_path, warehouse):
     cli.main(["merge", "customers", "--warehouse", warehouse.root, "--history", history, "--feed", feed])
     merged = cli.MERGED_TABLES["customers"](spark, warehouse.path("incremental/customers"))
     assert_same_rows(merged.read(), run_sql(STATEMENTS["dim_customer_upsert"], tiny_dir))
+    written = set(Path(warehouse.root).rglob("*"))
+    cli.main(["merge", "customers", "--warehouse", warehouse.root, "--feed", feed, "--from-batch", "99"])
+    assert set(Path(warehouse.root).rglob("*")) == written
 
     spark.read.parquet(feed).write.parquet(str(tmp_path / "inbox"))
-    cli.main(["stream", "facts", "--warehouse", warehouse.root, "--source", str(tmp_path / "inbox")])
+    source = ["--source", str(tmp_path / "inbox"), "--state-partitions", "3"]
+    cli.main(["stream", "facts", "--warehouse", warehouse.root, *source])
+    assert len(list(Path(warehouse.path("streams/facts/checkpoint/state/0")).glob("[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     streamed = FactStream(spark, warehouse.path("streams/facts"))
     assert_same_rows(streamed.read(), run_sql(STATEMENTS["stream_fact_orders"], tiny_dir))
 

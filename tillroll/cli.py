@@ -6,18 +6,26 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from fractions import Fraction
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
-from tillroll.functions.campaigns import CAMPAIGN_THRESHOLD, LIST_THRESHOLD
-from tillroll.incremental.ledger import deliveries
+from tillroll.functions.campaigns import CAMPAIGN_THRESHOLD, LIST_THRESHOLD, campaign_rules
+from tillroll.incremental.ledger import FedTable, deliveries
 from tillroll.incremental.rfm import RfmTable
 from tillroll.incremental.star_schema import CustomerDimension, FactTable, ProductDimension
-from tillroll.operators.marketing import default_notes
+from tillroll.models import tuning
+from tillroll.models.training import Ensemble, TrainingSettings
+from tillroll.operators.bundles import OFFERS
+from tillroll.operators.marketing import Playbook, default_notes
 from tillroll.operators.periods import HOLDOUT_DAYS
+from tillroll.operators.sampling import SEED, TEST_SHARE
+from tillroll.operators.star_schema import valid_sales
 from tillroll.plans import analysis, campaigns, ingestion, modelling, runs
-from tillroll.plans.warehouse import SEGMENTS, Warehouse
+from tillroll.plans.warehouse import PREDICTIONS, SEGMENTS, Warehouse
+from tillroll.plans.weekly import WeeklyCampaigns
 from tillroll.queries import catalog
 from tillroll.session import build_session
 from tillroll.sources.workbooks import YEARLY_SHEETS, read_workbook_folder
@@ -36,18 +44,40 @@ STREAMS = {
     "campaigns": (jobs.CampaignStream, schemas.MODEL_SCORE),
 }
 
+
+def ensemble(text: str) -> Ensemble:
+    """Parse ``forest:TREES:DEPTH`` or ``boosting:TREES:DEPTH:RATE``."""
+    kind, trees, depth, *rate = text.split(":")
+    return Ensemble(kind, int(trees), int(depth), *map(float, rate))
+
+
 OPTIONS = {
     "--warehouse": {"required": True, "help": "folder for tables, reports, exports and models"},
     "--workbooks": {"required": True, "help": "folder of .xlsx files"},
     "--sheets": {"nargs": "+", "default": YEARLY_SHEETS, "help": "sheets that every workbook must have"},
     "--lines": {"nargs": "*", "default": [], "help": "Parquet invoice lines to use along with the workbooks"},
     "--holdout-days": {"type": int, "default": HOLDOUT_DAYS, "help": "length of the holdout"},
+    "--bins": {"type": int, "help": "bins of each histogram; by default the data decide"},
+    "--rules": {"type": Path, "help": "JSON file with score levels, persona rules or campaign rules"},
+    "--test-share": {"type": Fraction, "default": TEST_SHARE, "help": "share of customers kept for testing"},
+    "--seed": {"type": int, "default": SEED, "help": "seed of the split and of the ensembles"},
+    "--forest-trees": {"type": int, "help": "by default 200 for churn and 150 for spend"},
+    "--forest-depth": {"type": int, "help": "by default 8 for churn and 6 for spend"},
+    "--boosting-trees": {"type": int, "help": "by default 150 for churn and 100 for spend"},
+    "--boosting-depth": {"type": int, "help": "by default 5 for churn and 4 for spend"},
+    "--boosting-rate": {"type": float, "help": "learning rate, by default 0.05"},
+    "--candidates": {"type": ensemble, "nargs": "+", "default": tuning.CANDIDATES, "help": "KIND:TREES:DEPTH[:RATE]"},
+    "--folds": {"type": int, "default": tuning.FOLDS, "help": "folds of the cross-validation"},
+    "--offers": {"type": int, "default": OFFERS, "help": "products to offer each customer"},
+    "--models": {"help": "warehouse with the saved models, if it is another one"},
     "--notes": {"help": "Parquet table of campaign and note, to replace the built-in wording"},
     "--campaign-threshold": {"type": float, "default": CAMPAIGN_THRESHOLD, "help": "value for the win-back offer"},
     "--list-threshold": {"type": float, "default": LIST_THRESHOLD, "help": "value for the win-back list"},
     "--resume": {"action": "store_true", "help": "continue the latest run instead of starting a new one"},
     "--history": {"help": "Parquet invoice lines from before the feed; needed the first time only"},
     "--feed": {"required": True, "help": "Parquet feed lines to merge"},
+    "--from-batch": {"type": int, "help": "skip the feed's batches before this one, as already merged"},
+    "--state-partitions": {"type": int, "help": "partitions of the stream's state, fixed at its first start"},
     "--source": {"required": True, "help": "folder in which Parquet files arrive"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--data": {"required": True, "help": "folder of the input tables"},
@@ -63,7 +93,9 @@ def run(spark: SparkSession, options: Namespace) -> None:
     settings = runs.Settings(
         sheets=options.sheets,
         holdout_days=options.holdout_days,
-        campaign_threshold=options.campaign_threshold,
+        bins=options.bins,
+        training=_training(options),
+        playbook=_playbook(options),
         list_threshold=options.list_threshold,
     )
     workbooks = read_workbook_folder(spark, options.workbooks)
@@ -82,15 +114,22 @@ def cohorts(spark: SparkSession, options: Namespace) -> None:
     analysis.report_cohort_matrices(_warehouse(spark, options))
 
 
+def rollup(spark: SparkSession, options: Namespace) -> None:
+    """Store a sketch of each cohort cell's buyers, and estimate the buyers in every span of months."""
+    warehouse = _warehouse(spark, options)
+    analysis.build_cohort_sketches(warehouse, valid_sales(warehouse.read_facts()))
+    analysis.report_cohort_rollups(warehouse)
+
+
 def rfm(spark: SparkSession, options: Namespace) -> None:
     """Build the RFM features and report their distributions."""
     analysis.build_rfm(_warehouse(spark, options), options.holdout_days)
-    analysis.report_distributions(_warehouse(spark, options))
+    analysis.report_distributions(_warehouse(spark, options), options.bins)
 
 
 def segment(spark: SparkSession, options: Namespace) -> None:
     """Score the RFM table and assign personas."""
-    analysis.build_segments(_warehouse(spark, options))
+    analysis.build_segments(_warehouse(spark, options), _playbook(options))
 
 
 def label(spark: SparkSession, options: Namespace) -> None:
@@ -100,34 +139,60 @@ def label(spark: SparkSession, options: Namespace) -> None:
 
 def churn(spark: SparkSession, options: Namespace) -> None:
     """Train the churn classifiers and save the best."""
-    modelling.train_churn(_warehouse(spark, options))
+    modelling.train_churn(_warehouse(spark, options), _training(options))
 
 
 def value(spark: SparkSession, options: Namespace) -> None:
     """Train the spend regressors, save the best and predict each labelled customer's value."""
-    modelling.build_lifetime_value(_warehouse(spark, options))
+    modelling.build_lifetime_value(_warehouse(spark, options), _training(options))
+
+
+def tune(spark: SparkSession, options: Namespace) -> None:
+    """Choose the churn and spend models by cross-validation, and save them."""
+    warehouse = _warehouse(spark, options)
+    modelling.tune_models(warehouse, options.candidates, options.folds, options.test_share, options.seed)
+
+
+def correct(spark: SparkSession, options: Namespace) -> None:
+    """Correct the stored predictions against the holdout, and save the correction."""
+    warehouse = _warehouse(spark, options)
+    modelling.train_correction(warehouse, warehouse.read(PREDICTIONS))
 
 
 def forecast(spark: SparkSession, options: Namespace) -> None:
     """Predict the value of today's customers with the saved models."""
     warehouse = _warehouse(spark, options)
-    modelling.build_forward_predictions(warehouse, warehouse.read_facts())
+    modelling.build_forward_predictions(warehouse, warehouse.read_facts(), _playbook(options))
 
 
 def campaign(spark: SparkSession, options: Namespace) -> None:
     """Assign campaigns and export the CRM lists."""
     campaigns.build_campaigns(
-        _warehouse(spark, options), _notes(spark, options), options.campaign_threshold, options.list_threshold
+        _warehouse(spark, options), _notes(spark, options), _playbook(options).campaigns, options.list_threshold
     )
 
 
+def preview(spark: SparkSession, options: Namespace) -> None:
+    """Show whose campaign other rules would change, leaving the marketing master as it is."""
+    campaigns.preview_rules(_warehouse(spark, options), _playbook(options))
+
+
+def offers(spark: SparkSession, options: Namespace) -> None:
+    """Export product offers for the cross-sell audience."""
+    campaigns.build_cross_sell(_warehouse(spark, options), options.offers)
+
+
+def weekly(spark: SparkSession, options: Namespace) -> None:
+    """For each new delivery: merge it, rescore all customers and export the campaign changes."""
+    models = Warehouse(spark, options.models or options.warehouse)
+    job = WeeklyCampaigns(_warehouse(spark, options), models, _playbook(options), options.list_threshold)
+    _feed(spark, options, job)
+
+
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge feed deliveries into a table under the warehouse's incremental folder."""
     table = MERGED_TABLES[options.table](spark, _warehouse(spark, options).path(f"incremental/{options.table}"))
-    if options.history:
-        table.load(spark.read.schema(schemas.INVOICE_LINE).parquet(options.history))
-    for delivery in deliveries(spark.read.schema(schemas.FEED_LINE).parquet(options.feed)):
-        table.merge(delivery)
+    _feed(spark, options, table)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -136,7 +201,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     job_type, schema = STREAMS[options.job]
     static_inputs = [warehouse.read(SEGMENTS)] if job_type is jobs.CampaignStream else []
     job = job_type(spark, warehouse.path(f"streams/{options.job}"), *static_inputs)
-    job.start(watch_folder(spark, options.source, schema), options.every).awaitTermination()
+    job.start(watch_folder(spark, options.source, schema), options.every, options.state_partitions).awaitTermination()
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -148,21 +213,33 @@ def query(spark: SparkSession, options: Namespace) -> None:
         result.show(truncate=40)
 
 
-_CAMPAIGN_OPTIONS = ("--notes", "--campaign-threshold", "--list-threshold")
+_INPUT_OPTIONS = ("--workbooks", "--sheets", "--lines")
+_RFM_OPTIONS = ("--holdout-days", "--bins")
+_SPLIT_OPTIONS = ("--test-share", "--seed")
+_MODEL_OPTIONS = (*_SPLIT_OPTIONS, *(name for name in OPTIONS if name.startswith(("--forest", "--boosting"))))
+_RULE_OPTIONS = ("--rules", "--campaign-threshold")
+_CAMPAIGN_OPTIONS = (*_RULE_OPTIONS, "--notes", "--list-threshold")
+_FEED_OPTIONS = ("--history", "--feed", "--from-batch")
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], Sequence[str]] = {
-    run: ("--warehouse", "--workbooks", "--sheets", "--lines", "--holdout-days", *_CAMPAIGN_OPTIONS, "--resume"),
+    run: ("--warehouse", *_INPUT_OPTIONS, *_RFM_OPTIONS, *_MODEL_OPTIONS, *_CAMPAIGN_OPTIONS, "--resume"),
     ingest: ("--warehouse", "--workbooks", "--sheets"),
     cohorts: ("--warehouse",),
-    rfm: ("--warehouse", "--holdout-days"),
-    segment: ("--warehouse",),
+    rollup: ("--warehouse",),
+    rfm: ("--warehouse", *_RFM_OPTIONS),
+    segment: ("--warehouse", "--rules"),
     label: ("--warehouse",),
-    churn: ("--warehouse",),
-    value: ("--warehouse",),
-    forecast: ("--warehouse",),
+    churn: ("--warehouse", *_MODEL_OPTIONS),
+    value: ("--warehouse", *_MODEL_OPTIONS),
+    tune: ("--warehouse", "--candidates", "--folds", *_SPLIT_OPTIONS),
+    correct: ("--warehouse",),
+    forecast: ("--warehouse", "--rules"),
     campaign: ("--warehouse", *_CAMPAIGN_OPTIONS),
-    merge: ("table", "--warehouse", "--history", "--feed"),
-    stream: ("job", "--warehouse", "--source", "--every"),
+    preview: ("--warehouse", *_RULE_OPTIONS),
+    offers: ("--warehouse", "--offers"),
+    weekly: ("--warehouse", "--models", *_FEED_OPTIONS, *_RULE_OPTIONS, "--list-threshold"),
+    merge: ("table", "--warehouse", *_FEED_OPTIONS),
+    stream: ("job", "--warehouse", "--source", "--every", "--state-partitions"),
     query: ("name", "--data", "--output"),
 }
 
@@ -191,3 +268,22 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 def _notes(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.schema(schemas.CAMPAIGN_NOTE).parquet(options.notes) if options.notes else default_notes(spark)
+
+
+def _playbook(options: Namespace) -> Playbook:
+    standard = Playbook(campaigns=campaign_rules(getattr(options, "campaign_threshold", CAMPAIGN_THRESHOLD)))
+    return standard.revised(options.rules.read_text(encoding="utf-8")) if options.rules else standard
+
+
+def _training(options: Namespace) -> TrainingSettings:
+    forest = Ensemble("forest", options.forest_trees, options.forest_depth)
+    boosting = Ensemble("boosting", options.boosting_trees, options.boosting_depth, options.boosting_rate)
+    return TrainingSettings(options.test_share, options.seed, forest, boosting)
+
+
+def _feed(spark: SparkSession, options: Namespace, table: FedTable) -> None:
+    if options.history:
+        table.load(spark.read.schema(schemas.INVOICE_LINE).parquet(options.history))
+    feed = spark.read.schema(schemas.FEED_LINE).parquet(options.feed)
+    for delivery in deliveries(feed if options.from_batch is None else feed.where(feed.batch_no >= options.from_batch)):
+        table.merge(delivery)

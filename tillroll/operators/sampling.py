@@ -13,11 +13,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.ordering import rank_rows
 from tillroll.operators.quantiles import OrderStatistics
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = Fraction(1, 5)
 SEED = 42
+TEST_FOLD = 0
 
 
 def allocate_places(sizes: Sequence[int], share: Fraction) -> list[int]:
@@ -40,6 +42,16 @@ def stratified_split(labelled: DataFrame, test_share: Fraction | float = TEST_SH
     return _split(labelled, ["is_churned = 0", "is_churned = 1"], test_share, seed)
 
 
+def with_folds(split: DataFrame, folds: int, strata: Sequence[str] = (), seed: int = SEED) -> DataFrame:
+    """Add ``fold``: 0 on the test side, and 1 to ``folds`` on the train side.
+
+    Train rows are dealt out in a seeded order, so fold sizes differ by at most one, also within ``strata``.
+    """
+    order = ["split", *strata, F.xxhash64(F.lit("fold"), F.lit(seed), "customer_id"), "customer_id"]
+    fold = F.when(F.col("split") == TRAIN, F.col("fold") % folds + 1).otherwise(TEST_FOLD)
+    return rank_rows(split, order, "fold").rows.withColumn("fold", fold.cast("int"))
+
+
 def split_summary(split: DataFrame) -> DataFrame:
     """Size and churn rate of each side."""
     return split.groupBy("split").agg(F.count("*").alias("n_rows"), F.avg("is_churned").alias("churn_rate"))
@@ -55,6 +67,8 @@ def class_weights(train: DataFrame, label: str = "is_churned") -> DataFrame:
 
 def _split(customers: DataFrame, strata: Sequence[str], test_share: Fraction | float, seed: int) -> DataFrame:
     """Find the last draw of each stratum that still gets a test place. The rows themselves never move."""
+    if not 0 <= test_share <= 1:
+        raise ValueError("The test share must be from 0 to 1")
     draw = f"double(xxhash64({seed}, customer_id))"
     draws = OrderStatistics(customers, [f"if({stratum}, {draw}, NULL)" for stratum in strata])
     quotas = allocate_places(draws.sizes, Fraction(str(test_share)))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillroll.operators import cohorts, distributions, labels, periods, segments
+from tillroll.operators.marketing import Playbook
 from tillroll.operators.rfm import rfm_features
 from tillroll.operators.star_schema import valid_sales
-from tillroll.plans.warehouse import CUTOFF, LABELS, RETENTION, RFM, SEGMENTS, Warehouse
+from tillroll.plans.warehouse import COHORT_SKETCHES, CUTOFF, LABELS, RETENTION, RFM, SEGMENTS, Warehouse
 from tillroll.session import concurrently
 
 
@@ -33,6 +34,16 @@ def report_cohort_matrices(warehouse: Warehouse) -> DataFrame:
     return cohorts.cohort_series(retention, offsets)
 
 
+def build_cohort_sketches(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """Store a mergeable sketch of each cohort cell's buyers, of at most about 16 KB however many they are."""
+    return warehouse.write(COHORT_SKETCHES, cohorts.cohort_sketches(sales))
+
+
+def report_cohort_rollups(warehouse: Warehouse) -> DataFrame:
+    """Report how many of each cohort bought in any span of months, reading nothing but the stored sketches."""
+    return warehouse.report("cohort_rollups", cohorts.cohort_rollups(warehouse.read(COHORT_SKETCHES)))
+
+
 def build_rfm(warehouse: Warehouse, holdout_days: int = periods.HOLDOUT_DAYS) -> DataFrame:
     """Store and export the RFM features. Their cutoff is stored too, for the labels to use."""
     latest_facts = warehouse.read_facts(months_from=warehouse.latest_fact_month())
@@ -42,19 +53,19 @@ def build_rfm(warehouse: Warehouse, holdout_days: int = periods.HOLDOUT_DAYS) ->
     return rfm
 
 
-def report_distributions(warehouse: Warehouse) -> None:
+def report_distributions(warehouse: Warehouse, bins: int | None = None) -> None:
     """Report a histogram and a density of each stored RFM measure."""
     rfm = warehouse.read(RFM)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.report("rfm_histogram", distributions.histogram(rfm).orderBy("feature", "bin")),
+        lambda: warehouse.report("rfm_histogram", distributions.histogram(rfm, bins=bins).orderBy("feature", "bin")),
         lambda: warehouse.report("rfm_density", distributions.density(rfm).orderBy("feature", "point")),
     )
 
 
-def build_segments(warehouse: Warehouse) -> DataFrame:
+def build_segments(warehouse: Warehouse, playbook: Playbook = Playbook()) -> DataFrame:
     """Store and export scores and personas for the stored RFM table."""
-    segmented = warehouse.write(SEGMENTS, segments.segment(warehouse.read(RFM)))
+    segmented = warehouse.write(SEGMENTS, segments.segment(warehouse.read(RFM), playbook.levels, playbook.personas))
     concurrently(
         warehouse.spark,
         lambda: warehouse.export("customer_segments", segmented),

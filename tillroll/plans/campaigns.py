@@ -1,13 +1,17 @@
-"""The job that turns stored predictions into the marketing master and the CRM exports."""
+"""Jobs that turn stored predictions into the marketing master, the CRM exports and cross-sell offers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.campaigns import CAMPAIGN_THRESHOLD, LIST_THRESHOLD
-from tillroll.operators import marketing
+from tillroll.functions.campaigns import CAMPAIGN_RULES, LIST_THRESHOLD
+from tillroll.functions.rules import Rules
+from tillroll.operators import bundles, marketing
+from tillroll.operators.marketing import Playbook
+from tillroll.operators.star_schema import valid_sales
 from tillroll.operators.value import executive_summary, most_valuable_first
+from tillroll.plans import warehouse as layout
 from tillroll.plans.warehouse import MARKETING_MASTER, PREDICTIONS, Warehouse
 from tillroll.session import concurrently
 
@@ -15,12 +19,12 @@ from tillroll.session import concurrently
 def build_campaigns(
     warehouse: Warehouse,
     notes: DataFrame,
-    campaign_threshold: float = CAMPAIGN_THRESHOLD,
+    rules: Rules = CAMPAIGN_RULES,
     list_threshold: float = LIST_THRESHOLD,
 ) -> DataFrame:
     """Store and export the marketing master, export the win-back list and report the executive summary."""
     predictions = warehouse.read(PREDICTIONS)
-    master = warehouse.write(MARKETING_MASTER, marketing.marketing_master(predictions, notes, campaign_threshold))
+    master = warehouse.write(MARKETING_MASTER, marketing.marketing_master(predictions, notes, rules))
     concurrently(
         warehouse.spark,
         lambda: warehouse.export("marketing_master", master),
@@ -39,3 +43,25 @@ def export_winback_list(warehouse: Warehouse, master: DataFrame, threshold: floa
         lambda: warehouse.report("winback_list_size", listed.agg(F.count("*").alias("customers"))),
     )
     return listed
+
+
+def preview_rules(warehouse: Warehouse, playbook: Playbook = Playbook()) -> DataFrame:
+    """Store what ``playbook`` would assign and report how the audiences would change. The master stays as it is."""
+    proposed = marketing.proposed_assignments(warehouse.read(MARKETING_MASTER), playbook)
+    proposed = warehouse.write(layout.PROPOSED_ASSIGNMENTS, proposed)
+    warehouse.report("audience_changes", marketing.audience_changes(proposed))
+    return proposed
+
+
+def build_cross_sell(warehouse: Warehouse, offers_per_customer: int = bundles.OFFERS) -> DataFrame:
+    """Store and export product offers for the cross-sell audience, and report how many were taken up anyway."""
+    sales, cutoff = valid_sales(warehouse.read_facts()), warehouse.read(layout.CUTOFF).first().cutoff_date
+    audience = bundles.cross_sell_audience(warehouse.read(layout.SEGMENTS))
+    chosen = bundles.cross_sell_offers(sales, cutoff, audience, warehouse.read(layout.PRODUCTS), offers_per_customer)
+    offers = warehouse.write(layout.OFFERS, chosen)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.export("cross_sell_offers", offers),
+        lambda: warehouse.report("cross_sell_reach", bundles.offer_reach(audience, offers)),
+    )
+    return offers

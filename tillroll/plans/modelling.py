@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillroll.models import churn, spend
+from tillroll.models import churn, spend, tuning
+from tillroll.models.correction import fit_correction
 from tillroll.models.lifetime_value import predict_value
-from tillroll.models.training import Contest, Fit
+from tillroll.models.training import Contest, Ensemble, TrainingSettings
 from tillroll.operators import metrics, sampling, value
 from tillroll.operators.labels import spenders
+from tillroll.operators.marketing import Playbook
 from tillroll.operators.segments import current_segments
-from tillroll.plans.warehouse import CHURN_MODEL, FORWARD_PREDICTIONS, LABELS, PREDICTIONS, SPEND_MODEL, Warehouse
-from tillroll.session import concurrently
-
-
-def train_churn(warehouse: Warehouse, candidates: Mapping[str, Fit] = churn.CANDIDATES) -> Contest:
+from tillroll.plans.warehouse import (
+    CHURN_MODEL,
+    CORRECTED_VALUES,
+    CORRECTION_MODEL,
+    FORWARD_PREDICTIONS,
+    LABELS,
+    PREDICTIONS,
+    SPEND_MODEL,
+    Warehouse,
+)
+from tillroll.session import concurrently, materialize
+
+
+def train_churn(warehouse: Warehouse, settings: TrainingSettings = TrainingSettings()) -> Contest:
     """Train churn classifiers on the stored labels, report how each did on the test rows and save the best."""
-    split = sampling.stratified_split(warehouse.read(LABELS))
-    contest = churn.compare(split, candidates)
+    split = sampling.stratified_split(warehouse.read(LABELS), settings.test_share, settings.seed)
+    contest = churn.compare(split, settings.candidates(churn.CANDIDATES))
     tested = contest.test_rows
     concurrently(
         warehouse.spark,
@@ -34,30 +47,63 @@ def train_churn(warehouse: Warehouse, candidates: Mapping[str, Fit] = churn.CAND
     return contest
 
 
-def train_spend(warehouse: Warehouse, candidates: Mapping[str, Fit] = spend.CANDIDATES) -> Contest:
+def train_spend(warehouse: Warehouse, settings: TrainingSettings = TrainingSettings()) -> Contest:
     """Train spend regressors on the stored holdout spenders, report their test errors and save the best."""
-    contest = spend.compare(sampling.random_split(spenders(warehouse.read(LABELS))), candidates)
+    split = sampling.random_split(spenders(warehouse.read(LABELS)), settings.test_share, settings.seed)
+    contest = spend.compare(split, settings.candidates(spend.CANDIDATES))
     warehouse.save_model(SPEND_MODEL, contest.best_model)
     warehouse.report("spend_leaderboard", contest.leaderboard)
     return contest
 
 
-def train_models(
-    warehouse: Warehouse,
-    churn_candidates: Mapping[str, Fit] = churn.CANDIDATES,
-    spend_candidates: Mapping[str, Fit] = spend.CANDIDATES,
-) -> None:
+def train_models(warehouse: Warehouse, settings: TrainingSettings = TrainingSettings()) -> None:
     """Run both trainings side by side; neither needs the other."""
-    concurrently(
+    concurrently(warehouse.spark, lambda: train_churn(warehouse, settings), lambda: train_spend(warehouse, settings))
+
+
+def tune_models(
+    warehouse: Warehouse,
+    candidates: Sequence[Ensemble] = tuning.CANDIDATES,
+    folds: int = tuning.FOLDS,
+    test_share: Fraction | float = sampling.TEST_SHARE,
+    seed: int = sampling.SEED,
+) -> DataFrame:
+    """Cross-validate ``candidates`` for churn and for spend, report their standings and save both winners.
+
+    Returns every candidate's prediction for every customer, by ``task``.
+    """
+    labelled = warehouse.read(LABELS)
+
+    def tune(name: str, task: tuning.Task, split: DataFrame, model_name: str) -> DataFrame:
+        outcome = tuning.cross_validate(task, split, candidates, folds, seed)
+        warehouse.report(f"{name}_tuning", outcome.standings)
+        warehouse.save_model(model_name, outcome.best_model)
+        return outcome.predictions.select(F.lit(name).alias("task"), "*")
+
+    for_churn, for_spend = concurrently(
         warehouse.spark,
-        lambda: train_churn(warehouse, churn_candidates),
-        lambda: train_spend(warehouse, spend_candidates),
+        lambda: tune("churn", tuning.CHURN, sampling.stratified_split(labelled, test_share, seed), CHURN_MODEL),
+        lambda: tune("spend", tuning.SPEND, sampling.random_split(spenders(labelled), test_share, seed), SPEND_MODEL),
     )
+    return for_churn.union(for_spend)
+
+
+def train_correction(warehouse: Warehouse, predictions: DataFrame) -> DataFrame:
+    """Fit and save the correction of labelled ``predictions``, then store those with a value as corrected by it."""
+    scores = ["customer_id", "prob_active", "conditional_spend", "predicted_clv"]
+    valued = materialize(predictions.dropna(subset="predicted_clv").select(*scores, "is_churned", "holdout_monetary"))
+    warehouse.save_model(CORRECTION_MODEL, fit_correction(valued))
+    return warehouse.write(CORRECTED_VALUES, correct_values(warehouse, valued.select(*scores)))
+
+
+def correct_values(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
+    """Apply the saved correction to any rows with a ``prob_active`` and a ``conditional_spend``."""
+    return warehouse.load_model(CORRECTION_MODEL).transform(scores)
 
 
-def build_lifetime_value(warehouse: Warehouse, candidates: Mapping[str, Fit] = spend.CANDIDATES) -> DataFrame:
+def build_lifetime_value(warehouse: Warehouse, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
     """Train the spend model, then predict with it and the churn model that :func:`train_churn` saved."""
-    train_spend(warehouse, candidates)
+    train_spend(warehouse, settings)
     return build_predictions(warehouse)
 
 
@@ -76,9 +122,9 @@ def build_predictions(warehouse: Warehouse) -> DataFrame:
     return predictions
 
 
-def build_forward_predictions(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+def build_forward_predictions(warehouse: Warehouse, facts: DataFrame, playbook: Playbook = Playbook()) -> DataFrame:
     """Store the value of today's customers for the period after ``facts`` end. Nothing is refitted."""
-    predictions = _with_saved_models(warehouse, current_segments(facts))
+    predictions = _with_saved_models(warehouse, current_segments(facts, playbook.levels, playbook.personas))
     return warehouse.write(
         FORWARD_PREDICTIONS,
         predictions.select("customer_id", "persona", "prob_active", "conditional_spend", "predicted_clv"),

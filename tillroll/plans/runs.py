@@ -7,18 +7,21 @@ would not do: they cannot tell this run's output from what an earlier run left i
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.campaigns import CAMPAIGN_THRESHOLD, LIST_THRESHOLD
-from tillroll.models import churn, spend
-from tillroll.models.training import Fit
+from tillroll.functions.campaigns import LIST_THRESHOLD
+from tillroll.models.training import TrainingSettings
+from tillroll.operators.marketing import Playbook
 from tillroll.operators.periods import HOLDOUT_DAYS
 from tillroll.plans import analysis, campaigns, ingestion, modelling
 from tillroll.plans import warehouse as layout
 from tillroll.plans.warehouse import Warehouse
+from tillroll.session import concurrently
 from tillroll.sources import files
 from tillroll.sources.workbooks import YEARLY_SHEETS
 
@@ -33,19 +36,23 @@ class Settings:
 
     sheets: Sequence[str] = YEARLY_SHEETS
     holdout_days: int = HOLDOUT_DAYS
-    churn_candidates: Mapping[str, Fit] = field(default_factory=lambda: churn.CANDIDATES)
-    spend_candidates: Mapping[str, Fit] = field(default_factory=lambda: spend.CANDIDATES)
-    campaign_threshold: float = CAMPAIGN_THRESHOLD
+    bins: int | None = None
+    training: TrainingSettings = TrainingSettings()
+    playbook: Playbook = Playbook()
     list_threshold: float = LIST_THRESHOLD
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A job, and the tables or models that later stages expect from it."""
+    """A job, and the tables or models that later stages expect from it.
+
+    Neighbouring stages with the same ``group`` do not depend on each other, and run side by side.
+    """
 
     name: str
     job: Callable[[Warehouse], object]
     outputs: Sequence[str] = ()
+    group: str | None = None
 
 
 def run_stages(warehouse: Warehouse, stages: Sequence[Stage], resume: bool = False) -> dict[str, int]:
@@ -55,30 +62,37 @@ def run_stages(warehouse: Warehouse, stages: Sequence[Stage], resume: bool = Fal
     finish or has lost an output. Everything from there on runs again, since it may depend on that stage.
     """
     run, attempt, finished = _open_attempt(warehouse, resume)
-    attempts, input_attempt = {}, 1
-    for stage in stages:
-        is_current = finished.get(stage.name, 0) >= input_attempt
-        if is_current and all(warehouse.has(output) for output in stage.outputs):
+
+    def ensure(stage: Stage, input_attempt: int) -> int:
+        if finished.get(stage.name, 0) >= input_attempt and all(map(warehouse.has, stage.outputs)):
             log.info("Run %d: keeping %s", run, stage.name)
-            input_attempt = finished[stage.name]
-        else:
-            log.info("Run %d, attempt %d: building %s", run, attempt, stage.name)
-            stage.job(warehouse)
-            files.touch(warehouse.spark, warehouse.path(f"runs/{run}/{attempt}/{stage.name}"))
-            input_attempt = attempt
-        attempts[stage.name] = input_attempt
+            return finished[stage.name]
+        log.info("Run %d, attempt %d: building %s", run, attempt, stage.name)
+        stage.job(warehouse)
+        files.touch(warehouse.spark, warehouse.path(f"runs/{run}/{attempt}/{stage.name}"))
+        return attempt
+
+    attempts = {}
+    for _, together in groupby(stages, lambda stage: stage.group or stage.name):
+        jobs = {stage.name: partial(ensure, stage, max(attempts.values(), default=1)) for stage in together}
+        attempts.update(zip(jobs, concurrently(warehouse.spark, *jobs.values()), strict=True))
     return attempts
 
 
-def table_stages(read_lines: Callable[[Warehouse], DataFrame], holdout_days: int = HOLDOUT_DAYS) -> list[Stage]:
+def table_stages(read_lines: Callable[[Warehouse], DataFrame], settings: Settings = Settings()) -> list[Stage]:
     """From stored raw lines to labelled customers. The first output of each stage is its main table."""
+
+    def from_lines(name: str, build: Callable[[Warehouse, DataFrame], None], table: str) -> Stage:
+        return Stage(name, lambda store: build(store, read_lines(store)), [table], group="star_schema")
+
+    build_rfm = partial(analysis.build_rfm, holdout_days=settings.holdout_days)
     return [
-        Stage("fact_orders", lambda store: ingestion.build_facts(store, read_lines(store)), [layout.FACTS]),
-        Stage("dim_customer", lambda store: ingestion.build_customers(store, read_lines(store)), [layout.CUSTOMERS]),
-        Stage("dim_product", lambda store: ingestion.build_products(store, read_lines(store)), [layout.PRODUCTS]),
-        Stage("cohort_retention_job", analysis.build_retention, [layout.RETENTION]),
-        Stage("rfm_features_job", lambda store: analysis.build_rfm(store, holdout_days), [layout.RFM, layout.CUTOFF]),
-        Stage("rfm_segmentation_job", analysis.build_segments, [layout.SEGMENTS]),
+        from_lines("fact_orders", ingestion.build_facts, layout.FACTS),
+        from_lines("dim_customer", ingestion.build_customers, layout.CUSTOMERS),
+        from_lines("dim_product", ingestion.build_products, layout.PRODUCTS),
+        Stage("cohort_retention_job", analysis.build_retention, [layout.RETENTION], group="from_facts"),
+        Stage("rfm_features_job", build_rfm, [layout.RFM, layout.CUTOFF], group="from_facts"),
+        Stage("rfm_segmentation_job", partial(analysis.build_segments, playbook=settings.playbook), [layout.SEGMENTS]),
         Stage("holdout_labels_job", analysis.build_labels, [layout.LABELS]),
     ]
 
@@ -88,27 +102,26 @@ def full_run(
     workbooks: DataFrame,
     notes: DataFrame,
     loaded_lines: Sequence[DataFrame] = (),
-    settings: Settings | None = None,
+    settings: Settings = Settings(),
     resume: bool = False,
 ) -> DataFrame:
     """Go from workbooks and already loaded lines all the way to campaigns; return the marketing master."""
-    settings = settings or Settings()
 
     def load(store: Warehouse) -> None:
         ingestion.load_lines(store, workbooks, loaded_lines, settings.sheets)
 
     def train(store: Warehouse) -> None:
-        modelling.train_models(store, settings.churn_candidates, settings.spend_candidates)
+        modelling.train_models(store, settings.training)
 
     def assign_campaigns(store: Warehouse) -> None:
-        campaigns.build_campaigns(store, notes, settings.campaign_threshold, settings.list_threshold)
+        campaigns.build_campaigns(store, notes, settings.playbook.campaigns, settings.list_threshold)
 
     stages = [
         Stage("raw_transactions", load, [layout.RAW_LINES, layout.QUARANTINE]),
-        *table_stages(lambda store: store.read(layout.RAW_LINES), settings.holdout_days),
-        Stage("quality_audit", ingestion.audit),
-        Stage("cohort_matrices", analysis.report_cohort_matrices),
-        Stage("rfm_distributions", analysis.report_distributions),
+        *table_stages(lambda store: store.read(layout.RAW_LINES), settings),
+        Stage("quality_audit", ingestion.audit, group="reports"),
+        Stage("cohort_matrices", analysis.report_cohort_matrices, group="reports"),
+        Stage("rfm_distributions", partial(analysis.report_distributions, bins=settings.bins), group="reports"),
         Stage("model_training", train, [layout.CHURN_MODEL, layout.SPEND_MODEL]),
         Stage("lifetime_value_job", modelling.build_predictions, [layout.PREDICTIONS]),
         Stage("campaign_export_job", assign_campaigns, [layout.MARKETING_MASTER]),

@@ -27,6 +27,7 @@ TOPICS = (
     "models",
     "evaluation",
     "campaigns",
+    "offers",
     "incremental",
     "streams",
     "runs",

@@ -2,14 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.campaigns import CROSS_SELL, ONBOARDING, RETENTION, SUPPRESS, VIP, WIN_BACK
+from tillroll.functions.personas import AT_RISK, CHAMPIONS, LOYAL, NEW
+from tillroll.functions.rules import Rules
 from tillroll.operators import marketing, value
 from tillroll.operators.scores import with_logged_values
-from tillroll.plans import campaigns
-from tillroll.plans.warehouse import PREDICTIONS
-from tillroll.queries.shared import WITH_SCORES, Inputs, scratch_warehouse
+from tillroll.plans import campaigns, modelling
+from tillroll.plans.warehouse import MARKETING_MASTER, PREDICTIONS
+from tillroll.queries.shared import WITH_SCORES, Inputs, score_sql, scratch_warehouse
 
 _MASTER_COLUMNS = "assigned.* EXCLUDE (score_id, conditional_spend, is_lapsing), note AS campaign_note"
 
+# A simpler scheme for marketing to consider: quartiles, five personas, and one value threshold.
+QUARTILE_PLAYBOOK = marketing.Playbook(
+    levels=4,
+    personas=Rules(
+        (
+            ("r_score = 4 AND f_score = 4 AND m_score = 4", CHAMPIONS),
+            ("r_score >= 3 AND f_score >= 3", LOYAL),
+            ("r_score >= 3 AND f_score = 1", NEW),
+            ("r_score <= 2 AND m_score >= 3", AT_RISK),
+        ),
+        otherwise="Occasional",
+    ),
+    campaigns=Rules(
+        (
+            (f"persona = '{CHAMPIONS}'", VIP),
+            (f"persona = '{NEW}'", ONBOARDING),
+            (f"persona = '{AT_RISK}' AND predicted_clv > 400", WIN_BACK),
+            (f"persona = '{AT_RISK}'", RETENTION),
+            ("predicted_clv > 400", CROSS_SELL),
+        ),
+        otherwise=SUPPRESS,
+    ),
+)
+
 
 def expected_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's expected 90-day value: the chance of staying active times the spend if active."""
@@ -106,5 +133,42 @@ SELECT campaign, count(*) AS customers, avg(is_churned) AS churn_rate, count(pre
 FROM assigned GROUP BY campaign"""
 
 
+def rule_change_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose persona and campaign would change if quartile scores and simpler rules replaced the standard ones."""
+    inputs, warehouse = Inputs(spark, data_dir), scratch_warehouse(spark)
+    master = marketing.marketing_master(_valued(inputs, inputs.labelled), marketing.default_notes(spark))
+    warehouse.write(MARKETING_MASTER, master)
+    return campaigns.preview_rules(warehouse, QUARTILE_PLAYBOOK)
+
+
+RULE_CHANGE_JOB_SQL = f"""{WITH_SCORES},
+rescored AS (
+    SELECT customer_id, 5 - {score_sql("recency", 4)} AS r_score, {score_sql("frequency, customer_id", 4)} AS f_score,
+           {score_sql("monetary", 4)} AS m_score, predicted_clv, persona AS old_persona, campaign AS old_campaign
+    FROM assigned
+)
+SELECT * EXCLUDE (old_campaign),
+       CASE
+           WHEN r_score + f_score + m_score = 12 THEN 'Champions'
+           WHEN r_score > 2 THEN ['New Customers', 'Occasional', 'Loyal Customers', 'Loyal Customers'][f_score]
+           ELSE if(m_score > 2, 'At Risk', 'Occasional')
+       END AS persona,
+       old_campaign,
+       CASE persona
+           WHEN 'Champions' THEN 'VIP Loyalty Program'
+           WHEN 'New Customers' THEN 'Onboarding Sequence'
+           WHEN 'At Risk' THEN if(predicted_clv > 400, 'High-Value Win-Back', 'Standard Retention Push')
+           ELSE if(predicted_clv > 400, 'Cross-Sell Drive', 'Suppress / Low-Cost Ads')
+       END AS campaign,
+       campaign != old_campaign AS changed
+FROM rescored"""
+
+
+def clv_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the live model's probabilities and spend level against the holdout, and save the correction."""
+    inputs = Inputs(spark, data_dir)
+    return modelling.train_correction(scratch_warehouse(spark), _valued(inputs, inputs.outcomes))
+
+
 def _valued(inputs: Inputs, customers: DataFrame) -> DataFrame:
     return with_logged_values(customers, inputs.table("model_scores"))

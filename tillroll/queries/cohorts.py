@@ -80,5 +80,13 @@ FROM cells JOIN sizes USING (cohort_month)"""
 
 
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention estimated from mergeable sketches of each cell's buyers."""
-    return cohorts.cohort_retention(cohorts.cohort_sketches(Inputs(spark, data_dir).sales))
+    """Store mergeable sketches of each cell's buyers, and estimate retention from the stored ones."""
+    sketches = analysis.build_cohort_sketches(scratch_warehouse(spark), Inputs(spark, data_dir).sales)
+    return cohorts.cohort_retention(sketches)
+
+
+def cohort_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cells' sketches, and estimate from them alone each cohort's buyers in every span of months."""
+    warehouse = scratch_warehouse(spark)
+    analysis.build_cohort_sketches(warehouse, Inputs(spark, data_dir).sales)
+    return analysis.report_cohort_rollups(warehouse)

@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.incremental.ledger import deliveries
 from tillroll.models import churn, spend
 from tillroll.models.training import Fit
 from tillroll.operators import sampling
@@ -11,6 +12,7 @@ from tillroll.operators.labels import spenders
 from tillroll.operators.segments import current_segments
 from tillroll.plans import modelling
 from tillroll.plans.warehouse import CHURN_MODEL, LABELS, Warehouse
+from tillroll.plans.weekly import WeeklyCampaigns
 from tillroll.queries.shared import Inputs, scratch_warehouse
 
 
@@ -88,6 +90,23 @@ def forward_clv_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.build_forward_predictions(warehouse, inputs.facts)
 
 
+def model_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate three ensembles for churn and for spend and save the winners; returns all their predictions."""
+    return modelling.tune_models(_labelled_warehouse(Inputs(spark, data_dir)))
+
+
+def weekly_campaign_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train once on the history, then rescore all customers and reassign their campaigns after each delivery."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _labelled_warehouse(inputs)
+    modelling.train_models(warehouse)
+    weekly, batches = WeeklyCampaigns(warehouse), deliveries(inputs.table("transaction_feed"))
+    weekly.load(inputs.lines)
+    for delivery in [*batches, *batches[-1:]]:
+        weekly.merge(delivery)
+    return weekly.read()
+
+
 def _labelled_warehouse(inputs: Inputs) -> Warehouse:
     warehouse = scratch_warehouse(inputs.spark)
     warehouse.write(LABELS, inputs.labelled)

@@ -126,20 +126,21 @@ def measures_sql(rfm: str) -> str:
     FROM {rfm}"""
 
 
-def segments_sql(rfm: str) -> str:
-    """Scores and personas for a relation of RFM features."""
+def score_sql(order: str, levels: int = segments.LEVELS) -> str:
+    """The score from 1 to ``levels`` of a row's place in ``order``, where ties share the lowest."""
+    position = f"{levels} * (rank() OVER (ORDER BY {order}) - 1) / greatest(count(*) OVER () - 1, 1)"
+    return f"CAST(greatest(1, ceil({position})) AS INTEGER)"
 
-    def quintile(order: str) -> str:
-        position = f"5 * (rank() OVER (ORDER BY {order}) - 1) / greatest(count(*) OVER () - 1, 1)"
-        return f"CAST(greatest(1, ceil({position})) AS INTEGER)"
 
+def segments_sql(rfm: str) -> str:
+    """Scores and personas for a relation of RFM features."""
     grid = ", ".join("[" + ", ".join(f"$${persona}$$" for persona in row) + "]" for row in PERSONA_GRID)
     return f"""
     SELECT *, concat(r_score, f_score, m_score) AS rfm_segment, r_score + f_score + m_score AS rfm_score_sum,
            [{grid}][r_score][f_score] AS persona
     FROM (
-        SELECT *, 6 - {quintile("recency")} AS r_score, {quintile("frequency, customer_id")} AS f_score,
-               {quintile("monetary")} AS m_score
+        SELECT *, 6 - {score_sql("recency")} AS r_score, {score_sql("frequency, customer_id")} AS f_score,
+               {score_sql("monetary")} AS m_score
         FROM {rfm}
     )"""
 
