@@ -50,7 +50,9 @@ def compare_all_lines(texts, max_edits, min_chars):
 @pytest.mark.parametrize("threshold", [0, 1, 2, 5])
 def test_the_banded_distance_and_the_sketch_agree_with_the_full_table(spark, threshold):
     draw = random.Random(threshold)
-    lines = ["".join(draw.choices("abé😀"[: draw.randint(1, 4)], k=draw.choice([0, 1, 3, 8, 20, 90]))) for _ in range(1500)]
+    lines = [
+        "".join(draw.choices("abé😀"[: draw.randint(1, 4)], k=draw.choice([0, 1, 3, 8, 20, 90]))) for _ in range(1500)
+    ]
     pairs = [sorted((line, mutated(draw, line, draw.randint(0, 2 * threshold + 2))), key=len) for line in lines]
     shorter, longer = F.col("shorter"), F.col("longer")
     flips = F.bit_count(letter_sketch(shorter).bitwiseXOR(letter_sketch(longer)))
@@ -80,14 +82,18 @@ def test_edits_at_both_ends_of_a_very_long_line(spark):
 
 def test_no_line_stays_twice_in_the_sample_corpus(spark, small_dir, corpus):
     rows = queries.deduplicated_lines(spark, small_dir).collect()
-    before, after = ([line for row in side for line in row["text"].split("\n") if line.strip()] for side in (corpus, rows))
+    before, after = (
+        [line for row in side for line in row["text"].split("\n") if line.strip()] for side in (corpus, rows)
+    )
     assert len(after) == len(set(after)) == len(set(before)) - sum(row.n_near_lines for row in rows)
     assert sum(row.n_exact_lines for row in rows) == len(before) - len(set(before))
 
 
 def test_odd_rows_and_an_empty_table(spark, odd_docs, vacant_dir):
     result = line_dedup.dedup_lines(odd_docs)
-    assert bag(result, "doc_id", "text") == Counter((doc_id, "" if doc_id == 2 else text) for doc_id, text, *_ in ODD_ROWS)
+    assert bag(result, "doc_id", "text") == Counter(
+        (doc_id, "" if doc_id == 2 else text) for doc_id, text, *_ in ODD_ROWS
+    )
     assert set(bag(result.where("doc_id IN (3, 4, 5)"), "n_lines", "n_exact_lines", "n_near_lines")) == {(0, 0, 0)}
     assert_carries_extras(result, replaced=("n_lines",))
     assert queries.deduplicated_lines(spark, vacant_dir).count() == 0

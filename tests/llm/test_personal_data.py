@@ -91,7 +91,9 @@ def test_patterns_lead_to_instances_and_those_to_further_patterns(spark, monkeyp
 
 def test_given_seeds_teach_a_new_kind_of_identifier(spark):
     codes = [f"K{number}X-77{number}" for number in range(7)]
-    texts = [*(f"{prose(seed, 6)} Patient no. {code}." for seed, code in enumerate(codes)), "no thanks. " * 30, "no 123456"]
+    texts = [
+        *(f"{prose(seed, 6)} Patient no. {code}." for seed, code in enumerate(codes)), "no thanks. " * 30, "no 123456"
+    ]
     seeds = spark.createDataFrame([(code,) for code in codes[:5]], "value string")
     assert discovered(personal_data.find_personal_data(numbered(spark, texts), seeds), texts) == set(codes)
 

@@ -27,7 +27,9 @@ def test_held_out_documents_are_classified(spark, small_dir, corpus, quality):
     assert sorted(row.doc_id for row in rows) == [row["doc_id"] for row in corpus]
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and quality.get(row.doc_id) == label]) > 0.9
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and quality.get(row.doc_id) == label]
+        ) > 0.9
 
 
 def test_held_out_labels_languages_and_sources_change_no_score(spark, small_dir, corpus, quality, tmp_path):

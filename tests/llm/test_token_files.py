@@ -17,6 +17,7 @@ from tillroll.llm.token_files import TokenFiles, write_token_files
 from tillroll.llm.tokenizing import Encoder, encoder, vocabulary_path
 
 FRAGMENTS = [*"aZ7 \n\t\r.,!'é×ß中😀\x85\xa0 　\x1c\x00", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+PLACES = st.integers(0, 300)
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,7 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 1, 70_000]), max_size=300), st.integers(2, 4), st.integers(0, 300), st.integers(0, 300))
+@given(st.lists(st.sampled_from([0, 1, 1, 70_000]), max_size=300), st.integers(2, 4), PLACES, PLACES)
 def test_a_grammar_gives_back_any_range(ids, min_uses, start, stop):
     stored = Grammar.from_bytes(compress(np.array(ids, np.uint32), min_uses).to_bytes())
     assert stored.expand().tolist() == ids
@@ -71,7 +72,9 @@ def test_pairs_too_wide_to_pack_are_sorted_alike():
 def test_files_give_back_every_document_in_order(spark, small_dir, corpus, tokenize, as_on_a_cluster):
     encoded = [tokenize(row["text"]) for row in corpus]
     starts = accumulate(map(len, encoded), initial=0)
-    expected = Counter((row["doc_id"], start, len(ids), checksum(ids)) for row, ids, start in zip(corpus, encoded, starts))
+    expected = Counter(
+        (row["doc_id"], start, len(ids), checksum(ids)) for row, ids, start in zip(corpus, encoded, starts)
+    )
     assert bag(queries.token_file_checksums(spark, small_dir)) == expected
 
 

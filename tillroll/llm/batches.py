@@ -54,6 +54,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 
 
+def to_binary(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of a flat array between consecutive ``edges`` as a column, without copying them."""
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+
+
 def to_matrix(rows: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of lists that all have ``width`` numbers, as a matrix."""
     return np.asarray(pc.list_flatten(rows)).reshape(len(rows), width)

@@ -8,7 +8,7 @@ searched against each other, so its size loses no link.
 from __future__ import annotations
 
 import math
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,10 @@ def overlapping_shards(nodes: DataFrame, threshold: float, overlap: float, max_s
     ``nodes`` comes with a first ``cluster``, and a hash ``draw``. The margin is ``overlap`` times the distance that
     two vectors at ``threshold`` typically have along one direction.
     """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        return _fit_centres(sample, threshold, overlap, max_shard)
+
     members, settled = nodes.select("cluster", "node", "draw", "vector"), []
     while True:
         large = stored(members.groupBy("cluster").agg(F.count("*").alias("size")).where(F.col("size") > max_shard))
@@ -46,8 +50,7 @@ def overlapping_shards(nodes: DataFrame, threshold: float, overlap: float, max_s
             return reduce(DataFrame.unionByName, settled).withColumn("block", F.pmod("draw", "blocks"))
         crowded = members.join(large, "cluster")
         sample = crowded.where(F.pmod(F.xxhash64("draw", "cluster"), "size") < FIT_VECTORS)
-        fit = partial(_fit_centres, threshold=threshold, overlap=overlap, max_shard=max_shard)
-        splits = stored(sample.groupBy("cluster").applyInArrow(lambda rows: fit(rows), "cluster string, size long, centres binary"))
+        splits = stored(sample.groupBy("cluster").applyInArrow(fit, "cluster string, size long, centres binary"))
         tight = crowded.join(splits.select("cluster"), "cluster", "anti")
         settled.append(tight.withColumn("blocks", F.ceil(F.col("size") / max_shard)).drop("size"))
         members = stored(_split(crowded, splits, threshold, overlap))

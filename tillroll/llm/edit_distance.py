@@ -53,7 +53,8 @@ def _without_common(pair: Column, end: Callable, other_end: Callable) -> Column:
             return F.when(end(shorter, common + step) == end(longer, common + step), common + step).otherwise(common)
 
         def rest(common: Column) -> Column:
-            return record(**{name: other_end(both[name], F.length(both[name]) - common) for name in ("shorter", "longer")})
+            left, right = (other_end(text, F.length(text) - common) for text in (shorter, longer))
+            return record(shorter=left, longer=right)
 
         return F.aggregate(powers_of_two(F.length(shorter)), F.lit(0), extend, rest)
 
@@ -87,7 +88,8 @@ def _sweep_band(shorter: Column, longer: Column, threshold: int) -> Column:
             stepped = let(let(reduce(operator.add, matches), level_diagonals), next_column)
             return F.when(state["edits"] > threshold, state).otherwise(stepped)
 
-        start = record(rises=F.lit(band >> threshold << threshold).cast("long"), falls=F.lit(0).cast("long"), edits=F.lit(0))
+        below_diagonal = F.lit(band >> threshold << threshold).cast("long")
+        start = record(rises=below_diagonal, falls=F.lit(0).cast("long"), edits=F.lit(0))
         return F.aggregate(F.sequence(F.lit(0), F.size(given["across"]) - 1), start, advance)["edits"]
 
     goal = shifted_left(F.lit(1).cast("long"), threshold - (F.length(longer) - F.length(shorter)))

@@ -142,7 +142,8 @@ def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) ->
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
         .withColumns({"host": F.least("block", "other"), "guest": F.greatest("block", "other")})
     )
-    return meetings.groupBy("cluster", "host", "guest").applyInArrow(search, "node long, linked long, nodes long, rows long")
+    tiles = meetings.groupBy("cluster", "host", "guest")
+    return tiles.applyInArrow(search, "node long, linked long, nodes long, rows long")
 
 
 def _verified_links(members: pa.Table, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +188,8 @@ def _brute_force(nodes: DataFrame, audit_queries: int, threshold: float) -> Data
             for cluster in batch["cluster"].filter(pc.is_in(batch["cluster"], sample["cluster"])).unique():
                 queries, others = (side.filter(pc.equal(side["cluster"], cluster)) for side in (sample, batch))
                 asked = queries["node"].to_numpy()
-                links = (vectors_of(queries) @ vectors_of(others).T >= threshold) & (asked[:, None] != others["node"].to_numpy())
+                links = vectors_of(queries) @ vectors_of(others).T >= threshold
+                links &= asked[:, None] != others["node"].to_numpy()
                 yield pa.record_batch({"node": asked, "links": links.sum(axis=1)})
 
     counts = nodes.select(*columns).mapInArrow(compare, "node long, links long").where("links > 0")

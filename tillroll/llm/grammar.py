@@ -125,7 +125,9 @@ def _sorted_together(pairs: np.ndarray, places: np.ndarray, pair_limit: int) ->
     return packed >> place_bits, packed & (1 << place_bits) - 1
 
 
-def _without_overlaps(places: np.ndarray, counts: np.ndarray, size: int, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
+def _without_overlaps(
+    places: np.ndarray, counts: np.ndarray, size: int, min_uses: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The occurrences that outrank both their neighbours, for pairs that keep ``min_uses`` of them, still grouped."""
     # Scrambling the ties lets a long repeated passage shrink everywhere at once, rather than from one end.
     scrambled = np.arange(len(counts), dtype=np.uint32) * np.uint32(2654435761)

@@ -85,9 +85,10 @@ def _is_filled(text: Column) -> Column:
 
 def _distinct_lines(docs: DataFrame, max_edits: int) -> DataFrame:
     """Each different line, told apart by 128 bits of hash: its first ``place``, its ``length`` and its keys."""
-    lines = docs.select(*key_columns(), "text").select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     hashed = (
-        lines.where(_is_filled(F.col("line")))
+        docs.select(*key_columns(), "text")
+        .select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        .where(_is_filled(F.col("line")))
         .withColumn("length", F.length("line"))
         .select(
             F.xxhash64("line").alias("line_hash"),
@@ -126,8 +127,9 @@ def _probe_keys(max_edits: int) -> list[Column]:
 
 def _each_key(max_edits: int, *, own_segments: bool) -> Column:
     """One row per ``key`` that a line probes with, or is indexed under: the latter are its unshifted segments."""
-    names = [name for name, (shorter_by, _, shift) in _probes(max_edits).items() if not own_segments or shorter_by == shift == 0]
-    return F.explode(F.array(*names)).alias("key")
+    probes = _probes(max_edits)
+    own = [name for name, (shorter_by, _, shift) in probes.items() if shorter_by == shift == 0]
+    return F.explode(F.array(*(own if own_segments else probes))).alias("key")
 
 
 def _near_copies(docs: DataFrame, lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
@@ -150,7 +152,8 @@ def _suspects(lines: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
     The index has one row per key, so no pairs arise. Where a key has several entries, each finds the others itself.
     """
     hits = lines.select("line_hash", _each_key(max_edits, own_segments=False)).join(index, "key")
-    involved = hits.where("entries > 1 OR owner <> line_hash").selectExpr("explode(array(line_hash, owner)) AS line_hash")
+    of_others = hits.where("entries > 1 OR owner <> line_hash")
+    involved = of_others.selectExpr("explode(array(line_hash, owner)) AS line_hash")
     places = lines.join(involved.distinct(), "line_hash", "semi").select("place.*")
     return stored(places.groupBy(*KEY).agg(F.collect_list("number").alias("numbers")))
 
@@ -172,7 +175,8 @@ def _candidates(suspects: DataFrame, crowded: DataFrame, max_edits: int) -> Data
     keyed = suspects.select("place", "length", "sketch", *_probe_keys(max_edits))
 
     def side(name: str, own_segments: bool, tile: str) -> DataFrame:
-        keys = keyed.select(F.struct("length", "place", "sketch").alias(name), _each_key(max_edits, own_segments=own_segments))
+        line = F.struct("length", "place", "sketch").alias(name)
+        keys = keyed.select(line, _each_key(max_edits, own_segments=own_segments))
         return keys.join(crowded, "key", "left").fillna(1, "tiles").selectExpr(name, "key", f"{tile} AS tile")
 
     indexed = side("indexed", True, "pmod(xxhash64(indexed.place), tiles)")

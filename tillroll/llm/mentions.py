@@ -63,9 +63,10 @@ KINDS = list(FORMATS)
 
 
 def mentions_in(text: Column) -> Column:
-    """An array of ``kind`` (a place in ``KINDS``), ``start``, ``end``, ``value``, and the text ``before`` and ``after``.
+    """An array of ``kind`` (a place in ``KINDS``), ``start``, ``end``, ``value``, ``before`` and ``after``.
 
-    Positions are in code points, the end exclusive. It is null where there can be no mention.
+    The last two are the text around it. Positions are in code points, the end exclusive. The array is null where
+    there can be no mention.
     """
     found = [_matches(text, kind, known) for kind, known in enumerate(FORMATS.values())]
     return F.when(text.rlike("[0-9@]"), F.concat(*found))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bounds
+from tillroll.llm.batches import bounds, to_binary
 from tillroll.llm.documents import unwrapped, whole_text
 from tillroll.llm.steps import stored
 from tillroll.llm.tokenizing import END_ID, encoder, vocabulary_path
@@ -44,14 +44,13 @@ def cut_pieces(
             row = np.repeat(np.arange(len(counts)), counts)
             piece = np.arange(len(row)) - bounds(counts)[row]
             cuts = np.append(0, edges[row + 1] - (counts[row] - 1 - piece) * capacity)
-            content = pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(4 * cuts), pa.py_buffer(ids)])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(row),
                     "piece": piece.astype(np.int32),
                     "start": cuts[:-1] - edges[row],
                     "length": np.diff(cuts),
-                    "ids": content.cast(pa.binary()),
+                    "ids": to_binary(ids, 4 * cuts).cast(pa.binary()),
                 }
             )
 
@@ -66,8 +65,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Input columns with the names of the results are replaced, and an empty table stays empty.
     """
     spark = pieces.sparkSession
-    size = F.coalesce(F.col("length").cast("long"), F.lit(0))
-    numbered = stored(pieces.select(F.monotonically_increasing_id().alias("id"), size.alias("size"), F.struct("*").alias("row")))
+    size = F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("size")
+    numbered = stored(pieces.select(F.monotonically_increasing_id().alias("id"), size, F.struct("*").alias("row")))
     waiting = numbered.select("id", "size")
     gaps = spark.range(0).selectExpr("id AS sequence_id", "id AS gap")
     placed, opened = [spark.range(0).selectExpr("id", "id AS sequence_id", "id AS offset")], 0
@@ -126,7 +125,8 @@ def _offers(gaps: DataFrame, piece_counts: np.ndarray, gap_counts: np.ndarray) -
     largest = np.maximum.accumulate(np.where(piece_counts > 0, sizes, 0))
     usable = np.flatnonzero((largest > 0) & (gap_counts > 0))
     enough = -(-piece_counts.sum() // _from_each_size_up(gap_counts)[usable])
-    layout = pa.table({"gap": usable, "largest": largest[usable], "parts": np.minimum(usable // largest[usable], enough)})
+    parts = np.minimum(usable // largest[usable], enough)
+    layout = pa.table({"gap": usable, "largest": largest[usable], "parts": parts})
     return (
         gaps.join(F.broadcast(gaps.sparkSession.createDataFrame(layout)), "gap")
         .selectExpr("*", "explode(sequence(1, parts)) AS id")

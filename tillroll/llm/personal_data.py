@@ -115,7 +115,9 @@ def _candidates(mentions: DataFrame) -> DataFrame:
     return mentions.dropna(subset="kind").withColumn("is_known", is_known).where(_IS_CANDIDATE).drop("doc_id", "number")
 
 
-def _graph(docs: DataFrame, candidates: DataFrame, trusted: DataFrame, min_confidence: float, min_support: int) -> DataFrame:
+def _graph(
+    docs: DataFrame, candidates: DataFrame, trusted: DataFrame, min_confidence: float, min_support: int
+) -> DataFrame:
     """Edges of ``pattern`` and ``instance`` with ``is_seed``, for the patterns that could ever become confident.
 
     A pattern's ``trials`` are its different instances, its uses with no identifier, and one for doubt.
@@ -141,7 +143,8 @@ def _graph(docs: DataFrame, candidates: DataFrame, trusted: DataFrame, min_confi
 def _phrase_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """How often the words and word pairs with the ``wanted`` hashes occur in all the texts."""
     words = docs.select(context_words(F.col("text")).alias("words"))
-    pairs = words.select(F.inline_outer(F.arrays_zip("words", F.slice("words", 2, F.array_size("words")).alias("next"))))
+    following = F.slice("words", 2, F.array_size("words")).alias("next")
+    pairs = words.select(F.inline_outer(F.arrays_zip("words", following)))
     hashes = F.stack(F.lit(2), F.xxhash64("words"), F.when(F.col("next").isNotNull(), F.xxhash64("words", "next")))
     phrases = pairs.select(hashes.alias("phrase"))
     if wanted.count() <= MAX_BROADCAST_PHRASES:
@@ -149,7 +152,9 @@ def _phrase_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return phrases.groupBy("phrase").agg(F.count("*").alias("occurrences"))
 
 
-def _bootstrap(graph: DataFrame, min_confidence: float, min_support: int, max_passes: int) -> tuple[DataFrame, DataFrame]:
+def _bootstrap(
+    graph: DataFrame, min_confidence: float, min_support: int, max_passes: int
+) -> tuple[DataFrame, DataFrame]:
     """The confident patterns, and the ``instance`` and ``score`` of what they discovered."""
     discovered, total = graph.select("instance", F.lit(0.0).alias("score")).limit(0), 0.0
     for _ in range(max_passes):

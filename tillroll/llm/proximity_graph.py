@@ -55,7 +55,9 @@ def build_graph(points: np.ndarray, degree: int, beam: int) -> np.ndarray:
     return edges
 
 
-def greedy_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
+def greedy_search(
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
+) -> np.ndarray:
     """Per query, flags for the points it expands: always the closest unexpanded one of the best ``beam`` seen."""
     neighbours, nowhere = _padded(edges), len(points)
     seen, expanded = np.zeros((2, len(queries), nowhere + 1), bool)
@@ -79,7 +81,9 @@ def greedy_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, en
     return expanded[:, :nowhere]
 
 
-def range_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, starts: np.ndarray, threshold: float) -> np.ndarray:
+def range_search(
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, starts: np.ndarray, threshold: float
+) -> np.ndarray:
     """Per query, flags for the points within ``threshold`` that it reaches from its ``starts`` through such points."""
     either_way = (edges | edges.T).astype(np.float32)
     found, examined = np.zeros_like(starts), starts.copy()

@@ -69,9 +69,10 @@ def fit_labeller(
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     sample = sample_documents(docs, verdicts.where(F.col("quality").isin(0, 1)), max_documents, seed)
+    lines = over_texts(_example, "features array<double>, decisive array<boolean>")
     examples = (
         sample.where(F.size(F.split("text", "\n")) <= max_lines)
-        .select("doc_id", "quality", over_texts(_example, "features array<double>, decisive array<boolean>").alias("lines"))
+        .select("doc_id", "quality", lines.alias("lines"))
         .select("doc_id", "quality", "lines.*")
         .toArrow()
         .sort_by("doc_id")

@@ -46,7 +46,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of the spans in well-known formats, and all spans, discovered ones too."""
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -61,9 +61,8 @@ def near_duplicates(
     members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = stored(members.withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = stored(members.groupBy("root").agg(F.min("first").alias("leader")))
-    return rows.join(members.join(leaders, "root"), "fingerprint").select(
-        "doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"), (place == F.col("leader")).alias("kept"), *KEY
-    )
+    verdict = [F.col("leader.doc_id").alias("component_id"), (place == F.col("leader")).alias("kept")]
+    return rows.join(members.join(leaders, "root"), "fingerprint").select("doc_id", "fingerprint", *verdict, *KEY)
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:

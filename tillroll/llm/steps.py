@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import scratch_table
+from tillroll.session import scratch_table, unless_set
 
 _STEP_SETTINGS = {
     # Once a step's result is stored, nothing reads its shuffle files again.
@@ -17,18 +16,9 @@ _STEP_SETTINGS = {
 }
 
 
-@contextmanager
-def step(spark: SparkSession) -> Iterator[None]:
+def step(spark: SparkSession) -> AbstractContextManager[None]:
     """Run the enclosed writes with small Arrow batches, and free their shuffle files when they end."""
-    chosen = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
-    unset = [name for name, value in chosen.items() if value is None]
-    for name in unset:
-        spark.conf.set(name, _STEP_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return unless_set(spark, _STEP_SETTINGS)
 
 
 def stored(frame: DataFrame) -> DataFrame:

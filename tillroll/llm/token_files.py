@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import bounds, to_lists
+from tillroll.llm.batches import bounds, from_matrix, to_lists
 from tillroll.llm.documents import KEY, key_columns, whole_text
 from tillroll.llm.grammar import MIN_USES, Grammar, compress
 from tillroll.llm.steps import step
@@ -147,7 +147,7 @@ def _extract(shards: DataFrame, ranges: Callable[[dict], list[tuple[int, int]]])
             grammar = Grammar.from_bytes(shard["grammar"])
             for start, stop in ranges(shard):
                 ids = grammar.expand(start, stop).astype(np.int32)
-                yield pa.record_batch({"start": [shard["start"] + start], "ids": to_lists(ids, np.array([0, len(ids)]))})
+                yield pa.record_batch({"start": [shard["start"] + start], "ids": from_matrix(ids[None])})
 
     return shards.mapInArrow(decode, "start long, ids array<int>")
 

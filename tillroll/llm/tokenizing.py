@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tillroll.llm.batches import utf8_bytes
+from tillroll.llm.batches import to_binary, utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
@@ -62,8 +62,7 @@ class Encoder:
         if self._by_words:
             is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        words = to_binary(data, cuts).dictionary_encode()
 
         packed, word_edges = utf8_bytes(self._packed_ids(words.dictionary).take(words.indices))
         ids, edges = packed.view(np.uint32), word_edges[np.searchsorted(cuts, text_edges)] // 4

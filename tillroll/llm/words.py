@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillroll.llm.batches import bounds, run_sums, utf8_bytes
+from tillroll.llm.batches import bounds, run_sums, to_binary, utf8_bytes
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -77,7 +77,7 @@ class Words:
         twins = np.flatnonzero(np.diff(packed >> place_bits) == 0)
         suspects = packed[np.union1d(twins, twins + 1)] & (1 << place_bits) - 1
         windows = np.column_stack([owner[suspects], *(self.ids[suspects + skip] for skip in range(REPEAT_WINDOW))])
-        as_bytes = pa.Array.from_buffers(pa.binary(8 * windows.shape[1]), len(windows), [None, pa.py_buffer(windows.ravel())])
+        as_bytes = to_binary(windows.ravel(), np.arange(len(windows) + 1) * windows.shape[1] * windows.itemsize)
         kinds = as_bytes.dictionary_encode().indices.to_numpy()
 
         covered = np.zeros(len(owner), bool)
