@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import bag, smallest_reachable
 from tillroll.llm import embedding_dedup, proximity_graph, queries
 from tillroll.llm.batches import from_matrix
+from tillroll.llm.cluster_shards import overlapping_shards
 from tillroll.llm.proximity_graph import unit_rows
 
 
@@ -53,16 +54,33 @@ def test_borderline_pairs_across_many_shards_are_recalled_and_none_is_false(spar
     assert rows[0].audit_recall == pytest.approx(found.sum() / n_links.sum(), abs=0.02)
 
 
-def test_a_crowd_larger_than_a_shard_keeps_all_its_links(spark):
+@pytest.mark.parametrize("rim", [0, 60])
+def test_a_crowd_larger_than_a_shard_keeps_all_its_links(spark, rim):
     draw = np.random.default_rng(2)
     others = unit_rows(draw.normal(size=(500, 32)))
-    crowd = turned(draw, np.tile(others[0], (400, 1)), np.full(400, 0.995))
+    crowd = turned(draw, np.tile(others[0], (400, 1)), np.append(np.full(400 - rim, 0.995), np.full(rim, 0.975)))
     vectors = draw.permutation(np.vstack([others, crowd, np.tile(crowd[0], (300, 1))]))
     rows, n_links, roots = search_and_compare(spark, vectors, np.zeros(len(vectors), int), max_shard=150)
     assert [row.n_links for row in rows] == n_links.tolist()
     assert [(row.component_id, row.kept) for row in rows] == [(root, root == at) for at, root in enumerate(roots)]
 
 
+def test_a_loose_crowd_is_searched_block_against_block(spark):
+    draw = np.random.default_rng(5)
+    vectors = turned(draw, np.tile(np.eye(32)[0], (400, 1)), np.full(400, 0.98))
+    rows, n_links, _ = search_and_compare(spark, vectors, np.zeros(400, int), max_shard=150)
+    assert [row.n_links for row in rows] == n_links.tolist()
+
+
+def test_the_work_on_a_tight_crowd_grows_with_its_size_alone(spark):
+    draw = np.random.default_rng(6)
+    others = unit_rows(draw.normal(size=(2000, 16)))
+    vectors = np.vstack([others, turned(draw, np.tile(others[0], (20_000, 1)), np.full(20_000, 0.995))])
+    nodes = spark.createDataFrame(pa.table({"node": range(len(vectors)), "vector": from_matrix(vectors)}))
+    shards = overlapping_shards(nodes.selectExpr("*", "xxhash64(node) AS draw", "'all' AS cluster"), 0.93, 1.0, 200)
+    assert shards.agg(F.sum("meets")).first()[0] < 3 * len(vectors)
+
+
 def test_a_chain_is_one_component_though_only_neighbours_link(spark):
     angles = 0.3 * np.random.default_rng(4).permutation(12)
     rows, n_links, _ = search_and_compare(spark, np.column_stack([np.cos(angles), np.sin(angles)]), np.zeros(12, int))

@@ -1,8 +1,11 @@
 """Overlapping shards of bounded size, in which close vectors are likely to meet.
 
 A cluster that is too large is split by k-means. A vector joins its nearest centre, and every other centre whose
-border is within a margin of it. A crowd too tight to be split is cut into blocks instead, which are then all
-searched against each other, so its size loses no link.
+border is within a margin of it.
+
+K-means cannot split a crowd of near copies. But the vectors within half the threshold's angle of its centre, its
+core, all link with each other, so they need only meet the vectors on its rim. What remains too tight to split is
+cut into blocks that all meet each other. Neither way loses a link.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ FIT_VECTORS = 2048
 ASSIGN_VECTORS = 8192
 # A split must leave at most this share of the cluster's pairs together.
 MAX_PAIR_SHARE = 0.9
+# A core is set apart once it holds this share of its cluster.
+MIN_CORE_SHARE = 0.5
 
 
 def vectors_of(rows: pa.Table) -> np.ndarray:
@@ -33,59 +38,93 @@ def vectors_of(rows: pa.Table) -> np.ndarray:
 
 
 def overlapping_shards(nodes: DataFrame, threshold: float, overlap: float, max_shard: int) -> DataFrame:
-    """Each ``node``, with its ``draw`` and ``vector``, in its final ``cluster``s, and in which ``block`` of ``blocks``.
+    """Each ``node``, with its ``draw`` and ``vector``, in each of its final ``cluster``s.
 
-    ``nodes`` comes with a first ``cluster``, and a hash ``draw``. The margin is ``overlap`` times the distance that
-    two vectors at ``threshold`` typically have along one direction.
+    Also gives the one ``core`` that the node belongs to, if any, and its ``block`` in the cluster, which has to meet
+    the blocks numbered below ``meets``. ``nodes`` comes with a first ``cluster`` and a hash ``draw``. The margin is
+    ``overlap`` times the distance that two vectors at ``threshold`` typically have along one direction.
     """
 
     def fit(sample: pa.Table) -> pa.Table:
         return _fit_centres(sample, threshold, overlap, max_shard)
 
-    members, settled = nodes.select("cluster", "node", "draw", "vector"), []
+    members = nodes.selectExpr("node", "draw", "vector", "cluster", "false AS in_crowd", "false AS in_core")
+    settled = []
     while True:
-        large = stored(members.groupBy("cluster").agg(F.count("*").alias("size")).where(F.col("size") > max_shard))
-        settled.append(members.join(large, "cluster", "anti").withColumn("blocks", F.lit(1)))
+        sizes = members.where("NOT in_crowd").groupBy("cluster").agg(F.count("*").alias("size"))
+        large = stored(sizes.where(F.col("size") > max_shard))
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, settled).withColumn("block", F.pmod("draw", "blocks"))
-        crowded = members.join(large, "cluster")
-        sample = crowded.where(F.pmod(F.xxhash64("draw", "cluster"), "size") < FIT_VECTORS)
+            return _in_blocks(reduce(DataFrame.unionByName, settled, members), max_shard)
+        sample = members.join(large, "cluster").where(F.pmod(F.xxhash64("draw", "cluster"), "size") < FIT_VECTORS)
         splits = stored(sample.groupBy("cluster").applyInArrow(fit, "cluster string, size long, centres binary"))
-        tight = crowded.join(splits.select("cluster"), "cluster", "anti")
-        settled.append(tight.withColumn("blocks", F.ceil(F.col("size") / max_shard)).drop("size"))
-        members = stored(_split(crowded, splits, threshold, overlap))
-
-
-def _split(crowded: DataFrame, splits: DataFrame, threshold: float, overlap: float) -> DataFrame:
+        settled.append(members.join(splits, "cluster", "anti"))
+        members = stored(_split(members, splits, threshold, overlap))
+
+
+def _in_blocks(members: DataFrame, max_shard: int) -> DataFrame:
+    """Cut each cluster into blocks. Those of its main core come last, and do not meet each other."""
+    cores = stored(members.where("in_core").groupBy("node").agg(F.min("cluster").alias("core")))
+    members = members.join(cores, "node", "left")
+    parts = members.groupBy("cluster", "core").agg(F.count("*").alias("nodes"), F.count("core").alias("core_nodes"))
+    layouts = parts.groupBy("cluster").agg(
+        F.expr("max(struct(core_nodes, core)).core AS main_core"),
+        F.expr(f"ceil(max(core_nodes) / {max_shard}) AS core_blocks"),
+        F.expr(f"ceil((sum(nodes) - max(core_nodes)) / {max_shard}) AS other_blocks"),
+    )
+    return members.join(stored(layouts), "cluster").selectExpr(
+        *("cluster", "node", "draw", "vector", "core"),
+        "IF(core = main_core, other_blocks + pmod(draw, core_blocks), pmod(draw, other_blocks)) AS block",
+        "other_blocks + IF(core = main_core, 0, core_blocks) AS meets",
+    )
+
+
+def _split(members: DataFrame, splits: DataFrame, threshold: float, overlap: float) -> DataFrame:
     """Deal the vectors to the centres of their cluster, in portions that each get a copy of the centres."""
     portions = F.ceil(F.col("size") / ASSIGN_VECTORS)
-    rows = crowded.withColumn("portion", F.pmod("draw", portions)).drop("size")
-    copies = splits.select("cluster", "centres", F.explode(F.sequence(F.lit(0), portions - 1)).alias("portion"))
-
-    def assign(members: pa.Table, split: pa.Table) -> pa.Table:
-        members = members.drop_columns("portion")
-        if not len(members) or not len(split):
-            return members.slice(0, 0)
-        points, parent = vectors_of(members), split["cluster"][0].as_py()
+    rows = members.join(splits.drop("centres"), "cluster").withColumn("portion", F.pmod("draw", portions))
+    numbers = F.explode(F.sequence(F.lit(0), portions - 1))
+    copies = splits.select(F.col("cluster").alias("parent"), "centres", numbers.alias("number"))
+
+    def assign(portion: pa.Table, split: pa.Table) -> pa.Table:
+        if not len(portion):
+            return portion.select(columns)
+        points, parent = vectors_of(portion), split["parent"][0].as_py()
         centres = np.frombuffer(split["centres"][0].as_py()).reshape(-1, points.shape[1])
-        row, centre = np.nonzero(_memberships(points, centres, threshold, overlap))
-        names = pa.array([f"{number}/{parent}" for number in range(len(centres))])
-        return members.take(row).set_column(0, "cluster", names.take(centre))
+        if is_crowd := len(centres) == 1:
+            joins = _crowd_and_rest(points, centres[0], threshold)
+        else:
+            joins = _memberships(points, centres, threshold, overlap)
+        row, child = np.nonzero(joins)
+        names = pa.array([f"{number}/{parent}" for number in range(joins.shape[1])])
+        in_crowd = is_crowd & (child == 0)
+        dealt = portion.select(["node", "draw", "vector"]).take(row).columns
+        return pa.table([*dealt, names.take(child), in_crowd, in_crowd & ~joins[row, 1]], columns)
 
-    together = rows.groupBy("cluster", "portion").cogroup(copies.groupBy("cluster", "portion"))
-    return together.applyInArrow(assign, rows.drop("portion").schema)
+    columns = members.columns
+    together = rows.groupBy("cluster", "portion").cogroup(copies.groupBy("parent", "number"))
+    return together.applyInArrow(assign, members.schema)
 
 
 def _fit_centres(sample: pa.Table, threshold: float, overlap: float, max_shard: int) -> pa.Table:
-    """A row with the cluster's centres, or no row if they would not split it."""
+    """A row with the one centre of the cluster's crowd, or with several that split it. No row if there are neither."""
     points = vectors_of(sample.sort_by("draw"))
     centres = _spread_out(points, threshold, min(MAX_CENTRES, math.ceil(4 * sample["size"][0].as_py() / max_shard)))
     for _ in range(5):
         sums = np.eye(len(centres))[(points @ centres.T).argmax(axis=1)].T @ points
         centres = _spread_out(unit_rows(np.where(sums.any(axis=1)[:, None], sums, centres)), threshold, len(centres))
-    shares = _memberships(points, centres, threshold, overlap).mean(axis=0)
+    core_shares = [1 - _crowd_and_rest(points, centre, threshold)[:, 1].mean() for centre in centres]
+    if helps := max(core_shares) >= MIN_CORE_SHARE:
+        centres = centres[np.argmax(core_shares)]
+    else:
+        helps = (_memberships(points, centres, threshold, overlap).mean(axis=0) ** 2).sum() <= MAX_PAIR_SHARE
     row = sample.select(["cluster", "size"]).slice(0, 1).append_column("centres", pa.array([centres.tobytes()]))
-    return row.slice(0, int((shares**2).sum() <= MAX_PAIR_SHARE))
+    return row.slice(0, int(helps))
+
+
+def _crowd_and_rest(points: np.ndarray, centre: np.ndarray, threshold: float) -> np.ndarray:
+    """Two flags per point: whether it could link with any vector of the core, and whether it is outside the core."""
+    angles, reach, rounding = np.arccos(np.clip(points @ centre, -1, 1)), math.acos(threshold), 1e-6
+    return np.column_stack([angles <= 1.5 * reach + rounding, angles > reach / 2 - rounding])
 
 
 def _spread_out(points: np.ndarray, threshold: float, limit: int) -> np.ndarray:

@@ -72,7 +72,8 @@ def near_duplicate_vectors(
     expected = stored(_brute_force(nodes, audit_queries, threshold))
     for effort in (2**attempt for attempt in range(MAX_ATTEMPTS)):
         shards = stored(overlapping_shards(nodes, threshold, effort * overlap, max_shard))
-        found = stored(_search(shards, _union_graph(shards, nodes, degree, effort * beam), threshold, effort * beam))
+        graph = _union_graph(shards, nodes, degree, effort * beam)
+        found = stored(_search(shards, graph, threshold, effort * beam).unionByName(_core_links(graph)))
         degrees = stored(found.groupBy("node").agg(F.sum("nodes").alias("found"), F.sum("rows").alias("rows")))
         shares = F.least(F.coalesce("found", F.lit(0)) / F.col("expected"), F.lit(1.0))
         recall = expected.join(degrees, "node", "left").agg(F.coalesce(F.avg(shares), F.lit(1.0))).first()[0]
@@ -105,22 +106,32 @@ def _comparable(embeddings: DataFrame) -> DataFrame:
 
 
 def _union_graph(shards: DataFrame, nodes: DataFrame, degree: int, beam: int) -> DataFrame:
-    """Per node: its ``neighbours`` in the graphs of all its ``clusters``, and how many ``copies`` it stands for."""
+    """Per node: its ``neighbours`` in the graphs of all its ``clusters``, its ``core``, and its ``copies``."""
 
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("draw")
         edges = build_graph(vectors_of(members).astype(np.float32), degree, beam)
         neighbours = to_lists(members["node"].to_numpy()[np.nonzero(edges)[1]], bounds(edges.sum(axis=1)))
-        return members.select(["node", "cluster"]).append_column("neighbours", neighbours)
+        return members.select(["node"]).append_column("neighbours", neighbours)
 
-    lists = shards.groupBy("cluster", "block").applyInArrow(build, "node long, cluster string, neighbours array<long>")
-    united = lists.groupBy("node").agg(
+    hosts = shards.where("block < meets").groupBy("cluster", "block")
+    lists = hosts.applyInArrow(build, "node long, neighbours array<long>")
+    places = shards.select("node", "cluster", "core")
+    united = places.unionByName(lists, allowMissingColumns=True).groupBy("node").agg(
         F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"),
         F.collect_list("cluster").alias("clusters"),
+        F.min("core").alias("core"),
     )
     return stored(united.join(nodes.select("node", "copies"), "node"))
 
 
+def _core_links(graph: DataFrame) -> DataFrame:
+    """Rows like those of :func:`_search` for the links within each core, which hold by the triangle inequality."""
+    cores = graph.dropna(subset="core").groupBy("core").agg(F.min("node"), F.count("*"), F.sum("copies"))
+    members = graph.join(stored(cores.toDF("core", "linked", "all_nodes", "all_rows")), "core")
+    return members.selectExpr("node", "linked", "all_nodes - 1 AS nodes", "all_rows - copies AS rows")
+
+
 def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) -> DataFrame:
     """Per ``node`` and pair of blocks: how many ``nodes`` and ``rows`` it links with, and one it is ``linked`` to."""
 
@@ -138,8 +149,9 @@ def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) ->
         return pa.table(counts).filter(counts["nodes"] > 0)
 
     meetings = (
-        shards.join(graph, "node")
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+        shards.where("meets > 0")
+        .join(graph.drop("core"), "node")
+        .selectExpr("*", "explode(sequence(0, meets - 1)) AS other")
         .withColumns({"host": F.least("block", "other"), "guest": F.greatest("block", "other")})
     )
     tiles = meetings.groupBy("cluster", "host", "guest")
@@ -169,13 +181,14 @@ def _verified_links(members: pa.Table, threshold: float, beam: int) -> tuple[np.
 
 
 def _met_earlier(members: pa.Table) -> np.ndarray:
-    """For each pair, whether it also shares a cluster whose name sorts before this one, which then counts it."""
+    """For each pair, whether it is counted elsewhere: in a core, or in a cluster whose name sorts earlier."""
     lists = members["clusters"].combine_chunks()
     clusters = lists.flatten().dictionary_encode()
     belongs = np.zeros((len(members), len(clusters.dictionary)), np.float32)
     belongs[pc.list_parent_indices(lists), clusters.indices] = 1
     earlier = belongs[:, np.flatnonzero(pc.less(clusters.dictionary, members["cluster"][0]))]
-    return earlier @ earlier.T > 0
+    cores = members["core"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    return (earlier @ earlier.T > 0) | ((cores[:, None] == cores) & (cores >= 0))
 
 
 def _brute_force(nodes: DataFrame, audit_queries: int, threshold: float) -> DataFrame:
