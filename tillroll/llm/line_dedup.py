@@ -17,6 +17,7 @@ from tillroll.llm.documents import KEY, key_columns, unwrapped, wrapped
 from tillroll.llm.edit_distance import banded_distance, letter_sketch
 from tillroll.llm.expressions import let, record
 from tillroll.llm.steps import stored
+from tillroll.operators.joins import key_filter
 
 MAX_EDITS = 2
 # In a line this short, an edit or two makes another line and not a copy: "Chapter 3", "Chapter 14".
@@ -159,12 +160,12 @@ def _suspects(lines: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _with_text(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` lines with their ``place``, ``length`` and ``sketch``."""
+    """The ``wanted`` lines with their ``place``, ``length`` and ``sketch``. Other texts are not shuffled."""
 
     def pick(lines: Column) -> Column:
         return F.transform("numbers", lambda number: record(number=number, line=lines[number]))
 
-    texts = docs.select(*key_columns(), "text").join(wanted, KEY)
+    texts = docs.select(*key_columns(), "text").transform(key_filter(wanted, KEY)).join(wanted, KEY)
     picked = texts.select(*KEY, F.inline(let(F.split("text", "\n"), pick))).distinct()
     place, sketch = F.struct(*KEY, "number").alias("place"), letter_sketch(F.col("line")).alias("sketch")
     return picked.select(place, "line", F.length("line").alias("length"), sketch)
