@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_carries_extras, bag, numbered, prose
-from tillroll.llm import line_dedup, queries
-from tillroll.llm.edit_distance import banded_distance, letter_sketch
+from tillroll.llm import edit_join, line_dedup, queries
+from tillroll.llm.edit_distance import banded_distance, letter_pair_sketch, letter_sketch
 
 
 def levenshtein(left, right):
@@ -55,12 +55,14 @@ def test_the_banded_distance_and_the_sketch_agree_with_the_full_table(spark, thr
     ]
     pairs = [sorted((line, mutated(draw, line, draw.randint(0, 2 * threshold + 2))), key=len) for line in lines]
     shorter, longer = F.col("shorter"), F.col("longer")
-    flips = F.bit_count(letter_sketch(shorter).bitwiseXOR(letter_sketch(longer)))
+    flips = [F.bit_count(sketch(shorter).bitwiseXOR(sketch(longer))) for sketch in (letter_sketch, letter_pair_sketch)]
     frame = spark.createDataFrame(pairs, "shorter string, longer string")
-    for left, right, found, flipped in frame.select("*", banded_distance(shorter, longer, threshold), flips).collect():
+    rows = frame.select("*", banded_distance(shorter, longer, threshold), *flips).collect()
+    for left, right, found, letters, letter_pairs in rows:
         distance = levenshtein(left, right)
         assert found == min(distance, threshold + 1), (left, right)
-        assert not left or flipped + len(right) - len(left) <= 2 * distance
+        assert not left or letters + len(right) - len(left) <= 2 * distance
+        assert not left or letter_pairs + len(right) - len(left) <= 4 * distance
 
 
 @pytest.mark.parametrize(("max_edits", "min_chars", "tile_lines"), [(2, 12, 1000), (1, 1, 1000), (3, 1, 4)])
@@ -74,6 +76,25 @@ def test_the_join_equals_comparing_all_lines(spark, max_edits, min_chars, tile_l
     assert bag(line_dedup.dedup_lines(numbered(spark, texts), max_edits, min_chars, tile_lines)) == expected
 
 
+def logged(seed, digits):
+    """A line of a made-up log, with two fields that vary."""
+    user, visit = (random.Random(f"{seed} {field}").randrange(10**digits) for field in range(2))
+    return f"User {user} has signed in again, visit {visit}."
+
+
+def test_lines_of_one_template_lose_no_link_when_partitioned_again(spark):
+    texts = [logged(seed, 3) for seed in range(150)]
+    expected = compare_all_lines(texts, 2, 12)
+    assert 5 < sum(row[4] for row in expected) < 100
+    assert bag(line_dedup.dedup_lines(numbered(spark, texts), tile_lines=20)) == expected
+
+
+def test_a_template_leaves_only_small_buckets(spark):
+    lines = spark.createDataFrame([(seed, logged(seed, 9)) for seed in range(5000)], "entry long, line string")
+    sizes = edit_join._buckets(lines, 2, 100).where("is_indexed").groupBy("key").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 100
+
+
 def test_edits_at_both_ends_of_a_very_long_line(spark):
     line = LONG_TEXT.replace("\n", " ")
     docs = numbered(spark, [line, f"#{line[:-1]}!", f"?{line[1:500]}?{line[500:]}?"])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -23,9 +22,8 @@ def banded_distance(shorter: Column, longer: Column, threshold: int) -> Column:
     """
     if not 0 <= threshold <= MAX_THRESHOLD:
         raise ValueError(f"threshold must be from 0 to {MAX_THRESHOLD}")
-    pair = record(shorter=shorter, longer=longer)
-    cores = _without_common(_without_common(pair, F.left, F.right), F.right, F.left)
-    distance = let(cores, lambda core: _sweep_band(core["shorter"], core["longer"], threshold))
+    cores = _reversed_past_common_prefix(_reversed_past_common_prefix(F.array(shorter, longer)))
+    distance = let(cores, lambda core: _sweep_band(core[0], core[1], threshold))
     return F.when(F.length(longer) - F.length(shorter) > threshold, threshold + 1).otherwise(distance)
 
 
@@ -43,20 +41,36 @@ def letter_sketch(text: Column) -> Column:
     return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), count)
 
 
-def _without_common(pair: Column, end: Callable, other_end: Callable) -> Column:
-    """Both strings without the longest ``end`` that they share, which is found by bisection."""
+def letter_pair_sketch(text: Column) -> Column:
+    """Parities of 64 classes of neighbouring characters. An insertion flips at most three, a replacement four."""
 
-    def trim(both: Column) -> Column:
-        shorter, longer = both["shorter"], both["longer"]
+    def fold(letters: Column) -> Column:
+        classes = F.transform(letters, lambda letter, at: F.hash(F.get(letters, at - 1), letter).bitwiseAND(63))
+        one = F.lit(1).cast("long")
+        return F.aggregate(classes, one, lambda sketch, place: sketch.bitwiseXOR(shifted_left(one, place)))
+
+    return let(F.split(text, ""), fold)
+
+
+def common_prefix_length(first: Column, second: Column) -> Column:
+    """How many characters two strings share at their start, found by bisection."""
 
+    def bisect(both: Column) -> Column:
         def extend(common: Column, step: Column) -> Column:
-            return F.when(end(shorter, common + step) == end(longer, common + step), common + step).otherwise(common)
+            agree = F.left(both[0], common + step) == F.left(both[1], common + step)
+            return F.when(agree, common + step).otherwise(common)
 
-        def rest(common: Column) -> Column:
-            left, right = (other_end(text, F.length(text) - common) for text in (shorter, longer))
-            return record(shorter=left, longer=right)
+        return F.least(F.aggregate(powers_of_two(F.length(both[0])), F.lit(0), extend), F.length(both[0]))
+
+    return let(F.array(first, second), bisect)
+
+
+def _reversed_past_common_prefix(pair: Column) -> Column:
+    def trim(both: Column) -> Column:
+        def rests(common: Column) -> Column:
+            return F.transform(both, lambda text: F.reverse(F.substr(text, common + 1)))
 
-        return F.aggregate(powers_of_two(F.length(shorter)), F.lit(0), extend, rest)
+        return let(common_prefix_length(both[0], both[1]), rests)
 
     return let(pair, trim)
 

@@ -1,11 +1,7 @@
 """Removing lines that repeat an earlier line of the corpus up to a few edits, in Spark expressions alone.
 
-Exact copies are collapsed first. The distinct lines then go through a segment-partition join (Li et al., 2011):
-cut a line into ``max_edits + 1`` segments, and any line within ``max_edits`` holds one of them unchanged, close to
-the same place. So lines are indexed by length, segment number and segment, and each line probes that index with
-the few substrings that could match. Candidates are verified with a banded bit-parallel edit distance.
-
-The join runs on hashes first, which clears most lines without moving their text.
+Exact copies are collapsed first. The distinct lines then go through the segment-partition join of ``edit_join``.
+That join's index is first probed with hashes alone, which clears most lines without moving their text.
 """
 
 from __future__ import annotations
@@ -14,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import KEY, key_columns, unwrapped, wrapped
-from tillroll.llm.edit_distance import banded_distance, letter_sketch
+from tillroll.llm.edit_join import later_near_copies, probes
 from tillroll.llm.expressions import let, record
 from tillroll.llm.steps import stored
 from tillroll.operators.joins import key_filter
@@ -22,7 +18,7 @@ from tillroll.operators.joins import key_filter
 MAX_EDITS = 2
 # In a line this short, an edit or two makes another line and not a copy: "Chapter 3", "Chapter 14".
 MIN_CHARS = 12
-# Lines that share a segment are compared in tiles of about this many indexed lines.
+# No task compares a line with many more than this number of lines that share a segment with it.
 TILE_LINES = 1000
 
 
@@ -95,64 +91,28 @@ def _distinct_lines(docs: DataFrame, max_edits: int) -> DataFrame:
             F.xxhash64("line").alias("line_hash"),
             F.xxhash64("length", "line").alias("second_hash"),
             "length",
-            *_probe_keys(max_edits),
+            *[probe.key().alias(f"key_{number}") for number, probe in enumerate(probes(max_edits))],
             F.struct(*KEY, "number").alias("place"),
         )
     )
     return hashed.groupBy(*hashed.columns[:-1]).agg(F.min("place").alias("place")).drop("second_hash")
 
 
-def _probes(max_edits: int) -> dict[str, tuple[int, int, int]]:
-    """By column name, the substrings to look up: for a line how much shorter, which segment, shifted how far.
-
-    Some unchanged segment has no more edits before it than segments, nor after it, and that bounds its shift.
-    """
-    return {
-        f"key_{shorter_by}_{segment}_{shift + max_edits}": (shorter_by, segment, shift)
-        for shorter_by in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment
-    }
-
-
-def _probe_keys(max_edits: int) -> list[Column]:
-    keys = []
-    for name, (shorter_by, segment, shift) in _probes(max_edits).items():
-        length = f"(CAST(length AS BIGINT) - {shorter_by})"
-        start, end = (f"CAST({length} * {edge} DIV {max_edits + 1} AS INT)" for edge in (segment, segment + 1))
-        substring = f"substring(line, {start} + {shift + 1}, {end} - {start})"
-        keys.append(F.expr(f"xxhash64({length}, {segment}, {substring})").alias(name))
-    return keys
-
-
-def _each_key(max_edits: int, *, own_segments: bool) -> Column:
-    """One row per ``key`` that a line probes with, or is indexed under: the latter are its unshifted segments."""
-    probes = _probes(max_edits)
-    own = [name for name, (shorter_by, _, shift) in probes.items() if shorter_by == shift == 0]
-    return F.explode(F.array(*(own if own_segments else probes))).alias("key")
-
-
 def _near_copies(docs: DataFrame, lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
     """The ``place`` of each distinct line that is within ``max_edits`` of an earlier one."""
-    entries = lines.select("line_hash", _each_key(max_edits, own_segments=True))
-    index = stored(entries.groupBy("key").agg(F.count("*").alias("entries"), F.min("line_hash").alias("owner")))
-    suspects = stored(_with_text(docs, _suspects(lines, index, max_edits)))
-    crowded = index.select("key", F.ceil(F.col("entries") / tile_lines).alias("tiles")).where("tiles > 1")
+    return later_near_copies(_with_text(docs, _suspects(lines, max_edits)), max_edits, tile_lines)
 
-    pairs = _candidates(suspects, stored(crowded), max_edits)
-    for side in ("shorter", "longer"):
-        pairs = pairs.join(suspects.select(F.col("place").alias(side), F.col("line").alias(f"{side}_line")), side)
-    distance = banded_distance(F.col("shorter_line"), F.col("longer_line"), max_edits)
-    return pairs.where(distance <= max_edits).select(F.greatest("shorter", "longer").alias("place")).distinct()
 
-
-def _suspects(lines: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
+def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
     """Per document, the ``numbers`` of the lines that find another line in the index or are found by one.
 
     The index has one row per key, so no pairs arise. Where a key has several entries, each finds the others itself.
     """
-    hits = lines.select("line_hash", _each_key(max_edits, own_segments=False)).join(index, "key")
+    keys = {f"key_{number}": probe for number, probe in enumerate(probes(max_edits))}
+    own_keys = [name for name, probe in keys.items() if probe.is_own]
+    entries = lines.select("line_hash", F.explode(F.array(*own_keys)).alias("key"))
+    index = stored(entries.groupBy("key").agg(F.count("*").alias("entries"), F.min("line_hash").alias("owner")))
+    hits = lines.select("line_hash", F.explode(F.array(*keys)).alias("key")).join(index, "key")
     of_others = hits.where("entries > 1 OR owner <> line_hash")
     involved = of_others.selectExpr("explode(array(line_hash, owner)) AS line_hash")
     places = lines.join(involved.distinct(), "line_hash", "semi").select("place.*")
@@ -160,29 +120,11 @@ def _suspects(lines: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _with_text(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` lines with their ``place``, ``length`` and ``sketch``. Other texts are not shuffled."""
+    """The ``wanted`` lines as ``place`` and ``line``. Other texts are not shuffled."""
 
     def pick(lines: Column) -> Column:
         return F.transform("numbers", lambda number: record(number=number, line=lines[number]))
 
     texts = docs.select(*key_columns(), "text").transform(key_filter(wanted, KEY)).join(wanted, KEY)
     picked = texts.select(*KEY, F.inline(let(F.split("text", "\n"), pick))).distinct()
-    place, sketch = F.struct(*KEY, "number").alias("place"), letter_sketch(F.col("line")).alias("sketch")
-    return picked.select(place, "line", F.length("line").alias("length"), sketch)
-
-
-def _candidates(suspects: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
-    """The places of a ``shorter`` and a ``longer`` line that share a key, unless their letters rule them out."""
-    keyed = suspects.select("place", "length", "sketch", *_probe_keys(max_edits))
-
-    def side(name: str, own_segments: bool, tile: str) -> DataFrame:
-        line = F.struct("length", "place", "sketch").alias(name)
-        keys = keyed.select(line, _each_key(max_edits, own_segments=own_segments))
-        return keys.join(crowded, "key", "left").fillna(1, "tiles").selectExpr(name, "key", f"{tile} AS tile")
-
-    indexed = side("indexed", True, "pmod(xxhash64(indexed.place), tiles)")
-    probing = side("probing", False, "explode(sequence(0, tiles - 1))")
-    # The difference in length takes insertions, which flip one bit of the sketch where a replacement may flip two.
-    letters_agree = f"bit_count(indexed.sketch ^ probing.sketch) + probing.length - indexed.length <= {2 * max_edits}"
-    pairs = indexed.join(probing, ["key", "tile"]).where(f"{letters_agree} AND indexed < probing")
-    return stored(pairs.selectExpr("indexed.place AS shorter", "probing.place AS longer").distinct())
+    return picked.select(F.struct(*KEY, "number").alias("place"), "line")
