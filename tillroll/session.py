@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +20,9 @@ from tillroll.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PACKAGE_ARCHIVE = "tillroll-sources.zip"
+_SHIPPING = threading.Lock()
+
 T = TypeVar("T")
 
 
@@ -67,6 +74,21 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, for functions that run in their Python workers. It is sent once."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SHIPPING:
+        # A package that is no folder was given to spark-submit as an archive, which the executors have too.
+        if not package.is_dir() or any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
+            return
+        content, path = io.BytesIO(), f"{scratch_folder(spark, 'package')}/{_PACKAGE_ARCHIVE}"
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        files.create(spark, path, content.getvalue())
+        context.addPyFile(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +28,14 @@ def is_local(spark: SparkSession, path: str) -> bool:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Fails if it is already there."""
+    create(spark, path, b"")
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file. Fails if it is already there."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
