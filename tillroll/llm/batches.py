@@ -8,10 +8,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import whole_text
+from tillroll.session import ship_package
 
 # Working arrays take some tens of times the size of the text, so texts are handled in slices of about this size.
 SLICE_BYTES = 2 << 20
@@ -30,6 +31,7 @@ def over_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Co
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in text_slices(texts)])
 
+    ship_package(SparkSession.active())
     # The flag keeps the optimiser from evaluating the function once more for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text())
 

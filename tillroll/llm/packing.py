@@ -22,6 +22,7 @@ from tillroll.llm.batches import bounds, to_binary
 from tillroll.llm.documents import unwrapped, whole_text
 from tillroll.llm.steps import stored
 from tillroll.llm.tokenizing import END_ID, encoder, vocabulary_path
+from tillroll.session import ship_package
 
 CAPACITY = 2048
 
@@ -35,6 +36,7 @@ def cut_pieces(
     little-endian 32-bit numbers). A null or empty text is the end id alone. Every row counts as a document,
     also repeats and those with a null id. Other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     path = vocabulary_path(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import scratch_table, unless_set
+from tillroll.session import scratch_table, ship_package, unless_set
 
 _STEP_SETTINGS = {
     # Once a step's result is stored, nothing reads its shuffle files again.
@@ -18,6 +18,7 @@ _STEP_SETTINGS = {
 
 def step(spark: SparkSession) -> AbstractContextManager[None]:
     """Run the enclosed writes with small Arrow batches, and free their shuffle files when they end."""
+    ship_package(spark)
     return unless_set(spark, _STEP_SETTINGS)
 
 

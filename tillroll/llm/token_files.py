@@ -21,6 +21,7 @@ from tillroll.llm.documents import KEY, key_columns, whole_text
 from tillroll.llm.grammar import MIN_USES, Grammar, compress
 from tillroll.llm.steps import step
 from tillroll.llm.tokenizing import END_ID, encoder, vocabulary_path
+from tillroll.session import ship_package
 
 SHARD_TOKENS = 1 << 18
 
@@ -65,6 +66,7 @@ class TokenFiles:
     """The output of :func:`write_token_files`. Opening it reads one total per writing task."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        ship_package(spark)
         shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
         totals = shards.groupBy("part").agg(F.sum("n_tokens").alias("tokens")).toArrow().sort_by("part")
         before = pa.table({"part": totals["part"], "before": bounds(totals["tokens"].to_numpy())[:-1]})
