@@ -1,6 +1,7 @@
 """Whole runs, resuming them, and the command line."""
 
 from dataclasses import replace
+from fractions import Fraction
 from pathlib import Path
 from threading import Barrier
 
@@ -10,9 +11,11 @@ import pytest
 from tests import samples
 from tests.comparing import QUERIES, STATEMENTS, assert_same_rows, csv_records, run_sql
 from tillroll import cli
+from tillroll.functions.campaigns import campaign_rules
+from tillroll.functions.rules import Rules
 from tillroll.models.training import Ensemble, TrainingSettings
 from tillroll.operators.labels import LABELLED_COLUMNS, segment_and_label
-from tillroll.operators.marketing import MASTER_COLUMNS
+from tillroll.operators.marketing import MASTER_COLUMNS, Playbook
 from tillroll.operators.periods import find_cutoff
 from tillroll.operators.star_schema import valid_sales
 from tillroll.plans.runs import Settings, Stage, full_run, run_stages
@@ -164,6 +167,18 @@ def test_jobs_run_one_at_a_time_share_the_holdout_and_insist_on_their_inputs(spa
     assert_same_rows(warehouse.read(PREDICTIONS).select(*LABELLED_COLUMNS), expected)
 
 
+def test_the_options_of_a_run_reach_its_settings(spark, tmp_path, monkeypatch):
+    received = []
+    monkeypatch.setattr(cli.runs, "full_run", lambda *arguments: received.append(arguments[4]))
+    (tmp_path / "rules.json").write_text('{"levels": 3, "personas": {"cases": [], "otherwise": "Anyone"}}')
+    options = "--forest-trees 1 --forest-depth 2 --boosting-trees 3 --boosting-depth 4 --boosting-rate 0.5"
+    options += f" --test-share 1/3 --seed 6 --bins 7 --campaign-threshold 8 --rules {tmp_path / 'rules.json'}"
+    cli.main(["run", "--warehouse", str(tmp_path), "--workbooks", str(tmp_path), *options.split()])
+    training = TrainingSettings(Fraction(1, 3), 6, Ensemble("forest", 1, 2), Ensemble("boosting", 3, 4, 0.5))
+    playbook = Playbook(3, Rules([], "Anyone"), campaign_rules(8))
+    assert received == [Settings(bins=7, training=training, playbook=playbook)]
+
+
 def test_merge_stream_and_query_commands(spark, tiny_dir, tmp_path, warehouse):
     history, feed = f"{tiny_dir}/raw_transactions.parquet", f"{tiny_dir}/transaction_feed.parquet"
     cli.main(["merge", "customers", "--warehouse", warehouse.root, "--history", history, "--feed", feed])

@@ -1,7 +1,11 @@
 """Tables, CSV exports, commit tables and scratch space."""
 
 import itertools
+import os
+import subprocess
+import sys
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -95,3 +99,22 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_workers_get_the_package_and_the_local_scratch_folder_goes_with_the_application(tmp_path):
+    program = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+from tillroll.session import build_session, shared_folder, ship_package
+spark = build_session()
+ship_package(spark)
+ship_package(spark)
+names = spark.sparkContext.range(1, numSlices=1).map(lambda _: __import__("tillroll").__name__)
+print(names.first(), shared_folder(spark))
+"""
+    isolated = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    # An empty folder of settings, so that the installation's own cannot name a shared folder.
+    isolated |= {"TMPDIR": str(tmp_path), "SPARK_CONF_DIR": str(tmp_path)}
+    done = subprocess.run([sys.executable, "-c", program], cwd=tmp_path, env=isolated, capture_output=True, timeout=300)
+    assert done.stdout.startswith(b"tillroll ") and f"{tmp_path}/tillroll-".encode() in done.stdout, done.stderr
+    assert not list(tmp_path.glob("tillroll-*"))

@@ -28,7 +28,7 @@ _STANDINGS = (
 
 @dataclass(frozen=True)
 class Task:
-    """What to learn: the ``actual`` column, which has ``classes`` or none, and how predictions of it are judged."""
+    """What to learn: the ``actual`` column, which has ``classes`` or none, and how predictions of it are scored."""
 
     actual: str
     classes: int

@@ -156,7 +156,7 @@ def _decimal(cell: Column, data_type: str) -> Column:
 
 
 def _plain_digits(cell: Column) -> Column:
-    """A whole number written out, or null. It is judged by its digits, since a double would round a fraction away."""
+    """A whole number written out, or null. It is told by its digits, since a double would round a fraction away."""
     sign, whole, fraction, exponent = (F.regexp_extract(cell.text, _NUMBER_PARTS, part) for part in (1, 2, 3, 4))
     significant = F.regexp_replace(F.concat(whole, fraction), "(?<!0)0+$", "")
     point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
