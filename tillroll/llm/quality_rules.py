@@ -44,7 +44,7 @@ def assess(docs: DataFrame, labeller: LineLabeller = RULES, min_content_share: f
     in 8-word windows that occur more than once. A text has ``base_failed`` with under 20 words or over 30% repeated
     ones. Otherwise it is ``kept`` if content lines hold at least ``min_content_share`` of its word characters.
 
-    A null or wordless text counts zero everywhere and fails. Each row is judged alone, so repeats and null ids
+    A null or wordless text counts zero everywhere and fails. Each row is assessed alone, so repeats and null ids
     need no care. Input columns with the names of the results are replaced.
     """
     rows = docs.select(F.struct("*").alias("row"), _assessment(labeller, min_content_share).alias("result"))
