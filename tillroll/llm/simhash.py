@@ -112,22 +112,19 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def _cells(fingerprints: DataFrame, parts: int, max_cell: int) -> DataFrame:
     """Each fingerprint in its cells: those who share the ``value`` of the bits in ``mask``."""
-    spark = fingerprints.sparkSession
-    crowded, masks, settled = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
-    while masks:
-        # The masks depend on the depth alone, which ends once the free bits cannot tell ``max_cell`` values apart.
-        finer = pa.table({"mask": masks, "finer": [_finer_masks(mask, parts) for mask in masks]})
-        cells = (
-            crowded.join(F.broadcast(spark.createDataFrame(finer)), "mask")
-            .select("fingerprint", F.explode("finer").alias("mask"))
-            .selectExpr("mask", "fingerprint & mask AS value", "fingerprint")
-        )
+    uncut, settled = fingerprints.withColumn("finer", F.lit(_finer_masks(0, parts)).cast("array<long>")), []
+    while True:
+        masked = uncut.select("fingerprint", F.explode("finer").alias("mask"))
+        cells = masked.selectExpr("mask", "fingerprint & mask AS value", "fingerprint")
         oversized = stored(cells.groupBy("mask", "value").count().where(F.col("count") > max_cell).drop("count"))
+        # The masks depend on the depth alone, which ends once the free bits cannot tell ``max_cell`` values apart.
         masks = [mask for (mask,) in oversized.select("mask").distinct().collect()]
+        if not masks:
+            return reduce(DataFrame.unionByName, settled, cells)
         settled.append(cells.join(oversized, ["mask", "value"], "anti"))
-        if masks:
-            crowded = stored(cells.join(oversized, ["mask", "value"], "semi"))
-    return reduce(DataFrame.unionByName, settled)
+        crowded = stored(cells.join(oversized, ["mask", "value"], "semi"))
+        finer = pa.table({"mask": masks, "finer": [_finer_masks(mask, parts) for mask in masks]})
+        uncut = crowded.join(F.broadcast(fingerprints.sparkSession.createDataFrame(finer)), "mask")
 
 
 def _finer_masks(mask: int, parts: int) -> list[int]:
