@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -92,11 +93,14 @@ def test_a_failed_audit_widens_the_search_or_ends_in_an_error(spark, monkeypatch
     draw = np.random.default_rng(3)
     originals = unit_rows(draw.normal(size=(400, 64)))
     vectors, labels = np.vstack([originals, turned(draw, originals, np.full(400, 0.935))]), np.zeros(800, int)
-    rows, _, _ = search_and_compare(spark, vectors, labels, max_shard=300, overlap=0.15)
-    assert np.mean([row.n_links for row in rows]) >= 0.95
+    # Centres that were fitted on both vectors of a pair would hardly ever part them.
+    narrow = partial(search_and_compare, spark, vectors, labels, max_shard=400, overlap=0.25, fit_vectors=60)
+    rows, _, _ = narrow(min_recall=0)
+    assert pytest.approx(rows[0].audit_recall) == np.mean([row.n_links for row in rows]) < 0.9
+    assert np.mean([row.n_links for row in narrow()[0]]) >= 0.95
     monkeypatch.setattr(embedding_dedup, "MAX_ATTEMPTS", 1)
     with pytest.raises(embedding_dedup.RecallError):
-        search_and_compare(spark, vectors, labels, max_shard=300, overlap=0.15)
+        narrow()
 
 
 def test_odd_rows_and_an_empty_table(spark, vacant_dir):

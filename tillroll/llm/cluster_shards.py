@@ -37,7 +37,9 @@ def vectors_of(rows: pa.Table) -> np.ndarray:
     return unit_rows(to_matrix(rows["vector"], len(rows["vector"][0])))
 
 
-def overlapping_shards(nodes: DataFrame, threshold: float, overlap: float, max_shard: int) -> DataFrame:
+def overlapping_shards(
+    nodes: DataFrame, threshold: float, overlap: float, max_shard: int, fit_vectors: int = FIT_VECTORS
+) -> DataFrame:
     """Each ``node``, with its ``draw`` and ``vector``, in each of its final ``cluster``s.
 
     Also gives the one ``core`` that the node belongs to, if any, and its ``block`` in the cluster, which has to meet
@@ -55,7 +57,7 @@ def overlapping_shards(nodes: DataFrame, threshold: float, overlap: float, max_s
         large = stored(sizes.where(F.col("size") > max_shard))
         if large.isEmpty():
             return _in_blocks(reduce(DataFrame.unionByName, settled, members), max_shard)
-        sample = members.join(large, "cluster").where(F.pmod(F.xxhash64("draw", "cluster"), "size") < FIT_VECTORS)
+        sample = members.join(large, "cluster").where(F.pmod(F.xxhash64("draw", "cluster"), "size") < fit_vectors)
         splits = stored(sample.groupBy("cluster").applyInArrow(fit, "cluster string, size long, centres binary"))
         settled.append(members.join(splits, "cluster", "anti"))
         members = stored(_split(members, splits, threshold, overlap))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import bounds, to_lists
-from tillroll.llm.cluster_shards import overlapping_shards, vectors_of
+from tillroll.llm.cluster_shards import FIT_VECTORS, overlapping_shards, vectors_of
 from tillroll.llm.components import component_roots
 from tillroll.llm.forests import merge_trees
 from tillroll.llm.proximity_graph import build_graph, greedy_search, medoids, pair_cosines, range_search
@@ -45,6 +45,7 @@ def near_duplicate_vectors(
     beam: int = 16,
     overlap: float = 1.0,
     max_shard: int = 1024,
+    fit_vectors: int = FIT_VECTORS,
     audit_queries: int = AUDIT_QUERIES,
     min_recall: float = MIN_RECALL,
 ) -> DataFrame:
@@ -53,7 +54,8 @@ def near_duplicate_vectors(
     Rows link if their labels are equal and their cosine is at least ``threshold``; no link is false. ``component_id``
     is the smallest id reachable by links, and that row is ``kept``. ``audit_recall`` is the mean share of their true
     links that was found for ``audit_queries`` vectors, which are compared with all others. While it is under
-    ``min_recall``, the search is repeated with twice the ``overlap`` and ``beam``.
+    ``min_recall``, the search is repeated with twice the ``overlap`` and ``beam``. Clusters above ``max_shard`` are
+    split around centres that are fitted on about ``fit_vectors`` of their vectors; every vector is then indexed.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a null or non-finite
     number. Vectors of different lengths never link. Repeated rows are copies, linked with each other. A null id is
@@ -71,7 +73,7 @@ def near_duplicate_vectors(
     )
     expected = stored(_brute_force(nodes, audit_queries, threshold))
     for effort in (2**attempt for attempt in range(MAX_ATTEMPTS)):
-        shards = stored(overlapping_shards(nodes, threshold, effort * overlap, max_shard))
+        shards = stored(overlapping_shards(nodes, threshold, effort * overlap, max_shard, fit_vectors))
         graph = _union_graph(shards, nodes, degree, effort * beam)
         found = stored(_search(shards, graph, threshold, effort * beam).unionByName(_core_links(graph)))
         degrees = stored(found.groupBy("node").agg(F.sum("nodes").alias("found"), F.sum("rows").alias("rows")))
