@@ -199,6 +199,8 @@ def test_every_file_of_a_folder_gets_a_verdict(spark, tmp_path, warehouse):
 def test_any_sheet_is_read_in_bounded_memory_and_each_row_by_one_share(monkeypatch, form):
     monkeypatch.setattr(xlsx, "BLOCK_BYTES", 4099)
     parts, sheet = workbook_parts(yearly_sheets([[row, *ROW[1:]] for row in range(3000)])), "xl/worksheets/s0.xml"
+    anchor = '<from xmlns:d="drawing"><d:row>1</d:row></from>'
+    parts[sheet] = parts[sheet].replace("</sheetData>", f"</sheetData>{anchor}")
     if form == "commented":
         parts[sheet] = parts[sheet].replace("<sheetData>", "<!-- </row> --><sheetData>")
     elif form != "plain":

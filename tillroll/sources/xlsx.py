@@ -134,12 +134,14 @@ class Workbook:
     def _blocks(self, part: str) -> Iterator[tuple[int, bytes, bool]]:
         """Small pieces of sheet XML, each with the number of its block and whether it ends that block.
 
-        Blocks end with rows. None ends in UTF-16, or after a comment or the like, which could imitate a row's end.
+        Blocks end with rows. None ends where a row's end could be imitated: in UTF-16, after a comment or the
+        like, or after the second tag of ``sheetData``.
         """
-        stream, number, can_cut, carried = self._archive.open(part), 0, True, b""
+        stream, number, tags, can_cut, carried = self._archive.open(part), 0, 0, True, b""
         while chunk := stream.read(BLOCK_BYTES):
             markup = carried + chunk if carried else chunk.replace(b"<?xml ", b"", 1)
-            can_cut, carried = can_cut and not any(mark in markup for mark in (b"<!", b"<?", b"\0")), chunk[-1:]
+            tags, carried = tags + markup.count(b"sheetData"), chunk[-8:]
+            can_cut = can_cut and tags < 2 and not any(mark in markup for mark in (b"<!", b"<?", b"\0"))
             if can_cut and (rows := _UP_TO_LAST_ROW_END.match(chunk)):
                 yield number, rows[0], True
                 number, chunk = number + 1, chunk[rows.end() :]
