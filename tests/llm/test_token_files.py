@@ -37,6 +37,12 @@ def test_encoding_word_by_word_changes_no_id(tokenize, texts):
     assert [part.tolist() for part in np.split(ids, edges[1:-1])] == [tokenize(text) for text in texts]
 
 
+def test_every_latin_character_is_encoded_alike_inside_a_word(tokenize):
+    texts = [f"to a{chr(point)}b {chr(point)}" for point in range(0x180)]
+    ids, edges = encoder(vocabulary_path()).encode(pa.array(texts), 0)
+    assert [part.tolist() for part in np.split(ids, edges[1:-1])] == [tokenize(text) for text in texts]
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "It's  SPLIT, otherwise.!"
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids

@@ -94,8 +94,7 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
         is_open, remains = np.zeros(len(symbols), bool), np.ones(len(symbols), bool)
         is_open[places] = is_open[replaced - 1] = True
         remains[replaced + 1] = False
-        remaining = np.flatnonzero(remains)
-        symbols, places = symbols[remaining], np.flatnonzero(is_open[remaining[:-1]])
+        symbols, places = symbols[remains], np.flatnonzero(is_open[remains][:-1])
     return Grammar(alphabet, np.concatenate(rules), lengths[len(alphabet) :], symbols)
 
 

@@ -7,7 +7,9 @@ Remembering the words is several times faster than encoding running text, and gi
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from codecs import charmap_decode
 from functools import lru_cache
 from string import ascii_letters
 
@@ -36,6 +38,12 @@ _VISIBLE = _byte_set(bytes(range(0x21, 0x7F)))
 # First bytes of the two-byte characters from U+00C0 on, none of which is white space.
 _VISIBLE_LEAD = _byte_set(bytes(range(0xC3, 0xE0)))
 
+# Letters of ASCII and Latin-1, after at most one space. The tokenizer would pass such a word to its model whole.
+_PLAIN_WORD = re.compile(rb" ?[A-Za-z]*(?:\xc3[\x80-\x96\x98-\xb6\xb8-\xbf][A-Za-z]*)*")
+# A byte-level vocabulary spells printable bytes as Latin-1, and the others in turn from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 
 def vocabulary_path(path: str | None = None) -> str:
     """``path``, or else the default vocabulary in the folder ``TOKENIZER_DIR``. Every worker must have the file."""
@@ -51,6 +59,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_words = _ends_tokens_with_words(self._tokenizer)
         self._known: dict[bytes, bytes] = {}
 
@@ -78,13 +87,17 @@ class Encoder:
         # The words met first tend to be the frequent ones, so the latest make room.
         for _ in range(min(len(self._known), len(self._known) + len(new) - REMEMBERED_WORDS)):
             self._known.popitem()
-        spelled = [words[place].decode(errors="replace") for place in new]
-        for place, encoding in zip(new, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-            packed[place] = array("I", encoding.ids).tobytes()
+        for place in new:
+            packed[place] = array("I", self._ids(words[place])).tobytes()
             if len(words[place]) <= LONGEST_REMEMBERED_WORD:
                 self._known[words[place]] = packed[place]
         return pa.array(packed, pa.large_binary())
 
+    def _ids(self, word: bytes) -> list[int]:
+        if self._by_words and _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(charmap_decode(word, "strict", _BYTE_SPELLING)[0])]
+        return self._tokenizer.encode_batch_fast([word.decode(errors="replace")], add_special_tokens=False)[0].ids
+
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> Encoder:
@@ -105,8 +118,8 @@ def _ends_tokens_with_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     if tokenizer.normalizer is not None or not isinstance(splitter, pre_tokenizers.ByteLevel):
         return False
-    spans_a_cut = [
-        token.lstrip or token.rstrip or token.single_word or _CUT_BEFORE[list(token.content.encode())].any()
-        for token in tokenizer.get_added_tokens_decoder().values()
-    ]
-    return splitter.use_regex and not splitter.add_prefix_space and not any(spans_a_cut)
+    for token in tokenizer.get_added_tokens_decoder().values():
+        content, sees_neighbours = token.content.encode(), token.lstrip or token.rstrip or token.single_word
+        if sees_neighbours or _CUT_BEFORE[list(content)].any() or _PLAIN_WORD.fullmatch(content):
+            return False
+    return splitter.use_regex and not splitter.add_prefix_space
