@@ -103,6 +103,11 @@ def test_a_failed_audit_widens_the_search_or_ends_in_an_error(spark, monkeypatch
         narrow()
 
 
+def test_an_audit_that_sees_no_link_claims_no_recall(spark):
+    apart = spark.createDataFrame(pa.table({"vec_id": range(3), "embedding": from_matrix(np.eye(3)), "label": [0] * 3}))
+    assert bag(embedding_dedup.near_duplicate_vectors(apart), "n_links", "audit_recall") == Counter({(0, None): 3})
+
+
 def test_odd_rows_and_an_empty_table(spark, vacant_dir):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]] * 2
     rows = [

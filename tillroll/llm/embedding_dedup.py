@@ -53,9 +53,10 @@ def near_duplicate_vectors(
 
     Rows link if their labels are equal and their cosine is at least ``threshold``; no link is false. ``component_id``
     is the smallest id reachable by links, and that row is ``kept``. ``audit_recall`` is the mean share of their true
-    links that was found for ``audit_queries`` vectors, which are compared with all others. While it is under
-    ``min_recall``, the search is repeated with twice the ``overlap`` and ``beam``. Clusters above ``max_shard`` are
-    split around centres that are fitted on about ``fit_vectors`` of their vectors; every vector is then indexed.
+    links that was found for ``audit_queries`` vectors, which are compared with all others, or null if they link with
+    no different vector. While it is under ``min_recall``, the search is repeated with twice the ``overlap`` and
+    ``beam``. Clusters above ``max_shard`` are split around centres that are fitted on about ``fit_vectors`` of their
+    vectors; every vector is then indexed.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a null or non-finite
     number. Vectors of different lengths never link. Repeated rows are copies, linked with each other. A null id is
@@ -78,8 +79,8 @@ def near_duplicate_vectors(
         found = stored(_search(shards, graph, threshold, effort * beam).unionByName(_core_links(graph)))
         degrees = stored(found.groupBy("node").agg(F.sum("nodes").alias("found"), F.sum("rows").alias("rows")))
         shares = F.least(F.coalesce("found", F.lit(0)) / F.col("expected"), F.lit(1.0))
-        recall = expected.join(degrees, "node", "left").agg(F.coalesce(F.avg(shares), F.lit(1.0))).first()[0]
-        if recall >= min_recall:
+        recall = expected.join(degrees, "node", "left").agg(F.avg(shares)).first()[0]
+        if recall is None or recall >= min_recall:
             break
     else:
         raise RecallError(f"The audit found a recall of {recall:.3f}; raise degree or max_shard")
@@ -93,7 +94,7 @@ def near_duplicate_vectors(
         F.expr("coalesce(copies - 1, 0) + coalesce(rows, 0)").alias("n_links"),
         component_id.alias("component_id"),
         F.coalesce(F.col("vec_id") == component_id, F.lit(False)).alias("kept"),
-        F.lit(recall).alias("audit_recall"),
+        F.lit(recall).cast("double").alias("audit_recall"),
     )
 
 
