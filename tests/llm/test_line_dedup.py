@@ -91,10 +91,29 @@ def test_lines_of_one_template_lose_no_link_when_partitioned_again(spark):
 
 def test_a_template_leaves_only_small_buckets(spark):
     lines = spark.createDataFrame([(seed, logged(seed, 9)) for seed in range(5000)], "entry long, line string")
-    sizes = edit_join._buckets(lines, 2, 100).where("is_indexed").groupBy("key").count()
+    buckets = edit_join._buckets(lines.withColumn("is_open", F.lit(True)), 2, 100)
+    sizes = buckets.where("is_indexed").groupBy("key").count()
     assert sizes.agg(F.max("count")).first()[0] <= 100
 
 
+def test_a_crowd_of_near_copies_is_settled_without_meeting_itself(spark, monkeypatch):
+    draw, original = random.Random(0), prose(0, 12)
+    variants = list(dict.fromkeys([original, *(mutated(draw, original, 2) for _ in range(4000))]))
+    # The strays share a segment with the crowd, but are close only to each other.
+    strays = [f"{original[:-6]}######", f"{original[:-6]}#####?"]
+    meetings, counts = edit_join._meetings, []
+
+    def counted(*arguments):
+        pairs = meetings(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(edit_join, "_meetings", counted)
+    kept = line_dedup.drop_repeated_lines(numbered(spark, [*variants, *strays]), tile_lines=20)
+    assert bag(kept, "text") == Counter([(original,), (strays[0],)])
+    assert sum(counts) < 20 * len(variants)
+
+
 def test_edits_at_both_ends_of_a_very_long_line(spark):
     line = LONG_TEXT.replace("\n", " ")
     docs = numbered(spark, [line, f"#{line[:-1]}!", f"?{line[1:500]}?{line[500:]}?"])

@@ -4,8 +4,10 @@ Cut a line into ``max_edits + 1`` segments, and any line within ``max_edits`` ho
 the same place. So lines are indexed by length, segment number and segment, and each line probes that index with
 the few substrings that could match. Candidates are verified with a banded bit-parallel edit distance.
 
-Lines from one template crowd into one bucket. Two of them are close only if they still are without what the whole
-bucket shares, so such a bucket is partitioned again on the rest. Where that does not pay, it is cut into tiles.
+Near copies of one line crowd into one bucket, and so do lines from one template. The near copies of the bucket's
+earliest line are settled with one comparison each, and settled lines never meet each other. Two lines of a template
+are close only if they still are without what the whole bucket shares, so a bucket with many open lines is
+partitioned again on the rest. Where that does not pay, it is cut into tiles.
 """
 
 from __future__ import annotations
@@ -65,47 +67,64 @@ def probes(max_edits: int) -> list[Probe]:
 def later_near_copies(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
     """Of distinct rows of ``place`` and ``line``, each ``place`` within ``max_edits`` of one with a smaller place.
 
-    One true link settles a line. So each is first tried against its likeliest candidate alone, which is chosen
-    where the candidates arise, and only the lines that remain are tried against all theirs.
+    One true link settles a line, so the cheapest tries come first: the earliest line of a crowded bucket, then the
+    likeliest candidate, which is chosen where the candidates arise. Only the lines that remain try all theirs.
     """
     line = F.col("line")
     sketched = record(
         length=F.length(line), place=F.col("place"), letters=letter_sketch(line), pairs=letter_pair_sketch(line)
     )
     lines = stored(lines.select(sketched.alias("entry"), "line"))
-    buckets = stored(_buckets(lines, max_edits, tile_lines))
+    is_listed = F.col("entry.place") == F.col("place")
+    followers = stored(_verified(_with_earliest(lines, max_edits, tile_lines), lines, max_edits).distinct())
 
-    candidates = _candidates(buckets.withColumn("is_settled", F.lit(False)), max_edits)
-    likeliest = candidates.groupBy("later").agg(F.min(F.struct("flips", "shorter", "longer")).alias("best"))
-    settled = stored(_verified(likeliest.select("later", "best.*"), lines, max_edits))
-    marked = buckets.join(settled, F.col("entry.place") == F.col("place"), "left")
-    remaining = _candidates(marked.withColumn("is_settled", F.col("place").isNotNull()), max_edits)
-    return settled.union(_verified(remaining.distinct(), lines, max_edits).distinct())
+    unsettled = lines.join(followers, is_listed, "left").selectExpr("entry", "line", "place IS NULL AS is_open")
+    buckets = stored(_buckets(unsettled, max_edits, tile_lines))
+    likeliest = stored(_likeliest(_candidates(buckets, max_edits, tile_lines)))
+    settled = stored(_verified(likeliest, lines, max_edits))
+
+    doubtful = stored(likeliest.where("has_others").selectExpr("later AS place").join(settled, "place", "anti"))
+    marked = buckets.join(doubtful, is_listed, "left").withColumn("is_open", F.col("place").isNotNull())
+    remaining = _candidates(marked.transform(key_filter(marked.where("is_open"), ["key"])), max_edits, tile_lines)
+    return followers.union(settled).union(_verified(remaining.distinct(), lines, max_edits).distinct())
 
 
 def _buckets(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
-    """Each ``entry`` under each ``key`` that it probes, whether it ``is_indexed`` there, and the key's ``tiles``."""
-    rows, final = lines.selectExpr("entry", "line", "0L AS parent", "true AS is_indexed"), []
+    """Each ``entry`` under each ``key`` that it probes, whether it ``is_indexed`` there, and if that ``is_crowded``."""
+    rows, final = _in_one_bucket(lines), []
     while True:
         keyed = _keyed(rows, max_edits)
-        sizes = keyed.where("is_indexed").groupBy("key").agg(F.ceil(F.count("*") / tile_lines).alias("tiles"))
-        crowded = stored(sizes.where("tiles > 1"))
-        tiled = keyed.join(crowded, "key", "left").selectExpr("key", "entry", "is_indexed", "nvl(tiles, 1) AS tiles")
+        crowded = _crowded_keys(keyed.where("is_indexed"), tile_lines)
+        flagged = keyed.join(crowded, "key", "left").fillna(False, "is_crowded").drop("parent", "rest")
         if crowded.isEmpty():
-            return reduce(DataFrame.union, final, tiled)
-        inside = keyed.transform(key_filter(crowded, ["key"])).join(crowded, "key", "semi")
-        rows = _stripped(stored(inside.selectExpr("entry", "rest AS line", "key AS parent", "is_indexed")))
-        divisible = stored(_divisible(rows, max_edits))
-        final.append(tiled.join(divisible.toDF("key"), "key", "anti"))
+            return reduce(DataFrame.unionByName, final, flagged)
+        inside = _within(keyed, crowded).selectExpr("entry", "rest AS line", "key AS parent", "is_indexed", "is_open")
+        rows = _stripped(stored(inside))
+        divisible = stored(_divisible(rows, max_edits, tile_lines))
+        final.append(flagged.join(divisible.toDF("key"), "key", "anti"))
         rows = stored(rows.join(divisible, "parent", "semi"))
 
 
+def _in_one_bucket(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr("*", "0L AS parent", "true AS is_indexed")
+
+
+def _crowded_keys(keyed: DataFrame, tile_lines: int) -> DataFrame:
+    sizes = keyed.groupBy("key").agg((F.count("*") > tile_lines).alias("is_crowded"))
+    return stored(sizes.where("is_crowded"))
+
+
+def _within(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    return keyed.transform(key_filter(keys, ["key"])).join(keys, "key", "semi")
+
+
 def _keyed(rows: DataFrame, max_edits: int) -> DataFrame:
     keys = [
         record(key=F.xxhash64("parent", probe.key()), is_indexed=F.col("is_indexed") & probe.is_own, rest=probe.rest())
         for probe in probes(max_edits)
     ]
-    return rows.withColumn("length", F.length("line")).select("entry", "parent", F.inline(F.array(*keys)))
+    carried = rows.drop("line", "is_indexed").columns
+    return rows.withColumn("length", F.length("line")).select(*carried, F.inline(F.array(*keys)))
 
 
 def _stripped(rows: DataFrame) -> DataFrame:
@@ -117,30 +136,57 @@ def _stripped(rows: DataFrame) -> DataFrame:
     return rows.join(stored(shared), "parent").withColumn("line", middle).select(*rows.columns)
 
 
-def _divisible(rows: DataFrame, max_edits: int) -> DataFrame:
-    """The ``parent`` buckets whose lines are long enough to cut again, without adding many pairs."""
+def _divisible(rows: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+    """The ``parent`` buckets with many open lines that are long enough to cut again, without adding many pairs."""
     pairs = F.expr("double(count_if(is_indexed)) * count(*) AS pairs")
     after = _keyed(rows, max_edits).groupBy("parent", "key").agg(pairs).groupBy("parent").agg(F.sum("pairs"))
-    before = rows.groupBy("parent").agg(pairs, F.min(F.length("line")).alias("shortest"))
+    is_worth_it = (F.min(F.length("line")) > max_edits) & (F.count_if("is_open") > tile_lines)
+    before = rows.groupBy("parent").agg(pairs, is_worth_it.alias("is_worth_it"))
     both = before.join(after.toDF("parent", "pairs_after"), "parent")
-    return both.where(f"shortest > {max_edits} AND pairs_after <= {MAX_PAIR_GROWTH} * pairs").select("parent")
+    return both.where(f"is_worth_it AND pairs_after <= {MAX_PAIR_GROWTH} * pairs").select("parent")
+
+
+def _with_earliest(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+    """Candidates that pair each line of a crowded bucket with the bucket's earliest line."""
+    keyed = _keyed(_in_one_bucket(lines), max_edits)
+    crowds = stored(_within(keyed, _crowded_keys(keyed, tile_lines)).select("key", "entry"))
+    earliest = stored(crowds.groupBy("key").agg(F.min_by("entry", "entry.place").alias("earliest")))
+    pairs = crowds.join(earliest, "key").selectExpr("least(entry, earliest) AS a", "greatest(entry, earliest) AS b")
+    return _plausible(pairs, max_edits, "a < b").distinct()
+
+
+def _candidates(buckets: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+    """Candidates of an indexed and a probing line in one bucket, where the later of the two ``is_open``."""
+    is_wanted = "a < b AND IF(a.place > b.place, a_is_open, is_open)"
+    return _plausible(_meetings(buckets, tile_lines), max_edits, is_wanted)
+
+
+def _meetings(buckets: DataFrame, tile_lines: int) -> DataFrame:
+    """Indexed entries ``a`` joined to probing ones ``b``. Open lines fill the first tiles; others probe only those."""
+    sizes = {"open_tiles": F.count_if("is_open"), "other_tiles": F.count_if(~F.col("is_open"))}
+    tiles = [F.greatest(F.ceil(size / tile_lines), F.lit(1)).alias(name) for name, size in sizes.items()]
+    layouts = stored(buckets.where("is_crowded AND is_indexed").groupBy("key").agg(*tiles))
+    tiled = buckets.join(layouts, "key", "left").fillna(1, list(sizes)).withColumn("draw", F.xxhash64("entry.place"))
+    indexed = tiled.where("is_indexed").selectExpr(
+        "key",
+        "IF(is_open, pmod(draw, open_tiles), open_tiles + pmod(draw, other_tiles)) AS tile",
+        "entry AS a",
+        "is_open AS a_is_open",
+    )
+    probed = "explode(sequence(0, open_tiles + IF(is_open, other_tiles, 0) - 1)) AS tile"
+    return indexed.join(tiled.selectExpr("key", probed, "entry AS b", "is_open"), ["key", "tile"])
 
 
-def _candidates(buckets: DataFrame, max_edits: int) -> DataFrame:
-    """The places of a ``shorter`` and a ``longer`` line in one bucket, where the ``later`` one is not settled.
+def _plausible(pairs: DataFrame, max_edits: int, is_wanted: str) -> DataFrame:
+    """The places of the ``shorter``, the ``longer`` and the ``later`` line of the pairs that the sketches let pass.
 
     The sketches are compared inside the join, so the pairs that they rule out are never formed. The difference in
     length takes insertions, which flip fewer bits than replacements can.
     """
-    indexed = buckets.where("is_indexed").selectExpr(
-        "key", "pmod(xxhash64(entry.place), tiles) AS tile", "entry AS a", "is_settled AS a_settled"
-    )
-    probing = buckets.selectExpr("key", "explode(sequence(0, tiles - 1)) AS tile", "entry AS b", "is_settled")
     return (
-        indexed.join(probing, ["key", "tile"])
-        .where(f"bit_count(a.letters ^ b.letters) + b.length - a.length <= {2 * max_edits}")
+        pairs.where(f"bit_count(a.letters ^ b.letters) + b.length - a.length <= {2 * max_edits}")
         .where(f"bit_count(a.pairs ^ b.pairs) + b.length - a.length <= {4 * max_edits}")
-        .where("a < b AND NOT IF(a.place > b.place, a_settled, is_settled)")
+        .where(is_wanted)
         .selectExpr(
             "greatest(a.place, b.place) AS later",
             "bit_count(a.letters ^ b.letters) + bit_count(a.pairs ^ b.pairs) AS flips",
@@ -150,6 +196,13 @@ def _candidates(buckets: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _likeliest(candidates: DataFrame) -> DataFrame:
+    """For each ``later`` line, the candidate whose sketches differ least, and whether it ``has_others``."""
+    ranked = F.struct("flips", "shorter", "longer")
+    ends = candidates.groupBy("later").agg(F.min(ranked).alias("best"), F.max(ranked).alias("worst"))
+    return ends.selectExpr("later", "best.*", "best <> worst AS has_others")
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     for side in ("shorter", "longer"):
         pairs = pairs.join(lines.selectExpr(f"entry.place AS {side}", f"line AS {side}_line"), side)
