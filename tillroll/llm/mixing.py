@@ -3,17 +3,18 @@
 All tokens are counted into a table of source by language by topic. Each category gets a factor, and the factors
 of one dimension after the other are raked until the expected sample meets all three sets of targets (Deming and
 Stephan, 1940). A document is drawn with the product of its three factors as probability, or surely if that is
-above one. The table's size is bounded by the numbers of categories, and no step gathers the rows of a source.
+above one. No step gathers the rows of a source, and there may be any number of categories: a small table is raked
+in memory, and a large one by the same sweeps in Spark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +25,29 @@ from tillroll.llm.tokenizing import encoder, vocabulary_path
 from tillroll.llm.topics import fit_topics, word_vectors
 
 DIMENSIONS = ("source", "lang", "topic")
-_CELL = [f"{dimension}_category" for dimension in DIMENSIONS]
+_CELL = [f"{dimension}_key" for dimension in DIMENSIONS]
+
+MAX_SWEEPS = 1000
+# A table of up to this many cells, each of four numbers, is raked in memory and broadcast.
+MAX_LOCAL_CELLS = 500_000
+# Topics are learned around a mean vector for each of this many largest languages, and one for all others.
+CENTRED_LANGUAGES = 250
+
+# Raking ends with the first sweep that changes no factor by more than this share.
+_TOLERANCE = 1e-9
+# Conflicting targets drive factors apart without end. This keeps them finite.
+_MAX_FACTOR = 1e100
 
 
 @dataclass(frozen=True)
 class Tempered:
     """Weights in proportion to each value's tokens to the power ``exponent``: 0 is equal shares, 1 changes nothing.
 
-    The ``categories`` largest values count singly. All others, and null, count as one more category.
+    Every value is a category, and so is null. Give ``categories`` to pool all but that many largest values with null.
     """
 
     exponent: float
-    categories: int = 250
+    categories: int | None = None
 
 
 # Weights by value, where the key None stands for null and all values that are not named, and is 0 unless given.
@@ -70,11 +82,13 @@ def plan_mixture(
     learned_topics: int = 8,
     vocabulary: str | None = None,
     seed: int = 42,
+    max_sweeps: int = MAX_SWEEPS,
+    max_local_cells: int = MAX_LOCAL_CELLS,
 ) -> Mixture:
     """Calibrate and draw a sample of ``token_share`` of all tokens, without replacement.
 
     Topics are read from ``topic_column``, or else learned from the texts. A category with fewer tokens than its
-    weight asks for is wanted whole, and the others share what it lacks.
+    weight asks for is wanted whole, and the others share what it lacks. ``max_local_cells`` only steers the work.
 
     A null or empty text has no tokens, and the probability of its cell like any other. A draw depends on ``seed``,
     the id and the text alone, so repeated rows stay or go together, and a retry draws the same. Other columns are
@@ -82,43 +96,34 @@ def plan_mixture(
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
-    spark = docs.sparkSession
     profiles = stored(_profiles(docs, topic_column, vocabulary_path(vocabulary)))
-    named = {"source": _named_values(profiles, "source", sources), "lang": _named_values(profiles, "lang", languages)}
     if topic_column is None:
-        profiles = profiles.withColumn("language", _category("lang", named["lang"]))
-        model = fit_topics(profiles, len(named["lang"]) + 1, learned_topics, seed=seed)
+        centred = _largest_values(profiles, "lang", CENTRED_LANGUAGES)
+        profiles = profiles.withColumn("language", _place_among(centred, "lang"))
+        model = fit_topics(profiles, len(centred) + 1, learned_topics, seed=seed)
         profiles = stored(profiles.withColumn("topic", model.column()).drop("vector", "language"))
-    named["topic"] = _named_values(profiles, "topic", topics)
-
-    profiles = profiles.withColumns({cell: _category(name, named[name]) for cell, name in zip(_CELL, DIMENSIONS)})
-    cells = profiles.groupBy(*_CELL).agg(F.sum("n_tokens").alias("tokens")).toArrow()
-    cells = cells.sort_by([(name, "ascending") for name in _CELL])
-    tokens, categories = cells["tokens"].to_numpy().astype(float), [cells[name].to_numpy() for name in _CELL]
 
-    available = [np.bincount(of, tokens, len(named[name]) + 1) for of, name in zip(categories, DIMENSIONS)]
-    weights = map(_weights, (sources, languages, topics), named.values(), available)
-    wanted = list(map(partial(_share_out, token_share * tokens.sum()), weights, available))
-    probability = rake(tokens, categories, wanted)
+    targets = dict(zip(DIMENSIONS, (sources, languages, topics)))
+    profiles = profiles.withColumn("categories", F.array(*[_category(profiles, *each) for each in targets.items()]))
+    profiles = profiles.withColumns({key: F.xxhash64(F.col("categories")[axis]) for axis, key in enumerate(_CELL)})
+    cells = stored(profiles.groupBy(*_CELL, "categories").agg(F.sum("n_tokens").alias("tokens")))
+    margins = _share_out(_margins(cells, list(targets.values())), token_share)
 
-    calibrated = spark.createDataFrame(cells.select(_CELL).append_column("probability", pa.array(probability)))
+    is_small = cells.count() <= max_local_cells
+    raked = (_rake_in_memory if is_small else _rake_in_spark)(cells.drop("categories"), margins, max_sweeps)
+    # Rounding hides the order in which the sums were added.
+    calibrated = raked.select(*_CELL, F.round(F.least("factor", F.lit(1.0)), 12).alias("probability"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 11) / 2.0**53
-    documents = profiles.join(F.broadcast(calibrated), _CELL).select(
+    documents = profiles.join(F.broadcast(calibrated) if is_small else calibrated, _CELL).select(
         "doc_id", *DIMENSIONS, "n_tokens", "probability", (draw < F.col("probability")).alias("sampled"), *KEY
     )
-    report = [
-        (name, None if value is None else str(value), int(has), float(target), float(expected))
-        for name, of, haves, targets in zip(DIMENSIONS, categories, available, wanted)
-        for value, has, target, expected in zip(
-            [None, *named[name]], haves, targets, np.bincount(of, tokens * probability, len(targets))
-        )
-    ]
-    schema = "dimension string, category string, available long, target double, expected double"
-    return Mixture(documents, spark.createDataFrame(report, schema))
+    dimension = F.lit(list(DIMENSIONS))[F.col("axis")].alias("dimension")
+    report = _with_expected(margins, raked).select(dimension, "category", "available", "target", "expected")
+    return Mixture(documents, report)
 
 
 def rake(
-    tokens: np.ndarray, categories: Sequence[np.ndarray], wanted: Sequence[np.ndarray], max_sweeps: int = 1000
+    tokens: np.ndarray, categories: Sequence[np.ndarray], wanted: Sequence[np.ndarray], max_sweeps: int = MAX_SWEEPS
 ) -> np.ndarray:
     """A probability per cell, such that the expected tokens of each category are ``wanted`` as far as possible.
 
@@ -130,13 +135,46 @@ def rake(
         before = factors
         for of, targets in reversed(list(zip(categories, wanted, strict=True))):
             expected = np.bincount(of, tokens * np.minimum(factors, 1), len(targets))
-            correction = np.divide(targets, expected, out=np.zeros(len(targets)), where=expected > 1e-100)
-            factors = np.minimum(factors * correction[of], 1e100)
-        if np.allclose(factors, before, rtol=1e-9, atol=0):
+            correction = np.divide(targets, expected, out=np.zeros(len(targets)), where=expected > 1 / _MAX_FACTOR)
+            factors = np.minimum(factors * correction[of], _MAX_FACTOR)
+        if np.allclose(factors, before, rtol=_TOLERANCE, atol=0):
             break
     return np.minimum(factors, 1)
 
 
+def _rake_in_memory(cells: DataFrame, margins: DataFrame, max_sweeps: int) -> DataFrame:
+    """The ``cells`` with their ``factor``, for a table whose size has been checked."""
+    table = cells.toArrow().sort_by([(key, "ascending") for key in _CELL])
+    targets = margins.select("axis", "key", "target").toArrow()
+    axes = [targets.filter(pc.equal(targets["axis"], axis)) for axis in range(len(_CELL))]
+    categories = [pc.index_in(table[key], axis["key"].combine_chunks()).to_numpy() for key, axis in zip(_CELL, axes)]
+    factors = rake(table["tokens"].to_numpy(), categories, [axis["target"].to_numpy() for axis in axes], max_sweeps)
+    return cells.sparkSession.createDataFrame(table.append_column("factor", pa.array(factors)))
+
+
+def _rake_in_spark(cells: DataFrame, margins: DataFrame, max_sweeps: int) -> DataFrame:
+    """The ``cells`` with their ``factor``, by the sweeps of :func:`rake` as stored aggregates and joins."""
+    cells = cells.withColumn("factor", F.lit(1.0))
+    correction = F.when(F.col("expected") > 1 / _MAX_FACTOR, F.col("target") / F.col("expected")).otherwise(0.0)
+    corrected = F.least(F.col("factor") * F.col("correction"), F.lit(_MAX_FACTOR))
+    for _ in range(max_sweeps):
+        cells = cells.withColumn("before", F.col("factor"))
+        for axis, key in reversed(list(enumerate(_CELL))):
+            margin = _with_expected(margins.where(F.col("axis") == axis), cells)
+            corrections = stored(margin.select(F.col("key").alias(key), correction.alias("correction")))
+            cells = stored(cells.join(corrections, key).withColumn("factor", corrected).drop("correction"))
+        if cells.where(f"abs(factor - before) > {_TOLERANCE} * before").isEmpty():
+            break
+    return cells
+
+
+def _with_expected(margins: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the tokens of each category that are ``expected`` in a sample under the factors of ``cells``."""
+    parts = cells.select(F.posexplode(F.array(*_CELL)).alias("axis", "key"), "tokens", "factor")
+    expected = parts.groupBy("axis", "key").agg(F.expr("sum(tokens * least(factor, 1)) AS expected"))
+    return margins.join(expected, ["axis", "key"])
+
+
 def _profiles(docs: DataFrame, topic_column: str | None, vocabulary: str) -> DataFrame:
     """All that the plan needs to know about each row, from the only pass over the texts."""
 
@@ -151,36 +189,59 @@ def _profiles(docs: DataFrame, topic_column: str | None, vocabulary: str) -> Dat
     return docs.select(*key_columns(), "doc_id", "source", "lang", tokens, subject)
 
 
-def _named_values(profiles: DataFrame, dimension: str, targets: Targets) -> list:
-    if not isinstance(targets, Tempered):
-        return [value for value in targets if value is not None]
+def _largest_values(profiles: DataFrame, dimension: str, count: int) -> list:
     sizes = profiles.dropna(subset=dimension).groupBy(dimension).agg(F.sum("n_tokens").alias("tokens"))
-    return [value for value, _ in sizes.orderBy(F.desc("tokens"), dimension).take(targets.categories)]
+    return [value for value, _ in sizes.orderBy(F.desc("tokens"), dimension).take(count)]
 
 
-def _category(dimension: str, named: list) -> Column:
-    """The value's place among the ``named`` ones, from 1, or 0 for null and all others."""
-    if not named:
+def _place_among(values: list, column: str) -> Column:
+    """The place of the column's value among ``values``, from 1, or 0 for null and all others."""
+    if not values:
         return F.lit(0).cast("long")
-    return F.coalesce(F.array_position(F.lit(named), F.col(dimension)), F.lit(0))
+    return F.coalesce(F.array_position(F.lit(values), F.col(column)), F.lit(0))
+
+
+def _category(profiles: DataFrame, dimension: str, targets: Targets) -> Column:
+    """The value as text, or null where the targets pool it with others."""
+    if not isinstance(targets, Tempered):
+        named = [value for value in targets if value is not None]
+    elif targets.categories is not None:
+        named = _largest_values(profiles, dimension, targets.categories)
+    else:
+        return F.col(dimension).cast("string")
+    return F.lit([None, *map(str, named)])[_place_among(named, dimension)].cast("string")
 
 
-def _weights(targets: Targets, named: list, available: np.ndarray) -> np.ndarray:
+def _margins(cells: DataFrame, targets: Sequence[Targets]) -> DataFrame:
+    """Per ``axis`` (the number of a dimension) and ``category``: its ``key``, ``available`` tokens and ``weight``."""
+    parts = cells.select(F.posexplode("categories").alias("axis", "category"), "tokens")
+    totals = parts.groupBy("axis", "category").agg(F.sum("tokens").alias("available"))
+    weight = F.array(*map(_weight, targets))[F.col("axis")]
+    return stored(totals.withColumns({"key": F.xxhash64("category"), "weight": weight}))
+
+
+def _weight(targets: Targets) -> Column:
     if isinstance(targets, Tempered):
-        return np.maximum(available, 1.0) ** targets.exponent
+        return F.pow(F.greatest("available", F.lit(1)), float(targets.exponent))
+    named = [value for value in targets if value is not None]
     weights = np.array([targets.get(value, 0) for value in (None, *named)], float)
     if not np.isfinite(weights).all() or (weights < 0).any() or not weights.any():
         raise ValueError("Target weights must be finite, not negative and not all zero")
-    return weights
+    return F.lit(weights.tolist())[_place_among(list(map(str, named)), "category")]
 
 
-def _share_out(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndarray:
-    """Split ``budget`` in proportion to ``weights``, giving no category more than is ``available``."""
-    shares, is_open = np.zeros(len(weights)), weights > 0
-    while is_open.any():
-        shares[is_open] = (budget - shares[~is_open].sum()) * weights[is_open] / weights[is_open].sum()
-        exhausted = is_open & (shares >= available)
-        if not exhausted.any():
-            break
-        shares[exhausted], is_open = available[exhausted], is_open & ~exhausted
-    return shares
+def _share_out(margins: DataFrame, token_share: float) -> DataFrame:
+    """Add ``target``: the budget split in proportion to ``weight``, with no category above what is ``available``.
+
+    Each dimension has a rate of tokens per weight, which rises as long as more of its categories run out.
+    """
+    rates = [0.0] * len(DIMENSIONS)
+    while True:
+        asked = F.lit(rates)[F.col("axis")] * F.col("weight")
+        is_whole = asked >= F.col("available")
+        rest = token_share * F.sum("available") - F.sum(F.when(is_whole, F.col("available")).otherwise(0))
+        open_weight = F.sum(F.when(~is_whole, F.col("weight")))
+        found = dict(margins.groupBy("axis").agg(F.try_divide(rest, open_weight)).collect())
+        before, rates = rates, [max(rate, found.get(axis) or 0.0) for axis, rate in enumerate(rates)]
+        if np.allclose(rates, before, rtol=1e-12, atol=0):
+            return margins.withColumn("target", F.least(asked, "available"))
