@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, bag, numbered, prose, write_tables
+from tests.llm.corpora import ODD_ROWS, assert_carries_extras, bag, numbered, prose, write_tables
 from tillroll.llm import personal_data, queries
 
 
@@ -28,16 +28,34 @@ FORMATS = {
 BASE = ("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256")
 
 
-def plain_base(doc_id, text):
-    spans = sorted(
-        (found.start(), rank, f"{kind}:{found.start()}:{found.end()}")
+def plain_spans(text):
+    return sorted(
+        (found.start(), rank, found.end(), kind)
         for rank, (kind, (pattern, check)) in enumerate(FORMATS.items())
         for found in re.finditer(pattern, text or "")
         if check(found[0])
     )
-    counts = Counter(rank for _, rank, _ in spans)
-    digest = hashlib.sha256(",".join(span for *_, span in spans).encode()).hexdigest()
-    return doc_id, *(counts[rank] for rank in range(4)), digest
+
+
+def plain_base(doc_id, text):
+    spans = plain_spans(text)
+    counts = Counter(kind for *_, kind in spans)
+    digest = hashlib.sha256(",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans).encode()).hexdigest()
+    return doc_id, *(counts[kind] for kind in FORMATS), digest
+
+
+def plain_redaction(text, spans):
+    parts, reach = [], 0
+    for kind, start, end in spans:
+        if start >= reach:
+            parts.append(f"{text[reach:start]}<{kind}>")
+        reach = max(reach, end)
+    return "".join(parts) + text[reach:]
+
+
+def jumbled_formats(count):
+    parts = [*" .-_@+(1é😀\n", "a@b.c", "1.2.3.4", "256", "000000000000255", "4111 1111 1111 1111", "+1 (555) 010-0199"]
+    return ["".join(random.Random(seed).choices(parts, k=14)) for seed in range(count)]
 
 
 def discovered(findings, texts):
@@ -51,8 +69,7 @@ def test_well_known_formats_equal_plain_matching(spark, small_dir, corpus):
 
 
 def test_formats_that_touch_overlap_or_just_fail(spark, tmp_path):
-    parts = [*" .-_@+(1é😀\n", "a@b.c", "1.2.3.4", "256", "000000000000255", "4111 1111 1111 1111", "+1 (555) 010-0199"]
-    texts = ["".join(random.Random(seed).choices(parts, k=14)) for seed in range(3000)]
+    texts = jumbled_formats(3000)
     folder = write_tables(tmp_path, [(doc_id, text, "en", "web") for doc_id, text in enumerate(texts)], [])
     assert bag(queries.personal_data_spans(spark, folder), *BASE) == Counter(map(plain_base, range(3000), texts))
 
@@ -104,3 +121,31 @@ def test_odd_rows_and_an_empty_table(spark, tmp_path, vacant_dir):
     expected = [(20, "email:0:5")] * 2 + [(20, "ip:1:8"), (None, "email:2:7"), *((row[0], "") for row in ODD_ROWS)]
     assert bag(found, "doc_id", "spans") == Counter(expected)
     assert queries.personal_data_spans(spark, vacant_dir).count() == 0
+
+
+def test_redaction_covers_spans_that_touch_nest_or_overlap(spark):
+    texts = jumbled_formats(1000)
+    docs = numbered(spark, texts)
+    findings = personal_data.find_personal_data(docs)
+    expected = {doc_id: plain_redaction(texts[doc_id], spans) for doc_id, spans in findings.documents.collect()}
+    assert bag(findings.redact(docs), "doc_id", "text") == Counter(expected.items())
+
+
+def test_redaction_takes_odd_rows_and_leaves_clean_texts_alone(spark, tmp_path):
+    cases = [
+        *[(20, "a@b.c", "<email>")] * 2,
+        (20, "😀 1.2.3.4, K7X-7770 and K8X-8880.", "😀 <ip>, <identifier> and K8X-8880."),
+        (None, "é root@1.2.3.4\n", "é <email>\n"),
+        (21, "😀 a@b.c " * 20_000, "😀 <email> " * 20_000),
+    ]
+    rows = ODD_ROWS + [(doc_id, text, None, None) for doc_id, text, _ in cases]
+    docs = queries.read(spark, write_tables(tmp_path, rows, []), "documents")
+    findings = personal_data.find_personal_data(docs, spark.createDataFrame([("K7X-7770",)], "value string"))
+    redacted = findings.redact(docs)
+
+    texts = [(doc_id, text) for doc_id, text, *_ in ODD_ROWS] + [(doc_id, text) for doc_id, _, text in cases]
+    expected = Counter((doc_id, text, None if text is None else len(text)) for doc_id, text in texts)
+    assert bag(redacted, "doc_id", "text", "n_chars") == expected
+    assert redacted.dtypes == docs.dtypes
+    assert_carries_extras(redacted)
+    assert findings.redact(docs.limit(0)).isEmpty()

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.documents import KEY, key_columns
+from tillroll.llm.documents import KEY, key_columns, unwrapped, wrapped
 from tillroll.llm.expressions import let, record
 from tillroll.llm.mentions import CANDIDATE, KINDS, context_words, mentions_in
 from tillroll.llm.steps import stored
@@ -35,10 +35,25 @@ class Findings:
     ``documents`` has, per input row, ``doc_id`` and ``spans``: an array of ``kind``, ``start`` and ``end`` (code
     points, the end exclusive), ordered by start and then as ``KINDS``. Discovered spans are of kind ``identifier``.
     ``patterns`` has each confident ``pattern``, with ``_`` for the identifier, its ``support`` and its ``confidence``.
+    ``marked`` has the key and the ``spans`` of each distinct document that has any.
     """
 
     documents: DataFrame
     patterns: DataFrame
+    marked: DataFrame
+
+    def redact(self, docs: DataFrame) -> DataFrame:
+        """The searched documents with each span replaced by its kind, as in ``<email>``, and ``n_chars`` updated.
+
+        Spans that overlap become one placeholder, of the first one's kind. Every row is returned with its other
+        columns unchanged. Null, empty and clean texts stay as they are, and repeated rows get the same text.
+        """
+        text = F.when(F.col("spans").isNotNull(), _masked(F.col("row.text"), F.col("spans")))
+        rows = wrapped(docs).join(stored(self.marked), KEY, "left").withColumn("text", F.coalesce(text, "row.text"))
+        changes = {"text": F.col("text")}
+        if "n_chars" in docs.columns:
+            changes["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+        return unwrapped(rows, changes)
 
 
 def find_personal_data(
@@ -79,8 +94,28 @@ def find_personal_data(
         lambda found: record(kind=F.lit(KINDS)[found["kind"]], start=found["start"], end=found["end"]),
     )
     rows = mentions.where("coalesce(number, 0) = 0").select(*KEY, "doc_id")
-    documents = rows.join(spans.groupBy(*KEY).agg(named.alias("spans")), KEY, "left")
-    return Findings(documents.select("doc_id", F.coalesce("spans", F.array()).alias("spans")), patterns)
+    marked = spans.groupBy(*KEY).agg(named.alias("spans"))
+    documents = rows.join(marked, KEY, "left")
+    return Findings(documents.select("doc_id", F.coalesce("spans", F.array()).alias("spans")), patterns, marked)
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with placeholders for one or more ``spans`` in order of start.
+
+    With the ends sorted as well, a span overlaps an earlier one exactly if it starts before the previous end. The
+    text is cut into characters once, because a substring would walk it from its beginning for every span.
+    """
+
+    def splice(characters: Column, ends: Column) -> Column:
+        def up_to(span: Column, at: Column) -> Column:
+            clean = F.array_join(F.slice(characters, ends[at] + 1, span["start"] - ends[at]), "")
+            return F.when(span["start"] >= ends[at], F.concat(clean, F.lit("<"), span["kind"], F.lit(">")))
+
+        rest = F.substr(text, F.element_at(ends, -1) + 1)
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    from_zero = F.array_prepend(F.sort_array(spans["end"]), 0)
+    return let(F.split(text, ""), lambda characters: let(from_zero, lambda ends: splice(characters, ends)))
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
