@@ -24,11 +24,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within two edits of an earlier line, update ``n_chars``, and drop documents that lose all lines.
+    """Remove lines within about 5% of an earlier line, update ``n_chars``, and drop documents that lose all lines.
 
-    Null and blank texts pass unchanged. Null ids count as latest, and repeated rows get the same text.
+    That is 2 to 30 edits, by the length of the shorter line. Null and blank texts pass unchanged. Null ids count as
+    latest, and repeated rows get the same text.
     """
-    return line_dedup.drop_repeated_lines(docs)
+    return line_dedup.drop_repeated_lines(docs, chars_per_edit=line_dedup.CHARS_PER_EDIT)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

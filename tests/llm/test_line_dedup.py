@@ -4,7 +4,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_carries_extras, bag, numbered, prose
+import corpus_pipeline
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_carries_extras, bag, numbered, prose, write_tables
 from tillroll.llm import edit_join, line_dedup, queries
 from tillroll.llm.edit_distance import banded_distance, letter_pair_sketch, letter_sketch
 
@@ -120,6 +121,36 @@ def test_edits_at_both_ends_of_a_very_long_line(spark):
     assert bag(line_dedup.dedup_lines(docs), "doc_id", "n_near_lines") == Counter([(0, 0), (1, 1), (2, 0)])
 
 
+def test_a_paragraph_with_one_word_replaced_is_a_near_copy(spark, tmp_path):
+    words = prose(0, 80).split()
+    texts = [" ".join(words), " ".join([*words[:40], "otherwise", *words[41:]]), "Posted on 1 May", "Posted on 1 June"]
+    folder = write_tables(tmp_path, [(doc_id, text, "en", "web") for doc_id, text in enumerate(texts)], [])
+    found = bag(queries.deduplicated_lines(spark, folder), "doc_id", "n_near_lines")
+    assert found == Counter([(0, 0), (1, 1), (2, 0), (3, 0)])
+    kept = corpus_pipeline.remove_repeated_lines(spark, numbered(spark, texts), folder)
+    assert bag(kept, "doc_id") == Counter([(0,), (2,), (3,)])
+
+
+def test_a_growing_threshold_equals_comparing_all_lines_at_the_edge_of_every_band(spark, monkeypatch):
+    # Both ways of verifying a pair get some of the lines.
+    monkeypatch.setattr(edit_join, "COMPILED_CHARS", 610)
+    draw, steps, lines = random.Random(0), [2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30], []
+    for edits in steps:
+        for extra in (-1, 0, 2 * edits):
+            line = prose(len(lines), 200)[: 20 * edits + extra]
+            family = [line, *(mutated(draw, line, draw.randint(1, edits + 3)) for _ in range(4))]
+            family += ["#" * edits + line, line + "?" * (edits + 1), line[edits:]]
+            lines += draw.sample(family, len(family))
+    docs = numbered(spark, list(dict.fromkeys(lines)))
+    shorter = F.least(F.length("text"), F.length("earlier"))
+    allowed = F.greatest(F.lit(2), *[F.when(shorter >= 20 * edits, edits) for edits in steps])
+    pairs = docs.join(docs.toDF("other", "earlier"), F.expr("other < doc_id AND abs(len(text) - len(earlier)) <= 30"))
+    expected = bag(pairs.where(F.levenshtein("text", "earlier") <= allowed).select("doc_id").distinct())
+    assert 100 < len(expected) < 240
+    result = line_dedup.dedup_lines(docs, tile_lines=5, chars_per_edit=20)
+    assert bag(result.where("n_near_lines = 1"), "doc_id") == expected
+
+
 def test_no_line_stays_twice_in_the_sample_corpus(spark, small_dir, corpus):
     rows = queries.deduplicated_lines(spark, small_dir).collect()
     before, after = (

@@ -12,6 +12,8 @@ from tillroll.llm.expressions import let, powers_of_two, record, shifted_left
 
 # The band of 2 * threshold + 1 diagonals, and a carry, must fit into a long.
 MAX_THRESHOLD = 30
+# Any choice of characters gives a true bound. Frequent ones rule out the most pairs.
+COUNTED_LETTERS = (" eta", "oins", "hrdl", "ucb.", "fgwm", "p,vy")
 
 
 def banded_distance(shorter: Column, longer: Column, threshold: int) -> Column:
@@ -52,6 +54,21 @@ def letter_pair_sketch(text: Column) -> Column:
     return let(F.split(text, ""), fold)
 
 
+def letter_counts(text: Column) -> Column:
+    """Counts of ``COUNTED_LETTERS``, four to a long, each modulo 32 in a Johnson code of 16 bits.
+
+    As in :func:`letter_sketch`, one more character flips one bit. But this sketch is wide enough for many edits.
+    """
+
+    def code(letter: str, at: int) -> Column:
+        count = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(letter)))
+        ring = F.shiftright(shifted_left(F.lit(0xFFFF).cast("long"), count.bitwiseAND(31)), 16)
+        return F.shiftleft(ring.bitwiseAND(0xFFFF), 16 * at)
+
+    words = [reduce(lambda low, high: low.bitwiseOR(high), map(code, four, range(4))) for four in COUNTED_LETTERS]
+    return record(**{f"word_{number}": word for number, word in enumerate(words)})
+
+
 def common_prefix_length(first: Column, second: Column) -> Column:
     """How many characters two strings share at their start, found by bisection."""
 

@@ -8,23 +8,38 @@ Near copies of one line crowd into one bucket, and so do lines from one template
 earliest line are settled with one comparison each, and settled lines never meet each other. Two lines of a template
 are close only if they still are without what the whole bucket shares, so a bucket with many open lines is
 partitioned again on the rest. Where that does not pay, it is cut into tiles.
+
+Where the threshold grows with the length, the keys come from ``length_bands``, and crowds are settled and tiled.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.edit_distance import banded_distance, common_prefix_length, letter_pair_sketch, letter_sketch
+from tillroll.llm.edit_distance import (
+    COUNTED_LETTERS,
+    banded_distance,
+    common_prefix_length,
+    letter_counts,
+    letter_pair_sketch,
+    letter_sketch,
+)
 from tillroll.llm.expressions import record
+from tillroll.llm.length_bands import Band, allowed_edits, shared_segments
 from tillroll.llm.steps import stored
 from tillroll.operators.joins import key_filter
 
 # A crowded bucket is partitioned again if that multiplies its pairs by no more than this.
 MAX_PAIR_GROWTH = 1.1
+# For a wide band, Spark's compiled edit distance beats the interpreted bit-parallel one on lines up to this length.
+COMPILED_CHARS = 5000
+
+_LATER_IS_OPEN = "a < b AND IF(a.place > b.place, a_is_open, is_open)"
 
 
 class Probe(NamedTuple):
@@ -80,13 +95,48 @@ def later_near_copies(lines: DataFrame, max_edits: int, tile_lines: int) -> Data
 
     unsettled = lines.join(followers, is_listed, "left").selectExpr("entry", "line", "place IS NULL AS is_open")
     buckets = stored(_buckets(unsettled, max_edits, tile_lines))
-    likeliest = stored(_likeliest(_candidates(buckets, max_edits, tile_lines)))
-    settled = stored(_verified(likeliest, lines, max_edits))
+    candidates = partial(_candidates, max_edits=max_edits, tile_lines=tile_lines)
+    return followers.union(_settle_open(buckets, candidates, partial(_verified, lines=lines, max_edits=max_edits)))
+
+
+def later_near_copies_in_bands(lines: DataFrame, bands: Sequence[Band], tile_lines: int) -> DataFrame:
+    """:func:`later_near_copies` for lines within ``bands``, where the shorter line of a pair sets its threshold."""
+    lines = stored(lines.withColumns({"length": F.length("line"), "id": F.monotonically_increasing_id()}))
+    shared = stored(shared_segments(lines, bands))
+    length = F.col("length")
+    entry = record(
+        length=length, place=F.col("place"), edits=allowed_edits(length, bands), letters=letter_counts(F.col("line"))
+    )
+    suspects = stored(lines.transform(key_filter(shared, ["id"])).select("id", entry.alias("entry"), "line"))
+    crowded = _crowded_keys(shared, tile_lines)
+    keyed = stored(shared.join(suspects.drop("line"), "id").drop("id"))
+    verified = _verifier(suspects, bands)
+
+    # Repetitive lines of very different lengths share their segments, so each stretch of lengths has its own earliest.
+    crowds = keyed.withColumn("key", F.expr("xxhash64(key, entry.length DIV entry.edits)"))
+    followers = stored(verified(_likeliest(_plausible_by_counts(_earliest_pairs(crowds), "a < b"))))
+    marked = keyed.join(followers, F.col("entry.place") == F.col("place"), "left")
+    unsettled = marked.withColumn("is_open", F.col("place").isNull()).drop("place")
+    buckets = stored(unsettled.join(crowded, "key", "left").fillna(False, "is_crowded"))
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        return _plausible_by_counts(_meetings(rows, tile_lines), _LATER_IS_OPEN)
+
+    return followers.union(_settle_open(buckets, candidates, verified))
+
+
+def _settle_open(
+    buckets: DataFrame, candidates: Callable[[DataFrame], DataFrame], verified: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``place`` of each open line with a true link: to its likeliest candidate, or else to any other."""
+    likeliest = stored(_likeliest(candidates(buckets)))
+    settled = stored(verified(likeliest))
 
     doubtful = stored(likeliest.where("has_others").selectExpr("later AS place").join(settled, "place", "anti"))
+    is_listed = F.col("entry.place") == F.col("place")
     marked = buckets.join(doubtful, is_listed, "left").withColumn("is_open", F.col("place").isNotNull())
-    remaining = _candidates(marked.transform(key_filter(marked.where("is_open"), ["key"])), max_edits, tile_lines)
-    return followers.union(settled).union(_verified(remaining.distinct(), lines, max_edits).distinct())
+    remaining = candidates(marked.transform(key_filter(marked.where("is_open"), ["key"])))
+    return settled.union(verified(remaining.distinct()).distinct())
 
 
 def _buckets(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
@@ -150,15 +200,17 @@ def _with_earliest(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFra
     """Candidates that pair each line of a crowded bucket with the bucket's earliest line."""
     keyed = _keyed(_in_one_bucket(lines), max_edits)
     crowds = stored(_within(keyed, _crowded_keys(keyed, tile_lines)).select("key", "entry"))
+    return _plausible(_earliest_pairs(crowds), max_edits, "a < b").distinct()
+
+
+def _earliest_pairs(crowds: DataFrame) -> DataFrame:
     earliest = stored(crowds.groupBy("key").agg(F.min_by("entry", "entry.place").alias("earliest")))
-    pairs = crowds.join(earliest, "key").selectExpr("least(entry, earliest) AS a", "greatest(entry, earliest) AS b")
-    return _plausible(pairs, max_edits, "a < b").distinct()
+    return crowds.join(earliest, "key").selectExpr("least(entry, earliest) AS a", "greatest(entry, earliest) AS b")
 
 
 def _candidates(buckets: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
     """Candidates of an indexed and a probing line in one bucket, where the later of the two ``is_open``."""
-    is_wanted = "a < b AND IF(a.place > b.place, a_is_open, is_open)"
-    return _plausible(_meetings(buckets, tile_lines), max_edits, is_wanted)
+    return _plausible(_meetings(buckets, tile_lines), max_edits, _LATER_IS_OPEN)
 
 
 def _meetings(buckets: DataFrame, tile_lines: int) -> DataFrame:
@@ -196,6 +248,18 @@ def _plausible(pairs: DataFrame, max_edits: int, is_wanted: str) -> DataFrame:
     )
 
 
+def _plausible_by_counts(pairs: DataFrame, is_wanted: str) -> DataFrame:
+    """Like :func:`_plausible`, by letter counts: an insertion changes at most one of them, and a replacement two."""
+    flips = " + ".join(f"bit_count(a.letters.word_{at} ^ b.letters.word_{at})" for at in range(len(COUNTED_LETTERS)))
+    return (
+        pairs.where(f"b.length - a.length BETWEEN 0 AND a.edits AND {flips} + b.length - a.length <= 2 * a.edits")
+        .where(is_wanted)
+        .selectExpr(
+            "greatest(a.place, b.place) AS later", f"{flips} AS flips", "a.place AS shorter", "b.place AS longer"
+        )
+    )
+
+
 def _likeliest(candidates: DataFrame) -> DataFrame:
     """For each ``later`` line, the candidate whose sketches differ least, and whether it ``has_others``."""
     ranked = F.struct("flips", "shorter", "longer")
@@ -204,7 +268,22 @@ def _likeliest(candidates: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    distance = banded_distance(F.col("shorter_line"), F.col("longer_line"), max_edits)
+    return _later_where(pairs, lines, distance <= max_edits)
+
+
+def _verifier(lines: DataFrame, bands: Sequence[Band]) -> Callable[[DataFrame], DataFrame]:
+    """Like :func:`_verified`, under the threshold of the shorter line."""
+    shorter, longer = F.col("shorter_line"), F.col("longer_line")
+    edits = allowed_edits(F.length(shorter), bands)
+    compiled = F.when(F.length(longer) <= COMPILED_CHARS, F.call_function("levenshtein", shorter, longer, edits) >= 0)
+    is_close = compiled.otherwise(banded_distance(shorter, longer, bands[-1].edits) <= edits)
+    # Pairs are small but costly, so Spark would give them too few tasks.
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    return lambda pairs: _later_where(pairs.repartition(tasks), lines, is_close)
+
+
+def _later_where(pairs: DataFrame, lines: DataFrame, is_close: Column) -> DataFrame:
     for side in ("shorter", "longer"):
         pairs = pairs.join(lines.selectExpr(f"entry.place AS {side}", f"line AS {side}_line"), side)
-    distance = banded_distance(F.col("shorter_line"), F.col("longer_line"), max_edits)
-    return pairs.where(distance <= max_edits).select(F.col("later").alias("place"))
+    return pairs.where(is_close).select(F.col("later").alias("place"))

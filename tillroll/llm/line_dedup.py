@@ -2,6 +2,7 @@
 
 Exact copies are collapsed first. The distinct lines then go through the segment-partition join of ``edit_join``.
 That join's index is first probed with hashes alone, which clears most lines without moving their text.
+Lines that are long enough for a larger threshold are collapsed with their text, and joined in length bands.
 """
 
 from __future__ import annotations
@@ -10,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.documents import KEY, key_columns, unwrapped, wrapped
-from tillroll.llm.edit_join import later_near_copies, probes
+from tillroll.llm.edit_join import later_near_copies, later_near_copies_in_bands, probes
 from tillroll.llm.expressions import let, record
+from tillroll.llm.length_bands import Band, length_bands
 from tillroll.llm.steps import stored
 from tillroll.operators.joins import key_filter
 
 MAX_EDITS = 2
+# For prose: near copies of a paragraph differ in whole words, so about 5% of its characters may change.
+CHARS_PER_EDIT = 20
 # In a line this short, an edit or two makes another line and not a copy: "Chapter 3", "Chapter 14".
 MIN_CHARS = 12
 # No task compares a line with many more than this number of lines that share a segment with it.
@@ -23,7 +27,12 @@ TILE_LINES = 1000
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, tile_lines: int = TILE_LINES
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_chars: int = MIN_CHARS,
+    tile_lines: int = TILE_LINES,
+    *,
+    chars_per_edit: int | None = None,
 ) -> DataFrame:
     """Take out of ``text`` every line that equals an earlier line, or is within ``max_edits`` of one.
 
@@ -31,19 +40,27 @@ def dedup_lines(
     of at least ``min_chars`` characters; an earlier line counts even if it is removed itself. Adds ``n_lines``, and
     the removed ``n_exact_lines`` and ``n_near_lines``. ``tile_lines`` only steers the work.
 
+    With ``chars_per_edit``, the threshold rises above ``max_edits`` to one edit per so many characters of the shorter
+    line, rounded down to one of ``length_bands.BAND_EDITS``, which end at 30.
+
     Every row is returned. Blank lines are neither counted nor removed, so null and empty texts stay as they are.
     Rows with the same id and text are one document, and get the same result. Input columns with the names of the
     counts are replaced.
     """
     counts = {name: F.col("result")[name] for name in ("text", "n_lines", "n_exact_lines", "n_near_lines")}
-    return unwrapped(_rewritten(docs, max_edits, min_chars, tile_lines), counts)
+    return unwrapped(_rewritten(docs, max_edits, min_chars, tile_lines, chars_per_edit), counts)
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, tile_lines: int = TILE_LINES
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_chars: int = MIN_CHARS,
+    tile_lines: int = TILE_LINES,
+    *,
+    chars_per_edit: int | None = None,
 ) -> DataFrame:
     """:func:`dedup_lines` as a filter: no column is added, ``n_chars`` is updated, and rows that lose all lines go."""
-    rows = _rewritten(docs, max_edits, min_chars, tile_lines)
+    rows = _rewritten(docs, max_edits, min_chars, tile_lines, chars_per_edit)
     changes = {"text": F.col("result.text")}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.length("result.text").cast(docs.schema["n_chars"].dataType)
@@ -52,9 +69,15 @@ def drop_repeated_lines(
     return unwrapped(rows.where(has_line_left | ~had_line), changes)
 
 
-def _rewritten(docs: DataFrame, max_edits: int, min_chars: int, tile_lines: int) -> DataFrame:
-    lines = stored(_distinct_lines(docs, max_edits))
-    near = stored(_near_copies(docs, lines.where(F.col("length") >= min_chars), max_edits, tile_lines))
+def _rewritten(
+    docs: DataFrame, max_edits: int, min_chars: int, tile_lines: int, chars_per_edit: int | None
+) -> DataFrame:
+    bands = [] if chars_per_edit is None else length_bands(chars_per_edit, max_edits)
+    # A line just below the first band can have a partner just within it.
+    lines = stored(_distinct_lines(docs, max_edits, bands[0].least - 1 + max_edits if bands else None))
+    keyed = lines.where((F.col("length") >= min_chars) & F.col("key_0").isNotNull())
+    near = _near_copies(docs, keyed, max_edits, tile_lines)
+    near = stored(near.union(_long_near_copies(docs, bands, min_chars, tile_lines)).distinct() if bands else near)
     firsts = lines.select("place").join(near.withColumn("is_near", F.lit(True)), "place", "left")
     decisions = firsts.groupBy(*[f"place.{name}" for name in KEY]).agg(
         F.collect_list(F.when(F.col("is_near").isNull(), F.col("place.number"))).alias("kept"),
@@ -80,20 +103,27 @@ def _is_filled(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n\x0b\f\r")) != ""
 
 
-def _distinct_lines(docs: DataFrame, max_edits: int) -> DataFrame:
-    """Each different line, told apart by 128 bits of hash: its first ``place``, its ``length`` and its keys."""
-    hashed = (
+def _filled_lines(docs: DataFrame) -> DataFrame:
+    return (
         docs.select(*key_columns(), "text")
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(_is_filled(F.col("line")))
-        .withColumn("length", F.length("line"))
-        .select(
-            F.xxhash64("line").alias("line_hash"),
-            F.xxhash64("length", "line").alias("second_hash"),
-            "length",
-            *[probe.key().alias(f"key_{number}") for number, probe in enumerate(probes(max_edits))],
-            F.struct(*KEY, "number").alias("place"),
-        )
+        .select(F.struct(*KEY, "number").alias("place"), "line", F.length("line").alias("length"))
+    )
+
+
+def _distinct_lines(docs: DataFrame, max_edits: int, longest_keyed: int | None) -> DataFrame:
+    """Each different line, told apart by 128 bits of hash: its first ``place``, its ``length`` and its keys.
+
+    The keys are null for lines of more than ``longest_keyed`` characters.
+    """
+    is_keyed = F.lit(True) if longest_keyed is None else F.col("length") <= longest_keyed
+    hashed = _filled_lines(docs).select(
+        F.xxhash64("line").alias("line_hash"),
+        F.xxhash64("length", "line").alias("second_hash"),
+        "length",
+        *[F.when(is_keyed, probe.key()).alias(f"key_{number}") for number, probe in enumerate(probes(max_edits))],
+        "place",
     )
     return hashed.groupBy(*hashed.columns[:-1]).agg(F.min("place").alias("place")).drop("second_hash")
 
@@ -103,6 +133,12 @@ def _near_copies(docs: DataFrame, lines: DataFrame, max_edits: int, tile_lines:
     return later_near_copies(_with_text(docs, _suspects(lines, max_edits)), max_edits, tile_lines)
 
 
+def _long_near_copies(docs: DataFrame, bands: list[Band], min_chars: int, tile_lines: int) -> DataFrame:
+    """The ``place`` of each distinct line in ``bands`` that is close enough to an earlier one in them."""
+    lines = _filled_lines(docs).where(F.col("length") >= max(min_chars, bands[0].least))
+    return later_near_copies_in_bands(lines.groupBy("line").agg(F.min("place").alias("place")), bands, tile_lines)
+
+
 def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
     """Per document, the ``numbers`` of the lines that find another line in the index or are found by one.
 

@@ -33,8 +33,9 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the lines that repeat an earlier line within two edits, and how many those were."""
-    return line_dedup.dedup_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+    """Each text without the lines that repeat an earlier line up to about 5% (2 to 30 edits), and their number."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs, chars_per_edit=line_dedup.CHARS_PER_EDIT)
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
