@@ -8,9 +8,10 @@ they are given, whatever their names, and all turn an empty table into an empty
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import line_dedup, mixing, quality_rules, simhash
-from tillroll.llm.queries import packing_plan, read
+from tillroll.llm import line_dedup, mixing, packing, quality_rules, simhash
+from tillroll.llm.queries import read
 from tillroll.llm.steps import stored
 
 
@@ -49,8 +50,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2048, one row per piece. A null or empty text is one end token."""
-    return packing_plan(docs)
+    """Place every row's tokens in sequences of 2048, one row per piece. A null or empty text is one end token.
+
+    Each piece keeps its ``ids`` beside their checksum, so ``packing.assemble`` gives the sequences from the result.
+    """
+    return packing.pack(packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -1,12 +1,13 @@
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
-from tests.llm.corpora import assert_carries_extras, bag, prose, write_tables
+from tests.llm.corpora import assert_carries_extras, bag, numbered, prose, write_tables
 from tests.llm.test_packing import plain_pieces, sequences
-from tillroll.llm import queries
+from tillroll.llm import packing, queries
 from tillroll.llm.steps import stored
 
 
@@ -45,6 +46,17 @@ def test_every_filter_takes_odd_rows(spark, odd_dir, odd_docs, name, stage):
     assert_carries_extras(result)
 
 
+def test_the_sequences_can_be_assembled_from_the_last_stage_alone(spark, vacant_dir):
+    texts = [prose(0, 1500), prose(1, 60), prose(2, 5)]
+    packed = stored(corpus_pipeline.pack_sequences(spark, numbered(spark, texts), vacant_dir))
+    ids = {row.sequence_id: row.ids for row in packing.assemble(packed).collect()}
+    found = Counter()
+    for row in packed.collect():
+        piece = ids[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]
+        found[row.doc_id, row.piece, row.start, row.length, zlib.crc32(piece)] += 1
+    assert found == plain_pieces(list(enumerate(texts)))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, vacant_dir):
     assert corpus_pipeline.run(spark, vacant_dir).count() == 0
 
