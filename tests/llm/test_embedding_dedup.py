@@ -103,6 +103,15 @@ def test_a_failed_audit_widens_the_search_or_ends_in_an_error(spark, monkeypatch
         narrow()
 
 
+def test_the_audit_grows_until_it_sees_a_rare_link(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "AUDIT_BLOCK", 100)
+    draw = np.random.default_rng(7)
+    apart = unit_rows(draw.normal(size=(300, 64)))
+    vectors = np.vstack([apart, turned(draw, apart[:1], np.array([0.99]))])
+    rows, n_links, _ = search_and_compare(spark, vectors, np.zeros(301, int), audit_queries=5)
+    assert [row.n_links for row in rows] == n_links.tolist() and rows[0].audit_recall == 1
+
+
 def test_an_audit_that_sees_no_link_claims_no_recall(spark):
     apart = spark.createDataFrame(pa.table({"vec_id": range(3), "embedding": from_matrix(np.eye(3)), "label": [0] * 3}))
     assert bag(embedding_dedup.near_duplicate_vectors(apart), "n_links", "audit_recall") == Counter({(0, None): 3})

@@ -9,12 +9,12 @@ Pairs never leave a task: it counts the links that no earlier shard could have s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import bounds, to_lists
@@ -27,6 +27,10 @@ from tillroll.llm.steps import stored
 THRESHOLD = 0.93
 MIN_RECALL = 0.95
 AUDIT_QUERIES = 2000
+AUDIT_SHARE = 0.01
+# The audit is extended until this many of its vectors have a link, or it holds all vectors.
+MIN_AUDIT_LINKED = 200
+AUDIT_BLOCK = 2048
 MAX_ATTEMPTS = 5
 
 # The search runs in single precision, and lets this much more through to the verification.
@@ -53,10 +57,11 @@ def near_duplicate_vectors(
 
     Rows link if their labels are equal and their cosine is at least ``threshold``; no link is false. ``component_id``
     is the smallest id reachable by links, and that row is ``kept``. ``audit_recall`` is the mean share of their true
-    links that was found for ``audit_queries`` vectors, which are compared with all others, or null if they link with
-    no different vector. While it is under ``min_recall``, the search is repeated with twice the ``overlap`` and
-    ``beam``. Clusters above ``max_shard`` are split around centres that are fitted on about ``fit_vectors`` of their
-    vectors; every vector is then indexed.
+    links that was found for the audited vectors, which are compared with all others: about ``audit_queries`` or 1% of
+    the vectors, whichever is more, and further ones until 200 of them have a link. It is null only if all vectors were
+    compared and no two different ones link. While it is under ``min_recall``, the search is repeated with twice the
+    ``overlap`` and ``beam``. Clusters above ``max_shard`` are split around centres that are fitted on about
+    ``fit_vectors`` of their vectors; every vector is then indexed.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a null or non-finite
     number. Vectors of different lengths never link. Repeated rows are copies, linked with each other. A null id is
@@ -72,7 +77,7 @@ def near_duplicate_vectors(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    expected = stored(_brute_force(nodes, audit_queries, threshold))
+    expected = _audit(nodes, audit_queries, threshold)
     for effort in (2**attempt for attempt in range(MAX_ATTEMPTS)):
         shards = stored(overlapping_shards(nodes, threshold, effort * overlap, max_shard, fit_vectors))
         graph = _union_graph(shards, nodes, degree, effort * beam)
@@ -194,19 +199,33 @@ def _met_earlier(members: pa.Table) -> np.ndarray:
     return (earlier @ earlier.T > 0) | ((cores[:, None] == cores) & (cores >= 0))
 
 
-def _brute_force(nodes: DataFrame, audit_queries: int, threshold: float) -> DataFrame:
-    """For a sample of ``audit_queries`` nodes, how many of all nodes each is ``expected`` to link with, if any."""
-    columns = ["cluster", "node", "vector"]
-    sample = nodes.orderBy(F.xxhash64("draw")).limit(audit_queries).select(*columns).toArrow()
+def _audit(nodes: DataFrame, audit_queries: int, threshold: float) -> DataFrame:
+    """:func:`_brute_force` for a sample that grows until it has enough links to judge a search by."""
+    total = nodes.count()
+    ticket = F.pmod(F.xxhash64("draw"), F.lit(max(total, 1)))
+    asked = max(audit_queries, math.ceil(AUDIT_SHARE * total))
+    expected = stored(_brute_force(nodes, ticket < asked, threshold))
+    while asked < total and expected.count() < MIN_AUDIT_LINKED:
+        expected = expected.union(stored(_brute_force(nodes, ticket.between(asked, 4 * asked - 1), threshold)))
+        asked *= 4
+    return expected
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for cluster in batch["cluster"].filter(pc.is_in(batch["cluster"], sample["cluster"])).unique():
-                queries, others = (side.filter(pc.equal(side["cluster"], cluster)) for side in (sample, batch))
-                asked = queries["node"].to_numpy()
-                links = vectors_of(queries) @ vectors_of(others).T >= threshold
-                links &= asked[:, None] != others["node"].to_numpy()
-                yield pa.record_batch({"node": asked, "links": links.sum(axis=1)})
 
-    counts = nodes.select(*columns).mapInArrow(compare, "node long, links long").where("links > 0")
-    return counts.groupBy("node").agg(F.sum("links").alias("expected"))
+def _brute_force(nodes: DataFrame, is_asked: Column, threshold: float) -> DataFrame:
+    """For each node that ``is_asked``, how many of all nodes it is ``expected`` to link with, if any."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        points, ids, is_query = vectors_of(tile), tile["node"].to_numpy(), tile["is_query"].to_numpy()
+        links = (points[is_query] @ points[~is_query].T >= threshold) & (ids[is_query, None] != ids[~is_query])
+        return pa.table({"node": ids[is_query], "links": links.sum(axis=1)})
+
+    blocks = nodes.groupBy("cluster").agg(
+        F.ceil(F.count_if(is_asked) / AUDIT_BLOCK).alias("down"), F.ceil(F.count("*") / AUDIT_BLOCK).alias("across")
+    )
+    rows, columns = nodes.join(stored(blocks.where("down > 0")), "cluster"), ["cluster", "node", "vector"]
+    queries = rows.where(is_asked).selectExpr(
+        *columns, "true AS is_query", "pmod(draw, down) AS row", "explode(sequence(0, across - 1)) AS column"
+    )
+    others = rows.selectExpr(*columns, "false", "explode(sequence(0, down - 1))", "pmod(draw, across)")
+    counts = queries.union(others).groupBy("cluster", "row", "column").applyInArrow(compare, "node long, links long")
+    return counts.where("links > 0").groupBy("node").agg(F.sum("links").alias("expected"))
