@@ -103,6 +103,18 @@ def test_a_failed_audit_widens_the_search_or_ends_in_an_error(spark, monkeypatch
         narrow()
 
 
+def test_a_link_counts_once_when_the_first_shard_misses_it_and_two_others_find_it(spark, monkeypatch):
+    def in_three_shards(*arguments):
+        return overlapping_shards(*arguments).withColumn("cluster", F.explode(F.lit(["a", "b", "c"])))
+
+    search = embedding_dedup._search
+    monkeypatch.setattr(embedding_dedup, "overlapping_shards", in_three_shards)
+    monkeypatch.setattr(embedding_dedup, "_search", lambda shards, *rest: search(shards.where("cluster > 'a'"), *rest))
+    vectors = np.array([[1, 0], [1, 0.1], [1, 0.1], [0, 1]])
+    rows, _, _ = search_and_compare(spark, vectors, np.zeros(4, int), min_recall=0)
+    assert [(row.n_links, row.component_id) for row in rows] == [(2, 0), (2, 0), (2, 0), (0, 3)]
+
+
 def test_the_audit_grows_until_it_sees_a_rare_link(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "AUDIT_BLOCK", 100)
     draw = np.random.default_rng(7)

@@ -4,7 +4,8 @@ Equal vectors collapse into one node. The nodes are dealt to overlapping cluster
 and the adjacency lists that a node gets in its shards are united. Every node then searches its shards greedily from
 their medoids and widens the search while it finds vectors in range. Finds are verified in double precision.
 
-Pairs never leave a task: it counts the links that no earlier shard could have seen, and gives a spanning forest.
+A task gives a spanning forest of all its links, and counts those that no other shard can see. Only the links that
+several shards could find leave it as pairs, so that each counts once, whichever shards find it.
 """
 
 from __future__ import annotations
@@ -81,8 +82,9 @@ def near_duplicate_vectors(
     for effort in (2**attempt for attempt in range(MAX_ATTEMPTS)):
         shards = stored(overlapping_shards(nodes, threshold, effort * overlap, max_shard, fit_vectors))
         graph = _union_graph(shards, nodes, degree, effort * beam)
-        found = stored(_search(shards, graph, threshold, effort * beam).unionByName(_core_links(graph)))
-        degrees = stored(found.groupBy("node").agg(F.sum("nodes").alias("found"), F.sum("rows").alias("rows")))
+        searched = _search(shards, graph, threshold, effort * beam)
+        found = stored(searched.unionByName(_core_links(graph), allowMissingColumns=True))
+        degrees = stored(_degrees(found, nodes))
         shares = F.least(F.coalesce("found", F.lit(0)) / F.col("expected"), F.lit(1.0))
         recall = expected.join(degrees, "node", "left").agg(F.avg(shares)).first()[0]
         if recall is None or recall >= min_recall:
@@ -140,21 +142,37 @@ def _core_links(graph: DataFrame) -> DataFrame:
     return members.selectExpr("node", "linked", "all_nodes - 1 AS nodes", "all_rows - copies AS rows")
 
 
+def _degrees(found: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per ``node``: how many different nodes it was ``found`` to link with, and how many ``rows`` those stand for."""
+    pairs = stored(found.select("node", F.explode("partners").alias("partner")).distinct())
+    copies = nodes.selectExpr("node AS partner", "copies")
+    shared = pairs.join(copies, "partner").selectExpr("node", "1L", "copies")
+    counts = found.select("node", "nodes", "rows").union(shared)
+    return counts.groupBy("node").agg(F.sum("nodes").alias("found"), F.sum("rows").alias("rows"))
+
+
 def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) -> DataFrame:
-    """Per ``node`` and pair of blocks: how many ``nodes`` and ``rows`` it links with, and one it is ``linked`` to."""
+    """Per ``node`` and pair of blocks: how many ``nodes`` and ``rows`` it links with, and one it is ``linked`` to.
+
+    The ``partners`` that it also meets in another cluster are listed, and not counted.
+    """
 
     def search(members: pa.Table) -> pa.Table:
         members = members.sort_by([("block", "ascending"), ("draw", "ascending")])
         left, right = _verified_links(members, threshold, beam)
         nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
-        ends, partners = np.append(left, right), np.append(right, left)
+        links = np.zeros((len(nodes), len(nodes)), bool)
+        links[left, right] = links[right, left] = True
+        shared = links & _meet_elsewhere(members)
+        ends, partners = np.nonzero(links & ~shared)
         counts = {
             "node": nodes,
             "linked": nodes[merge_trees(np.arange(len(nodes)), left, right)],
             "nodes": np.bincount(ends, minlength=len(nodes)),
             "rows": np.bincount(ends, copies[partners], len(nodes)).astype(np.int64),
+            "partners": to_lists(nodes[np.nonzero(shared)[1]], bounds(shared.sum(axis=1))),
         }
-        return pa.table(counts).filter(counts["nodes"] > 0)
+        return pa.table(counts).filter(links.any(axis=1))
 
     meetings = (
         shards.where("meets > 0")
@@ -163,7 +181,7 @@ def _search(shards: DataFrame, graph: DataFrame, threshold: float, beam: int) ->
         .withColumns({"host": F.least("block", "other"), "guest": F.greatest("block", "other")})
     )
     tiles = meetings.groupBy("cluster", "host", "guest")
-    return tiles.applyInArrow(search, "node long, linked long, nodes long, rows long")
+    return tiles.applyInArrow(search, "node long, linked long, nodes long, rows long, partners array<long>")
 
 
 def _verified_links(members: pa.Table, threshold: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -183,20 +201,24 @@ def _verified_links(members: pa.Table, threshold: float, beam: int) -> tuple[np.
     starts = greedy_search(points, edges, queries, medoids(points), beam) | (guests[:, None] == hosts)
     in_range = np.zeros((len(exact), len(exact)), bool)
     in_range[np.ix_(guests, hosts)] = range_search(points, edges, queries, starts, threshold - _ROUNDING)
-    left, right = np.nonzero(np.triu(in_range | in_range.T, 1) & ~_met_earlier(members))
+    left, right = np.nonzero(np.triu(in_range | in_range.T, 1) & ~_in_one_core(members))
     holds = pair_cosines(exact, exact, left, right) >= threshold
     return left[holds], right[holds]
 
 
-def _met_earlier(members: pa.Table) -> np.ndarray:
-    """For each pair, whether it is counted elsewhere: in a core, or in a cluster whose name sorts earlier."""
+def _in_one_core(members: pa.Table) -> np.ndarray:
+    """For each pair, whether :func:`_core_links` already links and counts it."""
+    cores = members["core"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    return (cores[:, None] == cores) & (cores >= 0)
+
+
+def _meet_elsewhere(members: pa.Table) -> np.ndarray:
+    """For each pair, whether it shares more than this one cluster."""
     lists = members["clusters"].combine_chunks()
     clusters = lists.flatten().dictionary_encode()
     belongs = np.zeros((len(members), len(clusters.dictionary)), np.float32)
     belongs[pc.list_parent_indices(lists), clusters.indices] = 1
-    earlier = belongs[:, np.flatnonzero(pc.less(clusters.dictionary, members["cluster"][0]))]
-    cores = members["core"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
-    return (earlier @ earlier.T > 0) | ((cores[:, None] == cores) & (cores >= 0))
+    return belongs @ belongs.T > 1
 
 
 def _audit(nodes: DataFrame, audit_queries: int, threshold: float) -> DataFrame:
