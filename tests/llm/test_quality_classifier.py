@@ -1,9 +1,10 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_ROWS, assert_carries_extras, bag, write_tables
+from tests.llm.corpora import ODD_ROWS, assert_carries_extras, bag, numbered, prose, write_tables
 from tillroll.llm import quality_classifier, queries
 from tillroll.llm.descent import sigmoid
 
@@ -22,6 +23,17 @@ def test_the_prior_and_the_boundary_are_found_without_negatives(prior):
     assert np.mean((sigmoid(unlabelled @ model.weights + model.bias) >= 0.5) == is_good) > 0.97
 
 
+def test_junk_too_rare_for_a_sample_reaches_the_fit(spark):
+    texts = [prose(seed, 40) for seed in range(1200)]
+    # Made-up junk, and the only text with digits.
+    texts.append(" ".join(map(str, range(40))))
+    features = quality_classifier.text_features(pa.array(texts))
+    only_in_junk = ~features[:-1].any(axis=0) & (features[-1] > 0)
+    docs = numbered(spark, texts)
+    model = quality_classifier.fit(docs, docs.where("doc_id < 100"), max_examples=20)
+    assert only_in_junk.any() and (model.weights[only_in_junk] < -1e-4).all()
+
+
 def test_held_out_documents_are_classified(spark, small_dir, corpus, quality):
     rows = queries.quality_scores(spark, small_dir).collect()
     assert sorted(row.doc_id for row in rows) == [row["doc_id"] for row in corpus]

@@ -1,4 +1,4 @@
-"""Gradient descent for the small models that are fitted on a bounded sample."""
+"""Minimisers for small models: Adam where a gradient is cheap, and Newton's method where it takes a table scan."""
 
 from __future__ import annotations
 
@@ -18,5 +18,23 @@ def minimise(gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, st
     return point
 
 
+def newton(
+    examine: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, tolerance: float = 1e-6
+) -> np.ndarray:
+    """Lower a non-negative value until it changes by less than ``tolerance``.
+
+    ``examine`` gives the value at a point, and the step to try from there. A step that does not help is halved.
+    """
+    point, (value, step) = start, examine(start)
+    while True:
+        reached, onward = examine(point + step)
+        if not abs(reached - value) >= tolerance:
+            return point + step if reached < value else point
+        if reached < value:
+            point, value, step = point + step, reached, onward
+        else:
+            step = step / 2
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2

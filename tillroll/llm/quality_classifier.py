@@ -3,10 +3,15 @@
 The share of good text in the corpus, the class prior, is found by best-bin estimation (Garg et al., 2021).
 With it, the risk on bad text can be written as the risk on all text minus that on its good share. That estimate
 is unbiased, and is kept from going negative, where a model would be overfitting (Kiryo et al., 2017).
+
+All that depends on the unlabelled text is a Spark aggregate over the stored features of every document. The risks are
+minimised by Newton's method, which needs few such passes.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import from_matrix, over_texts, run_sums, to_matrix
-from tillroll.llm.descent import minimise, sigmoid
-from tillroll.llm.documents import sample_documents
+from tillroll.llm.descent import newton, sigmoid
+from tillroll.llm.documents import KEY, key_columns, sample_documents
+from tillroll.llm.steps import step, stored
 from tillroll.llm.words import Words
 
 THRESHOLD = 0.3
@@ -26,6 +32,12 @@ _STYLE_FEATURES, _WORD_FEATURES = 15, 64
 _FEATURES = _STYLE_FEATURES + _WORD_FEATURES
 # All weights share one penalty, so a feature's scale says how little evidence it needs to count.
 _SHARE_SCALE, _LENGTH_SCALE = 40.0, 0.5
+_BLOCK_DOCUMENTS = 512
+# The sums of blocks are added up as whole multiples of this, so that their order cannot change the model.
+_RESOLUTION = 2.0**-40
+
+# Takes a function that sums a vector over some rows of features, and gives that vector's mean over all rows.
+Average = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -43,19 +55,18 @@ class QualityModel:
 def fit(docs: DataFrame, trusted: DataFrame, *, max_examples: int = MAX_EXAMPLES, seed: int = 42) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, against ``docs`` at large as unlabelled text.
 
-    Each of the two samples holds at most ``max_examples`` documents, whose features alone are collected. Ids count
-    once, and null ids not at all. With fewer than two trusted documents there is nothing to learn, and the model
-    scores every text 0.5.
+    At most ``max_examples`` trusted documents are used, whose features alone are collected; their ids count once, and
+    null ids not at all. Every document takes part as unlabelled text, repeated rows once. With fewer than two trusted
+    documents there is nothing to learn, and the model scores every text 0.5.
     """
-
-    def features(ids: DataFrame, sample_seed: int) -> np.ndarray:
-        sample = sample_documents(docs, ids.select("doc_id").distinct(), max_examples, sample_seed)
-        vectors = over_texts(lambda texts: from_matrix(text_features(texts)), "array<double>")
-        rows = sample.select("doc_id", vectors.alias("features")).toArrow().sort_by("doc_id")
-        return to_matrix(rows["features"], _FEATURES)
-
-    present = docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "semi")
-    return fit_features(features(present, seed), features(docs, seed + 1))
+    vectors = over_texts(lambda texts: from_matrix(text_features(texts)), "array<double>").alias("features")
+    present = docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "semi").distinct()
+    sample = sample_documents(docs, present, max_examples, seed).select("doc_id", vectors).toArrow().sort_by("doc_id")
+    if len(sample) < 2:
+        return QualityModel(np.zeros(_FEATURES), 0.0, 0.5)
+    average, count = _stored_corpus(docs.select(*key_columns(), vectors), docs.count())
+    # Past the size of the trusted sample, more unlabelled text no longer lowers the noise that the penalty is for.
+    return _fit(to_matrix(sample["features"], _FEATURES), average, count, min(count, max_examples))
 
 
 def score(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -81,57 +92,117 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 
 def fit_features(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
-    """Estimate the class prior, and minimise the non-negative risk under it."""
+    """:func:`fit` for features that are in memory."""
     if min(len(positive), len(unlabelled)) < 2:
         return QualityModel(np.zeros(positive.shape[1]), 0.0, 0.5)
-    centre = unlabelled.mean(axis=0)
-    positive, unlabelled = (np.column_stack([rows - centre, np.ones(len(rows))]) for rows in (positive, unlabelled))
-    prior = estimate_prior(positive, unlabelled)
+    rows = _with_constant(unlabelled)
+    return _fit(positive, lambda summed: summed(rows) / len(rows), len(rows), len(rows))
 
-    def gradient(point: np.ndarray) -> np.ndarray:
-        on_positive, on_unlabelled = positive @ point, unlabelled @ point
-        negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        negative_slope = _mean(sigmoid(on_unlabelled), unlabelled) - prior * _mean(sigmoid(on_positive), positive)
-        positive_slope = -prior * _mean(sigmoid(-on_positive), positive)
-        # Below zero the risk is clamped, and the step climbs back towards zero.
-        return positive_slope + np.sign(negative_risk) * negative_slope + _decay(point, len(unlabelled))
 
-    point = minimise(gradient, np.zeros(positive.shape[1]), steps=400, rate=0.05)
-    return QualityModel(point[:-1], float(point[-1] - centre @ point[:-1]), prior)
-
-
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+def estimate_prior(positive: np.ndarray, average: Average, count: int, penalty: np.ndarray) -> float:
     """The share of positives among the unlabelled rows, whose last feature is the constant 1.
 
-    A model that tells the two samples apart gives its top scores to positives alone. Above such a score, the
+    A model that tells the two sides apart gives its top scores to positives alone. Above such a score, the
     unlabelled share is the prior times the positive share. Each half is scored by a model of the other half.
     """
-    held_positive, held_unlabelled = [], []
+    models = []
     for half in (0, 1):
-        direction = _separator(positive[half::2], unlabelled[half::2])
+        direction = _separator(positive, average, half, 2**0.5 * penalty)
         scores = positive[1 - half :: 2] @ direction
-        middle, spread = np.median(scores), scores.std() + 1e-12
-        held_positive.append((scores - middle) / spread)
-        held_unlabelled.append((unlabelled[1 - half :: 2] @ direction - middle) / spread)
-    cuts, mixed = np.sort(np.concatenate(held_positive)), np.sort(np.concatenate(held_unlabelled))
-    positive_share, mixed_share = (1 - np.searchsorted(scores, cuts) / len(scores) for scores in (cuts, mixed))
-    uncertainty = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (cuts, mixed))
+        models.append((1 - half, direction, np.median(scores), scores.std() + 1e-12))
+
+    def held_scores(rows: np.ndarray) -> np.ndarray:
+        return np.concatenate([(rows[held::2] @ towards - middle) / spread for held, towards, middle, spread in models])
+
+    def histogram(rows: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(cuts, held_scores(rows), "right"), minlength=len(cuts) + 1)
+
+    cuts = np.sort(held_scores(positive))
+    positive_share, mixed_share = 1 - np.searchsorted(cuts, cuts) / len(cuts), 1 - np.cumsum(average(histogram))[:-1]
+    uncertainty = sum(np.sqrt(np.log(40) / (2 * size)) for size in (len(cuts), count))
     best = np.argmin((mixed_share + uncertainty) / positive_share)
     return float(np.clip(mixed_share[best] / positive_share[best], 0.01, 0.99))
 
 
-def _separator(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    def gradient(point: np.ndarray) -> np.ndarray:
-        slope = _mean(sigmoid(unlabelled @ point), unlabelled) - _mean(sigmoid(-(positive @ point)), positive)
-        return slope + _decay(point, len(unlabelled))
+def _stored_corpus(features: DataFrame, rows: int) -> tuple[Average, int]:
+    """Store the features of the distinct documents in blocks. Gives the average over them, and their number."""
+
+    def as_block(members: pa.Table) -> pa.Table:
+        firsts = np.unique(np.column_stack([members[name].to_numpy() for name in KEY]), axis=0, return_index=True)[1]
+        matrix = _with_constant(to_matrix(members["features"], _FEATURES)[firsts])
+        return pa.table({"size": [len(matrix)], "matrix": [matrix.tobytes()]})
+
+    dealt = features.withColumn("block", F.pmod(KEY[1], F.lit(-(-rows // _BLOCK_DOCUMENTS))))
+    blocks = stored(dealt.groupBy("block").applyInArrow(as_block, "size long, matrix binary"))
+    count = blocks.agg(F.sum("size")).first()[0]
+
+    def average(summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matrices = (np.frombuffer(block.as_py()) for batch in batches for block in batch["matrix"])
+            shares = (summed(matrix.reshape(-1, _FEATURES + 1)) / count for matrix in matrices)
+            total = np.atleast_1d(sum(np.rint(share / _RESOLUTION).astype(np.int64) for share in shares))
+            yield pa.record_batch({"at": np.arange(len(total)), "part": total})
+
+        parts = blocks.select("matrix").mapInArrow(add_up, "at long, part long")
+        with step(blocks.sparkSession):
+            totals = parts.groupBy("at").agg(F.sum("part").alias("total")).toArrow()
+        return totals.sort_by("at")["total"].to_numpy() * _RESOLUTION
+
+    return average, count
+
+
+def _fit(positive: np.ndarray, average: Average, count: int, examples: int) -> QualityModel:
+    """Estimate the class prior among ``count`` unlabelled rows, and minimise the non-negative risk under it.
+
+    The weights, but not the bias, bear a penalty that shrinks as the sampling noise of so many ``examples`` does.
+    """
+    penalty = np.append(np.ones(positive.shape[1]), 0) / np.sqrt(examples)
+    positive = _with_constant(positive)
+    prior = estimate_prior(positive, average, count, penalty)
+
+    def examine(point: np.ndarray) -> tuple[float, np.ndarray]:
+        as_good, as_bad = (prior * _loss_sums(side * positive, point) / len(positive) for side in (-1, 1))
+        on_good, on_bad = as_good + _decay(point, penalty), average(lambda rows: _loss_sums(rows, point)) - as_bad
+        # The risk on bad text pulls with all its weight, or with as much as brings it down to zero.
+        pull = 1.0
+        for _ in range(5):
+            free, pulled = _newton_steps(on_good + pull * on_bad, on_good, on_bad)
+            slope = on_bad[1 : len(point) + 1]
+            pull = np.clip((on_bad[0] + slope @ free) / max(-slope @ pulled, 1e-300), 0, 1)
+        return on_good[0] + max(on_bad[0], 0), free + pull * pulled
+
+    point = newton(examine, np.zeros(positive.shape[1]))
+    return QualityModel(point[:-1], float(point[-1]), prior)
+
+
+def _separator(positive: np.ndarray, average: Average, half: int, penalty: np.ndarray) -> np.ndarray:
+    def examine(point: np.ndarray) -> tuple[float, np.ndarray]:
+        on_positive = _loss_sums(-positive[half::2], point) / len(positive)
+        risk = 2 * (on_positive + average(lambda rows: _loss_sums(rows[half::2], point))) + _decay(point, penalty)
+        return risk[0], _newton_steps(risk, risk)[0]
+
+    return newton(examine, np.zeros(positive.shape[1]))
+
+
+def _with_constant(rows: np.ndarray) -> np.ndarray:
+    return np.column_stack([rows, np.ones(len(rows))])
+
 
-    return minimise(gradient, np.zeros(positive.shape[1]), steps=100, rate=0.05)
+def _loss_sums(rows: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The logistic loss of taking ``rows`` for negatives, followed by its gradient and its Hessian."""
+    scores = rows @ point
+    chances = sigmoid(scores)
+    weighted = rows * np.sqrt(chances * (1 - chances))[:, None]
+    return np.concatenate([[np.logaddexp(0, scores).sum()], chances @ rows, (weighted.T @ weighted).ravel()])
 
 
-def _mean(factors: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    return factors @ rows / len(rows)
+def _decay(point: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """The penalty on the weights, laid out as in :func:`_loss_sums`."""
+    return np.concatenate([[penalty @ point**2 / 2], penalty * point, np.diag(penalty).ravel()])
 
 
-def _decay(point: np.ndarray, examples: int) -> np.ndarray:
-    """The slope of a penalty on the weights, but not the bias, that shrinks as sampling noise does."""
-    return np.append(point[:-1], 0) / np.sqrt(examples)
+def _newton_steps(curved: np.ndarray, *sloped: np.ndarray) -> list[np.ndarray]:
+    """A step against the gradient of each of ``sloped``, under the Hessian of ``curved``."""
+    size = math.isqrt(len(curved))
+    hessian = curved[size + 1 :].reshape(size, size) + 1e-9 * np.eye(size)
+    return [-np.linalg.solve(hessian, risk[1 : size + 1]) for risk in sloped]
