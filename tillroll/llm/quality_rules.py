@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import bounds, over_texts, run_sums, to_lists
 from tillroll.llm.documents import sample_documents, unwrapped
 from tillroll.llm.line_labels import BOILERPLATE, CONTENT, RULE_WEIGHTS, RULES, UNKNOWN, LineLabeller, Lines
+from tillroll.llm.steps import stored
 from tillroll.llm.words import Words
 
 MIN_WORDS = 20
@@ -59,24 +60,25 @@ def drop_low_quality(
 
 
 def fit_labeller(
-    docs: DataFrame, labels: DataFrame, *, max_documents: int = 2000, max_lines: int = 100, seed: int = 42
+    docs: DataFrame, labels: DataFrame, *, max_documents: int = 2000, total_lines: int = 200_000, seed: int = 42
 ) -> LineLabeller:
     """Refit the written rules to ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    The sample holds at most ``max_documents`` labelled documents, of at most ``max_lines`` lines each. A document's
-    label is given to its longest lines, up to the half of its characters that would decide its fate; the rest stay
-    unknown, as good pages have menus too. Null and contradictory labels are ignored; with none, the rules stand.
+    Whole labelled documents of any length are drawn until there are ``max_documents``, or they hold ``total_lines``
+    lines with a word between them. A document's label is given to its longest lines, up to the half of its characters
+    that would decide its fate; the rest stay unknown, as good pages have menus too. Null and contradictory labels are
+    ignored; with none, the rules stand.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     sample = sample_documents(docs, verdicts.where(F.col("quality").isin(0, 1)), max_documents, seed)
     lines = over_texts(_example, "features array<double>, decisive array<boolean>")
-    examples = (
-        sample.where(F.size(F.split("text", "\n")) <= max_lines)
-        .select("doc_id", "quality", lines.alias("lines"))
-        .select("doc_id", "quality", "lines.*")
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    drawn = stored(sample.select("doc_id", "quality", lines.alias("lines")).select("doc_id", "quality", "lines.*"))
+    turn = F.xxhash64("doc_id", F.lit(seed))
+    queue = drawn.select(turn.alias("turn"), F.size("decisive").alias("lines")).toArrow().sort_by("turn")
+    turns = queue["turn"].to_numpy()[bounds(queue["lines"].to_numpy())[:-1] < total_lines]
+    if not len(turns):
+        return RULES
+    examples = drawn.where(turn <= int(turns[-1])).toArrow().sort_by("doc_id")
     decisive = np.asarray(pc.list_flatten(examples["decisive"]))
     if not decisive.any():
         return RULES
