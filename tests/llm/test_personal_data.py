@@ -115,6 +115,15 @@ def test_given_seeds_teach_a_new_kind_of_identifier(spark):
     assert discovered(personal_data.find_personal_data(numbered(spark, texts), seeds), texts) == set(codes)
 
 
+def test_short_identifiers_are_discovered_and_given_ones_are_marked_at_any_length(spark):
+    pins = [f"471{number}" for number in range(8)]
+    phrases = [*(f"PIN {pin}" for pin in pins), "PIN 905", "locker 7B", "page 12", "+44 - 2020 - 946000", "in 2020"]
+    texts = [f"{prose(seed, 6)} {phrase}" for seed, phrase in enumerate(phrases)]
+    docs, seeds = numbered(spark, texts), spark.createDataFrame([(code,) for code in [*pins[:6], "7B"]], "value string")
+    assert discovered(personal_data.find_personal_data(docs, seeds), texts) == {*pins, "7B"}
+    assert discovered(personal_data.find_personal_data(docs, seeds, min_chars=3), texts) == {*pins, "7B", "905"}
+
+
 def test_odd_rows_and_an_empty_table(spark, tmp_path, vacant_dir):
     with_data = [(20, "a@b.c", None, None)] * 2 + [(20, " 1.2.3.4", None, None), (None, "é a@b.c", None, None)]
     found = queries.personal_data_spans(spark, write_tables(tmp_path, ODD_ROWS + with_data, []))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tillroll.llm.expressions import let, prefix_sums, record
 
 CANDIDATE = "identifier"
-MIN_CANDIDATE_CHARS = 6
 # The words next to a mention are looked for within this many characters.
 CONTEXT_CHARS = 80
 
@@ -56,19 +55,20 @@ FORMATS = {
     CANDIDATE: Format(
         r"(?<![\p{L}0-9._%+@/-])[\p{L}._%+/-]*+[0-9@]"
         r"(?:[\p{L}0-9]++|[._%+@/-]++(?=[\p{L}0-9])|(?<=[0-9])[ ()]{1,2}(?=[0-9]))*+",
-        lambda value: F.length(value) >= MIN_CANDIDATE_CHARS,
+        lambda _: F.lit(True),
     ),
 }
 KINDS = list(FORMATS)
 
 
-def mentions_in(text: Column) -> Column:
+def mentions_in(text: Column, min_chars: int) -> Column:
     """An array of ``kind`` (a place in ``KINDS``), ``start``, ``end``, ``value``, ``before`` and ``after``.
 
     The last two are the text around it. Positions are in code points, the end exclusive. The array is null where
-    there can be no mention.
+    there can be no mention. Tokens of kind ``CANDIDATE`` count from ``min_chars`` characters on.
     """
-    found = [_matches(text, kind, known) for kind, known in enumerate(FORMATS.values())]
+    formats = FORMATS | {CANDIDATE: FORMATS[CANDIDATE]._replace(check=lambda value: F.length(value) >= min_chars)}
+    found = [_matches(text, kind, known) for kind, known in enumerate(formats.values())]
     return F.when(text.rlike("[0-9@]"), F.concat(*found))
 
 

@@ -22,6 +22,10 @@ from tillroll.llm.steps import stored
 MIN_CONFIDENCE = 0.5
 MIN_SUPPORT = 3
 MAX_PASSES = 6
+# The length of a PIN.
+MIN_CHARS = 4
+# A shorter part of a well-known format, such as one digit group of a phone number, is no seed by itself.
+MIN_PART_CHARS = 6
 # Up to this many hashes of phrases are broadcast to filter the corpus count. Beyond, all phrases are counted.
 MAX_BROADCAST_PHRASES = 1_000_000
 
@@ -63,6 +67,7 @@ def find_personal_data(
     min_confidence: float = MIN_CONFIDENCE,
     min_support: int = MIN_SUPPORT,
     max_passes: int = MAX_PASSES,
+    min_chars: int = MIN_CHARS,
 ) -> Findings:
     """Find the well-known formats in every whole text, and the identifiers that their contexts lead to.
 
@@ -71,17 +76,23 @@ def find_personal_data(
     weight. The scores are updated until they settle, or ``max_passes`` times, which limits their drift. A given or
     discovered value is marked wherever it stands, unless that overlaps a well-known format.
 
+    An identifier is a whole token with a digit or an at sign. To be discovered it needs ``min_chars`` characters;
+    a given one may have any length.
+
     Null and empty texts have no spans. Repeated rows get equal results, ids may be null, other columns are
     ignored, and an empty table gives empty findings.
     """
     if max_passes < 1:
         raise ValueError("max_passes must be at least 1")
-    mentions = stored(_mentions(docs))
-    candidates = stored(_candidates(mentions))
-    trusted = candidates.where("is_known").select("instance")
+    mentions = stored(_mentions(docs, min_chars if seeds is None else 1))
+    tokens, length = _candidates(mentions), F.col("end") - F.col("start")
+    candidates, given = tokens.where(length >= min_chars), tokens.select("instance").limit(0)
     if seeds is not None:
-        trusted = trusted.union(seeds.select(F.xxhash64(F.col("value").cast("string"))))
-    trusted = stored(trusted.distinct())
+        given = seeds.select(F.xxhash64(F.col("value").cast("string")).alias("instance"))
+        candidates = candidates.unionByName(tokens.where(length < min_chars).join(given, "instance", "semi"))
+    candidates = stored(candidates)
+    known = candidates.where(F.col("is_known") & (length >= MIN_PART_CHARS))
+    trusted = stored(known.select("instance").union(given).distinct())
     graph = stored(_graph(docs, candidates, trusted, min_confidence, min_support))
     patterns, discovered = _bootstrap(graph, min_confidence, min_support, max_passes)
 
@@ -118,7 +129,7 @@ def _masked(text: Column, spans: Column) -> Column:
     return let(F.split(text, ""), lambda characters: let(from_zero, lambda ends: splice(characters, ends)))
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _mentions(docs: DataFrame, min_chars: int) -> DataFrame:
     """One row per mention, numbered within its row, or a row of nulls for a text without any."""
 
     def phrases(words: Column, side: str) -> Column:
@@ -131,7 +142,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
         let(context_words(F.col("before")), lambda words: phrases(words, "before")),
         let(context_words(F.col("after")), lambda words: phrases(words, "after")),
     )
-    found = F.posexplode_outer(mentions_in(F.col("text"))).alias("number", "mention")
+    found = F.posexplode_outer(mentions_in(F.col("text"), min_chars)).alias("number", "mention")
     return (
         docs.select(*key_columns(), "doc_id", "text")
         .select(*KEY, "doc_id", found)
