@@ -195,6 +195,17 @@ def test_every_file_of_a_folder_gets_a_verdict(spark, tmp_path, warehouse):
     assert all(row.file_name.endswith("empty.xlsx") and row.reason for row in warehouse.read(QUARANTINE).collect())
 
 
+def test_hidden_files_are_read_in_place_when_the_tasks_run(spark, tmp_path):
+    paths = [tmp_path / name for name in ("_a.xlsx", ".b c%[1],é.xlsx")]
+    for path in paths:
+        path.write_bytes(b"old")
+    uploads = workbooks.read_workbook_folder(spark, str(tmp_path))
+    for path, content in zip(paths, (b"one", b"two")):
+        path.write_bytes(content)
+    found = sorted((row.content, row.file_name.endswith("/_a.xlsx")) for row in uploads.collect())
+    assert found == [(b"one", True), (b"two", False)]
+
+
 @pytest.mark.parametrize("form", ["plain", "prefixed", "utf-16", "commented"])
 def test_any_sheet_is_read_in_bounded_memory_and_each_row_by_one_share(monkeypatch, form):
     monkeypatch.setattr(xlsx, "BLOCK_BYTES", 4099)

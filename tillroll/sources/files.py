@@ -58,14 +58,6 @@ def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
                 yield entry.getPath().toUri().toString(), entry.getLen()
 
 
-def copy(spark: SparkSession, uri: str, path: str) -> None:
-    """Stream the file at ``uri`` to the new file ``path``."""
-    settings, hadoop = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.hadoop.fs
-    source = hadoop.Path(spark._jvm.java.net.URI(uri))
-    system, delete_source, overwrite = source.getFileSystem(settings), False, False
-    hadoop.FileUtil.copy(system, source, *_locate(spark, path), delete_source, overwrite, settings)
-
-
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create the new folder ``parent/name`` and have it removed when the application ends."""
     path = f"{parent.rstrip('/')}/{name}"

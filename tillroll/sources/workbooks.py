@@ -6,6 +6,7 @@ A bad file never stops the job: it gets a verdict and contributes no lines.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import urlsplit
@@ -19,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.lines import is_sale
 from tillroll.schemas import PRICE
-from tillroll.session import scratch_folder
 from tillroll.sources import files, xlsx
 
 # The cell reader travels with the tasks, so executors need no copy of this package.
@@ -59,14 +59,14 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.xlsx`` file below ``folder``, as workbook_id, file_name and content.
 
     Spark's file source passes over empty files and names that start with ``_`` or ``.``, so its list is checked
-    against the folder's. Empty files get empty content, and the others are read from a copy under a plain name.
+    against the folder's. Empty files get empty content, and tasks read the others in place under a plain alias.
     """
     found = spark.read.load(folder, "binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
     uploads = found.where("length > 0").selectExpr("path AS file_name", "content")
     seen = {urlsplit(uri).path for uri in found.inputFiles()}
     listed = ((uri, size) for uri, size in files.walk(spark, folder) if uri.lower().endswith(".xlsx"))
     if passed_over := [uri for uri, size in listed if not size or urlsplit(uri).path not in seen]:
-        uploads = uploads.union(_read_copies(spark, passed_over))
+        uploads = uploads.union(_read_by_alias(spark, passed_over))
     return uploads.select(F.xxhash64("file_name").alias("workbook_id"), "*")
 
 
@@ -114,13 +114,16 @@ def sheet_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def _read_copies(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    folder = scratch_folder(spark, "uploads")
-    for number, uri in enumerate(uris):
-        files.copy(spark, uri, f"{folder}/{number}")
+def _read_by_alias(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """Mount each file under its number in a Hadoop view, which works on top of any file system that Spark can read."""
+    view = f"uploads-{uuid.uuid4().hex}"
+    links = {f"fs.viewfs.mounttable.{view}.link./{number}": uri for number, uri in enumerate(uris)}
+    aliased = spark.read.load([f"viewfs://{view}/{number}" for number in range(len(uris))], "binaryFile", **links)
+    contents = aliased.selectExpr("bigint(_metadata.file_name) AS number", "content")
     names = spark.createDataFrame(pa.table({"number": range(len(uris)), "file_name": uris}))
-    copies = spark.read.load(folder, "binaryFile").selectExpr("bigint(_metadata.file_name) AS number", "content")
-    return names.join(copies, "number", "left").select("file_name", F.coalesce("content", F.lit(b"")))
+    # A broadcast join would collect the contents in one place.
+    named = names.join(contents.hint("merge"), "number", "left")
+    return named.select("file_name", F.coalesce("content", F.lit(b"")))
 
 
 def _spread(workbooks: DataFrame, bytes_per_share: int) -> DataFrame:
