@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models.preparation import FeaturePreparation, model_features
 from tillroll.operators.sampling import SEED, TEST, TEST_SHARE, TRAIN
-from tillroll.session import concurrently, materialize
+from tillroll.session import concurrently, materialize, scratch_table
 from tillroll.sources import files
 from tillroll.sources.tables import SUCCESS_MARKER, IncompleteTableError, is_complete
 
@@ -130,7 +130,8 @@ def hold_contest(
 
     def compete(name: str) -> tuple[PipelineModel, DataFrame]:
         model = candidates[name](train)
-        return model, materialize(_side(predict(model), name, TEST))
+        # A checkpoint would remember the filters on its input, and Spark fails on those in a union with that input.
+        return model, scratch_table(_side(predict(model), name, TEST))
 
     fitted, predictions = zip(*concurrently(spark, *[partial(compete, name) for name in candidates]), strict=True)
     models, test_rows = dict(zip(candidates, fitted, strict=True)), reduce(DataFrame.unionByName, predictions)
