@@ -136,6 +136,12 @@ def test_every_regressor_finds_a_planted_signal(planted, few_trees):
     assert all(r2 > 0.6 for (r2,) in tuples(contest.leaderboard, "r2"))
 
 
+def test_a_contest_among_filtered_customers_returns_both_sides(planted, warehouse):
+    spent = warehouse.write(LABELS, planted).where("holdout_monetary > 0")
+    contest = spend.compare(sampling.random_split(spent), {"first": spend.fit_ridge, "second": spend.fit_ridge})
+    assert len(set(tuples(contest.results("r2")))) == 2 * 2500
+
+
 def test_a_forest_does_not_depend_on_how_its_input_was_partitioned(planted):
     forests = [churn.fit_forest(churn.training_set(rows), trees=10) for rows in (planted, planted.repartition(3))]
     first, second = (tuples(churn.score(forest, planted), "customer_id", "prob_churn") for forest in forests)
