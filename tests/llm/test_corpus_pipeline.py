@@ -22,6 +22,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         article,
         article.replace(".", "; indeed.", 1),
         *(prose(seed, 60) for seed in range(7, 80)),
+        f"{article} {'indeed' * 8}.",
     ]
     rows = [(doc_id, text, "en", "web" if doc_id % 4 else "books") for doc_id, text in enumerate(texts)]
     folder, kept = write_tables(tmp_path, rows, []), []
@@ -30,7 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         docs = stored(stage(spark, docs, folder))
         assert docs.dtypes == original.dtypes
         kept.append({row.doc_id: row.text for row in docs.collect()})
-    assert [set(range(80)) - set(texts) for texts in kept[:3]] == [{3, 4}, {2, 3, 4}, {2, 3, 4, 6}]
+    assert [set(range(81)) - set(texts) for texts in kept[:3]] == [{3, 4}, {2, 3, 4, 6}, {2, 3, 4, 6, 80}]
     assert (kept[2][0], kept[2][1]) == (texts[0], prose(1, 60))
     assert kept[3] and kept[3].items() < kept[2].items()
 

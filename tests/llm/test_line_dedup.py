@@ -8,6 +8,8 @@ import corpus_pipeline
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_carries_extras, bag, numbered, prose, write_tables
 from tillroll.llm import edit_join, line_dedup, queries
 from tillroll.llm.edit_distance import banded_distance, letter_pair_sketch, letter_sketch
+from tillroll.session import scratch_folder
+from tillroll.sources import files
 
 
 def levenshtein(left, right):
@@ -151,6 +153,21 @@ def test_a_growing_threshold_equals_comparing_all_lines_at_the_edge_of_every_ban
     assert bag(result.where("n_near_lines = 1"), "doc_id") == expected
 
 
+def test_only_the_decisions_stay_on_disk_and_no_other_folder_is_removed(spark, monkeypatch, tmp_path):
+    folders = []
+
+    def recorded(*arguments):
+        folders.append(scratch_folder(*arguments))
+        return folders[-1]
+
+    monkeypatch.setattr("tillroll.llm.steps.scratch_folder", recorded)
+    result = line_dedup.dedup_lines(numbered(spark, [prose(0, 40), f"{prose(0, 40)}!"]), chars_per_edit=20)
+    assert bag(result, "doc_id", "n_near_lines") == Counter([(0, 0), (1, 1)])
+    assert [folder for folder in folders if files.exists(spark, folder)] == folders[-1:]
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_no_line_stays_twice_in_the_sample_corpus(spark, small_dir, corpus):
     rows = queries.deduplicated_lines(spark, small_dir).collect()
     before, after = (
