@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_carries_extras, bag, numbered, prose, write_tables
-from tillroll.llm import edit_join, line_dedup, queries
+from tillroll.llm import edit_join, length_bands, line_dedup, queries
 from tillroll.llm.edit_distance import banded_distance, letter_pair_sketch, letter_sketch
 from tillroll.session import scratch_folder
 from tillroll.sources import files
@@ -153,6 +153,53 @@ def test_a_growing_threshold_equals_comparing_all_lines_at_the_edge_of_every_ban
     assert bag(result.where("n_near_lines = 1"), "doc_id") == expected
 
 
+def reworded(spark, count):
+    """Made-up variants of one paragraph of 10 edits, and the ids of those that are close to an earlier one."""
+    draw, words = random.Random(0), prose(0, 60)[:220].split()
+    texts = [" ".join(word[::-1] if draw.random() < 0.12 else word for word in words) for _ in range(count)]
+    docs = numbered(spark, list(dict.fromkeys(texts)))
+    pairs = docs.join(docs.toDF("other", "earlier"), F.expr("other < doc_id AND levenshtein(text, earlier, 10) >= 0"))
+    return docs, bag(pairs.select("doc_id").distinct())
+
+
+def test_shares_hold_every_segment_once_and_fit_their_filter(spark, monkeypatch):
+    monkeypatch.setattr(length_bands, "KEYS_PER_SHARE", 100)
+    lines = spark.range(320).selectExpr("CASE WHEN id < 30 THEN 60 WHEN id < 70 THEN 99 ELSE 100 END AS length")
+    shares = length_bands.shares(lines, length_bands.length_bands(20, 2))
+    dealt = [(band.edits, at, share.part) for share in shares for band, some in share.segments.items() for at in some]
+    parts = {3: 1, 4: 1, 5: 3}
+    assert dealt == [(edits, at, part) for edits in parts for at in range(edits + 1) for part in range(parts[edits])]
+    assert max(share.keys for share in shares) <= 100
+
+
+def test_a_search_in_several_shares_loses_no_link(spark, monkeypatch):
+    band, lines = length_bands.length_bands(20, 2)[0], [prose(seed, 20)[:60] for seed in range(40)]
+    halves = [length_bands.Share({band: [3]}, 40, part, 2) for part in range(2)]
+    monkeypatch.setattr(edit_join, "shares", lambda *_: [length_bands.Share({band: [0, 1, 2]}, 240), *halves])
+    # Made-up typing errors leave each copy just one of the four segments.
+    copies = [
+        "".join("#" if at % 15 == 7 and at // 15 != number % 4 else letter for at, letter in enumerate(line))
+        for number, line in enumerate(lines)
+    ]
+    rows = spark.createDataFrame(list(enumerate([*lines, *copies])), "place long, line string")
+    assert bag(edit_join.later_near_copies_in_bands(rows, [band], 1000)) == Counter((at,) for at in range(40, 80))
+
+
+def test_a_crowd_of_loose_variants_is_searched_without_listing_its_pairs(spark, monkeypatch):
+    docs, expected = reworded(spark, 300)
+    later_where, counts = edit_join._later_where, []
+
+    def counted(pairs, *arguments):
+        counts.append(pairs.count())
+        return later_where(pairs, *arguments)
+
+    monkeypatch.setattr(edit_join, "_later_where", counted)
+    found = edit_join.later_near_copies_in_bands(docs.toDF("place", "line"), length_bands.length_bands(20, 2), 50)
+    assert 20 < len(expected) < 250
+    assert bag(found) == expected
+    assert sum(counts) <= 300
+
+
 def test_only_the_decisions_stay_on_disk_and_no_other_folder_is_removed(spark, monkeypatch, tmp_path):
     folders = []
 
