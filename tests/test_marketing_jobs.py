@@ -64,6 +64,11 @@ def test_cutting_large_baskets_into_blocks_changes_no_count(spark, tiny_dir):
     assert_same_rows(found, run_sql(STATEMENTS["product_bundles"], tiny_dir))
 
 
+def test_spreading_heavy_products_over_tasks_changes_no_count(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(bundles, "HEAVY_BASKETS", 20)
+    assert_same_rows(QUERIES["product_bundles"](spark, tiny_dir), run_sql(STATEMENTS["product_bundles"], tiny_dir))
+
+
 def test_offers_are_exported_anew_and_their_reach_reported(shop):
     for count in (3, 1):
         cli.main(["offers", "--warehouse", shop.root, "--offers", str(count)])

@@ -8,8 +8,9 @@ import pytest
 
 from tests.comparing import QUERIES
 from tests.conftest import settings
-from tests.samples import feed_line, frame, line, tuples
+from tests.samples import columns, feed_line, frame, line, tuples
 from tillroll.incremental.ledger import LineLedger
+from tillroll.operators import bundles
 from tillroll.operators.rfm import customer_history
 from tillroll.operators.sales_reports import persona_top_products
 from tillroll.operators.star_schema import fact_orders
@@ -80,6 +81,16 @@ def most_rows_shuffled(rows, plan_of):
     return max(map(float, sizes))
 
 
+def test_bundles_shuffle_no_row_per_pair(spark, plan_of):
+    sales = spark.range(2000).selectExpr(
+        "id DIV 100 AS customer_id",
+        "'1' AS invoice",
+        "string(pmod(xxhash64(id), 400)) AS stock_code",
+        "timestamp_ntz '2011-01-01' AS invoice_ts",
+    )
+    assert most_rows_shuffled(bundles.product_bundles(sales, date(2011, 2, 1)), plan_of) <= 3000
+
+
 def test_a_merge_shuffles_only_the_stored_rows_of_its_own_keys(spark, tmp_path, plan_of):
     table = KeyedTable(spark, str(tmp_path), "id bigint, version int", key=["id"])
     for version, step in enumerate((1, 2, 3)):

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.campaigns import CAMPAIGN_BY_PERSONA, CROSS_SELL
 from tillroll.functions.dates import Day, midnight
+from tillroll.operators.ordering import rank_rows
 from tillroll.session import materialize, scratch_table
 
 COMPANIONS = 10
@@ -14,6 +17,10 @@ MIN_SHARED_BASKETS = 5
 OFFERS = 3
 # A larger basket is cut into blocks of about this many products, whose pairs are formed in different tasks.
 BLOCK_PRODUCTS = 500
+# A task gets about this many pairs or suggestions, which it can group in memory.
+ROWS_PER_TASK = 2_000_000
+# The pairs of a product in more baskets than this are counted in several tasks.
+HEAVY_BASKETS = 200_000
 
 _BASKET = ["customer_id", "invoice"]
 
@@ -31,18 +38,19 @@ def product_bundles(
     give: its ``lift`` is above 1. ``confidence`` is the share of the product's baskets that hold the companion.
     """
     earlier = sales.where(F.col("invoice_ts") < midnight(cutoff))
-    items = scratch_table(earlier.select(*_BASKET, "stock_code").dropna().distinct())
-    baskets = scratch_table(items.groupBy(*_BASKET).agg(F.ceil(F.count("*") / block_products).alias("blocks")))
-    products = scratch_table(items.groupBy("stock_code").count().where(F.col("count") >= min_shared))
+    contents = earlier.dropna(subset=[*_BASKET, "stock_code"]).groupBy(*_BASKET).agg(F.collect_set("stock_code"))
+    baskets = scratch_table(contents.drop(*_BASKET).toDF("codes").withColumn("basket", F.monotonically_increasing_id()))
+    counts = baskets.select(F.explode("codes").alias("stock_code")).groupBy("stock_code").count()
+    ranked = rank_rows(scratch_table(counts.where(F.col("count") >= min_shared)), ["count", "stock_code"], "number")
+    products = scratch_table(ranked.rows.selectExpr("int(number) AS number", "stock_code", "count"))
 
-    frequent = items.join(products, "stock_code", "left_semi")
-    pairs = _shared_baskets(frequent, baskets.where("blocks > 1")).where(F.col("shared_baskets") >= min_shared)
+    pairs = _shared_baskets(baskets, products, min_shared, block_products)
     observed = f"CAST(shared_baskets AS decimal(18,0)) * {baskets.count()}"
     by_chance = "CAST(product_baskets AS decimal(18,0)) * CAST(companion_baskets AS decimal(18,0))"
     qualified = (
-        pairs.selectExpr("stack(2, low, high, high, low) AS (stock_code, companion)", "shared_baskets")
-        .join(products.toDF("stock_code", "product_baskets"), "stock_code")
-        .join(products.toDF("companion", "companion_baskets"), "companion")
+        pairs.selectExpr("stack(2, low, high, high, low) AS (one, other)", "shared_baskets")
+        .join(products.toDF("one", "stock_code", "product_baskets"), "one")
+        .join(products.toDF("other", "companion", "companion_baskets"), "other")
         .where(f"{observed} > {by_chance}")
     )
     return _best(qualified, "stock_code", [F.desc("shared_baskets"), F.asc("companion")], companions).selectExpr(
@@ -97,24 +105,55 @@ def offer_reach(audience: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
-def _shared_baskets(items: DataFrame, large_baskets: DataFrame) -> DataFrame:
-    """Count the baskets of each pair of codes, ``low`` and ``high``. Pairs are added up where they are formed."""
-    blocks = (
-        items.join(large_baskets, _BASKET, "left")
-        .fillna(1, "blocks")
-        .groupBy(*_BASKET, "blocks", F.pmod(F.xxhash64("stock_code"), "blocks").alias("block"))
-        .agg(F.collect_list("stock_code").alias("codes"))
+def _shared_baskets(baskets: DataFrame, products: DataFrame, min_shared: int, block_products: int) -> DataFrame:
+    """The pairs of product numbers, ``low`` and ``high``, that share at least ``min_shared`` baskets, and how many.
+
+    Most pairs occur once or twice, so adding them up before a shuffle saves little. Lists of numbers are shuffled
+    instead, and a pair is formed, counted and mostly dropped in the task of its rarer product.
+    """
+    tasks = _tasks(baskets, baskets.selectExpr("sum(bigint(size(codes)) * (size(codes) + 1) DIV 2)").first()[0] or 0)
+    first_heavy = products.where(F.col("count") > HEAVY_BASKETS).agg(F.min("number")).first()[0]
+    salt = F.when(F.col("low") >= F.lit(first_heavy), F.pmod(F.hash("basket"), F.lit(tasks)) + 1).otherwise(0)
+    lists = _higher_numbers(baskets, products, block_products, tasks).select("low", salt.alias("salt"), "higher")
+    return (
+        lists.repartition(tasks, *(["low"] if first_heavy is None else ["low", "salt"]))
+        .select("low", "salt", F.explode("higher").alias("high"))
+        .groupBy("low", "salt", "high")
+        .count()
+        .where(f"salt > 0 OR count >= {min_shared}")
+        .groupBy("low", "high")
+        .agg(F.sum("count").alias("shared_baskets"))
+        .where(F.col("shared_baskets") >= min_shared)
     )
-    within = blocks.selectExpr("codes", "explode(codes) AS low").selectExpr("low", "explode(codes) AS high")
-    across = (
-        blocks.selectExpr("*", "explode(array_remove(sequence(0, blocks - 1), block)) AS other")
-        .groupBy(*_BASKET, F.least("block", "other"), F.greatest("block", "other"))
-        .agg(F.collect_list("codes").alias("both"))
-        .selectExpr("get(both, 1) AS others", "explode(both[0]) AS one")
-        .selectExpr("one", "explode(others) AS another")
-        .selectExpr("least(one, another) AS low", "greatest(one, another) AS high")
+
+
+def _higher_numbers(baskets: DataFrame, products: DataFrame, block_products: int, tasks: int) -> DataFrame:
+    """Each number ``low`` in each ``basket`` with the ``higher`` ones there, in one list per pair of blocks."""
+    tile = ["basket", "first_block", "last_block"]
+    tiles = (
+        baskets.where("size(codes) > 1")
+        .selectExpr("basket", f"int(ceil(size(codes) / {block_products})) AS blocks", "explode(codes) AS stock_code")
+        .join(products, "stock_code")
+        .selectExpr("basket", "number", "number % blocks AS block", "explode(sequence(0, blocks - 1)) AS other")
+        .selectExpr("basket", "least(block, other)", "greatest(block, other)", "number", "block < other")
+        .toDF(*tile, "number", "is_first")
+        .repartition(tasks, *tile)
+        .groupBy(*tile)
+        .agg(
+            F.expr("sort_array(collect_list(number)) AS numbers"),
+            F.expr("collect_list(number) FILTER (WHERE is_first) AS firsts"),
+        )
     )
-    return within.where("low < high").union(across).groupBy("low", "high").agg(F.count("*").alias("shared_baskets"))
+    rest = "slice(numbers, place + 2, size(numbers))"
+    higher = f"""CASE WHEN first_block = last_block THEN {rest}
+                      WHEN array_contains(firsts, low) THEN array_except({rest}, firsts)
+                      ELSE array_intersect({rest}, firsts) END AS higher"""
+    placed = tiles.selectExpr("*", "posexplode(numbers) AS (place, low)").where("place + 1 < size(numbers)")
+    return placed.selectExpr("basket", "low", higher)
+
+
+def _tasks(frame: DataFrame, rows: int) -> int:
+    return max(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
 
 
 def _best(rows: DataFrame, group: str, order: list[Column], count: int) -> DataFrame:
