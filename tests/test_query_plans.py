@@ -109,6 +109,18 @@ def test_one_very_old_line_does_not_drag_the_ledger_into_a_merge(spark, tmp_path
     assert tuples(unseen, "line_id") == [(50_000,)]
 
 
+def test_offers_shuffle_no_row_per_suggestion(spark, plan_of):
+    sales = spark.range(1200).where("id % 12 != (id DIV 24) % 12").selectExpr(
+        "id DIV 12 AS customer_id",
+        "'1' AS invoice",
+        "string(id % 24) AS stock_code",
+        "timestamp_ntz '2011-01-01' AS invoice_ts",
+    )
+    audience, products = spark.range(100).toDF("customer_id"), columns(spark, stock_code=["0"], description=["BOWL"])
+    offers = bundles.cross_sell_offers(sales, date(2011, 2, 1), audience, products)
+    assert most_rows_shuffled(offers, plan_of) <= sales.count()
+
+
 def test_shuffled_facts_make_one_file_a_month_unless_the_month_is_large(spark, warehouse):
     days = "timestamp_ntz '2011-01-01' + make_dt_interval(int(if(id % 20 = 0, id % 360, 5)))"
     lines = frame(spark, [line()]).selectExpr("* EXCEPT (invoice_ts, quantity)", "explode(sequence(1L, 100000L)) AS id")

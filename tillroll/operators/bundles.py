@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.campaigns import CAMPAIGN_BY_PERSONA, CROSS_SELL
 from tillroll.functions.dates import Day, midnight
 from tillroll.operators.ordering import rank_rows
-from tillroll.session import materialize, scratch_table
+from tillroll.session import scratch_table
 
 COMPANIONS = 10
 MIN_SHARED_BASKETS = 5
@@ -78,20 +78,35 @@ def cross_sell_offers(
     sales, which have no part in the choice.
     """
     key, is_early = ["customer_id", "stock_code"], F.col("invoice_ts") < midnight(cutoff)
-    purchases = materialize(
+    purchases = scratch_table(
         sales.dropna(subset=["stock_code", "invoice_ts"])
         .join(audience, "customer_id", "left_semi")
         .groupBy(*key)
         .agg(F.bool_or(is_early).alias("is_owned"))
     )
-    suggestions = (
-        purchases.where("is_owned")
-        .join(scratch_table(product_bundles(sales, cutoff)), "stock_code")
-        .groupBy("customer_id", "companion")
-        .agg(F.max("confidence").alias("confidence"), F.expr("min(struct(-confidence, stock_code)) AS reason"))
-        .selectExpr("customer_id", "companion AS stock_code", "reason.stock_code AS because_of", "confidence")
+    lists = product_bundles(sales, cutoff).groupBy("stock_code").agg(
+        F.expr("collect_list(struct(companion, confidence)) AS bundle")
+    )
+    lists = scratch_table(lists.selectExpr("stock_code", "bundle.companion AS codes", "bundle.confidence AS shares"))
+    tasks = _tasks(purchases, purchases.count() * COMPANIONS)
+    # A purchase moves to its customer's task once, with its whole bundle. The rest needs no further shuffle.
+    bundled = purchases.repartition(tasks, "stock_code").join(lists.hint("merge"), "stock_code", "left")
+    # Entry 0 is the purchase itself, and the others are what it suggests.
+    entries = "posexplode(if(is_owned AND codes IS NOT NULL, array_prepend(codes, stock_code), array(stock_code)))"
+    candidates = (
+        bundled.repartition(tasks, "customer_id")
+        .selectExpr("*", f"{entries} AS (entry, candidate)")
+        .withColumn("confidence", F.expr("get(shares, entry - 1)"))
+        .groupBy("customer_id", "candidate")
+        .agg(
+            F.max("confidence").alias("confidence"),
+            F.expr("min(struct(-confidence, stock_code)) FILTER (WHERE entry > 0) AS reason"),
+            F.expr("bool_or(is_owned) FILTER (WHERE entry = 0) AS is_owned"),
+        )
+    )
+    unowned = candidates.where("confidence IS NOT NULL AND is_owned IS NOT TRUE").selectExpr(
+        "customer_id", "candidate AS stock_code", "reason.stock_code AS because_of", "confidence", "is_owned"
     )
-    unowned = suggestions.join(purchases, key, "left").where("is_owned IS NOT TRUE")
     chosen = _best(unowned, "customer_id", [F.desc("confidence"), F.asc("stock_code")], offers)
     details = ("description", "because_of", "confidence", "is_owned IS NOT NULL AS bought_in_holdout")
     return chosen.join(products, "stock_code", "left").selectExpr("customer_id", "position", "stock_code", *details)
