@@ -10,7 +10,7 @@ from tests.comparing import QUERIES
 from tests.conftest import settings
 from tests.samples import columns, feed_line, frame, line, tuples
 from tillroll.incremental.ledger import LineLedger
-from tillroll.operators import bundles
+from tillroll.operators import bundles, labels
 from tillroll.operators.rfm import customer_history
 from tillroll.operators.sales_reports import persona_top_products
 from tillroll.operators.star_schema import fact_orders
@@ -48,6 +48,13 @@ def test_any_number_of_cutoffs_takes_one_scan_that_is_first_shuffled_by_invoice(
     assert re.search(r"hashpartitioning\(customer_id#\d+L, invoice#", plan)
 
 
+def test_a_backtest_sums_no_money_and_groups_each_customer_once(spark, tiny_dir, plan_of, monkeypatch):
+    inputs, materialize, plans = Inputs(spark, tiny_dir), labels.materialize, []
+    monkeypatch.setattr(labels, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    labels.churn_backtest(inputs.sales, inputs.cutoff)
+    assert len(plans) == 1 and not re.search(r"sum\(|hashpartitioning\(fold", plans[0])
+
+
 @pytest.mark.parametrize("name", ["labelled_dataset", "stratified_split", "feature_vectors", "ordinal_rank"])
 def test_scores_splits_and_ranks_are_applied_without_moving_rows(spark, tiny_dir, plan_of, name):
     assert not re.search("Exchange|Window|Join|Sort|from_json", plan_of(QUERIES[name](spark, tiny_dir)))

@@ -50,7 +50,7 @@ def segment_and_label(sales: DataFrame, cutoff: Day) -> DataFrame:
 
 def labelled_personas(sales: DataFrame, cutoffs: Sequence[Day], holdout_days: int | None = None) -> DataFrame:
     """Just the persona and ``is_churned`` per fold of :func:`customer_history`, each fold scored on its own."""
-    history = materialize(customer_history(sales, cutoffs, holdout_days).drop("monetary", "holdout_monetary"))
+    history = materialize(customer_history(sales, cutoffs, holdout_days, with_spend=False))
     return _with_label(with_persona(history, folds=len(cutoffs)))
 
 

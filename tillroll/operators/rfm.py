@@ -32,41 +32,49 @@ def rfm_features(sales: DataFrame, cutoff: Day) -> DataFrame:
     )
 
 
-def customer_history(sales: DataFrame, cutoffs: Sequence[Day], holdout_days: int | None = None) -> DataFrame:
+def customer_history(
+    sales: DataFrame, cutoffs: Sequence[Day], holdout_days: int | None = None, *, with_spend: bool = True
+) -> DataFrame:
     """RFM and holdout activity at several cutoffs, from one pass over the sales.
 
     There is one row per ``fold``, the position of a cutoff in the list, and customer with a sale before
     that cutoff. Each holdout ends ``holdout_days`` after its cutoff's date, by default with the data.
+    Exact sums of money take most of a task's memory, so turn ``with_spend`` off where they are not needed.
     """
-    folds = F.array(*[_invoice_at_cutoff(fold, cutoff, holdout_days) for fold, cutoff in enumerate(cutoffs)])
-    invoices = sales.groupBy("customer_id", "invoice").agg(folds.alias("folds"))
-    customers = (
-        invoices.select("customer_id", "invoice", F.inline("folds"))
-        .where("spend IS NOT NULL OR holdout_spend IS NOT NULL")
-        .groupBy("fold", "cutoff_date", "customer_id")
-        .agg(
-            whole_days_between(F.max("last_sale_ts"), F.col("cutoff_date").cast("timestamp_ntz")).alias("recency"),
-            F.expr("count_if(invoice IS NOT NULL AND spend IS NOT NULL) AS frequency"),
-            to_cents(F.sum("spend")).alias("monetary"),
-            F.expr("count_if(invoice IS NOT NULL AND holdout_spend IS NOT NULL) AS holdout_orders"),
-            to_cents(sum_or_zero("holdout_spend")).alias("holdout_monetary"),
-        )
-    )
-    return customers.where("recency IS NOT NULL")
+    per_invoice = [
+        total for fold, cutoff in enumerate(cutoffs) for total in _invoice_at_cutoff(fold, cutoff, holdout_days)
+    ]
+    folds = F.array(*[_customer_at_cutoff(fold, cutoff, with_spend) for fold, cutoff in enumerate(cutoffs)])
+    invoices = sales.groupBy("customer_id", "invoice").agg(*per_invoice)
+    customers = invoices.groupBy("customer_id").agg(folds.alias("folds")).select("customer_id", F.inline("folds"))
+    key = ["fold", "cutoff_date", "customer_id"]
+    return customers.where("recency IS NOT NULL").select(*key, *customers.drop(*key).columns)
 
 
-def _invoice_at_cutoff(fold: int, cutoff: Day, holdout_days: int | None) -> Column:
-    """Aggregates of one invoice's lines on either side of one cutoff."""
+def _invoice_at_cutoff(fold: int, cutoff: Day, holdout_days: int | None) -> list[Column]:
+    """Aggregates of one invoice's lines on either side of one cutoff. Spark skips those that go unused."""
     start = f"CAST({date_sql(cutoff)} AS timestamp_ntz)"
     held_out = f"invoice_ts >= {start}"
     if holdout_days is not None:
         held_out += f" AND invoice_ts < {start} + INTERVAL {holdout_days + 1} DAYS"
-    return F.expr(
-        f"""struct(
-            {fold} AS fold,
-            {date_sql(cutoff)} AS cutoff_date,
-            max(invoice_ts) FILTER (WHERE invoice_ts < {start}) AS last_sale_ts,
-            sum(total_price) FILTER (WHERE invoice_ts < {start}) AS spend,
-            sum(total_price) FILTER (WHERE {held_out}) AS holdout_spend
-        )"""
-    )
+    return [
+        F.expr(f"max(invoice_ts) FILTER (WHERE invoice_ts < {start}) AS last_sale_ts_{fold}"),
+        F.expr(f"bool_or({held_out}) AS is_held_out_{fold}"),
+        F.expr(f"sum(total_price) FILTER (WHERE invoice_ts < {start}) AS spend_{fold}"),
+        F.expr(f"sum(total_price) FILTER (WHERE {held_out}) AS holdout_spend_{fold}"),
+    ]
+
+
+def _customer_at_cutoff(fold: int, cutoff: Day, with_spend: bool) -> Column:
+    """Aggregates of one customer's invoices on either side of one cutoff."""
+    fields = {
+        "fold": F.lit(fold),
+        "cutoff_date": F.expr(date_sql(cutoff)),
+        "recency": whole_days_between(F.max(f"last_sale_ts_{fold}"), midnight(cutoff)),
+        "frequency": F.expr(f"count_if(invoice IS NOT NULL AND last_sale_ts_{fold} IS NOT NULL)"),
+        "monetary": to_cents(F.sum(f"spend_{fold}")),
+        "holdout_orders": F.expr(f"count_if(invoice IS NOT NULL AND is_held_out_{fold})"),
+        "holdout_monetary": to_cents(sum_or_zero(f"holdout_spend_{fold}")),
+    }
+    skipped = () if with_spend else ("monetary", "holdout_monetary")
+    return F.struct(*[value.alias(name) for name, value in fields.items() if name not in skipped])
