@@ -136,10 +136,10 @@ def test_every_regressor_finds_a_planted_signal(planted, few_trees):
     assert all(r2 > 0.6 for (r2,) in tuples(contest.leaderboard, "r2"))
 
 
-def test_a_contest_among_filtered_customers_returns_both_sides(planted, warehouse):
+def test_a_contest_among_filtered_customers_returns_both_sides(planted, warehouse, few_trees):
     spent = warehouse.write(LABELS, planted).where("holdout_monetary > 0")
-    contest = spend.compare(sampling.random_split(spent), {"first": spend.fit_ridge, "second": spend.fit_ridge})
-    assert len(set(tuples(contest.results("r2")))) == 2 * 2500
+    contest = spend.compare(sampling.random_split(spent))
+    assert len(set(tuples(contest.results("r2")))) == 3 * 2500
 
 
 def test_a_forest_does_not_depend_on_how_its_input_was_partitioned(planted):
