@@ -185,6 +185,36 @@ def test_a_search_in_several_shares_loses_no_link(spark, monkeypatch):
     assert bag(edit_join.later_near_copies_in_bands(rows, [band], 1000)) == Counter((at,) for at in range(40, 80))
 
 
+@pytest.fixture
+def broadcasts(monkeypatch):
+    """The rows, and the words in pages, of each table that is marked for broadcast."""
+    broadcast, sizes = F.broadcast, []
+
+    def measured(table):
+        pages = [f"size({name})" for name, kind in table.dtypes if kind == "array<bigint>"]
+        sizes.append(table.selectExpr("count(*) AS rows", f"sum({' + '.join(pages) or 0}) AS words").first())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", measured)
+    return sizes
+
+
+def test_the_filter_of_a_full_share_stays_under_eight_mebibytes(spark, broadcasts):
+    band, line = length_bands.length_bands(20, 2)[0], prose(0, 20)[:60]
+    rows = [(0, line, 60), (1, f"{line}!", 61), (2, "#" * 60, 60)]
+    lines = spark.createDataFrame(rows, "id long, line string, length int")
+    share = length_bands.Share({band: [0, 1, 2, 3]}, length_bands.KEYS_PER_SHARE)
+    assert bag(length_bands.shared_segments(lines, share), "key", "id") == Counter([(0, 0), (0, 1)])
+    assert 0 < 8 * max(size.words for size in broadcasts) < 8 * 2**20
+
+
+def test_no_broadcast_has_a_row_for_each_near_copy(spark, broadcasts):
+    lines = spark.range(2000).selectExpr("id AS place", "concat(sha2(string(id DIV 2), 256), id % 2) AS line")
+    found = edit_join.later_near_copies_in_bands(lines, length_bands.length_bands(20, 2)[:1], 1000)
+    assert bag(found) == Counter((at,) for at in range(1, 2000, 2))
+    assert max(size.rows for size in broadcasts) <= 2
+
+
 def test_a_crowd_of_loose_variants_is_searched_without_listing_its_pairs(spark, monkeypatch):
     docs, expected = reworded(spark, 300)
     later_where, counts = edit_join._later_where, []
