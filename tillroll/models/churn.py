@@ -7,11 +7,12 @@ from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.models.boosting import BoostedClassifier
 from tillroll.models.training import TREE_BINS, Contest, Fit, TrainingDataError, TrainingSet, apply_model, hold_contest
 from tillroll.operators.metrics import DECISION_THRESHOLD, roc_auc
 from tillroll.operators.sampling import SEED, TEST, TRAIN, class_weights
@@ -48,7 +49,7 @@ def fit_boosting(
     train: TrainingSet, *, trees: int = 150, depth: int = 5, rate: float = 0.05, seed: int = SEED
 ) -> PipelineModel:
     """Gradient-boosted trees for log loss. Every customer counts once: there are no class weights."""
-    return train.fit(GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=seed))
+    return train.fit(BoostedClassifier(maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=seed))
 
 
 CANDIDATES: Mapping[str, Fit] = {"logistic": fit_logistic, "forest": fit_forest, "boosting": fit_boosting}

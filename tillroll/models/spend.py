@@ -9,10 +9,11 @@ from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.models.boosting import BoostedRegressor
 from tillroll.models.training import TREE_BINS, Contest, Fit, TrainingSet, apply_model, hold_contest
 from tillroll.operators.metrics import regression_metrics
 from tillroll.operators.sampling import SEED, TRAIN
@@ -56,7 +57,7 @@ def fit_boosting(
     train: TrainingSet, *, trees: int = 100, depth: int = 4, rate: float = 0.05, seed: int = SEED
 ) -> PipelineModel:
     """Gradient-boosted trees for squared error."""
-    return train.fit(GBTRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=seed))
+    return train.fit(BoostedRegressor(maxIter=trees, maxDepth=depth, stepSize=rate, maxBins=TREE_BINS, seed=seed))
 
 
 CANDIDATES: Mapping[str, Fit] = {"ridge": fit_ridge, "forest": fit_forest, "boosting": fit_boosting}
