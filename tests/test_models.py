@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.comparing import QUERIES, STATEMENTS, pairwise_auc, run_sql
@@ -148,6 +149,16 @@ def test_a_forest_does_not_depend_on_how_its_input_was_partitioned(planted):
     np.testing.assert_allclose(first, second)
 
 
+def test_the_churn_forest_remembers_its_rows_nodes_and_grows_the_same_trees(planted):
+    train = churn.training_set(planted)
+    forest = churn.fit_forest(train, trees=10)
+    settings = {"numTrees": 10, "maxDepth": 8, "featureSubsetStrategy": "sqrt", "maxBins": 64, "seed": 42}
+    plain = train.fit(RandomForestClassifier(weightCol="weight", **settings))
+    assert forest.stages[1].getCacheNodeIds()
+    found, expected = (tuples(churn.score(model, planted), "customer_id", "prob_churn") for model in (forest, plain))
+    np.testing.assert_allclose(found, expected)
+
+
 @pytest.mark.parametrize("copies", [1, 48])
 def test_each_ensemble_gets_every_customer_unchanged_and_its_full_size(spark, planted, monkeypatch, copies):
     customers = planted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))

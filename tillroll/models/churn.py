@@ -42,7 +42,8 @@ def fit_forest(train: TrainingSet, *, trees: int = 200, depth: int = 8, seed: in
     estimator = RandomForestClassifier(
         weightCol="weight", numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", maxBins=TREE_BINS, seed=seed
     )
-    return train.fit(estimator)
+    # Rows remember their nodes, so that no level has to walk every tree from its root again.
+    return train.fit(estimator.setCacheNodeIds(True))
 
 
 def fit_boosting(
