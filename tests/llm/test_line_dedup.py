@@ -153,6 +153,23 @@ def test_a_growing_threshold_equals_comparing_all_lines_at_the_edge_of_every_ban
     assert bag(result.where("n_near_lines = 1"), "doc_id") == expected
 
 
+def test_only_the_part_in_which_two_paragraphs_differ_is_compared(spark, monkeypatch):
+    call, line = F.call_function, prose(0, 400)[:1000]
+
+    def guarded(name, *arguments):
+        result = call(name, *arguments)
+        if name != "levenshtein":
+            return result
+        return F.when(F.length(arguments[1]) <= 31, result).otherwise(F.raise_error("Shared text was compared"))
+
+    monkeypatch.setattr(F, "call_function", guarded)
+    # The corrupted copies are made up for the test.
+    pairs = [(edits, line, line[:500] + "😀" * edits + line[500 + edits :]) for edits in (0, 1, 30, 31)]
+    is_close = edit_join._is_close(F.col("shorter"), F.col("longer"), length_bands.length_bands(20, 2))
+    rows = spark.createDataFrame(pairs, "edits int, shorter string, longer string")
+    assert bag(rows.where(is_close), "edits") == Counter([(0,), (1,), (30,)])
+
+
 def reworded(spark, count):
     """Made-up variants of one paragraph of 10 edits, and the ids of those that are close to an earlier one."""
     draw, words = random.Random(0), prose(0, 60)[:220].split()
