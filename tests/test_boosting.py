@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 
 from tests.samples import columns
 from tillroll.models import churn, spend
+from tillroll.models.boosting import FeatureBins
 from tillroll.models.training import TREE_BINS, load_model, save_model
 from tillroll.operators.segments import segment
 from tillroll.session import materialize
@@ -53,3 +55,17 @@ def test_few_totals_give_the_same_boosted_trees_as_all_rows(spark, crowd, monkey
         for model in (load_model(spark, str(tmp_path / "model")), on_rows)
     )
     np.testing.assert_allclose(found, expected, rtol=1e-9)
+
+
+def test_bins_are_found_without_going_through_all_thresholds(spark, capsys):
+    table = [[], [0.0], [-1e-300, 0.1 + 0.2], np.linspace(-3, 3, TREE_BINS - 1).tolist()]
+    edges = np.concatenate(table)
+    values = [*edges, *np.nextafter(edges, np.inf), *np.nextafter(edges, -np.inf), -0.0, -np.inf, np.inf, np.nan]
+    bins = FeatureBins()
+    bins.set(bins.thresholds, table)
+    rows = columns(spark, value=values, entries=[[value] * len(table) for value in values])
+    binned = bins.transform(rows.withColumn("features", array_to_vector("entries")))
+    for row in binned.collect():
+        assert list(row.features) == [np.searchsorted(thresholds, row.value) for thresholds in table]
+    binned.explain(extended=True)
+    assert "filter(" not in capsys.readouterr().out

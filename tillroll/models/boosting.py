@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.session import concurrently, materialize
@@ -51,17 +51,16 @@ class FeatureBins(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         learned.set(learned.thresholds, concurrently(rows.sparkSession, *searches))
         return learned
 
-    def numbers(self) -> Column:
-        """The bin of every feature, as an array."""
-
-        def below(value: Column, thresholds: Column) -> Column:
-            return F.size(F.filter(thresholds, lambda threshold: threshold < value))
-
-        table = F.lit(self.getOrDefault(self.thresholds)).cast("array<array<double>>")
-        return F.zip_with(vector_to_array("features"), table, below)
+    def with_numbers(self, rows: DataFrame, name: str) -> DataFrame:
+        """Put the bin of every feature, found by bisection, into the array column ``name``."""
+        table = self.getOrDefault(self.thresholds)
+        numbers = ", ".join(_bisection(f"entries[{at}]", thresholds) for at, thresholds in enumerate(table))
+        # Outside a lambda, so many branches would make the stage's generated method too long for the JVM to compile.
+        found = F.expr(f"transform(array({name}), entries -> array({numbers}))[0]")
+        return rows.withColumn(name, vector_to_array("features")).withColumn(name, found)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("features", array_to_vector(self.numbers()))
+        return self.with_numbers(dataset, "features").withColumn("features", array_to_vector("features"))
 
 
 class BoostedClassifier(GBTClassifier):
@@ -78,6 +77,16 @@ class BoostedRegressor(GBTRegressor):
         return _fit_totals(GBTRegressor(**_settings(self)), dataset, ["cell"])
 
 
+def _bisection(value: str, thresholds: list[float], passed: int = 0) -> str:
+    """SQL for ``passed`` plus the number of the ascending ``thresholds`` that are below ``value``."""
+    if not thresholds:
+        return str(passed)
+    middle = len(thresholds) // 2
+    lower = _bisection(value, thresholds[:middle], passed)
+    upper = _bisection(value, thresholds[middle + 1 :], passed + middle + 1)
+    return f"if(double('{thresholds[middle]!r}') < {value}, {upper}, {lower})"
+
+
 def _settings(estimator: Estimator) -> dict[str, object]:
     return {param.name: value for param, value in estimator.extractParamMap().items() if estimator.isSet(param)}
 
@@ -87,7 +96,7 @@ def _fit_totals(booster: GBTClassifier | GBTRegressor, rows: DataFrame, key: lis
     if size < MIN_ROWS_TO_TOTAL:
         return booster.fit(rows)
     bins = FeatureBins.learn(rows, size, booster.getMaxBins(), booster.getSeed())
-    cells = rows.withColumn("cell", bins.numbers()).groupBy(*key)
+    cells = bins.with_numbers(rows, "cell").groupBy(*key)
     totals = materialize(cells.agg(F.avg("label").alias("mean"), F.count("*").alias("size")))
     count = totals.count()
     laid_out = totals.repartition(math.ceil(count / CELLS_PER_TASK), "cell").sortWithinPartitions(*key)
