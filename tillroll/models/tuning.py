@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import product
+from threading import Semaphore
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -21,6 +23,10 @@ from tillroll.session import concurrently, scratch_table
 FOLDS = 3
 CANDIDATES = (Ensemble("forest", 50, 4), Ensemble("forest", 100, 8), Ensemble("boosting", 30, 3, rate=0.2))
 
+# A growing forest caches several bytes per row and tree. So only as many grow at once as give each core this many
+# tasks: more would find no free core, and would push each other's rows out of memory.
+_FOREST_TASKS_PER_CORE = 4
+
 _STANDINGS = (
     "candidate int, kind string, trees int, depth int, rate double, cv_score double, test_score double, is_best boolean"
 )
@@ -82,9 +88,13 @@ def cross_validate(
 
     outside = [rows.where(~fold.isin(TEST_FOLD, number)) for number in range(folds + 1)]
     training_sets = concurrently(spark, *[partial(task.training_set, customers) for customers in outside])
+    wanted_tasks = _FOREST_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    forest_turn = Semaphore(math.ceil(wanted_tasks / training_sets[TEST_FOLD].rows.rdd.getNumPartitions()))
 
     def trial(candidate: int, number: int) -> tuple[PipelineModel, DataFrame]:
-        model = candidates[candidate - 1].fitter(task.kinds, seed)(training_sets[number])
+        ensemble = candidates[candidate - 1]
+        with forest_turn if ensemble.kind == "forest" else nullcontext():
+            model = ensemble.fitter(task.kinds, seed)(training_sets[number])
         scored = task.predict(model, rows.where(fold == number)).withColumn("candidate", F.lit(candidate))
         return model, scratch_table(scored.select("candidate", "customer_id", "fold", task.actual, "predicted"))
 
