@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,6 +203,35 @@ def test_a_search_in_several_shares_loses_no_link(spark, monkeypatch):
     assert bag(edit_join.later_near_copies_in_bands(rows, [band], 1000)) == Counter((at,) for at in range(40, 80))
 
 
+def test_a_long_line_probes_only_as_far_as_the_edits_at_its_nearer_end_reach(spark):
+    share = length_bands.Share({length_bands.length_bands(20, 2)[-1]: list(range(31))}, 31)
+    lines = spark.createDataFrame([(0, prose(0, 400)[:1000], 1000)], "id long, line string, length int")
+    assert length_bands._segments(lines, share).selectExpr("sum(high - low + 1)").first()[0] == 16**2 + 15**2
+
+
+@pytest.mark.parametrize("chars_per_edit", [2, 20])
+def test_any_one_segment_finds_a_partner_at_its_furthest_shifts(spark, chars_per_edit):
+    bands = [band for band in length_bands.length_bands(chars_per_edit, 0) if band.edits in (1, 3, 4, 25, 30)]
+    draw, letters, texts = random.Random(0), [chr(code) for code in range(0x20000, 0x110000)], []
+    for band in bands:
+        width = band.least // (band.edits + 1)
+        lengths = (band.least, band.least + band.edits, min(band.most, 2000))
+        for length, kept, before, after in product(lengths, range(band.edits + 1), (0, 2), (0, 2)):
+            line = draw.sample(letters, length)
+            copy = list(line)
+            # Made-up typing errors drop or double one letter in every segment but one.
+            for at in set(range(band.edits + 1)) - {kept}:
+                start = at * width if 2 * at <= band.edits else length - (band.edits + 1 - at) * width
+                copy[start + width // 2] *= before if at < kept else after
+            if band.least <= min(length, len("".join(copy))) <= band.most:
+                texts += ["".join(line), "".join(copy)]
+    lines = spark.createDataFrame(list(enumerate(texts)), "id long, line string").withColumn("length", F.length("line"))
+    share = length_bands.Share({band: list(range(band.edits + 1)) for band in bands}, 31 * len(texts))
+    buckets = length_bands.shared_segments(lines, share).groupBy("key", F.expr("id DIV 2 AS pair"))
+    met = buckets.agg(F.expr("count(*) = 2 AND bool_or(is_indexed) AS met")).where("met")
+    assert set(bag(met, "pair")) == {(pair,) for pair in range(len(texts) // 2)}
+
+
 @pytest.fixture
 def broadcasts(monkeypatch):
     """The rows, and the words in pages, of each table that is marked for broadcast."""
